@@ -1,0 +1,23 @@
+"""Plain SQL statements of what the queries return.
+
+Where SQL can say it, a query has a file `sql/<function name>.sql` beside its module. The files use
+DuckDB's dialect, read the input tables as views and favour clarity over speed. They document the
+queries, and the tests compare Spark's results with theirs.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+_SHARED_ROW_SETS = Path(__file__).parent / "sql" / "shared_row_sets.sql"
+
+
+def sql_definition(query: Callable) -> str | None:
+    """The complete SQL statement for a query function, or None if it has none."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return with_shared_row_sets(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_row_sets(select: str) -> str:
+    """Make a statement of a SELECT that uses shared row sets such as `clean_plants`."""
+    return f"{_SHARED_ROW_SETS.read_text(encoding='utf-8')}SELECT * FROM (\n{select}\n)"

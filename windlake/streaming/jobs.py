@@ -1,0 +1,134 @@
+"""Jobs on the typed feeds. Each takes raw streams and a target, and returns the started query."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from windlake.functions.instants import SLOT_MINUTES, day_of, slot_start, whole_minutes
+from windlake.functions.names import name_key
+from windlake.functions.rules import Rule, breaks_any, broken_rules, complex_rules, plant_rules
+from windlake.operators.cleaning import clean, clean_where, valid_readings
+from windlake.operators.frames import union_all, where_present
+from windlake.operators.joining import MATCH_KEYS
+from windlake.operators.scoping import portfolio_rows, project_of_core
+from windlake.operators.timeline import slot_no
+from windlake.schema import (
+    CODE,
+    COMPLEX,
+    COMPLEX_LABEL,
+    CORE,
+    DAY,
+    ESTIMATED,
+    INSTANT,
+    LIMITED,
+    NAME_KEY,
+    PROJECT,
+    REASON,
+    SLOT_NO,
+    TOTAL_MW,
+    VERIFIED,
+)
+from windlake.streaming.runtime import StreamTarget
+
+
+def start_cleaning(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
+    """Append the clean rows of either feed. A repeat is dropped however late it comes."""
+    return target.append(clean(raw))
+
+
+def start_daily_generation(
+    plants: DataFrame, registry: DataFrame, target: StreamTarget
+) -> StreamingQuery:
+    """Keep each project's daily sum of verified MW. A late row corrects its own day."""
+    days = (
+        portfolio_rows(where_present(plants, INSTANT), registry)
+        .groupBy(PROJECT, day_of(INSTANT).alias(DAY))
+        .agg(F.count("*").alias("n_rows"), F.sum(VERIFIED).alias(TOTAL_MW))
+    )
+    return target.upsert_days(days, [PROJECT])
+
+
+def start_restricted_readings(
+    plants: DataFrame, complexes: DataFrame, registry: DataFrame, target: StreamTarget
+) -> StreamingQuery:
+    """Append each pair of a portfolio reading and a restriction on it, whichever arrives first."""
+    readings = portfolio_rows(where_present(plants, COMPLEX, INSTANT), registry)
+    restrictions = clean(where_present(complexes, COMPLEX_LABEL, INSTANT, REASON))
+    pairs = _keyed(readings, COMPLEX).join(_keyed(restrictions, COMPLEX_LABEL), MATCH_KEYS)
+    return target.append(pairs.select(PROJECT, CODE, INSTANT, ESTIMATED, VERIFIED, LIMITED, REASON))
+
+
+def start_rule_alerts(
+    plants: DataFrame, complexes: DataFrame, target: StreamTarget
+) -> StreamingQuery:
+    """Keep one alert per broken physical rule, plant or complex, and day."""
+
+    def offences(raw: DataFrame, rules: list[Rule]) -> DataFrame:
+        return broken_rules(clean_where(where_present(raw, INSTANT), breaks_any(rules)), rules)
+
+    of_plants = offences(plants, plant_rules()).withColumn("subject", F.col(CODE))
+    of_complexes = offences(complexes, complex_rules()).withColumn("subject", name_key(COMPLEX_LABEL))
+    alerts = (
+        union_all([of_plants, of_complexes])
+        .groupBy("rule_name", "subject", day_of(INSTANT).alias(DAY))
+        .agg(
+            F.count("*").alias("n_violations"),
+            F.min(INSTANT).alias("first_at"),
+            F.max(INSTANT).alias("last_at"),
+        )
+    )
+    return target.upsert_days(alerts, ["rule_name", "subject"])
+
+
+def start_curtailment_sessions(
+    complexes: DataFrame, target: StreamTarget, max_break_slots: int = 1
+) -> StreamingQuery:
+    """Keep each complex's spells of curtailment, bridging breaks of up to `max_break_slots`.
+
+    A late row can fuse two spells, so the table, with its one row per spell, is replaced whole.
+    """
+    reach = f"{(max_break_slots + 1) * SLOT_MINUTES + 1} minutes"
+    sessions = (
+        _keyed(where_present(complexes, COMPLEX_LABEL, INSTANT, REASON), COMPLEX_LABEL)
+        .select(NAME_KEY, slot_no())
+        .dropDuplicates()
+        .withColumn("slot", slot_start(SLOT_NO))
+        .groupBy(NAME_KEY, F.session_window("slot", reach))
+        .agg(
+            F.min("slot").alias("started_at"),
+            slot_start(F.max(SLOT_NO) + 1).alias("ended_at"),
+            F.count("*").alias("n_slots"),
+        )
+    )
+    return target.mirror(sessions.drop("session_window"))
+
+
+def start_plant_freshness(
+    plants: DataFrame, registry: DataFrame, target: StreamTarget, stale_after_minutes: int = 1440
+) -> StreamingQuery:
+    """Keep every registered plant's latest valid reading, and its lag behind the freshest plant."""
+    registered = project_of_core(registry)
+    reading = F.struct(F.col(INSTANT).alias("latest"), F.col(VERIFIED).alias("verified_mw"))
+    newest = (
+        valid_readings(plants)
+        .join(registered, CORE)
+        .groupBy(CORE)
+        .agg(F.max(reading).alias("reading"))
+        .select(CORE, "reading.*")
+    )
+
+    def with_lag(latest: DataFrame) -> DataFrame:
+        lag = whole_minutes("latest", latest.agg(F.max("latest")).scalar())
+        stale = F.coalesce(F.col("lag_minutes") > stale_after_minutes, F.lit(True))
+        return (
+            latest.join(registered, CORE, "right")
+            .select(CORE, PROJECT, "latest", "verified_mw", lag.alias("lag_minutes"))
+            .withColumn("stale", stale)
+        )
+
+    return target.mirror(newest, with_lag)
+
+
+def _keyed(named_rows: DataFrame, name: str) -> DataFrame:
+    # Were the key nullable, Spark would compute it once more for a null check before a join.
+    return named_rows.withColumn(NAME_KEY, F.coalesce(name_key(name), F.lit("")))
