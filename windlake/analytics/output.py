@@ -1,6 +1,6 @@
 """How much plants and projects generate, and how steadily."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windlake.functions.instants import SLOTS_PER_DAY, day_of, month_label, slot_start
@@ -39,22 +39,14 @@ def market_share(plants: DataFrame, registry: DataFrame) -> DataFrame:
 
 def trailing_energy(plants: DataFrame, registry: DataFrame) -> DataFrame:
     """Each project's output per slot, with its energy over the day and the week that end there."""
-
-    def trailing(series: WindowSpec) -> dict[str, Column]:
-        day = series.rangeBetween(1 - SLOTS_PER_DAY, 0)
-        week = series.rangeBetween(1 - _SLOTS_PER_WEEK, 0)
-        return {
-            "day_mwh": energy(F.sum("slot_mw").over(day)),
-            "week_mwh": energy(F.sum("slot_mw").over(week)),
-            "day_slots": F.count("*").over(day),
-        }
-
     output = (
         portfolio_rows(where_present(plants, INSTANT), registry)
         .groupBy(PROJECT, slot_no())
         .agg(F.sum(VERIFIED).alias("slot_mw"))
     )
-    return look_back(output, [PROJECT], _SLOTS_PER_WEEK - 1, trailing).select(
+    mwh = energy("slot_mw")
+    days = trailing_sums(output, [PROJECT], SLOTS_PER_DAY, {"day_mwh": mwh, "day_slots": F.lit(1)})
+    return trailing_sums(days, [PROJECT], _SLOTS_PER_WEEK, {"week_mwh": mwh}).select(
         PROJECT, slot_start(SLOT_NO).alias("slot"), "slot_mw", "day_mwh", "week_mwh", "day_slots"
     )
 

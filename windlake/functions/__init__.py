@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column by name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def never_null(value: Column, placeholder: str | int) -> Column:
+    """Let Spark know that a computed key is not null; the placeholder never shows.
+
+    Before a join on a nullable key Spark adds a null check, and computes the key again for it.
+    """
+    return F.coalesce(value, F.lit(placeholder))

@@ -54,13 +54,13 @@ def _with_neighbour_wind(readings: DataFrame) -> DataFrame:
     cells = readings.groupBy(NAME_KEY, CORE, slot_no())
     cells = cells.agg(F.max(F.when(usable, F.col(WIND))).alias("observed_wind"))
     units = (F.col("observed_wind") * _UNITS_PER_MS).cast("long")
-    totals = cells.groupBy(NAME_KEY, SLOT_NO).agg(
+    totals = cells.groupBy(SLOT_NO, NAME_KEY).agg(
         F.sum(units).alias("all_units"), F.count(units).alias("n_observed")
     )
     n_neighbours = F.col("n_observed") - F.isnotnull(units).cast("int")
     neighbour_units = F.col("all_units") - F.coalesce(units, F.lit(0))
     return (
-        cells.join(totals, [NAME_KEY, SLOT_NO])
+        cells.join(totals, [SLOT_NO, NAME_KEY])
         .where(n_neighbours > 0)
         .withColumn("neighbour_wind", F.try_divide(neighbour_units, n_neighbours * _UNITS_PER_MS))
     )

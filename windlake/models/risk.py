@@ -31,7 +31,9 @@ _FEATURES = ["grid_log_odds", "recent_rate", "recent_slot_rate", "yesterday_rate
 
 def curtailment_risks(complexes: DataFrame, cutoff: date) -> DataFrame:
     """Each complex's slots from `cutoff` on, with the truth and the risk known a day ahead."""
-    slots = _slots_with_history(materialize(_packed_days(complexes), "curtailed-days"))
+    days = materialize(_packed_days(complexes), "curtailed-days")
+    # A packed day is tiny but unpacks into 48 rows, so its bytes understate the tasks it needs.
+    slots = _slots_with_history(days.repartition(days.sparkSession.sparkContext.defaultParallelism))
     is_past = F.col("day_start") < slot_number(midnight(cutoff))
     grid_rates = materialize(_grid_rates(slots.where(is_past)), "grid-rates")
 

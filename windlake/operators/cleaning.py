@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windlake.functions import never_null
 from windlake.functions.measures import canonical
 from windlake.functions.names import has_core, plant_core
 from windlake.schema import CODE, CORE, FLAG, INSTANT, PROVENANCE
@@ -85,7 +86,7 @@ def cleaning_funnel(counted: DataFrame) -> list[Column]:
 
 def located_readings(plants: DataFrame) -> DataFrame:
     """Plant rows that have a core and an instant, with `core`. Repeats and flagged rows stay."""
-    return without_nan(_locatable(plants)).withColumn(CORE, plant_core(CODE))
+    return _with_core(without_nan(_locatable(plants)))
 
 
 def valid_readings(plants: DataFrame) -> DataFrame:
@@ -95,8 +96,12 @@ def valid_readings(plants: DataFrame) -> DataFrame:
 
 def distinct_valid_readings(plants: DataFrame) -> DataFrame:
     """`valid_readings` without repeats. Missing measures stay missing."""
-    return distinct_rows(drop_flagged(_locatable(plants))).withColumn(CORE, plant_core(CODE))
+    return _with_core(distinct_rows(drop_flagged(_locatable(plants))))
 
 
 def _locatable(plants: DataFrame) -> DataFrame:
     return plants.where(F.isnotnull(INSTANT) & has_core(CODE))
+
+
+def _with_core(locatable: DataFrame) -> DataFrame:
+    return locatable.withColumn(CORE, never_null(plant_core(CODE), ""))

@@ -10,7 +10,8 @@ from windlake.operators.name_keys import NameKeys
 from windlake.operators.scoping import portfolio_rows
 from windlake.schema import INSTANT, LIMITED, MONTH, NAME_KEY, REASON, REFERENCE, STATE
 
-MATCH_KEYS = [NAME_KEY, INSTANT]
+# The instant comes first: names share long prefixes, which makes them slow to sort by.
+MATCH_KEYS = [INSTANT, NAME_KEY]
 RESTRICTED = "restricted"
 
 _FROM_COMPLEX = (STATE, LIMITED, REFERENCE, REASON)

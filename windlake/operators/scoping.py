@@ -47,11 +47,7 @@ def scope_complexes(complexes: DataFrame, portfolio: DataFrame) -> DataFrame:
     def keyed_spellings(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(name).distinct().withColumn(NAME_KEY, name_key(name))
 
-    hosts = null_safe_join(
-        keyed_spellings(complexes, COMPLEX_LABEL),
-        keyed_spellings(portfolio, COMPLEX),
-        [NAME_KEY],
-        "left_semi",
-    )
+    wanted = keyed_spellings(portfolio, COMPLEX).select(NAME_KEY).distinct()
+    hosts = null_safe_join(keyed_spellings(complexes, COMPLEX_LABEL), wanted, [NAME_KEY], "inner")
     hosts = materialize(hosts.select(COMPLEX_LABEL), "hosts")
     return null_safe_join(complexes, hosts, [COMPLEX_LABEL], "left_semi")

@@ -1,15 +1,16 @@
 """Operations on time series that never put a whole series into one task.
 
 A window over all rows of a plant or complex would leave the busiest one to a single task. These
-operators cut each series into blocks of four weeks, work on the blocks independently and then
+operators cut each series into blocks of at most four weeks, work on them independently and then
 mend the seams. Rows must carry `slot_no`, the number of their half-hour slot.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from windlake.functions import never_null
 from windlake.functions.instants import SLOTS_PER_DAY, slot_number, slot_start
 from windlake.schema import INSTANT, SLOT_NO
 
@@ -19,8 +20,8 @@ _BLOCK = "_block"
 
 
 def slot_no() -> Column:
-    """The `slot_no` column of a feed row."""
-    return slot_number(INSTANT).alias(SLOT_NO)
+    """The `slot_no` column of a feed row that has an instant."""
+    return never_null(slot_number(INSTANT), 0).alias(SLOT_NO)
 
 
 def look_back(
@@ -46,6 +47,32 @@ def look_back(
     )
 
 
+def trailing_sums(
+    rows: DataFrame, keys: Sequence[str], n_slots: int, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each value in `sums` over the `n_slots` slots that end with the row's own.
+
+    Spark adds a sliding frame up anew for every row. With blocks as long as the frame, a frame is
+    the start of one block plus the end of the one before, so two running sums do instead.
+    """
+    own_block, phase = F.floor(F.col(SLOT_NO) / n_slots), F.col(SLOT_NO) % n_slots
+    is_own = F.col(_BLOCK) == own_block
+    block = Window.partitionBy(*keys, _BLOCK)
+    up_to_here = block.orderBy(phase).rangeBetween(Window.unboundedPreceding, 0)
+    after_here = block.orderBy(-phase).rangeBetween(Window.unboundedPreceding, -1)
+
+    def trailing(value: Column) -> Column:
+        from_block_before = F.coalesce(F.sum(F.when(~is_own, value)).over(after_here), F.lit(0))
+        return from_block_before + F.sum(F.when(is_own, value)).over(up_to_here)
+
+    return (
+        rows.withColumn(_BLOCK, F.explode(F.array(own_block, own_block + 1)))
+        .withColumns({name: trailing(value) for name, value in sums.items()})
+        .where(is_own)
+        .drop(_BLOCK)
+    )
+
+
 def consecutive_runs(
     rows: DataFrame, keys: Sequence[str], totals: Sequence[str] = (), min_slots: int = 1
 ) -> DataFrame:

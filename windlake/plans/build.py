@@ -7,6 +7,7 @@ whole. A stage can therefore be run alone, and a rerun or a resumed build gives
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -17,6 +18,7 @@ from windlake.errors import InvalidInputError
 from windlake.operators.cleaning import clean
 from windlake.operators.modeling import build_model
 from windlake.operators.scoping import portfolio_rows, scope_complexes, scope_plants
+from windlake.periods import LATEST_MONTH
 from windlake.plans.steps import (
     CleaningReport,
     JoinReport,
@@ -64,6 +66,7 @@ def run_build(
     feeds: Mapping[Feed, DataFrame] | None = None,
     registry: DataFrame | None = None,
     first_stage: str = "clean",
+    fresh_from: date = LATEST_MONTH,
 ) -> BuildReport:
     """Build and audit the warehouse under a lake's root folder.
 
@@ -73,6 +76,7 @@ def run_build(
         feeds: The typed raw feeds. By default the lake's CSV files are read.
         registry: The owner's plants. By default the lake's registry file is read.
         first_stage: Where to resume a build; earlier stages must have stored their tables.
+        fresh_from: The day that the data must reach for the audit to call it fresh.
     """
     if first_stage not in STAGES:
         raise InvalidInputError(f"Unknown stage {first_stage!r}; the stages are {STAGES}")
@@ -83,7 +87,7 @@ def run_build(
         "model": partial(model_stage, lake),
     }
     reports = {name: stages[name]() for name in STAGES[STAGES.index(first_stage) :]}
-    return BuildReport(reports, audit_stage(lake, threshold))
+    return BuildReport(reports, audit_stage(lake, threshold, fresh_from))
 
 
 def clean_stage(
@@ -131,13 +135,13 @@ def model_stage(lake: Lake) -> ModelReport:
     return store_model(model, lake)
 
 
-def audit_stage(lake: Lake, threshold: float = COMPLETENESS_THRESHOLD) -> DataFrame:
+def audit_stage(lake: Lake, threshold: float, fresh_from: date) -> DataFrame:
     """Audit the stored warehouse and store the findings. Failed checks do not fail the job."""
     report = lake.report(AUDIT_REPORT)
-    checks = audit_warehouse(lake.warehouse(), threshold)
-    counts = report.replace(checks, run=F.count("*"), failed=F.count_if(~F.col("passed")))
-    level = logging.WARNING if counts["failed"] else logging.INFO
-    logger.log(level, "%d of %d checks failed; see %s", counts["failed"], counts["run"], report.path)
+    checks = audit_warehouse(lake.warehouse(), threshold, fresh_from)
+    n_failed = report.replace(checks, failed=F.count_if(~F.col("passed")))["failed"]
+    level = logging.WARNING if n_failed else logging.INFO
+    logger.log(level, "%d checks failed; the audit is stored at %s", n_failed, report.path)
     return report.read()
 
 

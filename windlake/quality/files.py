@@ -1,12 +1,35 @@
-"""Faults in the published files, found in the publisher's archive before anything is loaded."""
+"""Faults in the published files, found before anything is loaded."""
+
+import re
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windlake.functions.instants import month_labels
 from windlake.operators.frames import union_all, where_present
-from windlake.schema import FEEDS, FILE_NAME
+from windlake.schema import FEEDS, FILE_NAME, LOAD_MONTH
+from windlake.sources.csv_files import list_csv_files
 from windlake.sources.csv_lines import BYTE_ORDER_MARK, CAUSE, LINE, SEPARATOR, parse_lines
+from windlake.sources.lake import Lake
 from windlake.sources.landing import is_feed_file, published_files
+from windlake.sources.scratch import literal_rows
+
+_MONTH_IN_FILE_NAME = re.compile(r"([0-9]{4})[_-]([0-9]{2})")
+
+
+def landed_months(lake: Lake, start: date, end: date) -> DataFrame:
+    """How many CSV files the raw folders hold for each feed and month, going by the files' names."""
+    coverage = []
+    for feed in FEEDS:
+        names = (file.name for file in list_csv_files(lake.spark, lake.raw_folder(feed)))
+        matches = filter(None, map(_MONTH_IN_FILE_NAME.search, names))
+        n_files = Counter("-".join(match.groups()) for match in matches)
+        for month in month_labels(start, end):
+            coverage.append((feed.name, month, n_files[month], month not in n_files))
+    schema = f"feed string, {LOAD_MONTH} string, n_files bigint, is_missing boolean"
+    return literal_rows(lake.spark, coverage, schema)
 
 
 def header_drift(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
@@ -38,10 +61,9 @@ def header_drift(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
 def unreadable_lines(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that consolidation would reject, each with its id and cause."""
     files = published_files(catalogue.where(is_feed_file()))
-    parsed = (
-        parse_lines(lines, {file.name: file.header for file in files if file.feed == feed.name}, feed)
-        for feed in FEEDS
-    )
-    return union_all(
-        where_present(rows, CAUSE).select("line_id", FILE_NAME, CAUSE, LINE) for rows in parsed
-    )
+    faults = []
+    for feed in FEEDS:
+        headers = {file.name: file.header for file in files if file.feed == feed.name}
+        parsed = parse_lines(lines, headers, feed)
+        faults.append(where_present(parsed, CAUSE).select("line_id", FILE_NAME, CAUSE, LINE))
+    return union_all(faults)

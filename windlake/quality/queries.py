@@ -8,7 +8,7 @@ from windlake.operators.cleaning import valid_readings
 from windlake.periods import FIRST_MONTH, LAST_DAY, LATEST_MONTH
 from windlake.plans.adhoc import modelled_warehouse, stored_warehouse
 from windlake.plans.steps import store
-from windlake.quality import audit, deliveries, files, matching, readings
+from windlake.quality import audit, deliveries, files, integrity, matching, readings
 from windlake.quality.audit import COMPLETENESS_THRESHOLD
 from windlake.quality.deliveries import for_each_feed
 from windlake.sources.inputs import Inputs
@@ -29,6 +29,11 @@ def validate_warehouse(
     return audit.audit_warehouse(warehouse, threshold)
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored warehouse's keys are unique, and all its references resolve."""
+    return integrity.key_integrity(stored_warehouse(Inputs(spark, data_dir), *WAREHOUSE_TABLES))
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse fact that breaks a physical rule."""
     inputs = Inputs(spark, data_dir)

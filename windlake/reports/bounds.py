@@ -4,7 +4,7 @@ Both bounds are inclusive and optional. A date alone means midnight, so an end b
 `2026-03-02` takes in only the first reading of that day; give a time to include more.
 """
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +17,6 @@ from windlake.sources.scratch import literal_rows
 Bound = str | date | None
 
 
-def _first_key_from(start: Column | str) -> Column:
-    """The least time key at or after an instant. Facts lie on whole minutes."""
-    return time_key(start) + (F.second(start) > 0).cast("int")
-
-
-def _is_unreadable(text: str, instant: str) -> Column:
-    """Whether the bound in column `text` was given, yet parsed to a null in column `instant`."""
-    return F.isnotnull(text) & (F.col(text) != "") & F.isnull(instant)
-
-
 def with_key_bounds(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Read two text columns into `first_key` and `last_key`, null where open, and `bad_date`."""
     parsed = rows.withColumns({"_start": parse_instant(start), "_end": parse_instant(end)})
@@ -42,7 +32,9 @@ def in_period(facts: DataFrame, start: Bound, end: Bound) -> DataFrame:
     """The facts within the bounds. Raises `InvalidInputError` for a bound that is no instant."""
     if not start and not end:
         return facts
-    texts = [str(bound) if bound else None for bound in (start, end)]
+    if isinstance(start, datetime) and start.microsecond:
+        start += timedelta(seconds=1)
+    texts = [_as_text(start), _as_text(end)]
     given = literal_rows(facts.sparkSession, [texts], "start string, end string")
     period = with_key_bounds(given, "start", "end").first()
     if period.bad_date:
@@ -52,3 +44,17 @@ def in_period(facts: DataFrame, start: Bound, end: Bound) -> DataFrame:
     if end:
         facts = facts.where(F.col(TIME_FK) <= period.last_key)
     return facts
+
+
+def _as_text(bound: Bound) -> str | None:
+    return f"{bound:%Y-%m-%d %H:%M:%S}" if isinstance(bound, date) else bound
+
+
+def _first_key_from(start: Column | str) -> Column:
+    """The least time key at or after an instant. Facts lie on whole minutes."""
+    return time_key(start) + (F.second(start) > 0).cast("int")
+
+
+def _is_unreadable(text: str, instant: str) -> Column:
+    """Whether the bound in column `text` was given, yet parsed to a null in column `instant`."""
+    return F.isnotnull(text) & (F.col(text) != "") & F.isnull(instant)

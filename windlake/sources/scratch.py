@@ -27,7 +27,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    # Measures hardly repeat, so building dictionaries of them only slows a short-lived table down.
+    measures = [name for name, kind in rows.dtypes if kind == "double"]
+    options = {f"parquet.enable.dictionary#{name}": False for name in measures}
+    rows.write.mode("append").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windlake.functions import never_null
 from windlake.functions.instants import SLOT_MINUTES, day_of, slot_start, whole_minutes
 from windlake.functions.names import name_key
 from windlake.functions.rules import Rule, breaks_any, broken_rules, complex_rules, plant_rules
@@ -130,5 +131,4 @@ def start_plant_freshness(
 
 
 def _keyed(named_rows: DataFrame, name: str) -> DataFrame:
-    # Were the key nullable, Spark would compute it once more for a null check before a join.
-    return named_rows.withColumn(NAME_KEY, F.coalesce(name_key(name), F.lit("")))
+    return named_rows.withColumn(NAME_KEY, never_null(name_key(name), ""))
