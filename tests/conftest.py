@@ -1,5 +1,6 @@
 import pytest
 
+from tests.messy_inputs import write_inputs, write_messy_inputs
 from tests.support import local_session
 from windlake.sources.lake import Lake
 
@@ -14,3 +15,13 @@ def spark():
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def messy_folder(tmp_path_factory):
+    return write_messy_inputs(tmp_path_factory.mktemp("messy"), seed=0)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})

@@ -1,18 +1,23 @@
 """Helpers for building small inputs and for comparing results."""
 
 import os
+import re
 from collections import Counter
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from windlake.definitions import sql_definition, with_shared_row_sets
 from windlake.schema import COMPLEX_FEED, PLANT_FEED
-from windlake.session import get_session
+from windlake.session import get_session, in_parallel
 from windlake.sources.scratch import literal_rows
 
 INPUT_TABLES = (
@@ -123,6 +128,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def select(folder: str, query: str) -> pd.DataFrame:
+    """Run a SELECT that uses the shared row sets of the SQL definitions."""
+    return run_sql(folder, with_shared_row_sets(query)).to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Compare names, types and rows in any order, allowing for the order of additions."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
@@ -137,6 +147,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert ours.equals(theirs), field.name
 
 
+def assert_matches_sql(spark: SparkSession, query: Callable, folders: Sequence[str]) -> None:
+    """Run a query on each folder, and check its plan and its result."""
+
+    def check(folder: str) -> None:
+        result = query(spark, folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert_same_table(result.toArrow(), run_sql(folder, sql_definition(query)))
+
+    in_parallel(spark, *(partial(check, folder) for folder in folders))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in floats}

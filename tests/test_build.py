@@ -186,8 +186,8 @@ def test_generation_by_month_and_day(warehouse):
     assert rows_of(project_generation(warehouse, "AAA", "", "", grain="semanal")) == monthly
     up_to_midnight = project_generation(warehouse, "AAA", end=date(2025, 11, 1), grain="diario")
     assert rows_of(up_to_midnight) == [(2025, 10, 31, 10.0), (2025, 11, 1, 20.0)]
-    for just_after_midnight in ("2025-11-01 00:00:01", datetime(2025, 11, 1, microsecond=1)):
-        assert rows_of(project_generation(warehouse, "AAA", just_after_midnight)) == [(2025, 11, 30)]
+    for past_midnight in ("2025-11-01 00:00:01", datetime(2025, 11, 1, microsecond=1)):
+        assert rows_of(project_generation(warehouse, "AAA", past_midnight)) == [(2025, 11, 30)]
     assert project_generation(warehouse, "AAA", "2026-01-01").isEmpty()
 
 

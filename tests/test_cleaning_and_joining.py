@@ -53,9 +53,7 @@ def test_cleaning_drops_repeats_before_it_fills(spark, lake):
 
 
 def test_only_the_first_core_of_a_code_counts(spark):
-    plants = plant_feed(
-        spark, reading(1), reading(2), reading(f"{code(2)} / {code(1)}"), reading("-"), reading(None)
-    )
+    plants = plant_feed(spark, *map(reading, [1, 2, f"{code(2)} / {code(1)}", "-", None]))
     scoped = scope_plants(plants, registry_of(spark, {1: "007", 3: "ZEF"}))
     assert rows_of(scoped, CODE, PROJECT) == [(code(1), "007")]
 
@@ -111,9 +109,8 @@ def test_the_most_frequent_value_wins_a_dimension_and_ties_go_to_the_least(spark
     )
     assert_rows(model.warehouse.plants, [(1, code(2), "A", 1), (2, code(1), "Z", 3)])
     assert_rows(model.conflicts, [("plant_complexes", code(1), 2), ("complex_subsystems", "B", 2)])
-    assert_rows(
-        model.warehouse.times.where("hora = 0"), [(202602010000, at("2026-02-01"), 2026, 2, 1, 0, 0)]
-    )
+    first_minute = model.warehouse.times.where("hora = 0")
+    assert_rows(first_minute, [(202602010000, at("2026-02-01"), 2026, 2, 1, 0, 0)])
     assert model.warehouse.generation.count() == 7
 
     bare = build_model(analytic.drop(STATE, SUBSYSTEM)).warehouse

@@ -112,7 +112,7 @@ def test_medians_are_exact(spark):
 def test_components_follow_long_chains_and_large_hubs(spark):
     members = random.Random(5).sample(range(10**4), 400)
     chain, hub, loners = members[:120], members[120:390], members[390:]
-    memberships = [(member, f"link {n}") for n, pair in enumerate(pairwise(chain)) for member in pair]
+    memberships = [(member, str(pair)) for pair in pairwise(chain) for member in pair]
     memberships += [(member, "hub") for member in hub] + [(member, None) for member in loners]
     labelled = with_component(
         literal_rows(spark, memberships, "member int, link string"), "member", "link"

@@ -9,7 +9,7 @@ from windlake.functions.names import plant_core
 from windlake.operators.cleaning import clean, distinct_valid_readings, valid_readings
 from windlake.operators.frames import where_present
 from windlake.operators.scoping import portfolio_rows, project_of_core
-from windlake.operators.timeline import look_back, slot_no
+from windlake.operators.timeline import look_back, slot_no, trailing_sums
 from windlake.schema import CODE, CORE, INSTANT, MONTH, PROJECT, SLOT_NO, SUBSYSTEM, VERIFIED
 
 # A sketched quantile lies within 1 / accuracy of the requested rank.
@@ -124,7 +124,8 @@ def duration_curves(plants: DataFrame, step_pct: int = 5) -> DataFrame:
             F.percentile_approx(VERIFIED, quantiles, QUANTILE_ACCURACY).alias("curve"),
         )
         .select(CORE, "n_rows", F.posexplode("curve").alias("step", "verified_mw"))
-        .select(CORE, ((F.col("step") + 1) * step_pct).alias("exceeded_pct"), "n_rows", "verified_mw")
+        .withColumn("exceeded_pct", (F.col("step") + 1) * step_pct)
+        .select(CORE, "exceeded_pct", "n_rows", "verified_mw")
     )
 
 

@@ -3,8 +3,9 @@ WITH weighted AS (
     FROM clean_plants LEFT JOIN registered USING (core)
 ),
 shares AS (
-    SELECT *, if(sum(weight) OVER peers > 0, weight / sum(weight) OVER peers, 1 / count(*) OVER peers)
-        AS plant_share
+    SELECT *,
+        if(sum(weight) OVER peers > 0, weight / sum(weight) OVER peers, 1 / count(*) OVER peers)
+            AS plant_share
     FROM weighted WINDOW peers AS (PARTITION BY name_key, din_instante)
 )
 SELECT projeto, ano_mes, cod_razaorestricao,

@@ -51,6 +51,11 @@ def day_of(instant: ColumnOrName) -> Column:
     return as_column(instant).cast("date")
 
 
+def minute_of(instant: ColumnOrName) -> Column:
+    """An instant cut to the minute."""
+    return F.expr(_ORIGIN) + F.expr("INTERVAL 1 MINUTE") * whole_minutes(F.expr(_ORIGIN), instant)
+
+
 def month_label(instant: ColumnOrName) -> Column:
     """The month of an instant or a date as `yyyy-MM`."""
     return F.date_format(day_of(instant), "yyyy-MM")

@@ -16,7 +16,7 @@ from windlake.quality.readings import stuck_runs
 from windlake.schema import CORE, DAY, INSTANT, VERIFIED, WIND
 from windlake.sources.scratch import materialize
 
-# A day is judged only if the wind offered at least this many hours of the plant's full output.
+# A day is scored only if the wind offered at least this many hours of the plant's full output.
 MIN_FULL_LOAD_HOURS = 1.0
 
 # A plant stands still while it delivers less than this share of its expected output.
@@ -30,7 +30,7 @@ _MIN_SIGMA = 0.03
 
 
 def scored_plant_days(plants: DataFrame, complexes: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Every plant and day with enough free wind to judge, and whether it was `abnormal`.
+    """Every plant and day with enough free wind to be scored, and whether it was `abnormal`.
 
     `score` is the shortfall in robust standard deviations, and is abnormal from `threshold` on.
     `finding` is `outage` if most of the missing energy fell in standstills, else `derating`.

@@ -60,8 +60,9 @@ def _best_centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
     if profiles.isEmpty():
         return [[1.0] * _HOURS]
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    fits = (partial(KMeans(k=n_clusters, seed=seed, maxIter=100).fit, points) for seed in range(_STARTS))
-    best = min(in_parallel(profiles.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    starts = [KMeans(k=n_clusters, seed=seed, maxIter=100) for seed in range(_STARTS)]
+    fits = in_parallel(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in sorted(best.clusterCenters(), key=np.argmax)]
 
 

@@ -76,13 +76,14 @@ def _refine(fits: DataFrame, histogram: DataFrame, newton: bool) -> DataFrame:
     x = F.log(F.col(WIND) / F.col("max_wind"))
     weight = count * F.exp(shape * x)
     weighted_mean = F.sum(weight * x) / F.sum(weight)
+    weighted_variance = F.sum(weight * x * x) / F.sum(weight) - weighted_mean * weighted_mean
     moments = (
         histogram.join(fits, CORE)
         .groupBy(CORE)
         .agg(
             (F.sum(weight) / F.sum(count)).alias("mean_power"),
             (weighted_mean - F.sum(count * x) / F.sum(count)).alias("m"),
-            (F.sum(weight * x * x) / F.sum(weight) - weighted_mean * weighted_mean).alias("m_slope"),
+            weighted_variance.alias("m_slope"),
         )
     )
 

@@ -46,7 +46,7 @@ def for_each_feed(
 
 
 def delivered_months(raw: DataFrame, start: date, end: date) -> DataFrame:
-    """The rows delivered for each month that begins within the bounds, and whether it is missing."""
+    """For each month that begins within the bounds, its delivered rows and whether it has none."""
     labels = [[label] for label in month_labels(start, end)]
     expected = literal_rows(raw.sparkSession, labels, f"{LOAD_MONTH} string")
     delivered = (
@@ -78,7 +78,7 @@ def missing_values(raw: DataFrame) -> DataFrame:
 
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
-    """How each month's rows trickled in: per delivery its rows, its new rows and the share known."""
+    """Per month and delivery: the rows brought, the new ones and the share known by then."""
     dated = without_nan(where_present(raw, INSTANT))
     first_deliveries = dated.groupBy(*feed_rows(raw).columns).agg(
         F.min(FILE_MONTH).alias(FILE_MONTH)

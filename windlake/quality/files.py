@@ -20,7 +20,7 @@ _MONTH_IN_FILE_NAME = re.compile(r"([0-9]{4})[_-]([0-9]{2})")
 
 
 def landed_months(lake: Lake, start: date, end: date) -> DataFrame:
-    """How many CSV files the raw folders hold for each feed and month, going by the files' names."""
+    """How many CSV files the raw folders hold for each feed and month, going by their names."""
     coverage = []
     for feed in FEEDS:
         names = (file.name for file in list_csv_files(lake.spark, lake.raw_folder(feed)))

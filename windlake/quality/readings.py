@@ -9,13 +9,12 @@ from windlake.functions.instants import (
     SLOTS_PER_DAY,
     day_of,
     display_instant,
-    key_instant,
     midnight,
+    minute_of,
     month_label,
     slot_bit,
     slot_number,
     slot_start,
-    time_key,
 )
 from windlake.functions.measures import percent, total_energy
 from windlake.functions.names import plant_core
@@ -35,8 +34,10 @@ def freshness_by_project(plants: DataFrame, registry: DataFrame, fresh_from: dat
         project_of_core(registry)
         .join(spans, plant_core(CODE) == F.col(CORE), "left")
         .groupBy(PROJECT)
-        .agg(time_key(F.min("earliest")).alias("first"), time_key(F.max("latest")).alias("last"))
-        .select(PROJECT, key_instant("first").alias("earliest"), key_instant("last").alias("latest"))
+        .agg(
+            minute_of(F.min("earliest")).alias("earliest"),
+            minute_of(F.max("latest")).alias("latest"),
+        )
         .select(
             "*",
             display_instant("latest").alias("latest_label"),
@@ -92,7 +93,8 @@ def dropped_energy(plants: DataFrame, registry: DataFrame) -> DataFrame:
     rows = distinct_rows(scope_plants(where_present(plants, INSTANT), registry))
     kept = F.coalesce(wind_is_valid(rows), F.lit(False))
     n_rows, n_dropped = F.count("*"), F.count_if(~kept)
-    return rows.groupBy(plant_core(CODE).alias(CORE), month_label(INSTANT).alias(MONTH), PROJECT).agg(
+    plant_month = [plant_core(CODE).alias(CORE), month_label(INSTANT).alias(MONTH), PROJECT]
+    return rows.groupBy(*plant_month).agg(
         n_rows.alias("n_rows"),
         n_dropped.alias("n_dropped"),
         percent(n_dropped, n_rows).alias("dropped_pct"),

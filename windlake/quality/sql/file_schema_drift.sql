@@ -9,7 +9,8 @@ WITH layouts AS (
     FROM csv_files
 ),
 names AS (SELECT *, unnest(list_distinct(header || expected)) AS column_name FROM layouts)
-SELECT file_name, column_name, if(list_contains(header, column_name), 'extra', 'missing') AS finding,
+SELECT file_name, column_name,
+    if(list_contains(header, column_name), 'extra', 'missing') AS finding,
     (SELECT count(*) FROM feed_lines l WHERE l.file_name = n.file_name AND line_text <> '')
         AS n_lines
 FROM names n WHERE list_contains(header, column_name) <> list_contains(expected, column_name)

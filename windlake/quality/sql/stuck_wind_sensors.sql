@@ -3,8 +3,8 @@ WITH winds AS (
     FROM valid_rows WHERE val_ventoverificado IS NOT NULL GROUP BY ALL
 ),
 runs AS (
-    SELECT *, slot - INTERVAL 30 MINUTE * row_number() OVER (PARTITION BY core, wind_ms ORDER BY slot)
-        AS run
+    SELECT *, slot - INTERVAL 30 MINUTE
+        * row_number() OVER (PARTITION BY core, wind_ms ORDER BY slot) AS run
     FROM winds
 )
 SELECT core, min(slot) AS started_at, max(slot) + INTERVAL 30 MINUTE AS ended_at,

@@ -52,13 +52,18 @@ def project_generation(
     )
 
 
-def energy_rollup(warehouse: Warehouse) -> DataFrame:
-    """Monthly energy per plant, with subtotals per complex, per project and for the portfolio."""
-    plant_months = warehouse.generation.groupBy(PLANT_FK, key_month_label(TIME_FK).alias(MONTH)).agg(
+def plant_months(warehouse: Warehouse) -> DataFrame:
+    """Per plant and month: `n_facts`, the summed power measures, and the plant's dimension row."""
+    sums = warehouse.generation.groupBy(PLANT_FK, key_month_label(TIME_FK).alias(MONTH)).agg(
         F.count("*").alias("n_facts"),
-        F.sum(VERIFIED).alias(VERIFIED),
-        F.sum(ESTIMATED).alias(ESTIMATED),
+        total(VERIFIED).alias(VERIFIED),
+        total(ESTIMATED).alias(ESTIMATED),
     )
+    return with_plant(sums, warehouse.plants)
+
+
+def energy_rollup(warehouse: Warehouse) -> DataFrame:
+    """Monthly energy per plant, with subtotals per complex, per project and for the portfolio."""
     hierarchy = [MONTH, PROJECT, COMPLEX, CODE]
     grain = (
         F.when(F.grouping(CODE) == 0, "plant")
@@ -67,7 +72,7 @@ def energy_rollup(warehouse: Warehouse) -> DataFrame:
         .otherwise("portfolio")
     )
     return (
-        with_plant(plant_months, with_complex(warehouse.plants, warehouse.complexes))
+        with_complex(plant_months(warehouse), warehouse.complexes)
         .groupingSets([hierarchy[:depth] for depth in range(1, len(hierarchy) + 1)], *hierarchy)
         .agg(
             grain.alias("grain"),

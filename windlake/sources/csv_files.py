@@ -51,7 +51,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
 
 
 def list_parts(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    """The paths of a folder's parts in the order of their numbers, however many digits they have."""
+    """The paths of a folder's parts, in the order of their numbers."""
     paths = [entry.path for entry in filesystem.list_folder(spark, folder)]
     return tuple(sorted(paths, key=lambda path: (len(path), path)))
 

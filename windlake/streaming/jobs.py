@@ -1,6 +1,6 @@
 """Jobs on the typed feeds. Each takes raw streams and a target, and returns the started query."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,11 +64,12 @@ def start_rule_alerts(
 ) -> StreamingQuery:
     """Keep one alert per broken physical rule, plant or complex, and day."""
 
-    def offences(raw: DataFrame, rules: list[Rule]) -> DataFrame:
-        return broken_rules(clean_where(where_present(raw, INSTANT), breaks_any(rules)), rules)
+    def offences(raw: DataFrame, rules: list[Rule], subject: Column) -> DataFrame:
+        offenders = clean_where(where_present(raw, INSTANT), breaks_any(rules))
+        return broken_rules(offenders, rules).withColumn("subject", subject)
 
-    of_plants = offences(plants, plant_rules()).withColumn("subject", F.col(CODE))
-    of_complexes = offences(complexes, complex_rules()).withColumn("subject", name_key(COMPLEX_LABEL))
+    of_plants = offences(plants, plant_rules(), F.col(CODE))
+    of_complexes = offences(complexes, complex_rules(), name_key(COMPLEX_LABEL))
     alerts = (
         union_all([of_plants, of_complexes])
         .groupBy("rule_name", "subject", day_of(INSTANT).alias(DAY))
