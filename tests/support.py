@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from windlake.definitions import sql_definition, with_shared_row_sets
+from windlake.catalogue import sql_definition, with_shared_row_sets
 from windlake.schema import COMPLEX_FEED, PLANT_FEED
 from windlake.session import get_session, in_parallel
 from windlake.sources.scratch import literal_rows

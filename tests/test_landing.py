@@ -6,7 +6,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, rows_of
-from windlake.errors import InvalidInputError
 from windlake.quality.files import landed_months
 from windlake.schema import COMPLEX_FEED, LIMITED
 from windlake.sources.csv_files import consolidate, list_csv_files
@@ -90,7 +89,7 @@ def test_a_large_file_lands_in_parts_that_add_up_to_it(spark, lake):
     assert_rows(rows.select("file_name", LIMITED), [("big.csv", n) for n in range(2000)])
 
 
-@pytest.mark.parametrize("name", ["../outside.csv", "_hidden.csv"])
-def test_a_name_that_would_land_out_of_sight_is_refused(lake, lines, name):
-    with pytest.raises(InvalidInputError):
-        write_files([PublishedFile("usinas", "2026-01", name, "a")], lines, lake.raw_root)
+def test_no_name_lands_a_file_out_of_sight(spark, lake, lines):
+    names = {"../outside.csv", "_hidden.csv", "12:00 100%25.csv"}
+    write_files([PublishedFile("usinas", "2026-01", n, "a") for n in names], lines, lake.raw_root)
+    assert {file.name for file in list_csv_files(spark, lake.raw_folder(COMPLEX_FEED))} == names

@@ -5,19 +5,10 @@ import inspect
 import pytest
 
 from tests.support import assert_matches_sql, sample_folder
-from windlake.analytics import queries as analytics
-from windlake.definitions import sql_definition
+from windlake.catalogue import all_queries, sql_definition
 from windlake.errors import ProjectNotFoundError
-from windlake.plans import queries as plans
-from windlake.quality import queries as quality
-from windlake.reports import queries as reports
 
-QUERIES = [
-    query
-    for module in (plans, reports, quality, analytics)
-    for _, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and sql_definition(query)
-]
+QUERIES = [query for query in all_queries().values() if sql_definition(query)]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

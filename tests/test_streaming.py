@@ -36,13 +36,6 @@ class Inbox:
         self._make_rows(self._spark, *rows).coalesce(1).write.parquet(self._folder, mode="append")
 
 
-@pytest.fixture
-def spark(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return session
-
-
 @pytest.fixture
 def plants(spark, tmp_path):
     return Inbox(spark, tmp_path / "plants", PLANT_FEED, plant_feed)
@@ -55,7 +48,7 @@ def complexes(spark, tmp_path):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return StreamTarget(spark, str(tmp_path / "job"))
+    return StreamTarget(spark, str(tmp_path / "job"), partitions=2)
 
 
 @pytest.fixture
@@ -81,6 +74,17 @@ def test_repeats_are_dropped_across_batches_and_restarts(plants, target):
     assert_rows(target.read().select(VERIFIED), [(0.0,), (0.0,), (9.0,)])
 
 
+def test_state_settings_apply_to_the_job_alone(spark, plants, target):
+    settings = spark.conf.getAll
+    plants.deliver(reading())
+    query = jobs.start_cleaning(plants.stream, target)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_row_corrects_its_own_day(plants, registry, target):
     plants.deliver(reading(1, "2025-10-01"), reading(1, "2025-10-02"), reading(3, "2025-11-01"))
     plants.deliver(reading(2, "2025-10-01"), reading(9), reading(1, None))

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from windlake.functions.instants import SLOT_MINUTES, month_label
 from windlake.functions.measures import energy, percent, total_energy
-from windlake.operators.cleaning import clean, fill_measures
+from windlake.operators.cleaning import clean
 from windlake.operators.frames import union_all, where_present
 from windlake.operators.joining import MATCH_KEYS, RESTRICTED, marked_readings, restriction_rows
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import portfolio_sightings, scope_plants, tag_project
+from windlake.operators.scoping import (
+    portfolio_rows,
+    portfolio_sightings,
+    scope_plants,
+    tag_project,
+)
 from windlake.operators.timeline import look_back, slot_no
 from windlake.schema import (
     CODE,
@@ -57,9 +62,9 @@ def allocated_losses(plants: DataFrame, complexes: DataFrame, registry: DataFram
     losses = restriction_rows(complexes, keys).groupBy(*MATCH_KEYS, REASON)
     losses = materialize(losses.agg(total_energy(LIMITED).alias("loss")), "losses")
 
-    affected = keys.attach(plants).join(losses, MATCH_KEYS, "left_semi")
+    affected = keys.matchable(clean(plants)).join(losses, MATCH_KEYS, "left_semi")
     weight = F.sum(F.greatest(ESTIMATED, F.lit(0.0))).alias("weight")
-    stakes = tag_project(clean(affected), registry).groupBy(*MATCH_KEYS, PROJECT)
+    stakes = tag_project(affected, registry).groupBy(*MATCH_KEYS, PROJECT)
     stakes = materialize(stakes.agg(weight, F.count("*").alias("n_plants")), "stakes")
 
     wholes = stakes.groupBy(*MATCH_KEYS).agg(
@@ -101,9 +106,9 @@ def last_known_restrictions(
     Among rows of one instant the greatest limit counts, then the greatest reference and reason.
     """
     keys = NameKeys(plants, complexes)
-    states = keys.matchable(fill_measures(complexes))
-    readings = keys.matchable(portfolio_sightings(plants, registry))
-    unmatched = clean(readings.join(states.select(*MATCH_KEYS).distinct(), MATCH_KEYS, "left_anti"))
+    states = keys.matchable(clean(complexes))
+    readings = keys.matchable(portfolio_rows(plants, registry))
+    unmatched = readings.join(states, MATCH_KEYS, "left_anti")
     unmatched = materialize(unmatched.select(CODE, *MATCH_KEYS), "unmatched")
 
     asked = unmatched.select(*MATCH_KEYS, slot_no()).distinct()

@@ -3,11 +3,12 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from windlake.catalogue import all_queries
 from windlake.errors import WindlakeError
 from windlake.periods import FIRST_MONTH, LATEST_MONTH
 from windlake.plans.build import STAGES, run_build
@@ -19,7 +20,9 @@ from windlake.reports.generation import DAILY, MONTHLY, project_generation
 from windlake.reports.projects import plant_mapping, project_locations, project_row_counts
 from windlake.reports.restrictions import restrictions_by_reason
 from windlake.session import get_session
+from windlake.sources.inputs import Inputs
 from windlake.sources.lake import PORTFOLIO_PLANTS, Lake
+from windlake.sources.landing import land_months
 from windlake.streaming.ingest import FileIngest
 from windlake.streaming.runtime import StreamTarget
 
@@ -44,6 +47,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _land(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Bring monthly files from the publisher's archive tables into the raw folders."""
+    archive = Inputs(lake.spark, args.archive)
+    return land_months(archive.files, archive.lines, lake.raw_root, args.start, args.end)
+
+
 def _build(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Build and audit the warehouse from raw/<feed>/*.csv and registry.csv."""
     run_build(lake, args.threshold, first_stage=args.from_stage, fresh_from=args.fresh_from)
@@ -97,11 +106,16 @@ def _rows(lake: Lake, _args: argparse.Namespace) -> DataFrame:
     return project_row_counts(lake.table(PORTFOLIO_PLANTS).read())
 
 
+def _query(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a root folder of typed input tables."""
+    return all_queries()[args.name](lake.spark, lake.root)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="windlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         subparser.add_argument("root", help="the root folder: a path or any URI that Spark reads")
@@ -109,16 +123,18 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
         return subparser
 
+    land, coverage = add("land", _land), add("coverage", _coverage)
+    land.add_argument("archive", help="the folder with feed_files.parquet and feed_lines.parquet")
+    for monthly in (land, coverage):
+        monthly.add_argument("--start", type=date.fromisoformat, default=FIRST_MONTH)
+        monthly.add_argument("--end", type=date.fromisoformat, default=LATEST_MONTH)
+
     build, audit = add("build", _build), add("audit", _audit)
     build.add_argument("--from-stage", choices=STAGES, default=STAGES[0], help="resume from here")
     for auditing in (build, audit):
         auditing.add_argument("--threshold", type=float, default=COMPLETENESS_THRESHOLD)
         auditing.add_argument("--fresh-from", type=date.fromisoformat, default=LATEST_MONTH)
 
-    coverage = add("coverage", _coverage)
-    coverage.add_argument("--start", type=date.fromisoformat, default=FIRST_MONTH)
-    coverage.add_argument("--end", type=date.fromisoformat, default=LATEST_MONTH)
-
     generation, restrictions = add("generation", _generation), add("restrictions", _restrictions)
     generation.add_argument("project")
     generation.add_argument("--grain", choices=[MONTHLY, DAILY], default=MONTHLY)
@@ -132,4 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     add("rows", _rows)
     add("integrity", _integrity)
     add("ingest", _ingest)
+
+    query = add("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {job.__doc__}" for name, job in all_queries().items())
     return parser

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windlake.functions.instants import SLOTS_PER_DAY, midnight, slot_bit, slot_number, slot_start
 from windlake.models.regression import fit_logistic
+from windlake.operators.frames import spread
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.timeline import look_back
 from windlake.schema import INSTANT, NAME_KEY, REASON, SLOT_NO
@@ -31,9 +32,7 @@ _FEATURES = ["grid_log_odds", "recent_rate", "recent_slot_rate", "yesterday_rate
 
 def curtailment_risks(complexes: DataFrame, cutoff: date) -> DataFrame:
     """Each complex's slots from `cutoff` on, with the truth and the risk known a day ahead."""
-    days = materialize(_packed_days(complexes), "curtailed-days")
-    # A packed day is tiny but unpacks into 48 rows, so its bytes understate the tasks it needs.
-    slots = _slots_with_history(days.repartition(days.sparkSession.sparkContext.defaultParallelism))
+    slots = _slots_with_history(materialize(_packed_days(complexes), "curtailed-days"))
     is_past = F.col("day_start") < slot_number(midnight(cutoff))
     grid_rates = materialize(_grid_rates(slots.where(is_past)), "grid-rates")
 
@@ -76,7 +75,8 @@ def _slots_with_history(days: DataFrame) -> DataFrame:
     slot = slot_start(F.col("day_start") + slot_of_day)
     at_midnight = F.bit_get("yesterday_hit", F.lit(SLOTS_PER_DAY - 1))
     return (
-        days.withColumn("slot_of_day", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
+        spread(days)
+        .withColumn("slot_of_day", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
         .where(F.bit_get("seen", slot_of_day) == 1)
         .withColumns(
             {

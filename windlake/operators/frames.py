@@ -23,6 +23,14 @@ def with_optional_text(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select("*", *(F.lit(None).cast("string").alias(column) for column in absent))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out over all cores before a step that multiplies them.
+
+    Spark sizes tasks by their input bytes, and would give a few such rows to a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null equals null. The keys appear once, from the left."""
     renamed = {key: f"_right_{key}" for key in keys}

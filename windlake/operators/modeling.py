@@ -109,7 +109,7 @@ def elect_attributes(facts: DataFrame) -> DataFrame:
 
 
 def attribute_conflicts(attributes: DataFrame) -> DataFrame:
-    """The named plants and complexes among `elect_attributes` that had more than one value."""
+    """Among counts of values per `kind` and `subject`, the named subjects that have several."""
     contested = where_present(attributes, "subject").where("n_values > 1")
     return contested.select("kind", "subject", "n_values")
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlake.functions.instants import DAY_SCALE, MONTH_SCALE, YEAR_SCALE, key_prefix
+from windlake.operators.frames import spread
 from windlake.schema import TIME_FK
 from windlake.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ class PeriodSums:
             "last_key": F.least("last_key", "_latest"),
         }
         return (
-            questions.join(spans, SUBJECT)
+            spread(questions.join(spans, SUBJECT))
             .withColumns(clipped)
             .select(*questions.columns, F.inline(_lookups(by_day)))
             .join(self._totals, [SUBJECT, "scale", "parent"])

@@ -12,6 +12,8 @@ and the number of signatures does not grow with the name's length.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windlake.operators.frames import spread
+
 MAX_EDITS = 2
 
 _SEGMENTS = 12
@@ -36,7 +38,7 @@ def _signatures(names: DataFrame, name: str, shifts: list[int]) -> DataFrame:
     """Signatures of each name, supposing that each left-out segment grew by one of `shifts`."""
     last_segment = F.lit(_SEGMENTS - 1)
     cases = (
-        names.select(name)
+        spread(names.select(name))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last_segment - 1)))
         .withColumn("second", F.explode(F.sequence(F.col("first") + 1, last_segment)))
         .withColumn("first_shift", F.explode(F.lit(shifts)))

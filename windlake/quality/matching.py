@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlake.functions.instants import day_of, time_key
@@ -11,12 +11,13 @@ from windlake.functions.names import name_key, plant_core
 from windlake.operators.cleaning import clean, without_nan
 from windlake.operators.frames import null_safe_join, union_all, where_present
 from windlake.operators.joining import MATCH_KEYS
-from windlake.operators.modeling import attribute_conflicts, elect_attributes
+from windlake.operators.modeling import attribute_conflicts
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.scoping import portfolio_rows, portfolio_sightings, project_of_core
 from windlake.operators.similarity import near_matches
 from windlake.schema import (
     CODE,
+    COMPLEX,
     COMPLEX_FEED,
     CORE,
     DAY,
@@ -27,6 +28,7 @@ from windlake.schema import (
     PROJECT,
     REFERENCE,
     STATE,
+    SUBSYSTEM,
     Feed,
 )
 from windlake.sources.scratch import materialize
@@ -67,20 +69,28 @@ def join_outcome(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -
 def conflicting_values(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
     """The plants, complexes and minutes that have more values than their dimension row can hold.
 
-    Only the number of different values matters, so the readings are not deduplicated.
+    Only the number of different values matters, so each feed is cut down to its distinct names and
+    instants before the two are joined.
     """
     keys = NameKeys(plants, complexes)
     readings = where_present(portfolio_sightings(plants, registry), INSTANT)
-    states = keys.attach(where_present(complexes, INSTANT, STATE)).select(*MATCH_KEYS, STATE)
-    facts = null_safe_join(keys.attach(readings), states.distinct(), MATCH_KEYS, "left")
-    crowded_minutes = (
-        readings.select(INSTANT)
-        .distinct()
-        .groupBy(F.lpad(time_key(INSTANT).cast("string"), 12, "0").alias("subject"))
-        .agg(F.count("*").alias("n_values"))
-        .withColumn("kind", F.lit("time_key"))
-    )
-    return attribute_conflicts(union_all([elect_attributes(facts), crowded_minutes]))
+    named = keys.attach(readings).select(*MATCH_KEYS, COMPLEX, SUBSYSTEM).distinct()
+    named = materialize(named, "named-instants")
+    states = keys.matchable(where_present(complexes, STATE)).select(*MATCH_KEYS, STATE).distinct()
+
+    def values(kind: str, rows: DataFrame, subject: Column | str, value: str) -> DataFrame:
+        pairs = rows.select(subject, value).toDF("subject", "value")
+        counts = pairs.groupBy("subject").agg(F.count_distinct("value").alias("n_values"))
+        return counts.withColumn("kind", F.lit(kind))
+
+    minute = F.lpad(time_key(INSTANT).cast("string"), 12, "0")
+    candidates = [
+        values("plant_complexes", readings, CODE, COMPLEX),
+        values("complex_states", named.join(states, MATCH_KEYS), COMPLEX, STATE),
+        values("complex_subsystems", named, COMPLEX, SUBSYSTEM),
+        values("time_key", named, minute, INSTANT),
+    ]
+    return attribute_conflicts(union_all(candidates))
 
 
 def name_spellings(feeds: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from windlake.operators.cleaning import valid_readings
 from windlake.periods import FIRST_MONTH, LAST_DAY, LATEST_MONTH
 from windlake.plans.adhoc import modelled_warehouse, stored_warehouse
 from windlake.plans.steps import store
-from windlake.quality import audit, deliveries, files, integrity, matching, readings
+from windlake.quality import audit, deliveries, files, integrity, matching, overcount, readings
 from windlake.quality.audit import COMPLETENESS_THRESHOLD
 from windlake.quality.deliveries import for_each_feed
 from windlake.sources.inputs import Inputs
@@ -102,6 +102,12 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.join_outcome(inputs.plants, inputs.complexes, inputs.registry)
 
 
+def generation_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far revised readings and multiple join partners inflate the reported generation."""
+    inputs = Inputs(spark, data_dir)
+    return overcount.overcounted_energy(inputs.plants, inputs.complexes, inputs.registry)
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plants, complexes and minutes with conflicting dimension values."""
     inputs = Inputs(spark, data_dir)

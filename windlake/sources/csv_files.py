@@ -1,8 +1,10 @@
 """Read a folder of monthly CSV files into one typed table."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +44,19 @@ def consolidate(spark: SparkSession, folder: str, feed: Feed, quarantine: Table)
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     """The files in a folder whose name ends in `.csv`."""
-    files = [
-        CsvFile(entry.name, list_parts(spark, entry.path) if entry.is_folder else (entry.path,))
-        for entry in filesystem.list_folder(spark, folder)
-        if entry.name.endswith(CSV_SUFFIX)
-    ]
+    files = []
+    for entry in filesystem.list_folder(spark, folder):
+        if entry.name.endswith(CSV_SUFFIX):
+            parts = list_parts(spark, entry.path) if entry.is_folder else (entry.path,)
+            files.append(CsvFile(unquote(entry.name), parts))
     return [file for file in files if file.parts]
 
 
+def stored_name(name: str) -> str:
+    """A published name, percent-encoded where it would hide the file or lead out of its folder."""
+    return re.sub(r"^[_.]|[/:%]", lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+
+
 def list_parts(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The paths of a folder's parts, in the order of their numbers."""
     paths = [entry.path for entry in filesystem.list_folder(spark, folder)]

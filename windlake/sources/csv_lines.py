@@ -103,7 +103,7 @@ def _header_names(header: str) -> list[str]:
 def _layout(header: str, columns: Mapping[str, str]) -> tuple[int, list[int | None]]:
     """A header's width and the position of each output column in it; the first mention counts."""
     names = _header_names(header)
-    return len(names), [names.index(name) if name in names else None for name in columns]
+    return max(len(names), 1), [names.index(name) if name in names else None for name in columns]
 
 
 def _output_columns(headers: Mapping[str, str], feed: Feed) -> dict[str, str]:

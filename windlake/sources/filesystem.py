@@ -35,16 +35,11 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     for status in file_system.listStatus(location):
         entry_path = status.getPath().toString()
         name = entry_path.rpartition("/")[2]
-        if not is_hidden(name):
+        if not name.startswith(("_", ".")):
             entries.append(Entry(name, entry_path, status.isDirectory()))
     return sorted(entries, key=lambda entry: entry.name)
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file of this name."""
-    return name.startswith(("_", "."))
-
-
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file, empty for an empty file."""
     file_system, location = _locate(spark, path)

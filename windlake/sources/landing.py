@@ -13,17 +13,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlake.errors import InvalidInputError
 from windlake.functions.instants import month_label, month_labels
 from windlake.schema import FEEDS, FILE_MONTH, FILE_NAME, LOAD_MONTH
 from windlake.sources import filesystem
-from windlake.sources.csv_files import CSV_SUFFIX, list_csv_files, list_parts, read_lines
+from windlake.sources.csv_files import (
+    CSV_SUFFIX,
+    list_csv_files,
+    list_parts,
+    read_lines,
+    stored_name,
+)
 from windlake.sources.csv_lines import LINE
 from windlake.sources.scratch import literal_rows
 
 logger = logging.getLogger(__name__)
 
-PART_BYTES = 256 * 2**20
+PART_BYTES = 64 * 2**20
 
 
 class PublishedFile(NamedTuple):
@@ -35,10 +40,8 @@ class PublishedFile(NamedTuple):
     header: str
 
     def path_under(self, raw_root: str) -> str:
-        """Where the file lands. A name that would land it elsewhere, or hide it, is refused."""
-        if "/" in self.name or filesystem.is_hidden(self.name):
-            raise InvalidInputError(f"Cannot land a file named {self.name!r}")
-        return f"{raw_root}/{self.feed}/{self.name}"
+        """Where the file lands."""
+        return f"{raw_root}/{self.feed}/{stored_name(self.name)}"
 
 
 def is_feed_file() -> Column:

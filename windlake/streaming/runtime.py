@@ -43,11 +43,14 @@ class StreamTarget:
         folder: A folder on shared storage. A job started on it goes on from its last batch.
         interval: A trigger interval such as `5 minutes`. Without one, the job handles whatever has
             arrived and then stops.
+        partitions: Over how many tasks the state is spread, fixed for good by the job's first
+            start. By default, the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     @property
     def table_path(self) -> str:
@@ -97,16 +100,13 @@ class StreamTarget:
         """Start a query that saves its progress here."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
+        conf = self.spark.conf
+        settings = {key: conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts, so they are needed only until then.
-        with _settings_lock:
-            unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-            for key in unset:
-                self.spark.conf.set(key, _STATE_SETTINGS[key])
-            try:
-                return writer.start()
-            finally:
-                for key in unset:
-                    self.spark.conf.unset(key)
+        with _settings_lock, _session_settings(self.spark, settings):
+            return writer.start()
 
 
 @contextmanager
@@ -117,3 +117,18 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
