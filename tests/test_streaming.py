@@ -17,7 +17,7 @@ from tests.support import (
     restriction,
 )
 from windlake.schema import COMPLEX_FEED, LIMITED, PLANT_FEED, REMARK, VERIFIED
-from windlake.streaming import jobs
+from windlake.streaming import monitors, readings
 from windlake.streaming.ingest import FileIngest
 from windlake.streaming.runtime import StreamTarget, read_deliveries
 
@@ -68,16 +68,16 @@ def finish_then_crash(query, target):
 def test_repeats_are_dropped_across_batches_and_restarts(plants, target):
     plants.deliver(reading(verified=None), reading(flag=1.0))
     plants.deliver(reading(verified=0.0), reading(instant=None))
-    finish_then_crash(jobs.start_cleaning(plants.stream, target), target)
+    finish_then_crash(readings.start_cleaning(plants.stream, target), target)
     plants.deliver(reading(verified=NAN, month="2027-01"), reading(verified=-0.0))
-    jobs.start_cleaning(plants.stream, target).awaitTermination()
+    readings.start_cleaning(plants.stream, target).awaitTermination()
     assert_rows(target.read().select(VERIFIED), [(0.0,), (0.0,), (9.0,)])
 
 
-def test_state_settings_apply_to_the_job_alone(spark, plants, target):
+def test_state_settings_apply_to_the_job_alone(spark, plants, registry, target):
     settings = spark.conf.getAll
     plants.deliver(reading())
-    query = jobs.start_cleaning(plants.stream, target)
+    query = monitors.start_plant_freshness(plants.stream, registry, target)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert state.numShufflePartitions == 2
@@ -88,9 +88,9 @@ def test_state_settings_apply_to_the_job_alone(spark, plants, target):
 def test_a_late_row_corrects_its_own_day(plants, registry, target):
     plants.deliver(reading(1, "2025-10-01"), reading(1, "2025-10-02"), reading(3, "2025-11-01"))
     plants.deliver(reading(2, "2025-10-01"), reading(9), reading(1, None))
-    finish_then_crash(jobs.start_daily_generation(plants.stream, registry, target), target)
+    finish_then_crash(readings.start_daily_generation(plants.stream, registry, target), target)
     plants.deliver(reading(1, "2025-10-01"), reading(1, "2025-10-01", verified=1.0))
-    jobs.start_daily_generation(plants.stream, registry, target).awaitTermination()
+    readings.start_daily_generation(plants.stream, registry, target).awaitTermination()
     assert_rows(
         target.read(),
         [
@@ -103,7 +103,7 @@ def test_a_late_row_corrects_its_own_day(plants, registry, target):
 
 def test_either_side_of_a_pair_may_come_first(plants, complexes, registry, target):
     def start():
-        return jobs.start_restricted_readings(plants.stream, complexes.stream, registry, target)
+        return readings.start_restricted_readings(plants.stream, complexes.stream, registry, target)
 
     plants.deliver(reading(1, "2025-10-01"), reading(1, "2025-11-01", name=None))
     complexes.deliver(restriction("2025-11-01"), restriction("2025-11-01", name=None))
@@ -128,10 +128,10 @@ def test_alerts_are_kept_per_rule_subject_and_day(plants, complexes, target):
     day, midnight, noon = date(2026, 2, 1), at("2026-02-01"), at("2026-02-01 12:00")
     plants.deliver(reading(None, noon, wind=41.0, verified=-1.0), reading(wind=None))
     complexes.deliver(restriction(reference=None), restriction())
-    finish_then_crash(jobs.start_rule_alerts(plants.stream, complexes.stream, target), target)
+    finish_then_crash(monitors.start_rule_alerts(plants.stream, complexes.stream, target), target)
     plants.deliver(reading(None, midnight, wind=-1.0), reading(wind=99.0, flag=1.0))
     complexes.deliver(restriction(reference=NAN), restriction(reference=0.0))
-    jobs.start_rule_alerts(plants.stream, complexes.stream, target).awaitTermination()
+    monitors.start_rule_alerts(plants.stream, complexes.stream, target).awaitTermination()
     assert_rows(
         target.read(),
         [
@@ -150,24 +150,24 @@ def test_a_late_row_fuses_two_sessions(complexes, target):
         return ("CONJSERRA", at(f"2026-03-08 {start}"), at(f"2026-03-08 {end}"), n_slots)
 
     curtailed("00:00", "01:10", "02:30", "04:00")
-    finish_then_crash(jobs.start_curtailment_sessions(complexes.stream, target), target)
+    finish_then_crash(monitors.start_curtailment_sessions(complexes.stream, target), target)
     last = session("04:00", "04:30", 1)
     assert_rows(target.read(), [session("00:00", "01:30", 2), session("02:30", "03:00", 1), last])
     curtailed("01:30", "01:31", "00:00")
-    jobs.start_curtailment_sessions(complexes.stream, target).awaitTermination()
+    monitors.start_curtailment_sessions(complexes.stream, target).awaitTermination()
     assert_rows(target.read(), [session("00:00", "03:00", 4), last])
 
 
 def test_an_older_reading_never_replaces_a_newer_one(plants, registry, target):
     plants.deliver(reading(1, "2026-03-09", verified=None), reading(2, "2026-03-08"), reading(9))
-    finish_then_crash(jobs.start_plant_freshness(plants.stream, registry, target), target)
+    finish_then_crash(monitors.start_plant_freshness(plants.stream, registry, target), target)
     plants.deliver(
         reading(1, "2026-01-01"),
         reading(2, "2026-03-08", verified=NAN),
         reading(3, flag=2.0),
         reading(9, "2027-01-01"),
     )
-    jobs.start_plant_freshness(plants.stream, registry, target).awaitTermination()
+    monitors.start_plant_freshness(plants.stream, registry, target).awaitTermination()
     assert_rows(
         target.read(),
         [

@@ -49,10 +49,10 @@ def test_replacing_folders_leaves_the_others(table, rows):
 
 
 def test_a_batch_put_twice_counts_once_and_may_bring_new_columns(spark, table):
-    table.put_batch("1", literal_rows(spark, [[1]], "value int"))
+    table.put_batch(1, literal_rows(spark, [[1]], "value int"))
     for _ in range(2):
-        table.put_batch("2", literal_rows(spark, [[2, "x"]], "value int, note string"))
-    assert_rows(table.read(), [(1, "1", None), (2, "2", "x")])
+        table.put_batch(2, literal_rows(spark, [[2, "x"]], "value int, note string"))
+    assert_rows(table.read(), [(1, 1, None), (2, 2, "x")])
 
 
 @pytest.mark.parametrize("partition_by", [(), ("folder",)])

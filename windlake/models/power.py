@@ -43,9 +43,8 @@ def fit_curves(training: DataFrame) -> DataFrame:
         F.avg(F.when(finite, F.col(VERIFIED))).alias("mw"),
     )
     knots = F.sort_array(F.collect_list(F.when(is_finite("mw"), F.struct("wind", "mw"))))
-    curve = F.transform(
-        F.sequence(F.lit(0), F.lit(_LAST_EDGE)), lambda edge: _between_knots(edge * BIN_WIDTH)
-    )
+    edges = F.sequence(F.lit(0), F.lit(_LAST_EDGE))
+    curve = F.transform(F.transform(edges, _knots_up_to), _output_at_edge)
     return (
         bins.groupBy(CORE)
         .agg(F.sum("n_rows").alias("n_rows"), knots.alias("knots"))
@@ -62,9 +61,12 @@ def curve_output() -> Column:
     return F.get("curve", edge) * (1 - beyond) + F.get("curve", edge + 1) * beyond
 
 
-def _between_knots(wind: Column) -> Column:
-    n_below = F.size(F.filter("knots", lambda knot: knot["wind"] <= wind))
+def _knots_up_to(edge: Column) -> Column:
+    return F.size(F.filter("knots", lambda knot: knot["wind"] <= edge * BIN_WIDTH))
+
+
+def _output_at_edge(n_below: Column, edge: Column) -> Column:
     below, above = F.get("knots", n_below - 1), F.get("knots", n_below)
-    beyond = (wind - below["wind"]) / (above["wind"] - below["wind"])
+    beyond = (edge * BIN_WIDTH - below["wind"]) / (above["wind"] - below["wind"])
     on_the_line = below["mw"] * (1 - beyond) + above["mw"] * beyond
     return F.greatest(F.coalesce(on_the_line, below["mw"], above["mw"]), F.lit(0.0))

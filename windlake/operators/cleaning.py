@@ -51,21 +51,11 @@ def fill_measures(rows: DataFrame) -> DataFrame:
 def clean(raw: DataFrame) -> DataFrame:
     """A feed without repeats and flagged rows, and with missing measures set to 0.
 
-    The filling comes last, so rows that become equal only through it all stay. Works on streams
-    too.
+    The filling comes last, so rows that become equal only through it all stay.
     """
     return fill_measures(distinct_rows(drop_flagged(raw)))
 
 
-def clean_where(raw: DataFrame, condition: Column) -> DataFrame:
-    """`clean(raw).where(condition)`, but only the matching rows are shuffled or kept as state.
-
-    Rows are tested with their measures filled, and then compared for repeats as they came.
-    """
-    tested = fill_measures(raw.withColumn("_as_delivered", F.struct("*"))).where(condition)
-    return clean(tested.select("_as_delivered.*"))
-
-
 def clean_counted(counted: DataFrame) -> DataFrame:
     """Finish the cleaning of `counted_rows`."""
     return fill_measures(drop_flagged(counted.drop(COPIES)))

@@ -31,7 +31,7 @@ REMARK = "dsc_restricao"
 # Where a row came from. These columns never count when rows are compared.
 FILE_MONTH = "file_month"
 FILE_NAME = "file_name"
-BATCH = "ingest_batch"
+BATCH = "batch_no"
 PROVENANCE = (FILE_MONTH, FILE_NAME, BATCH)
 
 # Derived from the feeds and the registry

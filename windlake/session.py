@@ -7,19 +7,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A build runs hundreds of stages; keep their compiled code, and share it between them.
+# Results do not depend on the settings below; they only make the jobs faster.
+_STARTUP_SETTINGS = {
+    # A build runs dozens of stages; keep their compiled code, and share it between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A megabyte of these tables is about 100,000 rows, which is worth a task of its own.
-    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_CONFIGURED = {
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of these tables is about 100,000 rows, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 _MAX_CONCURRENT_JOBS = 8
 
@@ -27,9 +28,13 @@ _MAX_CONCURRENT_JOBS = 8
 def get_session(
     app_name: str = "windlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by `settings`."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """Return a session that is tuned for these jobs; `settings` take precedence."""
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    for key, value in _UNLESS_CONFIGURED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -52,7 +52,7 @@ class Table:
         `metrics` are aggregates over the written rows. They are computed by the write itself and
         returned under their names.
         """
-        rows = _spread(rows, self.partition_by)
+        rows = _by_folder(rows, self.partition_by)
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(agg.alias(name) for name, agg in metrics.items()))
@@ -62,20 +62,20 @@ class Table:
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that the rows fall in, and leave all others untouched."""
-        rows = _spread(rows, self.partition_by)
+        rows = _by_folder(rows, self.partition_by)
         _overwriter(rows, self.partition_by, "dynamic").parquet(self.path)
         self.record_schema(rows.schema)
 
-    def put_batch(self, batch: str, rows: DataFrame) -> None:
-        """Add rows under the value `batch` of the first folder column.
+    def put_batch(self, batch: int, rows: DataFrame) -> None:
+        """Add rows under the number `batch` in the first folder column.
 
         Putting the same batch again replaces it, which makes a retried append harmless. Columns
         that the table has not seen yet are added to it.
         """
         batch_column, *inner = self.partition_by
         path = f"{self.path}/{batch_column}={batch}"
-        _overwriter(_spread(rows, inner), inner, "static").parquet(path)
-        self.record_schema(StructType(list(rows.schema)).add(batch_column, "string"))
+        _overwriter(rows, inner, "static").parquet(path)
+        self.record_schema(StructType(list(rows.schema)).add(batch_column, "long"))
 
     def update(self, revise: Callable[[DataFrame], DataFrame], schema: StructType) -> None:
         """Rewrite the table from its own rows, which are none of `schema` the first time.
@@ -125,7 +125,7 @@ def in_folders(column: str, values: Collection[str | None]) -> Column:
     return F.coalesce(named, F.lit(False)) | (F.isnull(column) & F.lit(None in values))
 
 
-def _spread(rows: DataFrame, partition_by: Collection[str]) -> DataFrame:
+def _by_folder(rows: DataFrame, partition_by: Collection[str]) -> DataFrame:
     """Bring each folder's rows together to avoid tiny files, but split oversized folders."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as deliveries arrive.
 
 The grid operator repeats and revises rows months after their instant, and none may be dropped for
-being late. No job therefore sets a watermark. To keep the state affordable, each job filters
-before its first stateful step, and state lives in RocksDB, on disk, rather than on the heap.
+being late, so no job sets a watermark. `monitors` has the jobs whose state stays small all the
+same, `readings` those that keep theirs in tables, and `ingest` reads the CSV files themselves.
 """

@@ -48,7 +48,7 @@ class FileIngest:
             .option("maxFileAge", "36500d")
             .load(self._raw_root)
         )
-        return self._target.start(arrivals.select("path").writeStream.foreachBatch(self._ingest))
+        return self._target.start(arrivals.select("path"), self._ingest)
 
     def rows(self, feed: Feed) -> Table:
         """The table of a feed's parsed rows."""
@@ -78,7 +78,7 @@ class FileIngest:
         files = self._ledger.read().join(parsed, FILE_NAME, "left").join(rejects, FILE_NAME, "left")
         return files.select(none.columns).fillna(0)
 
-    def _ingest(self, arrivals: DataFrame, batch_id: int) -> None:
+    def _ingest(self, arrivals: DataFrame, batch: int) -> None:
         """Ingest each file whose first part is among the batch's paths, with all its parts."""
         new_paths = {row.path for row in arrivals.collect()}
         ledger, writers = [], []
@@ -87,11 +87,11 @@ class FileIngest:
             files = [file for file in listed if file.parts[0] in new_paths]
             ledger += [(file.name, feed.name) for file in files]
             if files or not self._ledger.exists():
-                writers.append(partial(self._store, feed, files, str(batch_id)))
+                writers.append(partial(self._store, feed, files, batch))
         in_parallel(self._spark, *writers)
-        self._ledger.put_batch(str(batch_id), literal_rows(self._spark, ledger, _LEDGER_SCHEMA))
+        self._ledger.put_batch(batch, literal_rows(self._spark, ledger, _LEDGER_SCHEMA))
 
-    def _store(self, feed: Feed, files: list[CsvFile], batch: str) -> None:
+    def _store(self, feed: Feed, files: list[CsvFile], batch: int) -> None:
         lines = parse_files(self._spark, files, feed)
         with computed_once(lines):
             self.rows(feed).put_batch(batch, accepted(lines))

@@ -1,62 +1,38 @@
-"""Jobs on the typed feeds. Each takes raw streams and a target, and returns the started query."""
+"""Jobs that watch the feeds for impossible values, curtailment and silent plants.
+
+Their state is far smaller than the feeds, so Spark's state store keeps it. Each takes raw streams
+and a target, and returns the started query.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windlake.functions import never_null
-from windlake.functions.instants import SLOT_MINUTES, day_of, slot_start, whole_minutes
+from windlake.functions.instants import SLOT_MINUTES, day_of, month_label, slot_start, whole_minutes
 from windlake.functions.names import name_key
 from windlake.functions.rules import Rule, breaks_any, broken_rules, complex_rules, plant_rules
-from windlake.operators.cleaning import clean, clean_where, valid_readings
-from windlake.operators.frames import union_all, where_present
-from windlake.operators.joining import MATCH_KEYS
-from windlake.operators.scoping import portfolio_rows, project_of_core
+from windlake.operators.cleaning import drop_flagged, feed_rows, fill_measures, valid_readings
+from windlake.operators.frames import null_safe_join, union_all, where_present
+from windlake.operators.scoping import project_of_core
 from windlake.operators.timeline import slot_no
 from windlake.schema import (
     CODE,
-    COMPLEX,
     COMPLEX_LABEL,
     CORE,
     DAY,
-    ESTIMATED,
     INSTANT,
-    LIMITED,
+    MONTH,
     NAME_KEY,
     PROJECT,
     REASON,
     SLOT_NO,
-    TOTAL_MW,
     VERIFIED,
 )
+from windlake.sources.tables import Table, distinct_months, in_folders
 from windlake.streaming.runtime import StreamTarget
 
-
-def start_cleaning(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append the clean rows of either feed. A repeat is dropped however late it comes."""
-    return target.append(clean(raw))
-
-
-def start_daily_generation(
-    plants: DataFrame, registry: DataFrame, target: StreamTarget
-) -> StreamingQuery:
-    """Keep each project's daily sum of verified MW. A late row corrects its own day."""
-    days = (
-        portfolio_rows(where_present(plants, INSTANT), registry)
-        .groupBy(PROJECT, day_of(INSTANT).alias(DAY))
-        .agg(F.count("*").alias("n_rows"), F.sum(VERIFIED).alias(TOTAL_MW))
-    )
-    return target.upsert_days(days, [PROJECT])
-
-
-def start_restricted_readings(
-    plants: DataFrame, complexes: DataFrame, registry: DataFrame, target: StreamTarget
-) -> StreamingQuery:
-    """Append each pair of a portfolio reading and a restriction on it, whichever arrives first."""
-    readings = portfolio_rows(where_present(plants, COMPLEX, INSTANT), registry)
-    restrictions = clean(where_present(complexes, COMPLEX_LABEL, INSTANT, REASON))
-    pairs = _keyed(readings, COMPLEX).join(_keyed(restrictions, COMPLEX_LABEL), MATCH_KEYS)
-    return target.append(pairs.select(PROJECT, CODE, INSTANT, ESTIMATED, VERIFIED, LIMITED, REASON))
+# Over how many tasks the copies of one offending row are spread before they are counted as one.
+_SALTS = 64
 
 
 def start_rule_alerts(
@@ -65,8 +41,7 @@ def start_rule_alerts(
     """Keep one alert per broken physical rule, plant or complex, and day."""
 
     def offences(raw: DataFrame, rules: list[Rule], subject: Column) -> DataFrame:
-        offenders = clean_where(where_present(raw, INSTANT), breaks_any(rules))
-        return broken_rules(offenders, rules).withColumn("subject", subject)
+        return broken_rules(_clean_offenders(raw, rules), rules).withColumn("subject", subject)
 
     of_plants = offences(plants, plant_rules(), F.col(CODE))
     of_complexes = offences(complexes, complex_rules(), name_key(COMPLEX_LABEL))
@@ -79,7 +54,8 @@ def start_rule_alerts(
             F.max(INSTANT).alias("last_at"),
         )
     )
-    return target.upsert_days(alerts, ["rule_name", "subject"])
+    table = target.table(MONTH)
+    return target.start(alerts, lambda changed, _: _upsert_alerts(table, changed), "update")
 
 
 def start_curtailment_sessions(
@@ -91,18 +67,18 @@ def start_curtailment_sessions(
     """
     reach = f"{(max_break_slots + 1) * SLOT_MINUTES + 1} minutes"
     sessions = (
-        _keyed(where_present(complexes, COMPLEX_LABEL, INSTANT, REASON), COMPLEX_LABEL)
-        .select(NAME_KEY, slot_no())
-        .dropDuplicates()
+        where_present(complexes, COMPLEX_LABEL, INSTANT, REASON)
+        .select(name_key(COMPLEX_LABEL).alias(NAME_KEY), slot_no())
         .withColumn("slot", slot_start(SLOT_NO))
         .groupBy(NAME_KEY, F.session_window("slot", reach))
         .agg(
             F.min("slot").alias("started_at"),
             slot_start(F.max(SLOT_NO) + 1).alias("ended_at"),
-            F.count("*").alias("n_slots"),
+            F.size(F.collect_set(SLOT_NO)).cast("long").alias("n_slots"),
         )
+        .drop("session_window")
     )
-    return target.mirror(sessions.drop("session_window"))
+    return target.start(sessions, lambda rows, _: target.table().replace(rows), "complete")
 
 
 def start_plant_freshness(
@@ -119,17 +95,37 @@ def start_plant_freshness(
         .select(CORE, "reading.*")
     )
 
-    def with_lag(latest: DataFrame) -> DataFrame:
+    def replace(latest: DataFrame, _number: int) -> None:
         lag = whole_minutes("latest", latest.agg(F.max("latest")).scalar())
         stale = F.coalesce(F.col("lag_minutes") > stale_after_minutes, F.lit(True))
-        return (
+        target.table().replace(
             latest.join(registered, CORE, "right")
             .select(CORE, PROJECT, "latest", "verified_mw", lag.alias("lag_minutes"))
             .withColumn("stale", stale)
         )
 
-    return target.mirror(newest, with_lag)
+    return target.start(newest, replace, "complete")
+
+
+def _clean_offenders(raw: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The clean, dated rows that break a rule. Only they become state.
+
+    Rows are tested with their measures filled, but compared for repeats as they came. Streaming
+    deduplication combines nothing before its shuffle, so a salted pass goes first.
+    """
+    rows = feed_rows(drop_flagged(where_present(raw, INSTANT)))
+    offenders = fill_measures(rows.withColumn("_unfilled", F.struct("*"))).where(breaks_any(rules))
+    salted = offenders.select("_unfilled.*", (F.spark_partition_id() % _SALTS).alias("_salt"))
+    return fill_measures(salted.dropDuplicates().drop("_salt").dropDuplicates())
+
+
+def _upsert_alerts(table: Table, changed: DataFrame) -> None:
+    """Rewrite the months with a changed alert. Changes are totals, so repeating this is safe."""
+    changed = changed.withColumn(MONTH, month_label(DAY))
 
+    def merged(stored: DataFrame) -> DataFrame:
+        touched = stored.where(in_folders(MONTH, distinct_months(changed, MONTH)))
+        kept = null_safe_join(touched, changed, ["rule_name", "subject", DAY], "left_anti")
+        return changed.unionByName(kept)
 
-def _keyed(named_rows: DataFrame, name: str) -> DataFrame:
-    return named_rows.withColumn(NAME_KEY, never_null(name_key(name), ""))
+    table.update(merged, changed.schema)

@@ -1,19 +1,17 @@
 """Reading a feed as a stream, and writing a stream so that a restart loses and doubles nothing."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from windlake.functions.instants import month_label
-from windlake.operators.frames import null_safe_join
-from windlake.schema import DAY, MONTH, Feed
-from windlake.sources.tables import Table, distinct_months, in_folders
+from windlake.schema import BATCH, MONTH, Feed
+from windlake.sources.tables import Table
 
-# Used unless the session has chosen otherwise.
+# State lives in RocksDB, on disk rather than on the heap, unless the session has chosen otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,54 +50,33 @@ class StreamTarget:
     interval: str | None = None
     partitions: int | None = None
 
-    @property
-    def table_path(self) -> str:
-        return f"{self.folder}/table"
+    def table(self, *partition_by: str) -> Table:
+        """The job's table, for writing it in the given folders."""
+        return Table(self.spark, f"{self.folder}/table", partition_by)
 
     def read(self) -> DataFrame:
         """The job's stored rows."""
-        return Table(self.spark, self.table_path).read().drop(MONTH)
+        return self.table().read().drop(BATCH, MONTH)
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append each row once. Readers only see the files of batches that were committed."""
-        Table(self.spark, self.table_path).record_schema(rows.schema)
-        return self.start(rows.writeStream.format("parquet").option("path", self.table_path))
-
-    def mirror(
-        self, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    def start(
+        self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Replace the table after each batch with `finish` of the whole aggregate."""
-
-        def replace(rows: DataFrame, _batch_id: int) -> None:
-            with computed_once(rows):
-                Table(self.spark, self.table_path).replace(finish(rows))
-
-        return self.start(aggregate.writeStream.outputMode("complete").foreachBatch(replace))
+        """Call `write` with the rows and the number of each batch, saving progress after each.
 
-    def upsert_days(self, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """Keep one row per `keys` and day, rewriting only the months in which a batch changed any.
-
-        A batch brings totals rather than increments, so applying it twice is harmless.
+        After a failure the last batch is offered again, so `write` must be safe to repeat.
         """
-        table = Table(self.spark, self.table_path, (MONTH,))
-
-        def upsert(rows: DataFrame, _batch_id: int) -> None:
-            changes = rows.withColumn(MONTH, month_label(DAY))
-
-            def merged(stored: DataFrame) -> DataFrame:
-                touched = stored.where(in_folders(MONTH, distinct_months(changes, MONTH)))
-                kept = null_safe_join(touched, changes, [*keys, DAY], "left_anti")
-                return changes.unionByName(kept)
 
+        def write_batch(rows: DataFrame, number: int) -> None:
             with computed_once(rows):
-                table.update(merged, changes.schema)
-
-        return self.start(aggregate.writeStream.outputMode("update").foreachBatch(upsert))
+                write(rows, number)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query that saves its progress here."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
+        writer = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+        )
         conf = self.spark.conf
         settings = {key: conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
         if self.partitions:
