@@ -81,7 +81,7 @@ def test_a_large_file_lands_in_parts_that_add_up_to_it(spark, lake):
     file = PublishedFile("usinas", "2026-01", "big.csv", LIMITED)
     write_files([file], lines, lake.raw_root, part_bytes=1000)
 
-    parts = sorted(Path(file.path_under(lake.raw_root)).glob("part-*"))
+    parts = sorted(Path(file.path_under(lake.raw_root)).glob("*.txt"))
     assert len(parts) > 5
     text = "".join(part.read_text() for part in parts)
     assert text.splitlines() == [LIMITED, *map(str, range(2000))]

@@ -181,7 +181,8 @@ def test_an_older_reading_never_replaces_a_newer_one(plants, registry, target):
 def test_each_file_is_ingested_once_by_its_own_header(tmp_path, target):
     folder = tmp_path / "raw" / COMPLEX_FEED.name
     (folder / "in parts.csv").mkdir(parents=True)
-    (folder / "in parts.csv" / "part-0").write_text(f"{LIMITED}\n1\n")
+    (folder / "in parts.csv" / "header.txt").write_text(f"{LIMITED}\n")
+    (folder / "in parts.csv" / "part-0").write_text("1\n")
     (folder / "in parts.csv" / "part-1").write_text("2\nunreadable\n")
     ingest = FileIngest(str(tmp_path / "raw"), target)
     finish_then_crash(ingest.start(max_files_per_batch=1), target)

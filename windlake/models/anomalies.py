@@ -8,12 +8,13 @@ spread of that ratio over the plant's days, which a few bad days cannot distort.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windlake.functions.instants import day_of
+from windlake.functions.instants import day_of, slot_number
 from windlake.functions.measures import is_finite, is_plausible_wind, total_energy
 from windlake.models.power import curve_output, fit_curves
 from windlake.operators.joining import free_readings
+from windlake.operators.timeline import slot_no
 from windlake.quality.readings import stuck_runs
-from windlake.schema import CORE, DAY, INSTANT, VERIFIED, WIND
+from windlake.schema import CORE, DAY, INSTANT, SLOT_NO, VERIFIED, WIND
 from windlake.sources.scratch import materialize
 
 # A day is scored only if the wind offered at least this many hours of the plant's full output.
@@ -60,13 +61,9 @@ def scored_plant_days(plants: DataFrame, complexes: DataFrame, threshold: float
 
 def _without_stuck_wind(readings: DataFrame) -> DataFrame:
     """A sensor stuck on a high wind would make a healthy plant look derated."""
-    stuck = stuck_runs(readings).withColumnRenamed(CORE, "stuck_core")
-    during_run = (
-        (F.col(CORE) == F.col("stuck_core"))
-        & (F.col(WIND) == F.col("wind_ms"))
-        & F.col(INSTANT).between(F.col("started_at"), F.col("ended_at"))
-    )
-    return readings.join(stuck, during_run, "left_anti")
+    slots = F.sequence(slot_number("started_at"), slot_number("ended_at") - 1)
+    stuck = stuck_runs(readings).select(CORE, F.explode(slots).alias(SLOT_NO))
+    return readings.select("*", slot_no()).join(stuck, [SLOT_NO, CORE], "left_anti")
 
 
 def _daily_yields(readings: DataFrame, curves: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null equals null. The keys appear once, from the left."""
+    """An inner, left, semi or anti join in which null equals null. Keys come from the left."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

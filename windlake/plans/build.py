@@ -80,13 +80,17 @@ def run_build(
     """
     if first_stage not in STAGES:
         raise InvalidInputError(f"Unknown stage {first_stage!r}; the stages are {STAGES}")
+    remaining = STAGES[STAGES.index(first_stage) :]
+    if registry is None and "scope" in remaining:
+        # Fail on a missing registry now, rather than after all the cleaning.
+        registry = read_registry(lake.spark, lake.registry_file)
     stages: dict[str, Callable[[], Any]] = {
         "clean": partial(clean_stage, lake, feeds),
         "scope": partial(scope_stage, lake, registry),
         "join": partial(join_stage, lake),
         "model": partial(model_stage, lake),
     }
-    reports = {name: stages[name]() for name in STAGES[STAGES.index(first_stage) :]}
+    reports = {name: stages[name]() for name in remaining}
     return BuildReport(reports, audit_stage(lake, threshold, fresh_from))
 
 

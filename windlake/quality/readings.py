@@ -19,7 +19,7 @@ from windlake.functions.instants import (
 from windlake.functions.measures import percent, total_energy
 from windlake.functions.names import plant_core
 from windlake.operators.cleaning import distinct_rows, drop_flagged, valid_readings, wind_is_valid
-from windlake.operators.frames import where_present
+from windlake.operators.frames import spread, where_present
 from windlake.operators.scoping import project_of_core, scope_plants
 from windlake.operators.timeline import breaks, consecutive_runs, run_bounds, slot_no
 from windlake.quality.audit import COMPLETENESS_THRESHOLD
@@ -59,7 +59,7 @@ def daily_completeness(
     days = F.sequence(F.lit(first_day), F.lit(last_day))
     share = percent("n_slots", F.lit(SLOTS_PER_DAY))
     return (
-        project_of_core(registry)
+        spread(project_of_core(registry))
         .withColumn(DAY, F.explode(days))
         .join(present, [CORE, DAY], "left")
         .fillna(0, ["n_slots"])

@@ -47,7 +47,7 @@ def in_period(facts: DataFrame, start: Bound, end: Bound) -> DataFrame:
 
 
 def _as_text(bound: Bound) -> str | None:
-    return f"{bound:%Y-%m-%d %H:%M:%S}" if isinstance(bound, date) else bound
+    return f"{bound.year:04d}-{bound:%m-%d %H:%M:%S}" if isinstance(bound, date) else bound
 
 
 def _first_key_from(start: Column | str) -> Column:

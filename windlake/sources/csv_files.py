@@ -18,14 +18,20 @@ from windlake.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
+HEADER_PART = "header.txt"
 
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A published file: one plain file or, if it is large, a folder of consecutive parts."""
+    """A published file. A large one may be a folder of `header.txt` and numbered parts."""
 
     name: str
-    parts: tuple[str, ...]
+    path: str
+    in_parts: bool
+
+    @property
+    def header_path(self) -> str:
+        return f"{self.path}/{HEADER_PART}" if self.in_parts else self.path
 
 
 def consolidate(spark: SparkSession, folder: str, feed: Feed, quarantine: Table) -> DataFrame:
@@ -44,12 +50,11 @@ def consolidate(spark: SparkSession, folder: str, feed: Feed, quarantine: Table)
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     """The files in a folder whose name ends in `.csv`."""
-    files = []
-    for entry in filesystem.list_folder(spark, folder):
-        if entry.name.endswith(CSV_SUFFIX):
-            parts = list_parts(spark, entry.path) if entry.is_folder else (entry.path,)
-            files.append(CsvFile(unquote(entry.name), parts))
-    return [file for file in files if file.parts]
+    return [
+        CsvFile(unquote(entry.name), entry.path, in_parts=entry.is_folder)
+        for entry in filesystem.list_folder(spark, folder)
+        if entry.name.endswith(CSV_SUFFIX)
+    ]
 
 
 def stored_name(name: str) -> str:
@@ -57,33 +62,27 @@ def stored_name(name: str) -> str:
     return re.sub(r"^[_.]|[/:%]", lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
 
 
-def list_parts(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    """The paths of a folder's parts, in the order of their numbers."""
-    paths = [entry.path for entry in filesystem.list_folder(spark, folder)]
-    return tuple(sorted(paths, key=lambda path: (len(path), path)))
-
-
 def read_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """Every line of the files, headers included, as `file_name` and `line_text`."""
+    """Every line, headers included, of files in one folder or in sibling folders.
+
+    Spark itself lists the parts of large files. The start of a part's path tells whose it is.
+    """
     if not files:
         return literal_rows(spark, [], f"{FILE_NAME} string, {LINE} string")
-    owners = {part: file.name for file in files for part in file.parts}
-    names = literal_rows(
-        spark,
-        [(filesystem.as_uri(spark, part), name) for part, name in owners.items()],
-        f"file_path string, {FILE_NAME} string",
-    )
+    uris = [(filesystem.as_uri(spark, file.path), file.name) for file in files]
+    (depth,) = {len(uri.split("/")) for uri, _ in uris}
+    file_uri = F.substring_index("_metadata.file_path", "/", depth)
     return (
-        spark.read.text([filesystem.escape_glob(part) for part in owners])
-        .select("_metadata.file_path", F.col("value").alias(LINE))
-        .join(names, "file_path")
+        spark.read.text([filesystem.escape_glob(file.path) for file in files])
+        .select(file_uri.alias("uri"), F.col("value").alias(LINE))
+        .join(literal_rows(spark, uris, f"uri string, {FILE_NAME} string"), "uri")
         .select(FILE_NAME, LINE)
     )
 
 
 def parse_files(spark: SparkSession, files: Sequence[CsvFile], feed: Feed) -> DataFrame:
     """Parse files into one table that `accepted` and `rejected` take apart."""
-    headers = {file.name: filesystem.first_line(spark, file.parts[0]) for file in files}
+    headers = {file.name: filesystem.first_line(spark, file.header_path) for file in files}
     lines = parse_lines(read_lines(spark, files), headers, feed)
     cause = F.coalesce(CAUSE, F.when(F.col(IS_HEADER), "repeated_header"))
     return lines.withColumns({CAUSE: cause, LINE: F.when(cause.isNotNull(), F.col(LINE))})

@@ -51,18 +51,9 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str], feed: Feed) -> Dat
         [(name, text, *_layout(text, columns)) for name, text in headers.items()],
         f"{FILE_NAME} string, _header string, _width int, _positions array<int>",
     )
-    texts = (
-        lines.where(F.col(LINE) != "")
-        .join(layouts, FILE_NAME)
-        .withColumn("_fields", split_fields(F.col(LINE)))
-        .select(
-            *lines.columns,
-            (F.col(LINE) == F.col("_header")).alias(IS_HEADER),
-            (F.size("_fields") > F.col("_width")).alias("_overlong"),
-            F.transform("_positions", _field_at).alias("_texts"),
-        )
-    )
-    text = {column: F.get("_texts", index) for index, column in enumerate(columns.values())}
+    text_names = {column: f"_text_{index}" for index, column in enumerate(columns.values())}
+    texts = _aligned_texts(lines, layouts, list(text_names.values()))
+    text = {column: F.col(name) for column, name in text_names.items()}
     numbers = [field.name for field in feed.schema if isinstance(field.dataType, DoubleType)]
     typed = texts.withColumns(
         text
@@ -75,7 +66,8 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str], feed: Feed) -> Dat
         cause = cause.when(text[column].isNotNull() & F.isnull(column), fault)
     # Spark copies a filter's expressions into the scan, which would split each line once per
     # column. It does not move a filter across a generator, so the cause is produced by one.
-    return typed.withColumn(CAUSE, F.explode(F.array(cause))).drop("_overlong", "_texts")
+    checked = typed.withColumn(CAUSE, F.explode(F.array(cause)))
+    return checked.drop("_overlong", *text_names.values())
 
 
 def split_fields(line: Column) -> Column:
@@ -91,9 +83,22 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, SEPARATOR))
 
 
-def _field_at(position: Column) -> Column:
-    field = F.get("_fields", position)
-    return F.when(~field.isin(*NULL_TOKENS), field)
+def _aligned_texts(lines: DataFrame, layouts: DataFrame, names: list[str]) -> DataFrame:
+    """Each line with the text of every output column, null where it is absent or a null token."""
+    fields = [F.get("_fields", F.get("_positions", i)).alias(name) for i, name in enumerate(names)]
+    known = {name: F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in names}
+    return (
+        lines.where(F.col(LINE) != "")
+        .join(layouts, FILE_NAME)
+        .withColumn("_fields", split_fields(F.col(LINE)))
+        .select(
+            *lines.columns,
+            (F.col(LINE) == F.col("_header")).alias(IS_HEADER),
+            (F.size("_fields") > F.col("_width")).alias("_overlong"),
+            *fields,
+        )
+        .withColumns(known)
+    )
 
 
 def _header_names(header: str) -> list[str]:

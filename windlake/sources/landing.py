@@ -18,8 +18,8 @@ from windlake.schema import FEEDS, FILE_MONTH, FILE_NAME, LOAD_MONTH
 from windlake.sources import filesystem
 from windlake.sources.csv_files import (
     CSV_SUFFIX,
+    HEADER_PART,
     list_csv_files,
-    list_parts,
     read_lines,
     stored_name,
 )
@@ -108,15 +108,12 @@ def write_files(
     if not files:
         return
     spark = lines.sparkSession
-    targets = [file.path_under(raw_root) for file in files]
     lines = lines.where(F.col(FILE_NAME).isin([file.name for file in files]))
     sizes = dict(lines.groupBy(FILE_NAME).agg(F.sum(F.octet_length(LINE) + 1)).collect())
+    large = {name for name, size in sizes.items() if size > part_bytes}
     headers = literal_rows(
         spark,
-        [
-            (file.name, number, sizes.get(file.name, 0) > part_bytes, file.header)
-            for number, file in enumerate(files)
-        ],
+        [(file.name, number, file.name in large, file.header) for number, file in enumerate(files)],
         f"{FILE_NAME} string, file_no int, is_large boolean, {LINE} string",
     )
     n_tasks = len(files) + math.ceil(sum(sizes.values()) / part_bytes)
@@ -124,7 +121,7 @@ def write_files(
     (
         lines.join(headers.drop(LINE), FILE_NAME)
         # A header has no line id, and nulls sort first.
-        .unionByName(headers, allowMissingColumns=True)
+        .unionByName(headers.where("NOT is_large"), allowMissingColumns=True)
         .repartitionByRange(n_tasks, "file_no", F.when(F.col("is_large"), F.col("line_id")))
         .sortWithinPartitions("file_no", "line_id")
         .select("file_no", LINE)
@@ -132,7 +129,11 @@ def write_files(
         .mode("append")
         .text(staging)
     )
-    for number, target in enumerate(targets):
-        folder = f"{staging}/file_no={number}"
-        parts = list_parts(spark, folder)
-        filesystem.publish(spark, parts[0] if len(parts) == 1 else folder, target)
+    for number, file in enumerate(files):
+        staged = f"{staging}/file_no={number}"
+        if file.name in large:
+            filesystem.write_text(spark, f"{staged}/{HEADER_PART}", f"{file.header}\n")
+        else:
+            (only_part,) = filesystem.list_folder(spark, staged)
+            staged = only_part.path
+        filesystem.publish(spark, staged, file.path_under(raw_root))

@@ -57,14 +57,14 @@ class Table:
         if metrics:
             rows = rows.observe(observation, *(agg.alias(name) for name, agg in metrics.items()))
         _overwriter(rows, self.partition_by, "static").parquet(self.path)
-        self.record_schema(rows.schema)
+        self._record_schema(rows.schema)
         return observation.get if metrics else {}
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that the rows fall in, and leave all others untouched."""
         rows = _by_folder(rows, self.partition_by)
         _overwriter(rows, self.partition_by, "dynamic").parquet(self.path)
-        self.record_schema(rows.schema)
+        self._record_schema(rows.schema)
 
     def put_batch(self, batch: int, rows: DataFrame) -> None:
         """Add rows under the number `batch` in the first folder column.
@@ -75,14 +75,15 @@ class Table:
         batch_column, *inner = self.partition_by
         path = f"{self.path}/{batch_column}={batch}"
         _overwriter(rows, inner, "static").parquet(path)
-        self.record_schema(StructType(list(rows.schema)).add(batch_column, "long"))
+        self._record_schema(StructType(list(rows.schema)).add(batch_column, "long"))
 
     def update(self, revise: Callable[[DataFrame], DataFrame], schema: StructType) -> None:
-        """Rewrite the table from its own rows, which are none of `schema` the first time.
+        """Rewrite the table from its own rows.
 
-        `revise` returns the new content: all of it, or for a table in folders that of the folders
-        to replace. The content goes to a side table first. If the job stops while it is copied
-        into place, the next update finishes the copy, so stored rows are never lost.
+        `revise` gets the stored rows or, the first time, an empty table of `schema`. It returns the
+        new content: all of it, or for a table in folders that of the folders to replace. The
+        content goes to a side table first. If the job stops while it is copied into place, the next
+        update finishes the copy, so stored rows are never lost.
         """
         pending = Table(self.spark, f"{self.path}_pending")
         self._apply(pending)
@@ -92,7 +93,7 @@ class Table:
         else:
             self.replace(revise(literal_rows(self.spark, [], schema)))
 
-    def record_schema(self, written: StructType) -> None:
+    def _record_schema(self, written: StructType) -> None:
         """Mark the table as readable, with the given columns after those it already has."""
         known = self._recorded_schema() or StructType()
         known_names = {field.name.lower() for field in known}

@@ -10,10 +10,18 @@ from windlake.functions.measures import total
 from windlake.operators.frames import union_all
 from windlake.schema import BATCH, FEEDS, FILE_NAME, INSTANT, Feed
 from windlake.session import in_parallel
-from windlake.sources.csv_files import CsvFile, accepted, list_csv_files, parse_files, rejected
+from windlake.sources.csv_files import (
+    CSV_SUFFIX,
+    HEADER_PART,
+    CsvFile,
+    accepted,
+    list_csv_files,
+    parse_files,
+    rejected,
+)
 from windlake.sources.scratch import literal_rows
 from windlake.sources.tables import Table
-from windlake.streaming.runtime import StreamTarget, computed_once
+from windlake.streaming.runtime import StreamTarget, computed_once, file_stream
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LEDGER_SCHEMA = f"{FILE_NAME} string, feed string"
@@ -40,12 +48,10 @@ class FileIngest:
     def start(self, max_files_per_batch: int = 1000) -> StreamingQuery:
         """Start watching `<raw_root>/<feed>/`."""
         arrivals = (
-            self._spark.readStream.format("binaryFile")
+            file_stream(self._spark, max_files_per_batch)
+            .format("binaryFile")
             .schema(_FILE_LISTING_SCHEMA)
-            .option("recursiveFileLookup", True)
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            # A copied file may keep an old modification time, and must not be ignored for it.
-            .option("maxFileAge", "36500d")
+            .option("pathGlobFilter", f"{{*{CSV_SUFFIX},{HEADER_PART}}}")
             .load(self._raw_root)
         )
         return self._target.start(arrivals.select("path"), self._ingest)
@@ -79,12 +85,12 @@ class FileIngest:
         return files.select(none.columns).fillna(0)
 
     def _ingest(self, arrivals: DataFrame, batch: int) -> None:
-        """Ingest each file whose first part is among the batch's paths, with all its parts."""
+        """Ingest each file whose header is among the batch's paths, with all its parts."""
         new_paths = {row.path for row in arrivals.collect()}
         ledger, writers = [], []
         for feed in FEEDS:
             listed = list_csv_files(self._spark, f"{self._raw_root}/{feed.name}")
-            files = [file for file in listed if file.parts[0] in new_paths]
+            files = [file for file in listed if file.header_path in new_paths]
             ledger += [(file.name, feed.name) for file in files]
             if files or not self._ledger.exists():
                 writers.append(partial(self._store, feed, files, batch))

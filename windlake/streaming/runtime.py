@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from windlake.schema import BATCH, MONTH, Feed
 from windlake.sources.tables import Table
@@ -17,7 +17,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _settings_lock = threading.Lock()
@@ -27,10 +26,15 @@ def read_deliveries(
     spark: SparkSession, feed: Feed, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the typed feed rows in the Parquet files that appear below a folder."""
-    reader = spark.readStream.schema(feed.delivery_schema).option("recursiveFileLookup", True)
+    return file_stream(spark, max_files_per_batch).schema(feed.delivery_schema).parquet(folder)
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader of the files below a folder, including copies that kept an old modification time."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return reader
 
 
 @dataclass(frozen=True)
