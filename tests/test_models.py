@@ -187,7 +187,14 @@ def test_forecasts_beat_persistence(spark):
     assert squared_errors.forecast_mw.mean() < 0.8 * squared_errors.baseline_mw.mean()
 
 
-def test_forecasts_ignore_the_last_six_hours(sample):
+def test_forecasts_fall_back_to_persistence_on_a_short_history(sample):
+    result = frame(output_forecasts(sample.plants, sample.registry, LATEST_MONTH))
+    assert len(result) > 0
+    assert (result.forecast_mw == result.baseline_mw.clip(lower=0)).all()
+
+
+def test_forecasts_ignore_the_last_six_hours(spark):
+    sample = Inputs(spark, sample_folder("sf0.01"))
     condition = "din_instante >= '2026-03-01 12:00:00'"
     changed = altered(sample.plants, VERIFIED, condition, F.col(VERIFIED) + 50)
     before, after = (

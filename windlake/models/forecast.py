@@ -18,6 +18,9 @@ from windlake.operators.timeline import look_back, slot_no
 from windlake.schema import CODE, INSTANT, PROJECT, SLOT_NO, VERIFIED
 from windlake.sources.scratch import materialize
 
+# With less history, the usual output of an hour is mostly the weather of those few days.
+MIN_HISTORY_DAYS = 7
+
 _FEATURES = ["last_deviation", "day_deviation"]
 
 
@@ -27,7 +30,7 @@ def output_forecasts(
     """Forecasts for the slots from `cutoff` on, by a model of the slots before it.
 
     `baseline_mw` is the output `hours_ahead` earlier, the forecast to beat. Slots without one are
-    left out, and a project without history gets it as its forecast.
+    left out, and a project with too little history gets it as its forecast.
     """
     lead = hours_ahead * SLOTS_PER_HOUR
 
@@ -42,8 +45,13 @@ def output_forecasts(
 
     output = materialize(_project_output(plants, registry), "project-output")
     is_past = F.col("slot") < midnight(cutoff)
-    usual = output.where(is_past & is_finite("actual_mw")).groupBy(PROJECT, "hour")
-    usual = usual.agg(F.avg("actual_mw").alias("usual_mw"))
+    usual = (
+        output.where(is_past & is_finite("actual_mw"))
+        .groupBy(PROJECT, "hour")
+        .agg(F.avg("actual_mw").alias("usual_mw"), F.count("*").alias("n_slots"))
+        .where(F.col("n_slots") >= MIN_HISTORY_DAYS * SLOTS_PER_HOUR)
+        .drop("n_slots")
+    )
     deviation = F.when(is_finite("actual_mw"), F.col("actual_mw") - F.col("usual_mw"))
     series = output.join(usual, [PROJECT, "hour"], "left").withColumn("deviation", deviation)
     examples = look_back(series, [PROJECT], lead + SLOTS_PER_DAY, known_beforehand)
