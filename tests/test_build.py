@@ -259,6 +259,30 @@ def test_the_command_line_prints_reports_and_errors(built_lake, report, capsys):
     assert "'ccc' has no restriction facts" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "row"),
+    [
+        ("audit", "|rule|negative_generation|1.0|false|"),
+        ("coverage", "|usinas|2025-10|0|true|"),
+        ("ingest", "|plants_2025_10.csv|detalhamento|5|0|"),
+        ("integrity", "|dim_spe|unique|ceg|3|0|true|"),
+        ("mapping", "|EOL.000003-3.01|BBB|"),
+        ("projects", "|AAA|PIAUI|NE|"),
+        ("rows", "|AAA|4|"),
+    ],
+)
+def test_commands_that_need_only_the_root_folder(built_lake, report, capsys, command, row):
+    assert cli.main([command, built_lake.root]) == 0
+    assert row in capsys.readouterr().out.replace(" ", "")
+
+
+def test_commands_that_read_input_tables(lake, messy_folder, capsys):
+    assert cli.main(["land", lake.root, messy_folder, "--start", "2026-02-01"]) == 0
+    assert Path(lake.raw_folder(COMPLEX_FEED), "usinas_1.csv").is_file()
+    assert cli.main(["query", messy_folder, "cleaning_report"]) == 0
+    assert "|usinas|750|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_build_resumes_from_stored_tables_alone(lake):
     lay_out(lake.root, FILES)
     clean_stage(lake)

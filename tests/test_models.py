@@ -1,6 +1,6 @@
 """The models' accuracy on held-out rows, and what their predictions may not depend on."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    assert_rows,
     complex_feed,
     core,
     plant_feed,
@@ -16,6 +17,7 @@ from tests.support import (
     sample_folder,
     select,
 )
+from tests.wind_farms import N_COMPLEXES, peak_hour, write_wind_farms
 from windlake.models import queries
 from windlake.models.anomalies import scored_plant_days
 from windlake.models.forecast import output_forecasts
@@ -32,14 +34,14 @@ CUTOFF = pd.Timestamp(LATEST_MONTH)
 START = datetime(2026, 1, 1)
 
 
-@pytest.fixture(params=["sf0.001", "sf0.01"])
-def folder(request):
-    return sample_folder(request.param)
+@pytest.fixture(scope="module")
+def farms(spark, tmp_path_factory):
+    return Inputs(spark, write_wind_farms(tmp_path_factory.mktemp("farms")))
 
 
-@pytest.fixture
-def sample(spark):
-    return Inputs(spark, sample_folder("sf0.001"))
+@pytest.fixture(params=["made-up farms", "sample"])
+def folder(request, farms):
+    return sample_folder("sf0.01") if request.param == "sample" else farms.folder
 
 
 def frame(rows):
@@ -137,11 +139,11 @@ def test_power_curves_halve_the_error_of_the_mean(spark, folder):
     assert mean_error(free.predicted_mw, free[VERIFIED]) <= baseline / 2
 
 
-def test_power_curves_ignore_later_output(sample):
-    changed = altered(sample.plants, VERIFIED, "month(din_instante) = 3", F.col(VERIFIED) + 50)
+def test_power_curves_ignore_later_output(farms):
+    changed = altered(farms.plants, VERIFIED, "month(din_instante) = 3", F.col(VERIFIED) + 50)
     before, after = (
-        frame(predicted_output(plants, sample.complexes, LATEST_MONTH).drop(VERIFIED))
-        for plants in (sample.plants, changed)
+        frame(predicted_output(plants, farms.complexes, LATEST_MONTH).drop(VERIFIED))
+        for plants in (farms.plants, changed)
     )
     assert_same_rows(after, before)
 
@@ -160,17 +162,16 @@ def test_risk_ranks_curtailed_slots_above_others(spark, folder):
     assert area_under_curve >= 0.75
 
 
-def test_risk_ignores_its_own_day(sample):
-    changed = altered(sample.complexes, REASON, "din_instante >= '2026-03-02'", "ENE")
+def test_risk_ignores_its_own_day(farms):
+    changed = altered(farms.complexes, REASON, "din_instante >= '2026-03-02'", "ENE")
     before, after = (
         frame(curtailment_risks(complexes, LATEST_MONTH).where("day(slot) <= 2").drop("curtailed"))
-        for complexes in (sample.complexes, changed)
+        for complexes in (farms.complexes, changed)
     )
     assert_same_rows(after, before)
 
 
-def test_forecasts_beat_persistence(spark):
-    folder = sample_folder("sf0.01")
+def test_forecasts_beat_persistence(spark, folder):
     result = frame(queries.generation_forecast(spark, folder))
     slots = select(
         folder,
@@ -187,19 +188,18 @@ def test_forecasts_beat_persistence(spark):
     assert squared_errors.forecast_mw.mean() < 0.8 * squared_errors.baseline_mw.mean()
 
 
-def test_forecasts_fall_back_to_persistence_on_a_short_history(sample):
-    result = frame(output_forecasts(sample.plants, sample.registry, LATEST_MONTH))
+def test_forecasts_fall_back_to_persistence_on_a_short_history(farms):
+    result = frame(output_forecasts(farms.plants, farms.registry, date(2026, 2, 1)))
     assert len(result) > 0
     assert (result.forecast_mw == result.baseline_mw.clip(lower=0)).all()
 
 
-def test_forecasts_ignore_the_last_six_hours(spark):
-    sample = Inputs(spark, sample_folder("sf0.01"))
+def test_forecasts_ignore_the_last_six_hours(farms):
     condition = "din_instante >= '2026-03-01 12:00:00'"
-    changed = altered(sample.plants, VERIFIED, condition, F.col(VERIFIED) + 50)
+    changed = altered(farms.plants, VERIFIED, condition, F.col(VERIFIED) + 50)
     before, after = (
-        output_forecasts(plants, sample.registry, LATEST_MONTH).drop("actual_mw")
-        for plants in (sample.plants, changed)
+        output_forecasts(plants, farms.registry, LATEST_MONTH).drop("actual_mw")
+        for plants in (farms.plants, changed)
     )
     unaware = "slot < '2026-03-01 18:00:00'"
     assert_same_rows(frame(after.where(unaware)), frame(before.where(unaware)))
@@ -226,11 +226,11 @@ def test_neighbours_halve_the_error_of_the_mean_wind(spark, folder):
     assert mean_error(result.predicted_wind, result.observed_wind) <= baseline / 2
 
 
-def test_imputed_wind_ignores_the_plants_own_sensor(sample):
-    before = frame(winds_from_neighbours(sample.plants, LATEST_MONTH).drop("observed_wind"))
+def test_imputed_wind_ignores_the_plants_own_sensor(farms):
+    before = frame(winds_from_neighbours(farms.plants, LATEST_MONTH).drop("observed_wind"))
     plant = before.core.min()
     condition = f"contains(ceg, '{plant}') AND month(din_instante) = 3"
-    changed = altered(sample.plants, WIND, condition, 33.3)
+    changed = altered(farms.plants, WIND, condition, 33.3)
     after = frame(winds_from_neighbours(changed, LATEST_MONTH))
     assert_same_rows(after[after.core == plant], before[before.core == plant])
 
@@ -256,6 +256,11 @@ def test_clusters_are_tight_and_stable(spark, folder):
     assert (result.distance**2).sum() <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 2
 
 
+def test_clusters_are_numbered_by_the_hour_of_their_peak(spark, farms):
+    clusters = queries.wind_profile_clusters(spark, farms.folder).select("name_key", "cluster_id")
+    assert_rows(clusters, [(f"FARM{n}", peak_hour(n) // 6) for n in range(N_COMPLEXES)])
+
+
 def test_only_unexplained_shortfalls_are_abnormal(spark):
     rng = np.random.default_rng(1)
     outage, derating, curtailed, stuck_sensor, calm = 3, 7, 11, 15, 19

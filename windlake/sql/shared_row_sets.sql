@@ -10,12 +10,17 @@ name_keys AS (
         UNION SELECT nom_usina FROM complex_readings
     )
 ),
+-- NaN is found by its text. Parquet statistics leave it out, so DuckDB may optimise isnan away.
 raw_plants AS (
     SELECT ceg, nom_conjuntousina, id_subsistema, din_instante,
-        if(isnan(val_ventoverificado), NULL, val_ventoverificado) AS val_ventoverificado,
-        if(isnan(flg_dadoventoinvalido), NULL, flg_dadoventoinvalido) AS flg_dadoventoinvalido,
-        if(isnan(val_geracaoestimada), NULL, val_geracaoestimada) AS val_geracaoestimada,
-        if(isnan(val_geracaoverificada), NULL, val_geracaoverificada) AS val_geracaoverificada,
+        if(val_ventoverificado::VARCHAR LIKE '%nan', NULL, val_ventoverificado)
+            AS val_ventoverificado,
+        if(flg_dadoventoinvalido::VARCHAR LIKE '%nan', NULL, flg_dadoventoinvalido)
+            AS flg_dadoventoinvalido,
+        if(val_geracaoestimada::VARCHAR LIKE '%nan', NULL, val_geracaoestimada)
+            AS val_geracaoestimada,
+        if(val_geracaoverificada::VARCHAR LIKE '%nan', NULL, val_geracaoverificada)
+            AS val_geracaoverificada,
         file_month, name_key,
         nullif(regexp_extract(ceg, '[0-9]{6}-[0-9]'), '') AS core,
         strftime(din_instante, '%Y-%m') AS ano_mes,
@@ -25,8 +30,10 @@ raw_plants AS (
 ),
 raw_complexes AS (
     SELECT nom_usina, nom_estado, din_instante,
-        if(isnan(val_geracaolimitada), NULL, val_geracaolimitada) AS val_geracaolimitada,
-        if(isnan(val_geracaoreferencia), NULL, val_geracaoreferencia) AS val_geracaoreferencia,
+        if(val_geracaolimitada::VARCHAR LIKE '%nan', NULL, val_geracaolimitada)
+            AS val_geracaolimitada,
+        if(val_geracaoreferencia::VARCHAR LIKE '%nan', NULL, val_geracaoreferencia)
+            AS val_geracaoreferencia,
         cod_razaorestricao, file_month, name_key,
         strftime(din_instante, '%Y-%m') AS ano_mes,
         din_instante::DATE AS reading_date,
