@@ -9,12 +9,7 @@ from windlake.operators.cleaning import clean
 from windlake.operators.frames import union_all, where_present
 from windlake.operators.joining import MATCH_KEYS, RESTRICTED, marked_readings, restriction_rows
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import (
-    portfolio_rows,
-    portfolio_sightings,
-    scope_plants,
-    tag_project,
-)
+from windlake.operators.scoping import portfolio_rows, portfolio_sightings, tag_project
 from windlake.operators.timeline import look_back, slot_no
 from windlake.schema import (
     CODE,
@@ -37,7 +32,7 @@ from windlake.sources.scratch import materialize
 
 def plant_shortfalls(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registered plant and month, the energy it fell short of its estimate while restricted."""
-    readings = marked_readings(scope_plants(plants, registry), complexes)
+    readings = marked_readings(plants, complexes, registry)
     shortfall = F.greatest(F.col(ESTIMATED) - F.col(VERIFIED), F.lit(0.0))
     return (
         where_present(readings, ESTIMATED, VERIFIED)

@@ -10,7 +10,6 @@ from windlake.operators.cleaning import drop_flagged
 from windlake.operators.frames import where_present
 from windlake.operators.joining import free_readings
 from windlake.operators.medians import summarize_with_median
-from windlake.operators.scoping import scope_plants
 from windlake.schema import CORE, ESTIMATED, INSTANT, MONTH, PROJECT, SUBSYSTEM, VERIFIED, WIND
 from windlake.sources.scratch import materialize
 
@@ -50,7 +49,7 @@ def binned_power_curves(plants: DataFrame, complexes: DataFrame) -> DataFrame:
 
 def estimate_errors(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
     """How far the grid operator's estimates are from metered output, outside restrictions."""
-    free = free_readings(scope_plants(plants, registry), complexes)
+    free = free_readings(plants, complexes, registry)
     error = F.col(ESTIMATED) - F.col(VERIFIED)
     return (
         where_present(free, ESTIMATED, VERIFIED)

@@ -7,7 +7,7 @@ from windlake.functions.instants import month_label
 from windlake.operators.cleaning import clean, distinct_valid_readings
 from windlake.operators.frames import null_safe_join, where_present
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import portfolio_rows
+from windlake.operators.scoping import portfolio_rows, scope_plants
 from windlake.schema import INSTANT, LIMITED, MONTH, NAME_KEY, REASON, REFERENCE, STATE
 
 # The instant comes first: names share long prefixes, which makes them slow to sort by.
@@ -51,20 +51,26 @@ def restriction_rows(complexes: DataFrame, keys: NameKeys) -> DataFrame:
     return keys.matchable(clean(where_present(complexes, REASON)))
 
 
-def marked_readings(plants: DataFrame, complexes: DataFrame) -> DataFrame:
-    """Distinct valid readings, with `restricted`: whether their complex was limited just then."""
-    keys = NameKeys(plants, complexes)
-    restricted = _restricted_instants(complexes, keys).withColumn(RESTRICTED, F.lit(True))
-    readings = keys.attach(distinct_valid_readings(plants))
-    return readings.join(restricted, MATCH_KEYS, "left").fillna(False, [RESTRICTED])
-
+def marked_readings(
+    plants: DataFrame, complexes: DataFrame, registry: DataFrame | None = None
+) -> DataFrame:
+    """Distinct valid readings, with `restricted`: whether their complex was limited just then.
 
-def free_readings(plants: DataFrame, complexes: DataFrame) -> DataFrame:
-    """Distinct valid readings taken while their complex was under no restriction."""
+    Given a registry, only its plants' readings are kept, each with its project.
+    """
     keys = NameKeys(plants, complexes)
-    readings = keys.attach(distinct_valid_readings(plants))
-    return readings.join(_restricted_instants(complexes, keys), MATCH_KEYS, "left_anti")
-
-
-def _restricted_instants(complexes: DataFrame, keys: NameKeys) -> DataFrame:
-    return keys.matchable(where_present(complexes, REASON)).select(*MATCH_KEYS).distinct()
+    if registry is not None:
+        plants = scope_plants(plants, registry)
+    restricted = keys.matchable(where_present(complexes, REASON)).select(*MATCH_KEYS).distinct()
+    return (
+        keys.attach(distinct_valid_readings(plants))
+        .join(restricted.withColumn(RESTRICTED, F.lit(True)), MATCH_KEYS, "left")
+        .fillna(False, [RESTRICTED])
+    )
+
+
+def free_readings(
+    plants: DataFrame, complexes: DataFrame, registry: DataFrame | None = None
+) -> DataFrame:
+    """The `marked_readings` taken while their complex was under no restriction."""
+    return marked_readings(plants, complexes, registry).where(~F.col(RESTRICTED))

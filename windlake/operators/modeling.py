@@ -161,7 +161,7 @@ def _numbered_plants(attributes: DataFrame) -> DataFrame:
     plants = attributes.where(F.col("kind") == "plant_complexes").select(
         F.col("subject").alias(CODE), PROJECT, F.col("winner").alias(COMPLEX)
     )
-    # A project's keys are consecutive, so its reports can skip the files of all other projects.
+    # A project's keys are consecutive, so its reports can skip the facts of all other projects.
     return number_rows(plants, [PROJECT, CODE], PLANT_ID)
 
 

@@ -6,7 +6,7 @@ whole. A stage can therefore be run alone, and a rerun or a resumed build gives
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from typing import Any
@@ -136,16 +136,18 @@ def model_stage(lake: Lake) -> ModelReport:
     )
     if n_undated:
         logger.warning("%d rows have no instant and stay out of the warehouse", n_undated)
-    return store_model(model, lake)
+    return replace(store_model(model, lake), n_undated=n_undated)
 
 
 def audit_stage(lake: Lake, threshold: float, fresh_from: date) -> DataFrame:
     """Audit the stored warehouse and store the findings. Failed checks do not fail the job."""
     report = lake.report(AUDIT_REPORT)
     checks = audit_warehouse(lake.warehouse(), threshold, fresh_from)
-    n_failed = report.replace(checks, failed=F.count_if(~F.col("passed")))["failed"]
-    level = logging.WARNING if n_failed else logging.INFO
-    logger.log(level, "%d checks failed; the audit is stored at %s", n_failed, report.path)
+    failure = F.when(~F.col("passed"), F.col("check_name"))
+    failed = report.replace(checks, n=F.count(failure), kinds=F.collect_set(failure))
+    if failed["n"]:
+        kinds = ", ".join(sorted(failed["kinds"]))
+        logger.warning("%d checks failed (%s); see %s", failed["n"], kinds, report.path)
     return report.read()
 
 

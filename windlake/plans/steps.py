@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from windlake.operators.cleaning import COPIES, clean_counted, cleaning_funnel, counted_rows
 from windlake.operators.joining import is_unmatched, join_stored
 from windlake.operators.modeling import Model
+from windlake.schema import COMPLEX_FK, PLANT_FK, TIME_FK
 from windlake.session import in_parallel
-from windlake.sources.lake import WAREHOUSE_TABLES, Lake
+from windlake.sources.lake import GENERATION_FACT, RESTRICTION_FACT, WAREHOUSE_TABLES, Lake
 from windlake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 CONFLICTS_REPORT = "dimension_conflicts"
 
+# Facts are sorted within each file, so that Parquet's page index serves the reports' filters.
+_FACT_ORDER = {GENERATION_FACT: [PLANT_FK, TIME_FK], RESTRICTION_FACT: [TIME_FK, COMPLEX_FK]}
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -53,10 +57,11 @@ class JoinReport:
 
 @dataclass(frozen=True)
 class ModelReport:
-    """The rows of each stored warehouse table, and how many dimension values were contested."""
+    """Each stored table's rows, the contested dimension values and the undated rows left out."""
 
     n_rows: dict[str, int]
     n_conflicts: int
+    n_undated: int = 0
 
 
 def store(rows: DataFrame, table: Table) -> int:
@@ -100,7 +105,10 @@ def store_model(model: Model, lake: Lake, tables: Sequence[str] = WAREHOUSE_TABL
     """Store warehouse tables side by side, and with them the list of contested values."""
 
     def store_table(name: str) -> int:
-        return store(model.warehouse.table(name), lake.table(name))
+        rows = model.warehouse.table(name)
+        if name in _FACT_ORDER:
+            rows = rows.sortWithinPartitions(_FACT_ORDER[name])
+        return store(rows, lake.table(name))
 
     *n_rows, n_conflicts = in_parallel(
         lake.spark,

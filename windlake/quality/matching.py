@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from windlake.functions.instants import day_of, time_key
 from windlake.functions.measures import rounded_percent, total_energy
 from windlake.functions.names import name_key, plant_core
-from windlake.operators.cleaning import clean, without_nan
+from windlake.operators.cleaning import clean, drop_flagged, without_nan
 from windlake.operators.frames import null_safe_join, union_all, where_present
 from windlake.operators.joining import MATCH_KEYS
 from windlake.operators.modeling import attribute_conflicts
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import portfolio_rows, portfolio_sightings, project_of_core
+from windlake.operators.scoping import portfolio_rows, project_of_core, scope_plants
 from windlake.operators.similarity import near_matches
 from windlake.schema import (
     CODE,
@@ -73,8 +73,9 @@ def conflicting_values(plants: DataFrame, complexes: DataFrame, registry: DataFr
     instants before the two are joined.
     """
     keys = NameKeys(plants, complexes)
-    readings = where_present(portfolio_sightings(plants, registry), INSTANT)
-    named = keys.attach(readings).select(*MATCH_KEYS, COMPLEX, SUBSYSTEM).distinct()
+    readings = drop_flagged(where_present(plants, INSTANT))
+    placements = scope_plants(readings.select(CODE, COMPLEX, SUBSYSTEM).distinct(), registry)
+    named = keys.attach(scope_plants(readings, registry)).select(*MATCH_KEYS, COMPLEX).distinct()
     named = materialize(named, "named-instants")
     states = keys.matchable(where_present(complexes, STATE)).select(*MATCH_KEYS, STATE).distinct()
 
@@ -85,9 +86,9 @@ def conflicting_values(plants: DataFrame, complexes: DataFrame, registry: DataFr
 
     minute = F.lpad(time_key(INSTANT).cast("string"), 12, "0")
     candidates = [
-        values("plant_complexes", readings, CODE, COMPLEX),
+        values("plant_complexes", placements, CODE, COMPLEX),
         values("complex_states", named.join(states, MATCH_KEYS), COMPLEX, STATE),
-        values("complex_subsystems", named, COMPLEX, SUBSYSTEM),
+        values("complex_subsystems", placements, COMPLEX, SUBSYSTEM),
         values("time_key", named, minute, INSTANT),
     ]
     return attribute_conflicts(union_all(candidates))

@@ -39,7 +39,7 @@ def project_generation(
     first_id, last_id = plants.agg(F.min(PLANT_ID), F.max(PLANT_ID)).first()
     if first_id is None:
         raise ProjectNotFoundError(f"Project {project!r} has no generation facts")
-    # The range of keys reaches the scan and skips other projects' files; the join makes it exact.
+    # The range of keys reaches the scan and skips other projects' pages; the join makes it exact.
     facts = warehouse.generation.where(F.col(PLANT_FK).between(first_id, last_id))
     periods = ["ano", "mes", "dia"] if grain == DAILY else ["ano", "mes"]
     return (
