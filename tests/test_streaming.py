@@ -74,6 +74,18 @@ def test_repeats_are_dropped_across_batches_and_restarts(plants, target):
     assert_rows(target.read().select(VERIFIED), [(0.0,), (0.0,), (9.0,)])
 
 
+def test_a_job_with_an_interval_keeps_running(spark, complexes, tmp_path):
+    target = StreamTarget(spark, str(tmp_path / "job"), interval="100 milliseconds")
+    query = readings.start_cleaning(complexes.stream, target)
+    try:
+        for limited in (1.0, None, 1.0):
+            complexes.deliver(restriction(limited=limited))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(target.read().select(LIMITED), [(1.0,), (0.0,)])
+
+
 def test_state_settings_apply_to_the_job_alone(spark, plants, registry, target):
     settings = spark.conf.getAll
     plants.deliver(reading())

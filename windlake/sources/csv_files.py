@@ -72,11 +72,12 @@ def read_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     uris = [(filesystem.as_uri(spark, file.path), file.name) for file in files]
     (depth,) = {len(uri.split("/")) for uri, _ in uris}
     file_uri = F.substring_index("_metadata.file_path", "/", depth)
+    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
     return (
         spark.read.text([filesystem.escape_glob(file.path) for file in files])
         .select(file_uri.alias("uri"), F.col("value").alias(LINE))
-        .join(literal_rows(spark, uris, f"uri string, {FILE_NAME} string"), "uri")
-        .select(FILE_NAME, LINE)
+        .join(literal_rows(spark, uris, f"uri string, {FILE_NAME} string"), "uri", "left")
+        .select(F.coalesce(FILE_NAME, unlisted).alias(FILE_NAME), LINE)
     )
 
 

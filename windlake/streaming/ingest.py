@@ -21,7 +21,7 @@ from windlake.sources.csv_files import (
 )
 from windlake.sources.scratch import literal_rows
 from windlake.sources.tables import Table
-from windlake.streaming.runtime import StreamTarget, computed_once, file_stream
+from windlake.streaming.runtime import StreamTarget, caching, file_stream
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LEDGER_SCHEMA = f"{FILE_NAME} string, feed string"
@@ -98,10 +98,11 @@ class FileIngest:
         self._ledger.put_batch(batch, literal_rows(self._spark, ledger, _LEDGER_SCHEMA))
 
     def _store(self, feed: Feed, files: list[CsvFile], batch: int) -> None:
-        lines = parse_files(self._spark, files, feed)
-        with computed_once(lines):
-            self.rows(feed).put_batch(batch, accepted(lines))
-            self.quarantine(feed).put_batch(batch, rejected(lines))
+        def write(lines: DataFrame, number: int) -> None:
+            self.rows(feed).put_batch(number, accepted(lines))
+            self.quarantine(feed).put_batch(number, rejected(lines))
+
+        caching(write)(parse_files(self._spark, files, feed), batch)
 
     def _table(self, name: str) -> Table:
         return Table(self._spark, f"{self._target.folder}/{name}", (BATCH,))

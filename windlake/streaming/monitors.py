@@ -4,6 +4,8 @@ Their state is far smaller than the feeds, so Spark's state store keeps it. Each
 and a target, and returns the started query.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,7 @@ from windlake.schema import (
     VERIFIED,
 )
 from windlake.sources.tables import Table, distinct_months, in_folders
-from windlake.streaming.runtime import StreamTarget
+from windlake.streaming.runtime import StreamTarget, caching
 
 # Over how many tasks the copies of one offending row are spread before they are counted as one.
 _SALTS = 64
@@ -54,8 +56,7 @@ def start_rule_alerts(
             F.max(INSTANT).alias("last_at"),
         )
     )
-    table = target.table(MONTH)
-    return target.start(alerts, lambda changed, _: _upsert_alerts(table, changed), "update")
+    return target.start(alerts, caching(partial(_upsert_alerts, target.table(MONTH))), "update")
 
 
 def start_curtailment_sessions(
@@ -104,7 +105,7 @@ def start_plant_freshness(
             .withColumn("stale", stale)
         )
 
-    return target.start(newest, replace, "complete")
+    return target.start(newest, caching(replace), "complete")
 
 
 def _clean_offenders(raw: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -119,7 +120,7 @@ def _clean_offenders(raw: DataFrame, rules: list[Rule]) -> DataFrame:
     return fill_measures(salted.dropDuplicates().drop("_salt").dropDuplicates())
 
 
-def _upsert_alerts(table: Table, changed: DataFrame) -> None:
+def _upsert_alerts(table: Table, changed: DataFrame, _number: int) -> None:
     """Rewrite the months with a changed alert. Changes are totals, so repeating this is safe."""
     changed = changed.withColumn(MONTH, month_label(DAY))
 

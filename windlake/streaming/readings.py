@@ -31,7 +31,7 @@ from windlake.schema import (
     VERIFIED,
 )
 from windlake.session import in_parallel
-from windlake.streaming.runtime import StreamTarget
+from windlake.streaming.runtime import StreamTarget, caching
 
 
 def start_cleaning(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -97,7 +97,7 @@ def start_restricted_readings(
         table.put_batch(number, fill_measures(pairs))
 
     both = union_all(rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
-    return target.start(both, append_pairs)
+    return target.start(both, caching(append_pairs))
 
 
 def _log(target: StreamTarget, name: str) -> RowLog:

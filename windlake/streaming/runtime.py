@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from windlake.schema import BATCH, MONTH, Feed
 from windlake.sources.tables import Table
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 # State lives in RocksDB, on disk rather than on the heap, unless the session has chosen otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,22 +64,15 @@ class StreamTarget:
         """The job's stored rows."""
         return self.table().read().drop(BATCH, MONTH)
 
-    def start(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Call `write` with the rows and the number of each batch, saving progress after each.
 
         After a failure the last batch is offered again, so `write` must be safe to repeat.
         """
-
-        def write_batch(rows: DataFrame, number: int) -> None:
-            with computed_once(rows):
-                write(rows, number)
-
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(write_batch)
+            .foreachBatch(write)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
@@ -90,14 +85,17 @@ class StreamTarget:
             return writer.start()
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[None]:
-    """Cache a batch while it is used several times. Blocks lost with an executor are recomputed."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
+def caching(write: BatchWriter) -> BatchWriter:
+    """Cache each batch for a writer that reads it several times. Lost blocks are recomputed."""
+
+    def write_cached(rows: DataFrame, number: int) -> None:
+        rows.persist()
+        try:
+            write(rows, number)
+        finally:
+            rows.unpersist()
+
+    return write_cached
 
 
 @contextmanager
