@@ -90,6 +90,13 @@ def test_the_join_keeps_multiplies_and_matches_nulls(spark):
     assert rows_of(join_outcome(plants, complexes, registry)) == [(3, 4, True, 1, 25.0)]
 
 
+def test_extra_plant_columns_do_not_confuse_the_join(spark):
+    plants = plant_feed(spark, reading())
+    plants = plants.selectExpr("*", f"'Plant 1' AS {COMPLEX_LABEL}", f"'CEARA' AS {STATE}")
+    joined = analytic_rows(plants, complex_feed(spark, restriction()), registry_of(spark, {1: "A"}))
+    assert rows_of(joined, COMPLEX_LABEL, STATE, LIMITED) == [("Plant 1", "BAHIA", 4.0)]
+
+
 def test_the_most_frequent_value_wins_a_dimension_and_ties_go_to_the_least(spark):
     plants = plant_feed(
         spark,

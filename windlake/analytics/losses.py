@@ -7,9 +7,15 @@ from windlake.functions.instants import SLOT_MINUTES, month_label
 from windlake.functions.measures import energy, percent, total_energy
 from windlake.operators.cleaning import clean
 from windlake.operators.frames import union_all, where_present
-from windlake.operators.joining import MATCH_KEYS, RESTRICTED, marked_readings, restriction_rows
+from windlake.operators.joining import (
+    MATCH_KEYS,
+    RESTRICTED,
+    join_sides,
+    marked_readings,
+    restriction_rows,
+)
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import portfolio_rows, portfolio_sightings, tag_project
+from windlake.operators.scoping import portfolio_sightings, tag_project
 from windlake.operators.timeline import look_back, slot_no
 from windlake.schema import (
     CODE,
@@ -100,9 +106,8 @@ def last_known_restrictions(
     That row is at most `tolerance_slots` half hours older; without one, its columns are null.
     Among rows of one instant the greatest limit counts, then the greatest reference and reason.
     """
-    keys = NameKeys(plants, complexes)
-    states = keys.matchable(clean(complexes))
-    readings = keys.matchable(portfolio_rows(plants, registry))
+    sides = join_sides(plants, complexes, registry)
+    readings, states = (where_present(rows, *MATCH_KEYS) for rows in sides)
     unmatched = readings.join(states, MATCH_KEYS, "left_anti")
     unmatched = materialize(unmatched.select(CODE, *MATCH_KEYS), "unmatched")
 

@@ -1,37 +1,36 @@
 """Projects and complex names that are tied together through chains of any length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlake.functions.names import name_key, plant_core
-from windlake.operators.cleaning import drop_flagged
 from windlake.operators.components import COMPONENT, with_component
 from windlake.operators.frames import where_present
-from windlake.operators.scoping import scope_plants
+from windlake.operators.scoping import portfolio_placements
 from windlake.schema import CODE, COMPLEX, CORE, NAME_KEY, PROJECT
 from windlake.sources.scratch import materialize
 
 
 def project_groups(plants: DataFrame, registry: DataFrame) -> DataFrame:
     """Group the projects that share complexes. Restriction totals within a group overlap."""
-    placements = scope_plants(_placements(drop_flagged(plants)), registry)
-    memberships = materialize(placements.select(PROJECT, NAME_KEY).distinct(), "project-complexes")
+    placements = portfolio_placements(plants, registry).select(PROJECT, _usable_key())
+    memberships = materialize(placements.distinct(), "project-complexes")
     groups = _describe_components(memberships, PROJECT, NAME_KEY)
     return groups.toDF(PROJECT, "group_id", "n_projects", "n_complexes")
 
 
 def name_families(plants: DataFrame) -> DataFrame:
     """Group the complex names that share plants, which traces renamings and regroupings."""
-    placements = _placements(plants).select(NAME_KEY, plant_core(CODE).alias(CORE))
+    as_written = plants.select(CODE, COMPLEX).distinct()
+    placements = as_written.select(_usable_key(), plant_core(CODE).alias(CORE))
     memberships = where_present(materialize(placements.distinct(), "name-plants"), NAME_KEY, CORE)
     families = _describe_components(memberships, NAME_KEY, CORE)
     return families.toDF(NAME_KEY, "family_id", "n_names", "n_plants")
 
 
-def _placements(plants: DataFrame) -> DataFrame:
-    """Each plant code with each complex it was seen in. An empty name key counts as none."""
-    pairs = plants.select(CODE, COMPLEX).distinct()
-    return pairs.select(CODE, F.nullif(name_key(COMPLEX), F.lit("")).alias(NAME_KEY))
+def _usable_key() -> Column:
+    """The name key, with an empty one counting as none."""
+    return F.nullif(name_key(COMPLEX), F.lit("")).alias(NAME_KEY)
 
 
 def _describe_components(memberships: DataFrame, member: str, link: str) -> DataFrame:

@@ -7,7 +7,7 @@ from windlake.functions.instants import month_label
 from windlake.operators.cleaning import clean, distinct_valid_readings
 from windlake.operators.frames import null_safe_join, where_present
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import portfolio_rows, scope_plants
+from windlake.operators.scoping import portfolio_placements, portfolio_rows, scope_plants
 from windlake.schema import INSTANT, LIMITED, MONTH, NAME_KEY, REASON, REFERENCE, STATE
 
 # The instant comes first: names share long prefixes, which makes them slow to sort by.
@@ -36,9 +36,19 @@ def join_stored(portfolio: DataFrame, complexes: DataFrame) -> DataFrame:
 
 def analytic_rows(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows of the analytic table, straight from the raw feeds."""
-    keys = NameKeys(plants, complexes)
-    portfolio = keys.attach(portfolio_rows(plants, registry))
-    return attach_restrictions(portfolio, keys.attach(clean(complexes)))
+    return attach_restrictions(*join_sides(plants, complexes, registry))
+
+
+def join_sides(
+    plants: DataFrame, complexes: DataFrame, registry: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The portfolio rows and the clean complex rows that they may match, both with `name_key`.
+
+    Other owners' plants and complexes are dropped before the first shuffle.
+    """
+    keys = NameKeys(portfolio_placements(plants, registry), complexes)
+    hosts = clean(keys.drop_unrelated(complexes))
+    return keys.attach(portfolio_rows(plants, registry)), keys.attach(hosts)
 
 
 def is_unmatched() -> Column:

@@ -130,9 +130,8 @@ def generation_fact(facts: DataFrame, plants: DataFrame) -> DataFrame:
 
 def restriction_fact(facts: DataFrame, complexes: DataFrame) -> DataFrame:
     """The state of each complex at each minute, once, however many plants repeat it."""
-    states = facts.select(time_key(INSTANT).alias(TIME_FK), COMPLEX, LIMITED, REFERENCE, REASON)
-    keyed = _with_complex_key(states.distinct(), complexes)
-    return keyed.select(TIME_FK, COMPLEX_FK, LIMITED, REFERENCE, REASON)
+    keyed = _with_complex_key(facts, complexes).withColumn(TIME_FK, time_key(INSTANT))
+    return keyed.select(TIME_FK, COMPLEX_FK, LIMITED, REFERENCE, REASON).distinct()
 
 
 def with_plant(rows: DataFrame, plants: DataFrame) -> DataFrame:

@@ -1,41 +1,56 @@
 """Attach name keys to feed rows, normalising each spelling once instead of once per row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlake.errors import InvalidInputError
 from windlake.functions.names import name_key
 from windlake.operators.frames import union_all, where_present
-from windlake.schema import FEEDS, INSTANT, NAME_KEY
+from windlake.schema import COMPLEX, COMPLEX_LABEL, INSTANT, NAME_KEY, VERIFIED
 from windlake.sources.scratch import materialize
 
 _SPELLING = "_spelling"
+_HAS_PLANTS = "_has_plants"
 
 
 class NameKeys:
-    """The name key of every complex name in some feeds.
+    """The name key of every complex name in some plant rows or complex rows.
 
-    The feeds are scanned once, for their name column alone. The resulting table is stored, so
-    Spark knows its size and broadcasts it only while it is small.
+    The rows are scanned once, for their name column alone. The resulting table is stored, so Spark
+    knows its size and broadcasts it only while it is small.
     """
 
     def __init__(self, *feeds: DataFrame):
-        names = union_all(feed.select(F.col(_name_column(feed)).alias(_SPELLING)) for feed in feeds)
-        spellings = where_present(names, _SPELLING).distinct()
-        self._keys = materialize(spellings.withColumn(NAME_KEY, name_key(_SPELLING)), "name-keys")
+        names = union_all(
+            rows.select(_name(rows).alias(_SPELLING), F.lit(_are_plants(rows)).alias(_HAS_PLANTS))
+            for rows in feeds
+        )
+        keys = (
+            where_present(names, _SPELLING)
+            .groupBy(_SPELLING)
+            .agg(F.max(_HAS_PLANTS).alias(_HAS_PLANTS))
+            .withColumn(NAME_KEY, name_key(_SPELLING))
+        )
+        self._keys = materialize(keys, "name-keys")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `name_key` to rows that come from these feeds. A null name has a null key."""
-        same_spelling = F.col(_name_column(rows)) == F.col(_SPELLING)
-        return rows.join(self._keys, same_spelling, "left").drop(_SPELLING)
+        keyed = rows.join(self._keys, _name(rows) == F.col(_SPELLING), "left")
+        return keyed.drop(_SPELLING, _HAS_PLANTS)
 
     def matchable(self, rows: DataFrame) -> DataFrame:
         """`attach`, for only those rows that have both a name and an instant."""
         return where_present(self.attach(rows), NAME_KEY, INSTANT)
 
+    def drop_unrelated(self, complexes: DataFrame) -> DataFrame:
+        """Drop the named complex rows whose key none of the plant rows has."""
+        unrelated = self._keys.join(self._keys.where(_HAS_PLANTS), NAME_KEY, "left_anti")
+        return complexes.join(unrelated, _name(complexes) == F.col(_SPELLING), "left_anti")
 
-def _name_column(rows: DataFrame) -> str:
-    for feed in FEEDS:
-        if feed.name_column in rows.columns and feed.headline in rows.columns:
-            return feed.name_column
-    raise InvalidInputError(f"The columns {rows.columns} belong to neither feed")
+
+def _are_plants(rows: DataFrame) -> bool:
+    # Plant files may carry the complex feed's name column as an extra one.
+    return VERIFIED in rows.columns or COMPLEX_LABEL not in rows.columns
+
+
+def _name(rows: DataFrame) -> Column:
+    return F.col(COMPLEX if _are_plants(rows) else COMPLEX_LABEL)

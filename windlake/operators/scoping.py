@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windlake.functions.names import name_key, plant_core
 from windlake.operators.cleaning import clean, drop_flagged
 from windlake.operators.frames import null_safe_join
-from windlake.schema import CODE, COMPLEX, COMPLEX_LABEL, CORE, NAME_KEY, PROJECT
+from windlake.schema import CODE, COMPLEX, COMPLEX_LABEL, CORE, NAME_KEY, PROJECT, SUBSYSTEM
 from windlake.sources.scratch import materialize
 
 
@@ -38,6 +38,11 @@ def portfolio_sightings(plants: DataFrame, registry: DataFrame) -> DataFrame:
     return drop_flagged(scope_plants(plants, registry))
 
 
+def portfolio_placements(plants: DataFrame, registry: DataFrame) -> DataFrame:
+    """The distinct codes, complex names and subsystems of `portfolio_rows`, with their project."""
+    return scope_plants(drop_flagged(plants).select(CODE, COMPLEX, SUBSYSTEM).distinct(), registry)
+
+
 def scope_complexes(complexes: DataFrame, portfolio: DataFrame) -> DataFrame:
     """The complex rows whose name key some portfolio row has; null matches null.
 

@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from windlake.errors import InvalidInputError
 from windlake.operators.cleaning import clean
 from windlake.operators.modeling import build_model
-from windlake.operators.scoping import portfolio_rows, scope_complexes, scope_plants
+from windlake.operators.scoping import (
+    portfolio_placements,
+    portfolio_rows,
+    scope_complexes,
+    scope_plants,
+)
 from windlake.periods import LATEST_MONTH
 from windlake.plans.steps import (
     CleaningReport,
@@ -154,14 +159,16 @@ def audit_stage(lake: Lake, threshold: float, fresh_from: date) -> DataFrame:
 def refresh_analytic(
     lake: Lake, feeds: Mapping[Feed, DataFrame], registry: DataFrame
 ) -> JoinReport:
-    """Rebuild just the analytic table from the raw feeds, without cleaning other owners' plants.
+    """Rebuild just the analytic table from the raw feeds, without cleaning other owners' rows.
 
     The table is replaced whole, so a month that has left the feeds leaves no folder behind.
     """
     require_unique_codes(registry)
-    portfolio, complexes = in_parallel(
+    plants, complexes = feeds[PLANT_FEED], feeds[COMPLEX_FEED]
+    placements = portfolio_placements(plants, registry)
+    portfolio, hosts = in_parallel(
         lake.spark,
-        lambda: materialize(portfolio_rows(feeds[PLANT_FEED], registry), "portfolio"),
-        lambda: materialize(clean(feeds[COMPLEX_FEED]), "complexes"),
+        lambda: materialize(portfolio_rows(plants, registry), "portfolio"),
+        lambda: materialize(clean(scope_complexes(complexes, placements)), "host-rows"),
     )
-    return store_analytic(portfolio, complexes, lake.table(ANALYTIC))
+    return store_analytic(portfolio, hosts, lake.table(ANALYTIC))

@@ -9,7 +9,12 @@ from windlake.functions.instants import midnight
 from windlake.operators import modeling
 from windlake.operators.cleaning import clean
 from windlake.operators.modeling import with_complex, with_plant
-from windlake.operators.scoping import portfolio_rows, portfolio_sightings, scope_complexes
+from windlake.operators.scoping import (
+    portfolio_placements,
+    portfolio_rows,
+    portfolio_sightings,
+    scope_complexes,
+)
 from windlake.periods import FIRST_MONTH, LATEST_MONTH
 from windlake.plans.adhoc import stored_warehouse
 from windlake.plans.build import model_stage, refresh_analytic, run_build
@@ -101,7 +106,7 @@ def scope_portfolio_plants(spark: SparkSession, data_dir: str) -> DataFrame:
 def scope_portfolio_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean rows of the complexes that host the owner's plants."""
     inputs = Inputs(spark, data_dir)
-    hosts = scope_complexes(inputs.complexes, portfolio_sightings(inputs.plants, inputs.registry))
+    hosts = scope_complexes(inputs.complexes, portfolio_placements(inputs.plants, inputs.registry))
     return _stored(clean(hosts), PORTFOLIO_COMPLEXES)
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from windlake.functions.instants import day_of, time_key
 from windlake.functions.measures import rounded_percent, total_energy
 from windlake.functions.names import name_key, plant_core
-from windlake.operators.cleaning import clean, drop_flagged, without_nan
+from windlake.operators.cleaning import without_nan
 from windlake.operators.frames import null_safe_join, union_all, where_present
-from windlake.operators.joining import MATCH_KEYS
+from windlake.operators.joining import MATCH_KEYS, join_sides
 from windlake.operators.modeling import attribute_conflicts
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import portfolio_rows, project_of_core, scope_plants
+from windlake.operators.scoping import portfolio_placements, portfolio_sightings, project_of_core
 from windlake.operators.similarity import near_matches
 from windlake.schema import (
     CODE,
@@ -40,14 +40,10 @@ def join_outcome(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -
     Both sides are counted per key and the counts multiplied, so the audit stays cheap even where
     the join itself would explode.
     """
-    keys = NameKeys(plants, complexes)
-
-    def count_per_key(rows: DataFrame, name: str) -> DataFrame:
-        return keys.attach(rows).groupBy(*MATCH_KEYS).agg(F.count("*").alias(name))
-
+    portfolio, hosts = join_sides(plants, complexes, registry)
     matches = null_safe_join(
-        count_per_key(portfolio_rows(plants, registry), "readings"),
-        count_per_key(clean(complexes), "partners"),
+        portfolio.groupBy(*MATCH_KEYS).agg(F.count("*").alias("readings")),
+        hosts.groupBy(*MATCH_KEYS).agg(F.count("*").alias("partners")),
         MATCH_KEYS,
         "left",
     )
@@ -73,10 +69,10 @@ def conflicting_values(plants: DataFrame, complexes: DataFrame, registry: DataFr
     instants before the two are joined.
     """
     keys = NameKeys(plants, complexes)
-    readings = drop_flagged(where_present(plants, INSTANT))
-    placements = scope_plants(readings.select(CODE, COMPLEX, SUBSYSTEM).distinct(), registry)
-    named = keys.attach(scope_plants(readings, registry)).select(*MATCH_KEYS, COMPLEX).distinct()
-    named = materialize(named, "named-instants")
+    dated = where_present(plants, INSTANT)
+    placements = portfolio_placements(dated, registry)
+    named = keys.attach(portfolio_sightings(dated, registry)).select(*MATCH_KEYS, COMPLEX)
+    named = materialize(named.distinct(), "named-instants")
     states = keys.matchable(where_present(complexes, STATE)).select(*MATCH_KEYS, STATE).distinct()
 
     def values(kind: str, rows: DataFrame, subject: Column | str, value: str) -> DataFrame:

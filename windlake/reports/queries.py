@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windlake.operators.scoping import portfolio_rows, portfolio_sightings
+from windlake.operators.scoping import portfolio_placements, portfolio_rows
 from windlake.plans.adhoc import modelled_warehouse, stored_warehouse
 from windlake.reports.bounds import Bound
 from windlake.reports.generation import DAILY, MONTHLY, energy_rollup, project_generation
@@ -87,7 +87,7 @@ def answer_restriction_requests(spark: SparkSession, data_dir: str) -> DataFrame
 def plant_mapping_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fifteen assignments of plants to projects."""
     inputs = Inputs(spark, data_dir)
-    return plant_mapping(portfolio_sightings(inputs.plants, inputs.registry))
+    return plant_mapping(portfolio_placements(inputs.plants, inputs.registry))
 
 
 def rows_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
