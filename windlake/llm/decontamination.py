@@ -60,7 +60,7 @@ def benchmark_matches(
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
     item_windows = stored(_windows(items, partial(_item_windows, rules=rules)), "item-windows")
-    shapes = [tuple(row) for row in item_windows.select("view", F.size("slots")).distinct().collect()]
+    shapes = list(map(tuple, item_windows.select("view", F.size("slots")).distinct().collect()))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows))
     doc_windows = _windows(docs, partial(_likely_windows, shapes=shapes, bloom=bloom))
 

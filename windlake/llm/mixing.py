@@ -40,7 +40,8 @@ class Mix:
         `n_words` is the size of the row's text, which for the document at a cut is shortened.
         Documents without words are left out. Input columns with these two names are replaced.
         """
-        rows = _join_source(docs.select(F.struct("*").alias("row"), *_measure(self.seed)), self.cuts)
+        measured = docs.select(F.struct("*").alias("row"), *_measure(self.seed))
+        rows = _join_source(measured, self.cuts)
         size, taken = F.col("size"), F.col("taken")
         # Filtering on `taken` instead would make Spark count the words a second time.
         epochs = F.when(taken > 0, F.sequence(F.lit(0), F.ceil(taken / size).cast("int") - 1))

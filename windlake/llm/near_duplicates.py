@@ -97,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
 
 
 def link_fingerprints(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
-    """The `component` (its least fingerprint) of each stored, distinct `fingerprint` with a link."""
+    """The `component` (its least member) of each stored, distinct `fingerprint` with a link."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
         points = np.sort(tile["fingerprint"].to_numpy().view(np.uint64))

@@ -130,7 +130,8 @@ def _index(members: DataFrame, size: int, curves: Curves, dimensions: int) -> Da
         for batch in batches:
             ids, matrix = _read_vectors(batch, dimensions)
             for curve, keys in enumerate(curves.keys(matrix).T):
-                yield pa.record_batch({"curve": np.full(len(ids), curve), "key": keys, "vec_id": ids})
+                numbers = np.full(len(ids), curve)
+                yield pa.record_batch({"curve": numbers, "key": keys, "vec_id": ids})
 
     keys = stored(members.mapInArrow(keyed, "curve long, key long, vec_id long"), "curve-keys")
     numbered = number_rows(keys, ["curve", "key", "vec_id"], "number", start=0)

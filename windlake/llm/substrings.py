@@ -11,7 +11,7 @@ travel instead, and a busy shard is built in several tasks.
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,6 +40,8 @@ _SLICE_BYTES = 4 << 20
 _MAX_BROADCAST_SHARD_BYTES = 2 << 20
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
+_Match = Callable[[SuffixAutomaton, pa.RecordBatch], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -154,7 +156,7 @@ def _busiest_automata(references: DataFrame, count: int) -> dict[int, bytes]:
 
 
 def _match_in_place(
-    passages: DataFrame, visits: DataFrame, automata: dict[int, bytes], match: partial
+    passages: DataFrame, visits: DataFrame, automata: dict[int, bytes], match: _Match
 ) -> DataFrame:
     """Stream passages through broadcast automata in the tasks that read them."""
     shared = passages.sparkSession.sparkContext.broadcast(automata)
@@ -171,7 +173,7 @@ def _match_in_place(
 
 
 def _match_at_shards(
-    passages: DataFrame, visits: DataFrame, references: DataFrame, sharding: Sharding, match: partial
+    passages: DataFrame, visits: DataFrame, references: DataFrame, sharding: Sharding, match: _Match
 ) -> DataFrame:
     """Send passages to their shards. Each `lane` of a shard has its own copy of the automaton."""
     lanes = F.ceil(F.count("*") / sharding.visits_per_task).alias("lanes")

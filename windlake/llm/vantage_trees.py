@@ -41,7 +41,7 @@ class ShardTree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, radius: int, min_shards: int, max_share: float) -> "ShardTree":
-        """Split the largest leaf until there are enough and none exceeds its share of the sample."""
+        """Split the largest leaf until there are enough and none exceeds `max_share`."""
         nodes: dict[int, tuple[Split, int]] = {}
         leaves = [(-len(sample), 0, sample)]
         while leaves:
