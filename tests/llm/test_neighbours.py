@@ -38,9 +38,10 @@ def test_narrow_windows_find_the_neighbours_in_clusters_and_among_many_copies(sp
     recalls = []
     for query, neighbours in found.items():
         ranking = np.argsort(-(matrix * matrix[query]).sum(axis=1), kind="stable")
-        recalls.append(len(set(ranking[ranking != query][:10]) & set(neighbours)) / 10)
+        nearest = ranking[ranking != query][:10].tolist()
+        recalls.append(len(set(nearest) & set(neighbours)) / 10)
+        assert query % 3 or neighbours == nearest
     assert np.mean(recalls) >= 0.9
-    assert found[30] == list(range(0, 30, 3))
     assert search.window < 150
 
 

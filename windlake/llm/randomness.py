@@ -34,7 +34,12 @@ def assess(token: str) -> tuple[str, float]:
     encoding = next(name for name, ranks in _RANKS.items() if counts.keys() <= ranks.keys())
     size = len(_RANKS[encoding])
     ranks = [_RANKS[encoding][character] for character in token]
-    tests = [symbol_uniformity(counts.values(), size), runs(ranks, size), serial_correlation(ranks)]
+    tests = [
+        symbol_uniformity(counts.values(), size),
+        runs(ranks, size),
+        serial_correlation(ranks),
+        step_uniformity(ranks, size),
+    ]
     if len(ENCODINGS[encoding]) > 1:
         tests.append(class_uniformity(counts, ENCODINGS[encoding]))
     return encoding, _fisher(tests)
@@ -75,6 +80,12 @@ def serial_correlation(ranks: Sequence[int]) -> float:
     return _both_normal_tails((correlation + 1 / length) * math.sqrt(length))
 
 
+def step_uniformity(ranks: Sequence[int], alphabet_size: int) -> float:
+    """Chi-squared test of the steps between symbols. A counter that wraps hardly correlates."""
+    steps = Counter((after - before) % alphabet_size for before, after in pairwise(ranks))
+    return symbol_uniformity(steps.values(), alphabet_size) if steps else 1.0
+
+
 def _both_normal_tails(score: float) -> float:
     return math.erfc(abs(score) / math.sqrt(2))
 
