@@ -33,7 +33,8 @@ def find_routes(texts: DataFrame, width: int, stride: int) -> DataFrame:
 
     Windows travel in parcels, about 9 bytes each instead of a row each, to buckets whose number
     grows with the corpus. Repeats within a slice of the input are routed before the shuffle, so a
-    passage that very many documents share sends one hash per slice.
+    passage that very many documents share sends one hash per slice. The windows of a passage
+    scatter, so many buckets find the same route; a second exchange of parcels merges these.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(texts), total_bytes // _TEXT_BYTES_PER_BUCKET)
@@ -45,13 +46,21 @@ def find_routes(texts: DataFrame, width: int, stride: int) -> DataFrame:
                 routes, unsettled = _route_repeats(hashes, places)
                 yield _parcels(hashes[unsettled], places[:, unsettled], routes, buckets)
 
-    def receive(parcels: pa.Table) -> pa.Table:
+    def compare(parcels: pa.Table) -> pa.Table:
         hashes = np.frombuffer(b"".join(parcels["hashes"].to_pylist()), np.uint64)
-        routes, _ = _route_repeats(hashes, _unpack(parcels["places"], 2))
-        return pa.table(list(np.hstack([routes, _unpack(parcels["routes"], 4)])), _ROUTE_COLUMNS)
+        found, _ = _route_repeats(hashes, _unpack(parcels["places"], 2))
+        routes = np.hstack([found, _unpack(parcels["routes"], 4)])
+        routes = routes[:, np.lexsort(routes[1::-1])]
+        used, parts = _deal(window_hashes(routes[0].view(np.uint64), 1), buckets)
+        packed = pa.array([_pack(routes[:, part]) for part in parts], pa.binary())
+        return pa.table({"bucket": used, "routes": packed})
 
-    parcels = texts.select("doc_id", "text").mapInArrow(send, _PARCELS_TYPE)
-    return parcels.groupBy("bucket").applyInArrow(receive, _ROUTES_TYPE).distinct()
+    def gather(parcels: pa.Table) -> pa.Table:
+        return _distinct(_unpack(parcels["routes"], 4))
+
+    by_window = texts.select("doc_id", "text").mapInArrow(send, _PARCELS_TYPE)
+    by_document = by_window.groupBy("bucket").applyInArrow(compare, "bucket long, routes binary")
+    return by_document.groupBy("bucket").applyInArrow(gather, _ROUTES_TYPE)
 
 
 def _windows(batch: pa.RecordBatch, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,22 +91,31 @@ def _route_repeats(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray,
     unsettled = np.ones(len(hashes), bool)
     unsettled[repeats[routed]] = False
     unsettled[repeats[1:][(np.diff(keys) == 0) & ~np.diff(own).any(axis=0)]] = False
-    routes = pa.table([*own[:, routed], *first[:, routed]], _ROUTE_COLUMNS)
-    distinct = routes.group_by(_ROUTE_COLUMNS, use_threads=False).aggregate([])
-    return np.stack([column.to_numpy() for column in distinct.columns]), unsettled
+    routes = _distinct(np.vstack([own[:, routed], first[:, routed]]))
+    return np.stack([column.to_numpy() for column in routes.columns]), unsettled
+
+
+def _distinct(routes: np.ndarray) -> pa.Table:
+    table = pa.table(list(routes), _ROUTE_COLUMNS)
+    return table.group_by(_ROUTE_COLUMNS, use_threads=False).aggregate([])
+
+
+def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The buckets that the hashes fall in, and for each the indices of its hashes, in order."""
+    bucket_of = ((hashes >> 24) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket_of, kind="stable")
+    used, starts = np.unique(bucket_of[order], return_index=True)
+    return used.astype(np.int64), [order[a:b] for a, b in pairwise([*starts, len(order)])]
 
 
 def _parcels(
     hashes: np.ndarray, places: np.ndarray, routes: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
     """One row per bucket with its windows. The first also carries the routes found so far."""
-    bucket_of = ((hashes >> 24) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket_of, kind="stable")
-    used, starts = np.unique(bucket_of[order], return_index=True)
-    parts = [order[start:end] for start, end in pairwise([*starts, len(order)])]
+    used, parts = _deal(hashes, buckets)
     return pa.record_batch(
         {
-            "bucket": used.astype(np.int64),
+            "bucket": used,
             "hashes": [hashes[part].tobytes() for part in parts],
             "places": [_pack(places[:, part]) for part in parts],
             "routes": [_pack(routes)] + [None] * (len(parts) - 1),
