@@ -188,10 +188,14 @@ def test_forecasts_beat_persistence(spark, folder):
     assert squared_errors.forecast_mw.mean() < 0.8 * squared_errors.baseline_mw.mean()
 
 
-def test_forecasts_fall_back_to_persistence_on_a_short_history(farms):
-    result = frame(output_forecasts(farms.plants, farms.registry, date(2026, 2, 1)))
-    assert len(result) > 0
-    assert (result.forecast_mw == result.baseline_mw.clip(lower=0)).all()
+def test_forecasts_leave_persistence_gradually_as_history_grows(farms):
+    def departure(cutoff):
+        forecasts = output_forecasts(farms.plants, farms.registry, cutoff)
+        rows = frame(forecasts.where("month(slot) = 3"))
+        return mean_error(rows.forecast_mw, rows.baseline_mw.clip(lower=0))
+
+    none, three_days, a_month = map(departure, [date(2026, 1, 1), date(2026, 2, 1), LATEST_MONTH])
+    assert 0 == none < three_days < a_month
 
 
 def test_forecasts_ignore_the_last_six_hours(farms):
@@ -278,5 +282,40 @@ def test_only_unexplained_shortfalls_are_abnormal(spark):
 
     days = scored_plant_days(plant_feed(spark, *readings), complex_feed(spark, *restrictions))
     findings = {row.reading_date.day: row.finding for row in days.collect()}
-    scored = set(range(1, 31)) - {curtailed, stuck_sensor, calm}
-    assert findings == dict.fromkeys(scored, "normal") | {outage: "outage", derating: "derating"}
+    assert findings == dict.fromkeys(range(1, 31), "normal") | {
+        outage: "outage",
+        derating: "derating",
+        curtailed: "restricted",
+        stuck_sensor: "unusable_readings",
+        calm: "calm",
+    }
+
+
+def test_faults_are_found_even_if_they_last_most_or_all_of_the_time(spark):
+    # Per plant: the faulty days of 30, the share of output left, and whether there is an estimate.
+    faults = {
+        1: (18, 0.0, False),
+        2: (30, 0.0, True),
+        3: (30, 0.0, False),
+        4: (24, 0.6, False),
+        5: (30, 0.6, True),
+        6: (29, 0.0, False),
+        7: (0, 1.0, True),
+    }
+    rng, readings = np.random.default_rng(2), [reading(8, START)]
+    for plant, (n_days, share, has_estimate) in faults.items():
+        for number in range(30 * 48):
+            wind = rng.uniform(4, 13)
+            possible = 30 * min(wind / 12, 1) ** 3
+            output = possible * rng.normal(1, 0.03) * (share if number < n_days * 48 else 1)
+            measures = {"estimated": possible if has_estimate else None, "verified": output}
+            readings.append(reading(plant, half_hour(number), wind=wind, **measures))
+
+    days = scored_plant_days(plant_feed(spark, *readings), complex_feed(spark))
+    expected = [
+        (core(plant), day, "normal" if day > n_days else "derating" if share else "outage")
+        for plant, (n_days, share, _) in faults.items()
+        for day in range(1, 31)
+    ]
+    found = days.select("core", F.day("reading_date"), "finding")
+    assert_rows(found, [*expected, (core(8), 1, "calm")])

@@ -1,86 +1,158 @@
 """Days on which a plant delivered far less than its wind allowed, with no restriction to blame.
 
-Each plant is compared only with itself. Its power curve gives the energy to expect from a day's
-free readings; the ratio of delivered to expected energy is then scored against the median and the
-spread of that ratio over the plant's days, which a few bad days cannot distort.
+A plant's power curve, fitted without its standstills, gives the energy to expect from a day's free
+readings. The ratio of delivered to expected energy is compared with that of the plant's best days,
+so a fault may last most of the period. If even those days fall well short of the grid operator's
+estimate, the plant was never healthy and the estimate takes the curve's place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.functions.instants import day_of, slot_number
 from windlake.functions.measures import is_finite, is_plausible_wind, total_energy
 from windlake.models.power import curve_output, fit_curves
-from windlake.operators.joining import free_readings
+from windlake.operators.joining import RESTRICTED, marked_readings
 from windlake.operators.timeline import slot_no
 from windlake.quality.readings import stuck_runs
-from windlake.schema import CORE, DAY, INSTANT, SLOT_NO, VERIFIED, WIND
+from windlake.schema import CORE, DAY, ESTIMATED, INSTANT, SLOT_NO, VERIFIED, WIND
 from windlake.sources.scratch import materialize
 
-# A day is scored only if the wind offered at least this many hours of the plant's full output.
+# A day is `calm` if the wind offered fewer than this many hours of the plant's full output.
 MIN_FULL_LOAD_HOURS = 1.0
 
 # A plant stands still while it delivers less than this share of its expected output.
 STANDSTILL_SHARE = 0.1
 
-# Scales a median absolute deviation to a standard deviation.
-_MAD_TO_SIGMA = 1.4826
+# Wind speeds, in m/s, at which any working turbine turns.
+WORKING_WIND = (5.0, 20.0)
+
+# Days are healthy down to this share of the plant's best yield, and so is a plant of its estimate.
+HEALTHY_SHARE = 0.8
+
+_BEST_DAYS_QUANTILE = 0.9
+
+# With this many readings in working wind and no output in any, a day needs no curve to be judged.
+_MIN_DEAD_READINGS = 6
+
+# Scales the median absolute change between successive days to a standard deviation.
+_STEP_TO_SIGMA = 1.4826 / 2**0.5
 
 # The least spread assumed, so that a very steady plant is not flagged for a trifle.
 _MIN_SIGMA = 0.03
 
 
 def scored_plant_days(plants: DataFrame, complexes: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Every plant and day with enough free wind to be scored, and whether it was `abnormal`.
+    """Every plant and day with valid readings, and whether it was `abnormal`.
 
     `score` is the shortfall in robust standard deviations, and is abnormal from `threshold` on.
-    `finding` is `outage` if most of the missing energy fell in standstills, else `derating`.
+    `finding` is then `outage` if most of the missing energy fell in standstills, else `derating`.
+    Other days are `normal`, or have no score and say why: `restricted`, `unusable_readings` (no
+    plausible, moving wind together with a metered output) or `calm`. `basis` names the source of
+    `expected_mwh`: the plant's `curve` or the `estimate`. Energies cover the `n_usable` readings.
     """
-    readings = free_readings(plants.where(is_plausible_wind(WIND) & is_finite(VERIFIED)), complexes)
-    readings = materialize(readings.select(CORE, INSTANT, WIND, VERIFIED), "free-readings")
-    days = _daily_yields(_without_stuck_wind(readings), fit_curves(readings))
+    readings = marked_readings(plants, complexes)
+    columns = [CORE, INSTANT, WIND, ESTIMATED, VERIFIED, RESTRICTED]
+    readings = materialize(_with_usable(materialize(readings.select(columns), "valid")), "usable")
+    running = readings.where(F.col("usable") & ~(_in_working_wind() & (F.col(VERIFIED) <= 0)))
+    days = _with_norm(_daily_energies(readings, fit_curves(running)))
 
-    # These windows hold one row per day of a plant, so the calendar bounds them.
-    plant = Window.partitionBy(CORE)
-    below_usual = F.col("usual_ratio") - F.col("yield_ratio")
-    sigma = F.greatest(F.median(F.abs(below_usual)).over(plant) * _MAD_TO_SIGMA, F.lit(_MIN_SIGMA))
-    abnormal = F.col("score") >= threshold
-    missing = F.when(abnormal, below_usual * F.col("expected_mwh")).otherwise(0.0)
+    ratio, usual = F.col("yield_ratio"), F.col("usual_ratio")
+    abnormal = F.col("is_dead") | F.coalesce(F.col("score") >= threshold, F.lit(False))
+    missing = F.coalesce(F.when(abnormal, (usual - ratio) * F.col("expected.mwh")), F.lit(0.0))
     finding = (
-        F.when(~abnormal, "normal")
-        .when(F.col("standstill_mwh") >= missing / 2, "outage")
-        .otherwise("derating")
+        F.when(F.col("n_free") == 0, "restricted")
+        .when(F.col("n_usable") == 0, "unusable_readings")
+        .when(abnormal & (F.col("expected.standstill_mwh") >= missing / 2), "outage")
+        .when(abnormal, "derating")
+        .when(ratio.isNull(), "calm")
+        .otherwise("normal")
     )
-    return (
-        days.withColumn("usual_ratio", F.median("yield_ratio").over(plant))
-        .withColumn("score", below_usual / sigma)
-        .withColumns({"abnormal": abnormal, "finding": finding, "missing_mwh": missing})
-        .drop("standstill_mwh")
+    return days.withColumn("score", F.try_divide(usual - ratio, "sigma")).select(
+        CORE,
+        DAY,
+        "n_rows",
+        "n_usable",
+        "verified_mwh",
+        F.col("expected.mwh").alias("expected_mwh"),
+        "basis",
+        "yield_ratio",
+        "usual_ratio",
+        "score",
+        abnormal.alias("abnormal"),
+        finding.alias("finding"),
+        missing.alias("missing_mwh"),
     )
 
 
-def _without_stuck_wind(readings: DataFrame) -> DataFrame:
-    """A sensor stuck on a high wind would make a healthy plant look derated."""
+def _with_usable(readings: DataFrame) -> DataFrame:
+    """Mark the free readings to judge by. A stuck sensor can make a healthy plant look derated."""
+    sound = ~F.col(RESTRICTED) & is_plausible_wind(WIND) & is_finite(VERIFIED)
     slots = F.sequence(slot_number("started_at"), slot_number("ended_at") - 1)
-    stuck = stuck_runs(readings).select(CORE, F.explode(slots).alias(SLOT_NO))
-    return readings.select("*", slot_no()).join(stuck, [SLOT_NO, CORE], "left_anti")
+    stuck = stuck_runs(readings).select(CORE, F.explode(slots).alias(SLOT_NO), "n_slots")
+    usable = F.coalesce(sound & F.isnull("n_slots"), F.lit(False)).alias("usable")
+    marked = readings.select("*", slot_no()).join(stuck, [SLOT_NO, CORE], "left")
+    return marked.select(*readings.columns, usable)
+
 
+def _daily_energies(readings: DataFrame, curves: DataFrame) -> DataFrame:
+    usable = F.col("usable")
+    working = usable & _in_working_wind()
 
-def _daily_yields(readings: DataFrame, curves: DataFrame) -> DataFrame:
-    expected = F.col("expected_mw")
-    at_standstill = F.col(VERIFIED) < expected * STANDSTILL_SHARE
+    def expectation(name: str) -> Column:
+        megawatts = F.when(usable & is_finite(name), F.col(name))
+        at_standstill = F.when(F.col(VERIFIED) < megawatts * STANDSTILL_SHARE, megawatts)
+        return F.struct(
+            total_energy(megawatts).alias("mwh"),
+            total_energy(at_standstill).alias("standstill_mwh"),
+            F.max(megawatts).alias("peak_mw"),
+        )
+
+    idle = F.max(F.when(usable, F.col(VERIFIED))) <= 0
     return (
-        readings.join(curves.withColumn("full_mw", F.array_max("curve")), CORE)
-        .withColumn("expected_mw", curve_output())
+        readings.join(curves, CORE, "left")
+        .withColumn("curve_mw", F.when(usable, curve_output()))
         .groupBy(CORE, day_of(INSTANT).alias(DAY))
         .agg(
             F.count("*").alias("n_rows"),
-            total_energy(VERIFIED).alias("verified_mwh"),
-            total_energy(expected).alias("expected_mwh"),
-            total_energy(F.when(at_standstill, expected)).alias("standstill_mwh"),
-            F.max("full_mw").alias("full_mw"),
+            F.count_if(~F.col(RESTRICTED)).alias("n_free"),
+            F.count_if(usable).alias("n_usable"),
+            total_energy(F.when(usable, F.col(VERIFIED))).alias("verified_mwh"),
+            expectation("curve_mw").alias("curve"),
+            expectation(ESTIMATED).alias("estimate"),
+            ((F.count_if(working) >= _MIN_DEAD_READINGS) & idle).alias("is_dead"),
         )
-        .where(F.col("expected_mwh") > F.col("full_mw") * MIN_FULL_LOAD_HOURS)
-        .withColumn("yield_ratio", F.try_divide("verified_mwh", "expected_mwh"))
-        .drop("full_mw")
     )
+
+
+def _with_norm(days: DataFrame) -> DataFrame:
+    """Add each plant's `basis`, `usual_ratio` and `sigma`. The calendar bounds these windows."""
+    plant = Window.partitionBy(CORE)
+
+    def yield_on(basis: str) -> Column:
+        full_load = F.max(f"{basis}.peak_mw").over(plant) * MIN_FULL_LOAD_HOURS
+        windy = F.col(f"{basis}.mwh") > F.greatest(full_load, F.lit(0.0))
+        return F.when(windy, F.try_divide("verified_mwh", f"{basis}.mwh"))
+
+    def best(daily_yield: Column | str) -> Column:
+        return F.percentile(daily_yield, _BEST_DAYS_QUANTILE).over(plant)
+
+    by_estimate, ratio = F.col("basis") == "estimate", F.col("yield_ratio")
+    healthy_ratio = F.median(F.when(ratio >= HEALTHY_SHARE * F.col("best"), ratio)).over(plant)
+    earlier = plant.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    basis = F.when(best("estimate_yield") < HEALTHY_SHARE, "estimate").otherwise("curve")
+    spread = F.median("step").over(plant) * _STEP_TO_SIGMA
+    return (
+        days.withColumn("estimate_yield", yield_on("estimate"))
+        .withColumn("basis", basis)
+        .withColumn("expected", F.when(by_estimate, F.col("estimate")).otherwise(F.col("curve")))
+        .withColumn("yield_ratio", yield_on("expected"))
+        .withColumn("best", best(F.when(ratio > STANDSTILL_SHARE, ratio)))
+        .withColumn("step", F.abs(ratio - F.last(ratio, ignorenulls=True).over(earlier)))
+        .withColumn("usual_ratio", F.when(by_estimate, 1.0).otherwise(healthy_ratio))
+        .withColumn("sigma", F.greatest(spread, _MIN_SIGMA * F.col("usual_ratio")))
+    )
+
+
+def _in_working_wind() -> Column:
+    return F.col(WIND).between(*WORKING_WIND)

@@ -1,5 +1,6 @@
 """Group complexes by the daily shape of their wind."""
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -15,6 +16,8 @@ from windlake.schema import INSTANT, NAME_KEY, WIND
 from windlake.session import in_parallel
 from windlake.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _HOURS = 24
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
@@ -40,7 +43,7 @@ def daily_profiles(plants: DataFrame) -> DataFrame:
     usable = plants.where(is_plausible_wind(WIND) & (F.col(WIND) > 0))
     relative = F.transform("hours", lambda hour: hour["wind"] / F.col("level"))
     return (
-        NameKeys(plants)
+        NameKeys.of(plants)
         .attach(distinct_valid_readings(usable))
         .where(F.col(NAME_KEY) != "")
         .groupBy(NAME_KEY, F.hour(INSTANT).alias("hour"))
@@ -63,6 +66,8 @@ def _best_centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
     starts = [KMeans(k=n_clusters, seed=seed, maxIter=100) for seed in range(_STARTS)]
     fits = in_parallel(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= best.getMaxIter():
+        logger.warning("K-means did not converge in %d iterations", best.getMaxIter())
     return [centre.tolist() for centre in sorted(best.clusterCenters(), key=np.argmax)]
 
 

@@ -1,7 +1,8 @@
 """Each project's output some hours ahead.
 
 The forecast is the project's usual output at that hour of the day, plus a learned part of how far
-it was from usual when the forecast was made and over the day before that.
+it was from usual when the forecast was made and over the day before that. The shorter the
+project's history, the more the forecast leans on its last known output instead.
 """
 
 from datetime import date
@@ -18,8 +19,8 @@ from windlake.operators.timeline import look_back, slot_no
 from windlake.schema import CODE, INSTANT, PROJECT, SLOT_NO, VERIFIED
 from windlake.sources.scratch import materialize
 
-# With less history, the usual output of an hour is mostly the weather of those few days.
-MIN_HISTORY_DAYS = 7
+# A few days' usual output is mostly their weather. With this many, the model gets half the weight.
+HALF_WEIGHT_DAYS = 4
 
 _FEATURES = ["last_deviation", "day_deviation"]
 
@@ -30,7 +31,7 @@ def output_forecasts(
     """Forecasts for the slots from `cutoff` on, by a model of the slots before it.
 
     `baseline_mw` is the output `hours_ahead` earlier, the forecast to beat. Slots without one are
-    left out, and a project with too little history gets it as its forecast.
+    left out. With n days of history the model has the weight n / (n + 4), the baseline the rest.
     """
     lead = hours_ahead * SLOTS_PER_HOUR
 
@@ -49,8 +50,6 @@ def output_forecasts(
         output.where(is_past & is_finite("actual_mw"))
         .groupBy(PROJECT, "hour")
         .agg(F.avg("actual_mw").alias("usual_mw"), F.count("*").alias("n_slots"))
-        .where(F.col("n_slots") >= MIN_HISTORY_DAYS * SLOTS_PER_HOUR)
-        .drop("n_slots")
     )
     deviation = F.when(is_finite("actual_mw"), F.col("actual_mw") - F.col("usual_mw"))
     series = output.join(usual, [PROJECT, "hour"], "left").withColumn("deviation", deviation)
@@ -60,7 +59,9 @@ def output_forecasts(
     training = where_present(examples.where(is_past), "deviation", *_FEATURES)
     learned = F.col("usual_mw") + fit_linear(training, _FEATURES, "deviation")
     persistence = F.when(is_finite("baseline_mw"), F.col("baseline_mw"))
-    forecast = F.greatest(F.coalesce(learned, persistence), F.lit(0.0)).alias("forecast_mw")
+    weight = F.col("n_slots") / (F.col("n_slots") + HALF_WEIGHT_DAYS * SLOTS_PER_HOUR)
+    correction = F.coalesce(weight * (learned - persistence), F.lit(0.0))
+    forecast = F.greatest(persistence + correction, F.lit(0.0)).alias("forecast_mw")
     return examples.where(~is_past).select(PROJECT, "slot", "actual_mw", "baseline_mw", forecast)
 
 

@@ -25,7 +25,7 @@ def winds_from_neighbours(plants: DataFrame, cutoff: date) -> DataFrame:
     Before `cutoff`, a line is fitted per plant and complex from its neighbours' mean wind to its
     own. `observed_wind` is null where the plant's own sensor failed; the estimate never uses it.
     """
-    readings = NameKeys(plants).attach(located_readings(plants)).where(F.col(NAME_KEY) != "")
+    readings = NameKeys.of(plants).attach(located_readings(plants)).where(F.col(NAME_KEY) != "")
     is_past = F.col(INSTANT) < midnight(cutoff)
     lines = (
         where_present(_with_neighbour_wind(readings.where(is_past)), "observed_wind")

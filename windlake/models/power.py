@@ -23,7 +23,7 @@ def predicted_output(plants: DataFrame, complexes: DataFrame, cutoff: date) -> D
     readings = marked_readings(plants.where(is_plausible_wind(WIND)), complexes)
     readings = where_present(readings, VERIFIED)
     is_past = F.col(INSTANT) < midnight(cutoff)
-    curves = fit_curves(readings.where(is_past & ~F.col(RESTRICTED)))
+    curves = fit_curves(readings.where(is_past & ~F.col(RESTRICTED)), MIN_TRAINING_ROWS)
     return (
         readings.where(~is_past)
         .join(curves, CORE)
@@ -31,8 +31,8 @@ def predicted_output(plants: DataFrame, complexes: DataFrame, cutoff: date) -> D
     )
 
 
-def fit_curves(training: DataFrame) -> DataFrame:
-    """One `curve` per plant with enough rows: a fixed-size table of its output by wind.
+def fit_curves(training: DataFrame, min_rows: int = 1) -> DataFrame:
+    """One `curve` per plant with `min_rows` or more: a fixed-size table of its output by wind.
 
     The curve joins the mean points of the wind bins by straight lines, and is level beyond them.
     """
@@ -48,7 +48,7 @@ def fit_curves(training: DataFrame) -> DataFrame:
     return (
         bins.groupBy(CORE)
         .agg(F.sum("n_rows").alias("n_rows"), knots.alias("knots"))
-        .where(F.col("n_rows") >= MIN_TRAINING_ROWS)
+        .where(F.col("n_rows") >= min_rows)
         .select(CORE, curve.alias("curve"))
     )
 

@@ -3,6 +3,7 @@
 An expression stays inside generated code when it is applied, which a model's `transform` does not.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # A light ridge penalty keeps a fit stable on short histories and on collinear features.
 _RIDGE = 0.01
 
@@ -31,6 +34,8 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Co
     if constant is not None:
         return F.lit(constant)
     model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
+    if model.summary.totalIterations >= model.getMaxIter():
+        logger.warning("The regression did not converge in %d iterations", model.getMaxIter())
     return 1 / (1 + F.exp(-_score(features, model.coefficients, model.intercept)))
 
 

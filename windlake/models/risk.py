@@ -57,7 +57,7 @@ def _packed_days(complexes: DataFrame) -> DataFrame:
 
     slot = slot_number(INSTANT)
     days = (
-        NameKeys(complexes)
+        NameKeys.of(complexes)
         .matchable(complexes)
         .groupBy(NAME_KEY, (slot - slot % SLOTS_PER_DAY).alias(SLOT_NO))
         .agg(
