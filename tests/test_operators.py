@@ -5,16 +5,17 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 from windlake.operators.components import with_component
 from windlake.operators.medians import summarize_with_median
 from windlake.operators.numbering import number_rows
 from windlake.operators.period_sums import PeriodSums
-from windlake.operators.similarity import near_matches
+from windlake.operators.similarity import candidate_pairs, near_matches
 from windlake.operators.timeline import (
     BLOCK_SLOTS,
     breaks,
@@ -154,6 +155,27 @@ def test_near_matches_miss_no_pair(spark):
     assert_rows(matches, [(*pair, edits) for pair in pairs if (edits := levenshtein(*pair)) <= 2])
 
 
+@pytest.mark.parametrize(("prefix", "n_probes", "n_targets"), [(25, 200, 2000), (600, 40, 200)])
+def test_names_that_share_a_long_prefix_are_not_all_paired(spark, prefix, n_probes, n_targets):
+    rng = random.Random(8)
+
+    def letters(count):
+        return "".join(rng.choices(ascii_uppercase, k=count))
+
+    stem = letters(prefix)
+    targets = {letters(5) for _ in range(n_targets)}
+    probes = {letters(rng.randint(4, 6)) for _ in range(n_probes)} | {min(targets)[1:] + "Q"}
+    frames = [
+        literal_rows(spark, [[stem + name] for name in names], f"{column} string")
+        for column, names in (("probe", probes), ("target", targets))
+    ]
+    ends = (F.substring(column, len(stem) + 1, 9) for column in ("probe", "target"))
+    candidates = rows_of(candidate_pairs(*frames), *ends)
+    assert len(candidates) < 0.05 * len(probes) * len(targets)
+    likely = ((p, t) for p in probes for t in targets if sum(letter in t for letter in p) >= 3)
+    assert {pair for pair in likely if levenshtein(*pair) <= 2} <= set(candidates)
+
+
 def test_period_sums_cover_each_period_exactly_once(spark):
     rng = random.Random(7)
 

@@ -5,56 +5,133 @@ the right two segments left out, the rest occurs unchanged in the misspelling: t
 start, the tail at its end, and the middle at most one place from where it was. Both sides list
 these remainders as signatures, and only names that share one are compared.
 
-A signature covers most of a name, so a common prefix such as `CONJSERRA` pairs nothing by itself,
-and the number of signatures does not grow with the name's length.
+Many names may differ only in what a signature leaves out, such as a numbered suffix. The left-out
+texts of a true pair are again within two edits, so a crowded signature is split by treating these
+texts the same way, without the beginning and end that they all share, until at most two
+characters are left out.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windlake.operators.frames import spread
+from windlake.operators.frames import spread, union_all
+from windlake.sources.scratch import materialize
 
 MAX_EDITS = 2
 
 _SEGMENTS = 12
 
+# A signature is crowded if it gives more pairs than this for each name that has it.
+_MAX_PAIRS_PER_NAME = 8
+
 
 def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
     """Every pair of a probe and a target within Levenshtein distance 2, with `edit_distance`.
 
     A probe has nine times as many signatures as a target, so pass the shorter list as probes.
     """
-    candidates = (
-        _signatures(probes, probe, shifts=[-1, 0, 1])
-        .join(_signatures(targets, target, shifts=[0]), "signature")
-        .select(probe, target)
-        .distinct()
-    )
+    pairs = candidate_pairs(probes.select(probe), targets.select(target)).toDF(probe, target)
     distance = F.levenshtein(probe, target, MAX_EDITS)
-    return candidates.withColumn("edit_distance", distance).where("edit_distance >= 0")
+    return pairs.withColumn("edit_distance", distance).where("edit_distance >= 0").distinct()
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pairs from two one-column tables that have to be compared, some more than once."""
+
+    def start(names: DataFrame, is_probe: bool) -> DataFrame:
+        columns = {"is_probe": F.lit(is_probe), "signature": F.lit(0), "open": F.col("name")}
+        return names.toDF("name").withColumns(columns)
+
+    def side(signed: DataFrame, is_probe: bool, name: str) -> DataFrame:
+        own = signed.where(F.col("is_probe") == is_probe)
+        return own.select("signature", F.col("name").alias(name))
+
+    waiting, pairs = start(probes, True).union(start(targets, False)), []
+    while True:
+        signed = materialize(_signatures(waiting), "signatures")
+        crowded = materialize(_crowded(signed), "crowded-signatures")
+        settled = side(signed, True, "probe").join(crowded, "signature", "left_anti")
+        pairs.append(settled.join(side(signed, False, "target"), "signature").drop("signature"))
+        if crowded.isEmpty():
+            return union_all(pairs)
+        waiting = _narrowed(signed, crowded)
+
+
+def _crowded(signed: DataFrame) -> DataFrame:
+    """The signatures to split, with the length of the `prefix` and `suffix` of all their texts."""
+    n_probes, n_targets = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
+    divisible = F.max(F.when(~F.col("is_probe"), F.length("open"))) > MAX_EDITS
+    crowded = divisible & (n_probes * n_targets > _MAX_PAIRS_PER_NAME * (n_probes + n_targets))
+    keys = signed.groupBy("signature").agg(crowded.alias("crowded")).where("crowded")
 
+    def extremes(text: Column) -> Column:
+        return F.array(F.min(text), F.max(text))
 
-def _signatures(names: DataFrame, name: str, shifts: list[int]) -> DataFrame:
-    """Signatures of each name, supposing that each left-out segment grew by one of `shifts`."""
+    def shared(pair: Column, most: Column) -> Column:
+        lengths = F.sequence(F.lit(0), most)
+        return F.size(F.filter(lengths, lambda n: F.left(pair[0], n) == F.left(pair[1], n))) - 1
+
+    return (
+        signed.join(keys, "signature", "left_semi")
+        .groupBy("signature")
+        .agg(
+            F.min(F.length("open")).alias("shortest"),
+            extremes(F.col("open")).alias("forward"),
+            extremes(F.reverse("open")).alias("backward"),
+        )
+        .withColumn("prefix", shared(F.col("forward"), F.col("shortest")))
+        .withColumn("suffix", shared(F.col("backward"), F.col("shortest") - F.col("prefix")))
+        .select("signature", "prefix", "suffix")
+    )
+
+
+def _narrowed(signed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """What differs among the names of each crowded signature; of equal crowds, only one."""
+    length = F.length("open") - F.col("prefix") - F.col("suffix")
+    differing = F.substring("open", F.col("prefix") + 1, length)
+    members = signed.join(crowded, "signature").withColumn("open", differing).select(signed.columns)
+    content = F.sum(F.xxhash64("name", "is_probe", "open").cast("decimal(19)")).alias("content")
+    crowds = members.groupBy("signature").agg(content)
+    firsts = crowds.groupBy("content").agg(F.min("signature").alias("signature"))
+    return members.join(firsts, "signature", "left_semi")
+
+
+def _signatures(names: DataFrame) -> DataFrame:
+    """Refine each `signature` by all but two segments of its `open` text, which stay open.
+
+    In a probe, each of the two may have grown or shrunk by a character.
+    """
     last_segment = F.lit(_SEGMENTS - 1)
+    shifts = F.when(F.col("is_probe"), F.lit([-1, 0, 1])).otherwise(F.lit([0]))
     cases = (
-        spread(names.select(name))
+        spread(names)
         .withColumn("first", F.explode(F.sequence(F.lit(0), last_segment - 1)))
         .withColumn("second", F.explode(F.sequence(F.col("first") + 1, last_segment)))
-        .withColumn("first_shift", F.explode(F.lit(shifts)))
-        .withColumn("second_shift", F.explode(F.lit(shifts)))
+        .withColumn("first_shift", F.explode(shifts))
+        .withColumn("second_shift", F.explode(shifts))
     )
-    first, second = F.col("first"), F.col("second")
-    first_shift = F.col("first_shift")
+    first, second, first_shift = F.col("first"), F.col("second"), F.col("first_shift")
     both_shifts = first_shift + F.col("second_shift")
-    target_length = F.length(name) - both_shifts
+    target_length = F.length("open") - both_shifts
+
+    def edge(segment: Column) -> Column:
+        return F.floor(segment * target_length / _SEGMENTS).cast("int")
 
-    def segments(start: Column, end: Column, shift: Column) -> Column:
-        begin, stop = (F.floor(edge * target_length / _SEGMENTS) for edge in (start, end))
-        return F.substring(name, (begin + shift + 1).cast("int"), (stop - begin).cast("int"))
+    def part(begin: Column, end: Column) -> Column:
+        return F.substring("open", begin + 1, end - begin)
 
-    head = segments(F.lit(0), first, F.lit(0))
-    middle = segments(first + 1, second, first_shift)
-    tail = segments(second + 1, last_segment + 1, both_shifts)
-    signature = F.xxhash64(target_length, first, second, head, middle, tail)
-    return cases.select(name, signature.alias("signature")).distinct()
+    head_end, tail_begin = edge(first), edge(second + 1) + both_shifts
+    middle_begin, middle_end = edge(first + 1) + first_shift, edge(second) + first_shift
+    fixed = [
+        part(F.lit(0), head_end),
+        part(middle_begin, middle_end),
+        part(tail_begin, F.length("open")),
+    ]
+    around_middle = F.concat(part(head_end, middle_begin), part(middle_end, tail_begin))
+    still_open = F.when(middle_begin < middle_end, around_middle)
+    return cases.select(
+        "name",
+        "is_probe",
+        F.xxhash64("signature", target_length, first, second, *fixed).alias("signature"),
+        still_open.otherwise(part(head_end, tail_begin)).alias("open"),
+    ).distinct()
