@@ -148,3 +148,10 @@ def test_the_overcount_separates_revisions_from_join_copies(spark):
     complexes = complex_feed(spark, restriction(limited=1.0), restriction(limited=2.0))
     overcount = overcounted_energy(plants, complexes, registry_of(spark, {1: "A"}))
     assert_rows(overcount, [("A", "2026-02", 4.0, 5.0, 9.0, 18.0, 350.0)])
+
+
+def test_a_flagged_revision_supersedes_the_reported_reading(spark):
+    revision = reading(verified=2.0, flag=1.0, month="2026-03")
+    plants = plant_feed(spark, reading(verified=10.0), revision, reading(1, clock("00:30")))
+    overcount = overcounted_energy(plants, complex_feed(spark), registry_of(spark, {1: "A"}))
+    assert_rows(overcount, [("A", "2026-02", 4.5, 5.0, 0.0, 9.5, 500 / 4.5)])

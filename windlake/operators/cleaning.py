@@ -6,10 +6,23 @@ from pyspark.sql import functions as F
 from windlake.functions import never_null
 from windlake.functions.measures import canonical
 from windlake.functions.names import has_core, plant_core
-from windlake.schema import CODE, CORE, FLAG, INSTANT, PROVENANCE
+from windlake.schema import (
+    CODE,
+    CORE,
+    ESTIMATED,
+    FILE_MONTH,
+    FLAG,
+    INSTANT,
+    PROVENANCE,
+    VERIFIED,
+    WIND,
+)
 
 COPIES = "_copies"
 
+# Which of a plant's readings at one instant is current: the greatest by these, with null lowest.
+READING_PRECEDENCE = (FILE_MONTH, VERIFIED, ESTIMATED, WIND, FLAG, CODE)
+
 
 def without_nan(raw: DataFrame) -> DataFrame:
     """Read NaN as null. Spark would otherwise sort it above, and add it to, every number."""

@@ -10,35 +10,38 @@ from pyspark.sql import functions as F
 from windlake.functions.instants import month_label
 from windlake.functions.measures import percent, total_energy
 from windlake.functions.names import plant_core
-from windlake.operators.cleaning import clean, feed_rows, fill_measures, without_nan
+from windlake.operators.cleaning import READING_PRECEDENCE, clean, feed_rows, without_nan
 from windlake.operators.frames import null_safe_join, where_present
 from windlake.operators.joining import MATCH_KEYS
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.scoping import portfolio_sightings
-from windlake.schema import CODE, FILE_MONTH, INSTANT, MONTH, PROJECT, VERIFIED
+from windlake.operators.scoping import scope_plants
+from windlake.schema import CODE, FILE_MONTH, FLAG, INSTANT, MONTH, PROJECT, VERIFIED
 
 
 def overcounted_energy(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
     """Per project and month: reported_mwh = current_mwh + superseded_mwh + multiplied_mwh.
 
-    A plant's current reading is the greatest of its clean ones in the latest file.
+    The current reading is the one that `upsert_readings` keeps, whatever its flag. If it is
+    flagged it adds nothing, and the clean readings that it replaced are all superseded.
     """
-    keys = NameKeys(plants, complexes)
-    raw = without_nan(portfolio_sightings(where_present(plants, INSTANT), registry))
+    keys = NameKeys.of(plants, complexes)
+    raw = without_nan(scope_plants(where_present(plants, INSTANT), registry))
     versions = raw.groupBy(*feed_rows(raw).columns).agg(F.max(FILE_MONTH).alias(FILE_MONTH))
     ambiguous = keys.attach(clean(complexes)).groupBy(*MATCH_KEYS).count().where("count > 1")
-    readings = null_safe_join(keys.attach(fill_measures(versions)), ambiguous, MATCH_KEYS, "left")
+    readings = null_safe_join(keys.attach(versions), ambiguous, MATCH_KEYS, "left")
 
-    current = F.max(F.struct(FILE_MONTH, VERIFIED))[VERIFIED]
+    reported = F.coalesce(F.when(F.col(FLAG) == 0, F.col(VERIFIED)), F.lit(0.0))
+    current = F.max_by(reported, F.struct(*READING_PRECEDENCE))
     parts = {
         "current_mwh": current,
-        "superseded_mwh": F.sum(VERIFIED) - current,
-        "multiplied_mwh": F.sum(F.col(VERIFIED) * (F.col("count") - 1)),
+        "superseded_mwh": F.sum(reported) - current,
+        "multiplied_mwh": F.sum(reported * (F.col("count") - 1)),
     }
     surplus = F.col("superseded_mwh") + F.col("multiplied_mwh")
     return (
         readings.groupBy(INSTANT, plant_core(CODE), PROJECT)
-        .agg(*(megawatts.alias(name) for name, megawatts in parts.items()))
+        .agg(F.bool_or(F.col(FLAG) == 0).alias("seen"), *(parts[n].alias(n) for n in parts))
+        .where("seen")
         .groupBy(PROJECT, month_label(INSTANT).alias(MONTH))
         .agg(*(total_energy(name).alias(name) for name in parts))
         .withColumn("reported_mwh", F.col("current_mwh") + surplus)

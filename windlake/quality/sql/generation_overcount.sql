@@ -1,8 +1,12 @@
 WITH latest AS (
-    SELECT projeto, ano_mes, coalesce(val_geracaoverificada, 0) AS mw
-    FROM raw_plants JOIN registered USING (core) WHERE flg_dadoventoinvalido = 0
+    SELECT projeto, ano_mes,
+        if(flg_dadoventoinvalido = 0, coalesce(val_geracaoverificada, 0), 0) AS mw
+    FROM raw_plants JOIN registered USING (core)
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY core, din_instante ORDER BY file_month DESC, mw DESC)
+        PARTITION BY core, din_instante
+        ORDER BY file_month DESC, val_geracaoverificada DESC NULLS LAST,
+            val_geracaoestimada DESC NULLS LAST, val_ventoverificado DESC NULLS LAST,
+            flg_dadoventoinvalido DESC NULLS LAST, ceg DESC)
 ),
 settled AS (SELECT projeto, ano_mes, sum(mw) / 2 AS current_mwh FROM latest GROUP BY ALL),
 cleaned AS (
