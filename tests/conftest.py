@@ -18,10 +18,10 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def messy_folder(tmp_path_factory):
+def messy_folder(spark, tmp_path_factory):
     return write_messy_inputs(tmp_path_factory.mktemp("messy"), seed=0)
 
 
 @pytest.fixture(scope="session")
-def empty_folder(tmp_path_factory):
+def empty_folder(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), {})

@@ -7,9 +7,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tests.support import INPUT_TABLES, code, core, sample_folder
+from tests.support import code, core
 from windlake.schema import FEEDS
+from windlake.sources.inputs import TABLE_SCHEMAS
 
 NAN = float("nan")
 
@@ -39,9 +42,10 @@ def write_messy_inputs(folder: Path, seed: int) -> str:
 
 
 def write_inputs(folder: Path, rows: dict[str, list[tuple]]) -> str:
-    """Write all input tables with the sample's schemas; those not in `rows` are empty."""
-    for table in INPUT_TABLES:
-        schema = pq.read_schema(f"{sample_folder('sf0.001')}/{table}.parquet")
+    """Write all input tables while a session is active; those not in `rows` are empty."""
+    for table, declared in TABLE_SCHEMAS.items():
+        struct = StructType.fromDDL(declared) if isinstance(declared, str) else declared
+        schema = to_arrow_schema(struct)
         records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(table, [])]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
     return str(folder)

@@ -2,39 +2,35 @@
 
 import os
 import re
+import tempfile
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from windlake.catalogue import sql_definition, with_shared_row_sets
 from windlake.schema import COMPLEX_FEED, PLANT_FEED
 from windlake.session import get_session, in_parallel
+from windlake.sources.inputs import TABLE_SCHEMAS
 from windlake.sources.scratch import literal_rows
 
-INPUT_TABLES = (
-    "plant_readings",
-    "complex_readings",
-    "plant_registry",
-    "feed_files",
-    "feed_lines",
-    "report_requests",
-)
-
 
 def local_session() -> SparkSession:
     spark = get_session(
         "windlake-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="windlake-tests-"),
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, which the zoneless instants must not notice.
@@ -48,6 +44,8 @@ def local_session() -> SparkSession:
 
 
 def sample_folder(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("needs the sample tables that TEST_DATA_DIR names")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -123,7 +121,7 @@ def assert_rows(frame: DataFrame, expected) -> None:
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return pa.table(connection.sql(statement))
 
@@ -148,15 +146,26 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(spark: SparkSession, query: Callable, folders: Sequence[str]) -> None:
-    """Run a query on each folder, and check its plan and its result."""
+    """Run a query on each folder; check its result, its plan and that of each table it writes."""
+    write_parquet = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *args, **options) -> None:
+        assert_sound_plan(writer._df)
+        write_parquet(writer, *args, **options)
 
     def check(folder: str) -> None:
         result = query(spark, folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert_sound_plan(result)
         assert_same_table(result.toArrow(), run_sql(folder, sql_definition(query)))
 
-    in_parallel(spark, *(partial(check, folder) for folder in folders))
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        in_parallel(spark, *(partial(check, folder) for folder in folders))
+
+
+def assert_sound_plan(frame: DataFrame) -> None:
+    """No join compares all pairs, and no row passes through a Python function."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 def _in_order(table: pa.Table) -> pa.Table:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, rows_of
 from windlake.errors import InvalidInputError, MissingTableError
-from windlake.schema import COMPLEX_FEED, FILE_NAME, LIMITED, REFERENCE, REMARK
-from windlake.sources.csv_files import consolidate
+from windlake.functions.instants import LENIENT_FORMATS
+from windlake.schema import COMPLEX_FEED, FILE_NAME, FLAG, LIMITED, PLANT_FEED, REFERENCE, REMARK
+from windlake.sources.csv_files import consolidate, list_csv_files, parse_files
 from windlake.sources.csv_lines import BYTE_ORDER_MARK, split_fields
 from windlake.sources.registry import read_registry, require_unique_codes
 from windlake.sources.scratch import literal_rows
@@ -17,13 +18,14 @@ from windlake.sources.scratch import literal_rows
 HEADER = "nom_usina;din_instante;val_geracaolimitada"
 
 
-def consolidated(lake, files):
+def consolidated(lake, files, formats=None):
     folder = Path(lake.raw_folder(COMPLEX_FEED))
     folder.mkdir(parents=True)
     for name, text in files.items():
         (folder / name).write_bytes(text.encode())
     quarantine = lake.quarantine(COMPLEX_FEED.name)
-    return consolidate(lake.spark, str(folder), COMPLEX_FEED, quarantine), quarantine.read()
+    rows = consolidate(lake.spark, str(folder), COMPLEX_FEED, quarantine, formats)
+    return rows, quarantine.read()
 
 
 def test_files_are_aligned_by_header_name(lake):
@@ -68,6 +70,39 @@ def test_every_line_is_parsed_or_quarantined(lake):
     assert_rows(rejects, [("a.csv", cause, line) for line, cause in bad.items()] * 2)
 
 
+def test_files_with_hidden_names_are_read_too(lake):
+    files = {name: f"{LIMITED}\n1\nx" for name in ("a.csv", "_b.csv", ".c é%.csv")}
+    rows, rejects = consolidated(lake, files)
+    assert_rows(rows.select(FILE_NAME, LIMITED), [(name, 1.0) for name in files])
+    assert_rows(rejects, [(name, "bad_number", "x") for name in files])
+
+
+def test_a_repeated_header_without_numbers_is_a_row(lake):
+    rows, rejects = consolidated(lake, {"a.csv": "nom_usina\nA\nnom_usina", "b.csv": "nom_usina"})
+    assert_rows(rows.select(FILE_NAME, "nom_usina"), [("a.csv", "A"), ("a.csv", "nom_usina")])
+    assert rejects.isEmpty()
+
+
+def test_other_timestamp_formats_can_be_configured(lake):
+    readable = {
+        "1/2/2026": "2026-01-02",
+        "13/2/2026T07:05": "2026-02-13 07:05",
+        "2026-03-08 02:30:00.25": "2026-03-08 02:30:00.250",
+        "2026-01-01T00:00:00.000001": "2026-01-01 00:00:00.000001",
+    }
+    unreadable = ["2026-1-2", "2026-02-30", "2026-01-01 00:00:00.", "2026-01-01 00:00:00.1234567"]
+    files = {"a.csv": "\n".join(["din_instante", *readable, *unreadable])}
+    rows, rejects = consolidated(lake, files, LENIENT_FORMATS)
+    assert_rows(rows.select("din_instante"), [(at(text),) for text in readable.values()])
+    assert_rows(rejects, [("a.csv", "bad_instant", text) for text in unreadable])
+
+
+def test_a_plant_file_without_the_flag_is_named_in_a_warning(spark, tmp_path, caplog):
+    (tmp_path / "bare.csv").write_text("ceg\n")
+    parse_files(spark, list_csv_files(spark, str(tmp_path)), PLANT_FEED)
+    assert "bare.csv" in caplog.text and FLAG in caplog.text
+
+
 def test_awkward_extra_columns_are_kept_apart(lake):
     rows, _ = consolidated(lake, {"a.csv": "nom_usina;NOM_USINA;a.b;;cause;file_name\n1;2;3;4;5;6"})
     (row,) = rows.collect()

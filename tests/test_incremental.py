@@ -74,6 +74,27 @@ def test_loads_touch_only_affected_folders_survive_a_stop_and_end_like_a_rebuild
     )
 
 
+def test_a_month_that_comes_in_several_calls_ends_like_a_rebuild(spark, lake):
+    registry = registry_of(spark, {1: "A", 2: ""})
+    first, second = [reading(1), reading(2, name="Other")], [reading(2, "2026-02-02"), reading(1)]
+    loader = MonthlyLoader(lake, registry)
+    for plants, complexes in [(first, []), ([], [restriction()]), (second, [])]:
+        feeds = {
+            PLANT_FEED: plant_feed(spark, *plants),
+            COMPLEX_FEED: complex_feed(spark, *complexes),
+        }
+        assert loader.load(feeds) == ["2026-02"]
+    assert loader.load(feeds) == []
+
+    everything = plant_feed(spark, *first, *second), complex_feed(spark, restriction())
+    rebuilt = analytic_rows(*everything, registry)
+    assert_rows(lake.read_analytic().select(rebuilt.columns), rows_of(rebuilt))
+    assert_rows(
+        loader.reports(),
+        [("2026-02", "A", "2026-02", 1, 0, 9.0), ("2026-02", "", "2026-02", 2, 2, 18.0)],
+    )
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     old = plant_feed(
         spark,
@@ -91,7 +112,7 @@ def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
 
     forward, backward = Lake(spark, f"{tmp_path}/forward"), Lake(spark, f"{tmp_path}/backward")
     upsert_readings(forward, old)
-    january = data_files(f"{forward.table(CURRENT_READINGS).path}/ano_mes=2026-01")
+    january = data_files(f"{forward.table(CURRENT_READINGS).path}/reading_date=2026-01-01")
     upsert_readings(forward, new)
     assert_rows(upsert_readings(forward, new).select(INSTANT, VERIFIED), expected)
     assert january and january.items() <= data_files(forward.root).items()

@@ -76,15 +76,17 @@ def test_a_failed_run_lands_nothing(lake, catalogue, lines):
     assert ("landed", 3) in rows_of(retry, "status", "n_lines")
 
 
-def test_a_large_file_lands_in_parts_that_add_up_to_it(spark, lake):
-    lines = literal_rows(spark, [(n * n, "big.csv", str(n)) for n in range(2000)], LINES_SCHEMA)
+def test_a_file_written_in_many_parts_lands_as_one_equal_file(spark, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "100")
+    lines = literal_rows(session, [(n * n, "big.csv", str(n)) for n in range(2000)], LINES_SCHEMA)
     file = PublishedFile("usinas", "2026-01", "big.csv", LIMITED)
-    write_files([file], lines, lake.raw_root, part_bytes=1000)
+    write_files([file], lines.repartition(3), lake.raw_root)
 
-    parts = sorted(Path(file.path_under(lake.raw_root)).glob("*.txt"))
-    assert len(parts) > 5
-    text = "".join(part.read_text() for part in parts)
-    assert text.splitlines() == [LIMITED, *map(str, range(2000))]
+    assert len(list(Path(lake.raw_root).glob("_landing*/*/part-*"))) > 5
+    expected = "".join(f"{line}\n" for line in [LIMITED, *range(2000)])
+    assert Path(file.path_under(lake.raw_root)).read_bytes() == expected.encode()
     rows = consolidate(spark, lake.raw_folder(COMPLEX_FEED), COMPLEX_FEED, lake.quarantine("q"))
     assert_rows(rows.select("file_name", LIMITED), [("big.csv", n) for n in range(2000)])
 

@@ -3,10 +3,26 @@
 import re
 from pathlib import Path
 
-from tests.support import assert_rows, plant_feed, reading, sample_folder
+import pytest
+
+from tests.support import (
+    assert_rows,
+    complex_feed,
+    plant_feed,
+    reading,
+    registry_of,
+    restriction,
+    sample_folder,
+)
 from windlake.analytics.queries import generation_ramps
-from windlake.plans.row_log import Batch, RowLog
-from windlake.schema import BATCH, CODE, FLAG, INSTANT, VERIFIED
+from windlake.errors import ProjectNotFoundError
+from windlake.plans.adhoc import model_of_feeds
+from windlake.plans.row_log import RowLog
+from windlake.plans.steps import store_model
+from windlake.reports.generation import project_generation
+from windlake.reports.restrictions import restrictions_by_reason
+from windlake.schema import BATCH, CODE, COMPLEX_FEED, FLAG, INSTANT, PLANT_FEED, VERIFIED
+from windlake.sources.lake import FACT_TABLES
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, capsys):
@@ -17,16 +33,44 @@ def test_filters_and_column_choice_reach_the_scan(spark, capsys):
     assert f"EqualTo({FLAG},0.0)" in plan
 
 
-def test_a_batch_never_opens_the_logged_rows_of_other_months(spark, tmp_path):
-    log = RowLog(spark, str(tmp_path))
-    first = plant_feed(spark, reading(1, "2026-01-01"), reading(1, "2026-02-01"))
-    log.add(Batch(0, first), first)
-
-    # January's files are damaged on purpose, so that reading any of them fails the test.
-    january = list(Path(tmp_path).glob("*/ano_mes=2026-01/*.parquet"))
-    for path in january:
+def damage(folder, pattern):
+    """Ruin files on purpose, so that reading any of them fails the test."""
+    paths = list(Path(folder).glob(f"{pattern}/*.parquet"))
+    assert paths
+    for path in paths:
         path.write_text("not Parquet")
 
+
+def test_a_batch_never_opens_the_logged_rows_of_other_days(spark, tmp_path):
+    log = RowLog(spark, str(tmp_path))
+    log.new_rows(plant_feed(spark, reading(1, "2026-02-01"), reading(1, "2026-02-02")), 0)
+    damage(tmp_path, "reading_date=2026-02-02")
     second = plant_feed(spark, reading(1, "2026-02-01"), reading(1, "2026-02-01", verified=1.0))
-    assert january
-    assert_rows(log.add(Batch(1, second), second).select(VERIFIED, BATCH), [(9.0, 0), (1.0, 1)])
+    assert_rows(log.new_rows(second, 1).select(VERIFIED), [(1.0,)])
+    assert len(list(tmp_path.glob("reading_date=2026-02-01/*.parquet"))) == 2
+
+
+def test_the_small_files_of_a_day_are_merged(spark, tmp_path):
+    log = RowLog(spark, str(tmp_path / "log"), max_writes_per_day=2)
+    for number in range(3):
+        rows = [reading(1, None, verified=float(value)) for value in range(number + 1)]
+        assert_rows(log.new_rows(plant_feed(spark, *rows), number).select(VERIFIED), [(number,)])
+    assert len(list(tmp_path.glob("log/*/*.parquet"))) == 2
+    assert_rows(log.read([None]).select(VERIFIED, BATCH), [(0, 0), (1, 1), (2, 2)])
+
+
+def test_a_report_opens_no_facts_of_other_months(spark, lake):
+    days = ["2026-01-31", "2026-02-01", "2026-03-01"]
+    feeds = {
+        PLANT_FEED: plant_feed(spark, *(reading(1, day) for day in days), reading(2, days[0])),
+        COMPLEX_FEED: complex_feed(spark, *map(restriction, days)),
+    }
+    store_model(model_of_feeds(feeds, registry_of(spark, {1: "A", 2: "B"}), FACT_TABLES), lake)
+    damage(lake.root, "warehouse/*/ano_mes=2026-0[13]")
+
+    warehouse, february = lake.warehouse(), ("2026-02-01", "2026-02-28")
+    assert_rows(project_generation(warehouse, "A", *february), [(2026, 2, 9.0)])
+    assert_rows(restrictions_by_reason(warehouse, "A", *february), [("ENE", 0.5, 2.0)])
+    assert project_generation(warehouse, "B", *february).isEmpty()
+    with pytest.raises(ProjectNotFoundError):
+        restrictions_by_reason(warehouse, "C", *february)

@@ -1,6 +1,7 @@
 """Each job runs on some deliveries, loses the record of its last batch, and is started again."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support import (
     registry_of,
     restriction,
 )
+from windlake.errors import InvalidInputError
 from windlake.schema import COMPLEX_FEED, LIMITED, PLANT_FEED, REMARK, VERIFIED
 from windlake.streaming import monitors, readings
 from windlake.streaming.ingest import FileIngest
@@ -170,6 +172,53 @@ def test_a_late_row_fuses_two_sessions(complexes, target):
     assert_rows(target.read(), [session("00:00", "03:00", 4), last])
 
 
+@pytest.mark.parametrize(
+    "slots", [("2026-01-31 23:00", "2026-02-01 00:00"), ("2026-02-01 00:30", "2026-01-31 23:30")]
+)
+def test_a_session_grows_across_the_end_of_a_month_in_either_direction(complexes, target, slots):
+    for slot in slots:
+        complexes.deliver(restriction(slot))
+    finish_then_crash(monitors.start_curtailment_sessions(complexes.stream, target), target)
+    monitors.start_curtailment_sessions(complexes.stream, target).awaitTermination()
+    end = at(max(slots)) + timedelta(minutes=30)
+    assert_rows(target.read(), [("CONJSERRA", at(min(slots)), end, 2)])
+
+
+@pytest.mark.parametrize("job", ["daily", "pairs", "sessions"])
+def test_a_one_row_batch_leaves_other_days_and_scratch_space_alone(
+    spark, plants, complexes, registry, target, job
+):
+    start = {
+        "daily": partial(readings.start_daily_generation, plants.stream, registry),
+        "pairs": partial(
+            readings.start_restricted_readings, plants.stream, complexes.stream, registry
+        ),
+        "sessions": partial(monitors.start_curtailment_sessions, complexes.stream),
+    }[job]
+    days = ["2026-01-10", "2026-02-10", "2026-02-20"]
+    plants.deliver(*(reading(1, day) for day in days))
+    complexes.deliver(*map(restriction, days))
+    start(target).awaitTermination()
+
+    # These files are ruined on purpose, so that reading or rewriting any of them fails the test.
+    patterns = ["seen_*/reading_date=*-10", "table/ano_mes=2026-01", "table/batch_no=0"]
+    unrelated = [p for it in patterns for p in Path(target.folder).glob(f"{it}/*.parquet")]
+    contents = {path: path.read_bytes() for path in unrelated}
+    for path in unrelated:
+        path.write_text("not Parquet")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_folders = set(scratch.iterdir())
+
+    plants.deliver(reading(1, "2026-02-20 00:30"))
+    complexes.deliver(restriction("2026-02-20 00:30"))
+    start(target).awaitTermination()
+    assert set(scratch.iterdir()) == scratch_folders
+    assert len(unrelated) >= 3 and all(path.read_text() == "not Parquet" for path in unrelated)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert target.read().count() == (4 if job == "pairs" else 3)
+
+
 def test_an_older_reading_never_replaces_a_newer_one(plants, registry, target):
     plants.deliver(reading(1, "2026-03-09", verified=None), reading(2, "2026-03-08"), reading(9))
     finish_then_crash(monitors.start_plant_freshness(plants.stream, registry, target), target)
@@ -192,10 +241,8 @@ def test_an_older_reading_never_replaces_a_newer_one(plants, registry, target):
 
 def test_each_file_is_ingested_once_by_its_own_header(tmp_path, target):
     folder = tmp_path / "raw" / COMPLEX_FEED.name
-    (folder / "in parts.csv").mkdir(parents=True)
-    (folder / "in parts.csv" / "header.txt").write_text(f"{LIMITED}\n")
-    (folder / "in parts.csv" / "part-0").write_text("1\n")
-    (folder / "in parts.csv" / "part-1").write_text("2\nunreadable\n")
+    folder.mkdir(parents=True)
+    (folder / "a 1.csv").write_text(f"{LIMITED}\n1\n2\nunreadable\n")
     ingest = FileIngest(str(tmp_path / "raw"), target)
     finish_then_crash(ingest.start(max_files_per_batch=1), target)
 
@@ -207,10 +254,17 @@ def test_each_file_is_ingested_once_by_its_own_header(tmp_path, target):
     assert_rows(
         ingest.summary(),
         [
-            ("in parts.csv", "usinas", 2, 1, None, None, 3.0),
+            ("a 1.csv", "usinas", 2, 1, None, None, 3.0),
             ("b.csv", "usinas", 1, 0, at("2026-02-01"), at("2026-02-01"), 4.0),
             ("c.csv", "usinas", 0, 0, None, None, 0.0),
         ],
     )
     stored = ingest.rows(COMPLEX_FEED).read().select(LIMITED, REMARK)
     assert_rows(stored, [(1.0, None), (2.0, None), (4.0, "new")])
+
+
+def test_a_file_that_a_stream_cannot_see_is_named(tmp_path, target):
+    (tmp_path / COMPLEX_FEED.name).mkdir()
+    (tmp_path / COMPLEX_FEED.name / "_b.csv").write_text(f"{LIMITED}\n1\n")
+    with pytest.raises(InvalidInputError, match="_b.csv"):
+        FileIngest(str(tmp_path), target).start()

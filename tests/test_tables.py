@@ -48,6 +48,19 @@ def test_replacing_folders_leaves_the_others(table, rows):
     assert_rows(table.read().where(~in_folders("folder", ["a"])), [("b", 4), (None, 3)])
 
 
+def test_an_update_of_some_folders_can_empty_one(table, rows):
+    table.replace(rows(("a", 1), ("b", 2), (None, 3)))
+    table.update(lambda stored: stored.withColumn("folder", F.lit("a")), rows().schema, ["a", None])
+    assert_rows(table.read(), [("a", 1), ("a", 3), ("b", 2)])
+
+
+def test_an_append_ignores_what_a_dead_write_left_behind(table, rows):
+    leftover = f"{table.path}/_temporary/0/task_202601010000000000_0001_m_000000"
+    rows(("a", 1)).write.partitionBy("folder").parquet(leftover)
+    table.append(rows(("a", 2)))
+    assert_rows(table.read_folders(["a", "missing"]), [("a", 2)])
+
+
 def test_a_batch_put_twice_counts_once_and_may_bring_new_columns(spark, table):
     table.put_batch(1, literal_rows(spark, [[1]], "value int"))
     for _ in range(2):

@@ -63,7 +63,7 @@ def episodes(complexes: DataFrame) -> DataFrame:
     Of several limits in a slot the greatest counts, so repeats need no removing.
     """
     slots = (
-        NameKeys(complexes)
+        NameKeys.of(complexes)
         .matchable(fill_measures(where_present(complexes, REASON)))
         .groupBy(NAME_KEY, REASON, slot_no())
         .agg(F.max(LIMITED).alias(LIMITED))
@@ -82,7 +82,7 @@ def worst_hit_complexes(complexes: DataFrame, top: int = 10) -> DataFrame:
     # Four decimals keep the order of additions from deciding between equal losses.
     worst_first = Window.partitionBy(MONTH).orderBy(F.round(LOST_MWH, 4).desc(), NAME_KEY)
     return (
-        restriction_rows(complexes, NameKeys(complexes))
+        restriction_rows(complexes, NameKeys.of(complexes))
         .groupBy(month_label(INSTANT).alias(MONTH), NAME_KEY)
         .agg(*restriction_totals())
         .withColumn("rank_no", F.row_number().over(worst_first))

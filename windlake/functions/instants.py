@@ -4,6 +4,7 @@ The feeds carry wall-clock time without a zone. Nothing here passes through the
 zone, so an instant that falls in a daylight-saving gap stays as it is.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -27,14 +28,29 @@ _TIME_OF_DAY = r"([ T]\d{2}:\d{2}(:\d{2})?)?\z"
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}" + _TIME_OF_DAY
 _SLASHED_DATE = r"^(\d{2})/(\d{2})/(\d{4})"
 
+# The default forms of an instant, and also one-digit months and days and fractions of a second.
+LENIENT_FORMATS = tuple(
+    f"{day}[{separator}HH:mm[:ss[.SSSSSS]]]"
+    for day in ("yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy")
+    for separator in (" ", "'T'")
+)
 
-def parse_instant(text: ColumnOrName) -> Column:
+
+def parse_instant(text: ColumnOrName, formats: Sequence[str] | None = None) -> Column:
     """Read an instant whose format may differ from row to row; null if it is unreadable.
 
     The date is `yyyy-MM-dd`, `MM/dd/yyyy` or, where that is impossible, `dd/MM/yyyy`. It stands
     alone, meaning midnight, or is followed by a space or `T` and `HH:mm` or `HH:mm:ss`.
+
+    `formats` replaces these forms by Spark datetime patterns without a zone, tried in order.
     """
     text = as_column(text)
+    if formats:
+        # Only zoned parsing can fail softly, so the text is read as UTC and the zone dropped.
+        in_utc = F.concat(text, F.lit("|Z"))
+        zoned = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{form}|X")) for form in formats))
+        microsecond = F.expr("INTERVAL '0.000001' SECOND")
+        return midnight(date(1970, 1, 1)) + microsecond * F.unix_micros(zoned)
     iso_order = F.when(F.substring(text, 1, 2) <= "12", "$3-$1-$2").otherwise("$3-$2-$1")
     return (
         F.when(text.rlike(_ISO_INSTANT), text)

@@ -1,6 +1,7 @@
 """Small relational helpers that the DataFrame API lacks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for a block that reads them several times. Lost blocks are recomputed.
+
+    Unlike a scratch table, this leaves nothing behind, as a job that never ends requires.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null. Keys come from the left."""
     renamed = {key: f"_right_{key}" for key in keys}

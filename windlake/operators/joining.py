@@ -8,7 +8,18 @@ from windlake.operators.cleaning import clean, distinct_valid_readings
 from windlake.operators.frames import null_safe_join, where_present
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.scoping import portfolio_placements, portfolio_rows, scope_plants
-from windlake.schema import INSTANT, LIMITED, MONTH, NAME_KEY, REASON, REFERENCE, STATE
+from windlake.schema import (
+    CODE,
+    INSTANT,
+    LIMITED,
+    MONTH,
+    NAME_KEY,
+    REASON,
+    REFERENCE,
+    STATE,
+    VERIFIED,
+    WIND,
+)
 
 # The instant comes first: names share long prefixes, which makes them slow to sort by.
 MATCH_KEYS = [INSTANT, NAME_KEY]
@@ -16,22 +27,24 @@ RESTRICTED = "restricted"
 
 _FROM_COMPLEX = (STATE, LIMITED, REFERENCE, REASON)
 
+# Over how many tasks a complex's undated readings, which all share one key, are spread.
+_UNDATED_SALTS = 64
+
 
 def attach_restrictions(portfolio: DataFrame, complexes: DataFrame) -> DataFrame:
     """Pair each reading with every clean complex row of its name key and instant; add `ano_mes`.
 
     Both sides must carry `name_key`. Null equals null, and a reading without a partner stays, with
-    nulls. The instant in the key spreads even the largest complex over all tasks.
+    nulls. The instant in the key spreads even the largest complex over all tasks. Undated readings
+    are spread by a salt instead, and only undated complex rows are copied to meet them.
     """
-    partners = complexes.select(*MATCH_KEYS, *_FROM_COMPLEX)
-    joined = null_safe_join(portfolio.drop(*_FROM_COMPLEX), partners, MATCH_KEYS, "left")
-    return joined.drop(NAME_KEY).withColumn(MONTH, month_label(INSTANT))
-
-
-def join_stored(portfolio: DataFrame, complexes: DataFrame) -> DataFrame:
-    """The rows of the analytic table, from stored portfolio rows and stored clean complex rows."""
-    keys = NameKeys(portfolio, complexes)
-    return attach_restrictions(keys.attach(portfolio), keys.attach(complexes))
+    n_salts = F.when(F.isnull(INSTANT), _UNDATED_SALTS).otherwise(1)
+    salt = F.when(F.isnull(INSTANT), F.pmod(F.hash(CODE, WIND, VERIFIED), _UNDATED_SALTS))
+    readings = portfolio.drop(*_FROM_COMPLEX).withColumn("_salt", salt.otherwise(0))
+    salts = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+    partners = complexes.select(*MATCH_KEYS, *_FROM_COMPLEX, salts)
+    joined = null_safe_join(readings, partners, [*MATCH_KEYS, "_salt"], "left")
+    return joined.drop(NAME_KEY, "_salt").withColumn(MONTH, month_label(INSTANT))
 
 
 def analytic_rows(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
@@ -46,8 +59,8 @@ def join_sides(
 
     Other owners' plants and complexes are dropped before the first shuffle.
     """
-    keys = NameKeys(portfolio_placements(plants, registry), complexes)
-    hosts = clean(keys.drop_unrelated(complexes))
+    keys = NameKeys.of(portfolio_placements(plants, registry), complexes)
+    hosts = clean(keys.hosts(complexes))
     return keys.attach(portfolio_rows(plants, registry)), keys.attach(hosts)
 
 
@@ -68,7 +81,7 @@ def marked_readings(
 
     Given a registry, only its plants' readings are kept, each with its project.
     """
-    keys = NameKeys(plants, complexes)
+    keys = NameKeys.of(plants, complexes)
     if registry is not None:
         plants = scope_plants(plants, registry)
     restricted = keys.matchable(where_present(complexes, REASON)).select(*MATCH_KEYS).distinct()

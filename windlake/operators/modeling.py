@@ -56,17 +56,20 @@ class Model:
     conflicts: DataFrame
 
 
-def build_model(analytic: DataFrame) -> Model:
+def build_model(analytic: DataFrame, keys_from: Warehouse | None = None) -> Model:
     """Model the analytic rows that have an instant. State and subsystem columns are optional.
 
     The plant and complex dimensions are computed at once, in one pass. Each of the other tables
-    reads `analytic` again when it is used, so pass a stored table if you need them.
+    reads `analytic` again when it is used, so pass a stored table if you need them. Plants and
+    complexes that the warehouse `keys_from` has keep their keys, and the others get greater ones.
     """
     spark = analytic.sparkSession
     facts = with_optional_text(where_present(analytic, INSTANT), STATE, SUBSYSTEM)
     attributes = materialize(elect_attributes(facts), "attributes")
     complexes, plants = in_parallel(
-        spark, lambda: _numbered_complexes(attributes), lambda: _numbered_plants(attributes)
+        spark,
+        lambda: _numbered_complexes(attributes, keys_from and keys_from.complexes),
+        lambda: _numbered_plants(attributes, keys_from and keys_from.plants),
     )
     builders = {
         TIME_DIMENSION: lambda: time_dimension(facts),
@@ -144,7 +147,7 @@ def with_complex(rows: DataFrame, complexes: DataFrame) -> DataFrame:
     return rows.join(complexes, F.col(COMPLEX_FK) == F.col(COMPLEX_ID))
 
 
-def _numbered_complexes(attributes: DataFrame) -> DataFrame:
+def _numbered_complexes(attributes: DataFrame, known: DataFrame | None) -> DataFrame:
     def winner(kind: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col("winner"))).alias(ATTRIBUTES[kind][1])
 
@@ -153,15 +156,25 @@ def _numbered_complexes(attributes: DataFrame) -> DataFrame:
         .groupBy(F.col("subject").alias(COMPLEX))
         .agg(winner("complex_states"), winner("complex_subsystems"))
     )
-    return number_rows(complexes, [COMPLEX], COMPLEX_ID)
+    return _with_keys(complexes, [COMPLEX], COMPLEX_ID, known)
 
 
-def _numbered_plants(attributes: DataFrame) -> DataFrame:
+def _numbered_plants(attributes: DataFrame, known: DataFrame | None) -> DataFrame:
     plants = attributes.where(F.col("kind") == "plant_complexes").select(
         F.col("subject").alias(CODE), PROJECT, F.col("winner").alias(COMPLEX)
     )
     # A project's keys are consecutive, so its reports can skip the facts of all other projects.
-    return number_rows(plants, [PROJECT, CODE], PLANT_ID)
+    return _with_keys(plants, [PROJECT, CODE], PLANT_ID, known)
+
+
+def _with_keys(rows: DataFrame, order: list[str], key: str, known: DataFrame | None) -> DataFrame:
+    """Number the rows in `order`, whose last column identifies them, unless `known` has a key."""
+    if known is None:
+        return number_rows(rows, order, key)
+    name, last_key = order[-1], known.agg(F.max(key)).first()[0] or 0
+    kept = null_safe_join(rows, known.select(name, F.col(key).cast("long")), [name], "inner")
+    newcomers = null_safe_join(rows, known.select(name), [name], "left_anti")
+    return materialize(number_rows(newcomers, order, key, last_key + 1).unionByName(kept), key)
 
 
 def _with_complex_key(rows: DataFrame, complexes: DataFrame) -> DataFrame:

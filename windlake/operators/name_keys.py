@@ -1,10 +1,12 @@
 """Attach name keys to feed rows, normalising each spelling once instead of once per row."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlake.functions.names import name_key
-from windlake.operators.frames import union_all, where_present
+from windlake.operators.frames import null_safe_join, union_all, where_present
 from windlake.schema import COMPLEX, COMPLEX_LABEL, INSTANT, NAME_KEY, VERIFIED
 from windlake.sources.scratch import materialize
 
@@ -12,39 +14,45 @@ _SPELLING = "_spelling"
 _HAS_PLANTS = "_has_plants"
 
 
+def keyed_spellings(*feeds: DataFrame) -> DataFrame:
+    """Every complex name in some plant rows or complex rows, with its key. Only names are read."""
+    names = union_all(
+        rows.select(_name(rows).alias(_SPELLING), F.lit(_are_plants(rows)).alias(_HAS_PLANTS))
+        for rows in feeds
+    )
+    spellings = names.groupBy(_SPELLING).agg(F.max(_HAS_PLANTS).alias(_HAS_PLANTS))
+    return spellings.withColumn(NAME_KEY, name_key(_SPELLING))
+
+
+@dataclass(frozen=True)
 class NameKeys:
-    """The name key of every complex name in some plant rows or complex rows.
+    """Looks names up in `keyed_spellings`.
 
-    The rows are scanned once, for their name column alone. The resulting table is stored, so Spark
-    knows its size and broadcasts it only while it is small.
+    These should be stored or cached, so that Spark knows their size and broadcasts them only while
+    they are small.
     """
 
-    def __init__(self, *feeds: DataFrame):
-        names = union_all(
-            rows.select(_name(rows).alias(_SPELLING), F.lit(_are_plants(rows)).alias(_HAS_PLANTS))
-            for rows in feeds
-        )
-        keys = (
-            where_present(names, _SPELLING)
-            .groupBy(_SPELLING)
-            .agg(F.max(_HAS_PLANTS).alias(_HAS_PLANTS))
-            .withColumn(NAME_KEY, name_key(_SPELLING))
-        )
-        self._keys = materialize(keys, "name-keys")
+    spellings: DataFrame
+
+    @classmethod
+    def of(cls, *feeds: DataFrame) -> "NameKeys":
+        """The keys of these feeds' names, kept in scratch space."""
+        return cls(materialize(keyed_spellings(*feeds), "name-keys"))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `name_key` to rows that come from these feeds. A null name has a null key."""
-        keyed = rows.join(self._keys, _name(rows) == F.col(_SPELLING), "left")
+        keyed = rows.join(self.spellings, _name(rows) == F.col(_SPELLING), "left")
         return keyed.drop(_SPELLING, _HAS_PLANTS)
 
     def matchable(self, rows: DataFrame) -> DataFrame:
         """`attach`, for only those rows that have both a name and an instant."""
         return where_present(self.attach(rows), NAME_KEY, INSTANT)
 
-    def drop_unrelated(self, complexes: DataFrame) -> DataFrame:
-        """Drop the named complex rows whose key none of the plant rows has."""
-        unrelated = self._keys.join(self._keys.where(_HAS_PLANTS), NAME_KEY, "left_anti")
-        return complexes.join(unrelated, _name(complexes) == F.col(_SPELLING), "left_anti")
+    def hosts(self, complexes: DataFrame) -> DataFrame:
+        """The complex rows whose key one of the plant rows has; null matches null."""
+        of_plants = self.spellings.where(_HAS_PLANTS).select(NAME_KEY)
+        hosting = null_safe_join(self.spellings, of_plants, [NAME_KEY], "left_semi")
+        return complexes.join(hosting, _name(complexes).eqNullSafe(F.col(_SPELLING)), "left_semi")
 
 
 def _are_plants(rows: DataFrame) -> bool:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windlake.functions.names import name_key, plant_core
+from windlake.functions.names import plant_core
 from windlake.operators.cleaning import clean, drop_flagged
-from windlake.operators.frames import null_safe_join
-from windlake.schema import CODE, COMPLEX, COMPLEX_LABEL, CORE, NAME_KEY, PROJECT, SUBSYSTEM
-from windlake.sources.scratch import materialize
+from windlake.operators.name_keys import NameKeys
+from windlake.schema import CODE, COMPLEX, CORE, PROJECT, SUBSYSTEM
 
 
 def project_of_core(registry: DataFrame) -> DataFrame:
@@ -48,11 +47,4 @@ def scope_complexes(complexes: DataFrame, portfolio: DataFrame) -> DataFrame:
 
     The match is made between distinct spellings, so the large tables only meet a short list.
     """
-
-    def keyed_spellings(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(name).distinct().withColumn(NAME_KEY, name_key(name))
-
-    wanted = keyed_spellings(portfolio, COMPLEX).select(NAME_KEY).distinct()
-    hosts = null_safe_join(keyed_spellings(complexes, COMPLEX_LABEL), wanted, [NAME_KEY], "inner")
-    hosts = materialize(hosts.select(COMPLEX_LABEL), "hosts")
-    return null_safe_join(complexes, hosts, [COMPLEX_LABEL], "left_semi")
+    return NameKeys.of(portfolio, complexes).hosts(complexes)

@@ -4,6 +4,10 @@ The staged build stores every intermediate table. These shortcuts run one plan f
 to the facts, drop other owners' rows before the first shuffle, and compute only what is asked for.
 """
 
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
 from windlake.operators.frames import where_present
 from windlake.operators.joining import analytic_rows
 from windlake.operators.modeling import Model, build_model
@@ -12,6 +16,7 @@ from windlake.schema import (
     CODE,
     COMPLEX,
     ESTIMATED,
+    FEEDS,
     INSTANT,
     LIMITED,
     PROJECT,
@@ -21,6 +26,7 @@ from windlake.schema import (
     SUBSYSTEM,
     VERIFIED,
     WIND,
+    Feed,
 )
 from windlake.sources.inputs import Inputs
 from windlake.sources.lake import GENERATION_FACT, RESTRICTION_FACT, Lake, Warehouse
@@ -35,20 +41,26 @@ _FACT_COLUMNS = {
 
 def modelled_warehouse(inputs: Inputs, *tables: str) -> Warehouse:
     """A warehouse that is not stored, with its dimensions and the facts among `tables`."""
-    return _model(inputs, tables).warehouse
+    return model_of_feeds(inputs.feeds, inputs.registry, tables).warehouse
 
 
 def stored_warehouse(inputs: Inputs, *tables: str) -> Warehouse:
     """Store the named warehouse tables in a temporary lake, and open them."""
     lake = Lake.temporary(inputs.spark)
-    store_model(_model(inputs, tables), lake, tables)
+    store_model(model_of_feeds(inputs.feeds, inputs.registry, tables), lake, tables)
     return lake.warehouse()
 
 
-def _model(inputs: Inputs, tables: tuple[str, ...]) -> Model:
-    plants, complexes = (where_present(rows, INSTANT) for rows in inputs.feeds.values())
-    rows = analytic_rows(plants, complexes, inputs.registry)
+def model_of_feeds(
+    feeds: Mapping[Feed, DataFrame],
+    registry: DataFrame,
+    tables: Sequence[str],
+    keys_from: Warehouse | None = None,
+) -> Model:
+    """Model the raw feeds, with the facts among `tables`; see `build_model` for `keys_from`."""
+    plants, complexes = (where_present(feeds[feed], INSTANT) for feed in FEEDS)
+    rows = analytic_rows(plants, complexes, registry)
     measures = [column for table in tables for column in _FACT_COLUMNS.get(table, ())]
     if measures:
         rows = materialize(rows.select(*_DIMENSION_COLUMNS, *measures), "analytic")
-    return build_model(rows)
+    return build_model(rows, keys_from)

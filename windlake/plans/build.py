@@ -5,7 +5,7 @@ whole. A stage can therefore be run alone, and a rerun or a resumed build gives
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -15,14 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windlake.errors import InvalidInputError
-from windlake.operators.cleaning import clean
+from windlake.operators.joining import join_sides
 from windlake.operators.modeling import build_model
-from windlake.operators.scoping import (
-    portfolio_placements,
-    portfolio_rows,
-    scope_complexes,
-    scope_plants,
-)
+from windlake.operators.name_keys import NameKeys, keyed_spellings
+from windlake.operators.scoping import scope_plants
 from windlake.periods import LATEST_MONTH
 from windlake.plans.steps import (
     CleaningReport,
@@ -41,12 +37,12 @@ from windlake.sources.lake import (
     ANALYTIC,
     CLEAN_COMPLEXES,
     CLEAN_PLANTS,
+    NAME_SPELLINGS,
     PORTFOLIO_COMPLEXES,
     PORTFOLIO_PLANTS,
     Lake,
 )
 from windlake.sources.registry import read_registry, require_unique_codes
-from windlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +68,7 @@ def run_build(
     registry: DataFrame | None = None,
     first_stage: str = "clean",
     fresh_from: date = LATEST_MONTH,
+    formats: Sequence[str] | None = None,
 ) -> BuildReport:
     """Build and audit the warehouse under a lake's root folder.
 
@@ -82,6 +79,7 @@ def run_build(
         registry: The owner's plants. By default the lake's registry file is read.
         first_stage: Where to resume a build; earlier stages must have stored their tables.
         fresh_from: The day that the data must reach for the audit to call it fresh.
+        formats: The timestamp formats of the CSV files, if not those of `parse_instant`.
     """
     if first_stage not in STAGES:
         raise InvalidInputError(f"Unknown stage {first_stage!r}; the stages are {STAGES}")
@@ -90,7 +88,7 @@ def run_build(
         # Fail on a missing registry now, rather than after all the cleaning.
         registry = read_registry(lake.spark, lake.registry_file)
     stages: dict[str, Callable[[], Any]] = {
-        "clean": partial(clean_stage, lake, feeds),
+        "clean": partial(clean_stage, lake, feeds, formats),
         "scope": partial(scope_stage, lake, registry),
         "join": partial(join_stage, lake),
         "model": partial(model_stage, lake),
@@ -100,13 +98,14 @@ def run_build(
 
 
 def clean_stage(
-    lake: Lake, feeds: Mapping[Feed, DataFrame] | None = None
+    lake: Lake, feeds: Mapping[Feed, DataFrame] | None = None, formats: Sequence[str] | None = None
 ) -> dict[str, CleaningReport]:
     """Clean and store both feeds. Without `feeds`, consolidate the lake's CSV files first."""
 
     def clean_feed(feed: Feed) -> tuple[str, CleaningReport]:
         if feeds is None:
-            raw = consolidate(lake.spark, lake.raw_folder(feed), feed, lake.quarantine(feed.name))
+            quarantine = lake.quarantine(feed.name)
+            raw = consolidate(lake.spark, lake.raw_folder(feed), feed, quarantine, formats)
         else:
             raw = feeds[feed]
         return feed.name, store_clean(raw, lake.table(_CLEAN_TABLES[feed]))
@@ -121,16 +120,23 @@ def scope_stage(lake: Lake, registry: DataFrame | None = None) -> dict[str, int]
         registry = read_registry(lake.spark, lake.registry_file)
     require_unique_codes(registry)
     portfolio, hosts = lake.table(PORTFOLIO_PLANTS), lake.table(PORTFOLIO_COMPLEXES)
-    return {
-        portfolio.name: store(scope_plants(plants, registry), portfolio),
-        hosts.name: store(scope_complexes(complexes, portfolio.read()), hosts),
-    }
+    spellings = lake.table(NAME_SPELLINGS)
+    n_readings = store(scope_plants(plants, registry), portfolio)
+    spellings.replace(keyed_spellings(portfolio.read(), complexes))
+    n_host_rows = store(NameKeys(spellings.read()).hosts(complexes), hosts)
+    return {portfolio.name: n_readings, hosts.name: n_host_rows}
 
 
 def join_stage(lake: Lake) -> JoinReport:
     """Store the analytic table, in folders by project and month."""
+    return store_analytic(*scoped_sides(lake), lake.table(ANALYTIC))
+
+
+def scoped_sides(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """The two tables of the scope stage, with the name keys that it stored."""
+    keys = NameKeys(lake.table(NAME_SPELLINGS).read())
     portfolio, hosts = lake.table(PORTFOLIO_PLANTS), lake.table(PORTFOLIO_COMPLEXES)
-    return store_analytic(portfolio.read(), hosts.read(), lake.table(ANALYTIC))
+    return keys.attach(portfolio.read()), keys.attach(hosts.read())
 
 
 def model_stage(lake: Lake) -> ModelReport:
@@ -164,11 +170,5 @@ def refresh_analytic(
     The table is replaced whole, so a month that has left the feeds leaves no folder behind.
     """
     require_unique_codes(registry)
-    plants, complexes = feeds[PLANT_FEED], feeds[COMPLEX_FEED]
-    placements = portfolio_placements(plants, registry)
-    portfolio, hosts = in_parallel(
-        lake.spark,
-        lambda: materialize(portfolio_rows(plants, registry), "portfolio"),
-        lambda: materialize(clean(scope_complexes(complexes, placements)), "host-rows"),
-    )
-    return store_analytic(portfolio, hosts, lake.table(ANALYTIC))
+    sides = join_sides(feeds[PLANT_FEED], feeds[COMPLEX_FEED], registry)
+    return store_analytic(*sides, lake.table(ANALYTIC))

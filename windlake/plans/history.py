@@ -17,7 +17,7 @@ def complex_memberships(plants: DataFrame) -> DataFrame:
     rows of one instant disagree, the least key counts.
     """
     sightings = (
-        NameKeys(plants)
+        NameKeys.of(plants)
         .attach(located_readings(plants))
         .where(F.col(NAME_KEY) != "")
         .groupBy(CORE, INSTANT)

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windlake.functions.instants import month_label
-from windlake.operators.cleaning import drop_flagged, located_readings
+from windlake.functions.instants import day_of
+from windlake.operators.cleaning import READING_PRECEDENCE, drop_flagged, located_readings
 from windlake.operators.frames import where_present
 from windlake.operators.numbering import number_rows
 from windlake.operators.scoping import scope_plants
 from windlake.schema import (
     CODE,
     CORE,
+    DAY,
     ESTIMATED,
     FILE_MONTH,
     FLAG,
     INSTANT,
-    MONTH,
     PLANT_ID,
     PROJECT,
     VERIFIED,
@@ -25,10 +25,7 @@ from windlake.schema import (
 from windlake.sources.lake import CURRENT_READINGS, PLANT_KEYS, Lake
 from windlake.sources.registry import require_unique_codes
 from windlake.sources.scratch import materialize
-from windlake.sources.tables import distinct_months, in_folders
-
-# Which of a plant's readings at one instant is current: the greatest by these, with null lowest.
-_PRECEDENCE = (FILE_MONTH, VERIFIED, ESTIMATED, WIND, FLAG, CODE)
+from windlake.sources.tables import folder_values
 
 _PLANT_KEYS_SCHEMA = (
     f"{CODE} string, {PROJECT} string, {PLANT_ID} bigint, "
@@ -40,23 +37,25 @@ def upsert_readings(lake: Lake, plants: DataFrame) -> DataFrame:
     """Merge raw plant rows into the table of one current reading per plant and instant.
 
     The latest file wins. Since ties are settled by the values, batches may come in any order and
-    any number of times. Only the months that the batch has readings of are rewritten.
+    any number of times. Only the days that the batch has readings of are read and rewritten, and
+    only the stored readings that it contests are ranked.
     """
-    table = lake.table(CURRENT_READINGS)
+    table, key = lake.table(CURRENT_READINGS), [CORE, INSTANT]
     batch = located_readings(plants).select(
-        CORE, INSTANT, CODE, WIND, FLAG, ESTIMATED, VERIFIED, FILE_MONTH
+        *key, CODE, WIND, FLAG, ESTIMATED, VERIFIED, FILE_MONTH, day_of(INSTANT).alias(DAY)
     )
 
     def merged(stored: DataFrame) -> DataFrame:
-        months = distinct_months(where_present(plants, INSTANT), month_label(INSTANT))
-        rivals = stored.where(in_folders(MONTH, months)).drop(MONTH).unionByName(batch)
+        contested = batch.select(*key).distinct()
+        rivals = stored.join(contested, key, "left_semi").unionByName(batch)
         # Spark keeps only each task's best row per key before the shuffle.
-        best_first = Window.partitionBy(CORE, INSTANT).orderBy(*map(F.desc_nulls_last, _PRECEDENCE))
+        best_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, READING_PRECEDENCE))
         current = rivals.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
-        return current.drop("rank").withColumn(MONTH, month_label(INSTANT))
+        return stored.join(contested, key, "left_anti").unionByName(current.drop("rank"))
 
-    table.update(merged, StructType(list(batch.schema)).add(MONTH, "string"))
-    return table.read().drop(MONTH)
+    days = folder_values(where_present(plants, INSTANT), day_of(INSTANT))
+    table.update(merged, batch.schema, days)
+    return table.read().drop(DAY)
 
 
 def merge_plants(lake: Lake, plants: DataFrame, registry: DataFrame) -> DataFrame:

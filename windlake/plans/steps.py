@@ -12,20 +12,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from windlake.operators.cleaning import COPIES, clean_counted, cleaning_funnel, counted_rows
-from windlake.operators.joining import is_unmatched, join_stored
+from windlake.operators.joining import attach_restrictions, is_unmatched
 from windlake.operators.modeling import Model
-from windlake.schema import COMPLEX_FK, PLANT_FK, TIME_FK
 from windlake.session import in_parallel
-from windlake.sources.lake import GENERATION_FACT, RESTRICTION_FACT, WAREHOUSE_TABLES, Lake
+from windlake.sources.lake import WAREHOUSE_TABLES, Lake
 from windlake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 CONFLICTS_REPORT = "dimension_conflicts"
 
-# Facts are sorted within each file, so that Parquet's page index serves the reports' filters.
-_FACT_ORDER = {GENERATION_FACT: [PLANT_FK, TIME_FK], RESTRICTION_FACT: [TIME_FK, COMPLEX_FK]}
-
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -89,11 +85,12 @@ def store_clean(raw: DataFrame, table: Table) -> CleaningReport:
 
 
 def store_analytic(portfolio: DataFrame, complexes: DataFrame, table: Table) -> JoinReport:
-    """Join stored portfolio rows to stored clean complex rows, and store the result."""
-    joined, rows_before = in_parallel(
-        table.spark, lambda: join_stored(portfolio, complexes), portfolio.count
-    )
+    """Join portfolio rows to clean complex rows, both with `name_key`, and store the result."""
+    readings = Observation()
+    joined = attach_restrictions(portfolio.observe(readings, F.count("*").alias("n")), complexes)
     counts = table.replace(joined, rows_after=F.count("*"), unmatched=F.count_if(is_unmatched()))
+    # Spark drops an empty side from the plan, and its observation with it.
+    rows_before = readings.get["n"] if counts["rows_after"] else 0
     report = JoinReport(rows_before, **counts)
     if report.fan_out:
         logger.warning("The join multiplied %d readings into %d", rows_before, report.rows_after)
@@ -103,16 +100,9 @@ def store_analytic(portfolio: DataFrame, complexes: DataFrame, table: Table) ->
 
 def store_model(model: Model, lake: Lake, tables: Sequence[str] = WAREHOUSE_TABLES) -> ModelReport:
     """Store warehouse tables side by side, and with them the list of contested values."""
-
-    def store_table(name: str) -> int:
-        rows = model.warehouse.table(name)
-        if name in _FACT_ORDER:
-            rows = rows.sortWithinPartitions(_FACT_ORDER[name])
-        return store(rows, lake.table(name))
-
     *n_rows, n_conflicts = in_parallel(
         lake.spark,
-        *(partial(store_table, name) for name in tables),
+        *(partial(store, model.warehouse.as_stored(name), lake.table(name)) for name in tables),
         lambda: store(model.conflicts, lake.report(CONFLICTS_REPORT)),
     )
     if n_conflicts:

@@ -27,6 +27,15 @@ from windlake.sources.lake import (
     Warehouse,
 )
 
+# The columns that the checks below read.
+KEY_COLUMNS = {
+    TIME_DIMENSION: (TIME_ID,),
+    COMPLEX_DIMENSION: (COMPLEX_ID, COMPLEX),
+    PLANT_DIMENSION: (PLANT_ID, CODE, COMPLEX_FK),
+    GENERATION_FACT: (TIME_FK, PLANT_FK),
+    RESTRICTION_FACT: (TIME_FK, COMPLEX_FK),
+}
+
 # The columns that should identify a row. Facts repeat theirs where readings were revised.
 _UNIQUE_KEYS = [
     (TIME_DIMENSION, [TIME_ID]),

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlake.errors import InvalidInputError
-from windlake.functions.instants import parse_instant, time_key
-from windlake.schema import TIME_FK
+from windlake.functions.instants import key_month_label, parse_instant, time_key
+from windlake.schema import MONTH, TIME_FK
 from windlake.sources.scratch import literal_rows
 
 Bound = str | date | None
@@ -29,7 +29,10 @@ def with_key_bounds(rows: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def in_period(facts: DataFrame, start: Bound, end: Bound) -> DataFrame:
-    """The facts within the bounds. Raises `InvalidInputError` for a bound that is no instant."""
+    """Those facts from `Warehouse.by_month` that lie within the bounds; other months stay unread.
+
+    Raises `InvalidInputError` for a bound that is no instant.
+    """
     if not start and not end:
         return facts
     if isinstance(start, datetime) and start.microsecond:
@@ -40,9 +43,11 @@ def in_period(facts: DataFrame, start: Bound, end: Bound) -> DataFrame:
     if period.bad_date:
         raise InvalidInputError(f"Cannot read the period from {start!r} to {end!r}")
     if start:
-        facts = facts.where(F.col(TIME_FK) >= period.first_key)
+        first = F.lit(period.first_key)
+        facts = facts.where((F.col(TIME_FK) >= first) & (F.col(MONTH) >= key_month_label(first)))
     if end:
-        facts = facts.where(F.col(TIME_FK) <= period.last_key)
+        last = F.lit(period.last_key)
+        facts = facts.where((F.col(TIME_FK) <= last) & (F.col(MONTH) <= key_month_label(last)))
     return facts
 
 

@@ -21,7 +21,7 @@ from windlake.schema import (
     TOTAL_MW,
     VERIFIED,
 )
-from windlake.sources.lake import Warehouse
+from windlake.sources.lake import GENERATION_FACT, Warehouse
 
 DAILY = "diario"
 MONTHLY = "mensal"
@@ -40,7 +40,7 @@ def project_generation(
     if first_id is None:
         raise ProjectNotFoundError(f"Project {project!r} has no generation facts")
     # The range of keys reaches the scan and skips other projects' pages; the join makes it exact.
-    facts = warehouse.generation.where(F.col(PLANT_FK).between(first_id, last_id))
+    facts = warehouse.by_month(GENERATION_FACT).where(F.col(PLANT_FK).between(first_id, last_id))
     periods = ["ano", "mes", "dia"] if grain == DAILY else ["ano", "mes"]
     return (
         in_period(facts, start, end)

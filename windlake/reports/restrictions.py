@@ -24,7 +24,7 @@ from windlake.schema import (
     RESTRICTED_HOURS,
     TIME_FK,
 )
-from windlake.sources.lake import Warehouse
+from windlake.sources.lake import RESTRICTION_FACT, Warehouse
 
 
 def restriction_totals() -> list[Column]:
@@ -37,13 +37,15 @@ def restrictions_by_reason(
 ) -> DataFrame:
     """Hours and lost energy per reason, for one project or, if it is empty or None, for all.
 
-    Raises `ProjectNotFoundError` if the project's complexes have no facts in any period.
+    Raises `ProjectNotFoundError` if the project's complexes have no facts in any period. Every
+    complex in the warehouse has facts, so the plant dimension alone decides that.
     """
-    facts = warehouse.restrictions
+    facts = warehouse.by_month(RESTRICTION_FACT)
     if project:
-        facts = facts.join(plants_of(warehouse, project), COMPLEX_FK, "left_semi")
-        if facts.isEmpty():
+        plants = plants_of(warehouse, project)
+        if plants.isEmpty():
             raise ProjectNotFoundError(f"Project {project!r} has no restriction facts")
+        facts = facts.join(plants, COMPLEX_FK, "left_semi")
     restricted = where_present(in_period(facts, start, end), REASON)
     return restricted.groupBy(REASON).agg(*restriction_totals()).orderBy(REASON)
 

@@ -20,6 +20,8 @@ _UNLESS_CONFIGURED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of these tables is about 100,000 rows, which is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
+    # Let a small cached batch shrink to a few partitions, like any other shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _MAX_CONCURRENT_JOBS = 8
@@ -30,8 +32,15 @@ def get_session(
 ) -> SparkSession:
     """Return a session that is tuned for these jobs; `settings` take precedence."""
     options = {**_STARTUP_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
-    for key, value in _UNLESS_CONFIGURED.items():
+    return tuned(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give any session those of the jobs' run-time settings that its owner has not chosen."""
+    # By default Spark lists every folder of a table in a task of its own.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for key, value in (_UNLESS_CONFIGURED | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

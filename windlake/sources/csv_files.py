@@ -4,44 +4,54 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windlake.schema import FILE_NAME, Feed
+from windlake.errors import InvalidInputError
+from windlake.schema import FILE_NAME, FLAG, Feed
+from windlake.session import in_parallel
 from windlake.sources import filesystem
 from windlake.sources.csv_lines import CAUSE, IS_HEADER, LINE, parse_lines
-from windlake.sources.scratch import literal_rows, materialize
+from windlake.sources.scratch import literal_rows, materialize, scratch_folder
 from windlake.sources.tables import Table
+from windlake.sources.transfer import join_files
 
 logger = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
-HEADER_PART = "header.txt"
 
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A published file. A large one may be a folder of `header.txt` and numbered parts."""
+    """A published file."""
 
     name: str
     path: str
-    in_parts: bool
 
     @property
-    def header_path(self) -> str:
-        return f"{self.path}/{HEADER_PART}" if self.in_parts else self.path
-
-
-def consolidate(spark: SparkSession, folder: str, feed: Feed, quarantine: Table) -> DataFrame:
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers would pass over the file because of its name."""
+        return filesystem.is_hidden(self.path)
+
+
+def consolidate(
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    quarantine: Table,
+    formats: Sequence[str] | None = None,
+) -> DataFrame:
     """The good rows of all `.csv` files in a folder, with `file_name`; the rest is quarantined.
 
     Columns are aligned by header name. Those that the feed does not declare are kept as text. A
-    folder without files gives an empty typed table. The files are parsed only once.
+    folder without files gives an empty typed table. The files are parsed only once. `formats` are
+    the timestamp formats of `parse_instant`.
     """
     files = list_csv_files(spark, folder)
-    lines = materialize(parse_files(spark, files, feed), f"parsed-{feed.name}")
+    lines = materialize(parse_files(spark, files, feed, formats), f"parsed-{feed.name}")
     n_rejected = quarantine.replace(rejected(lines), n=F.count("*"))["n"]
     level = logging.WARNING if n_rejected or not files else logging.INFO
     logger.log(level, "%s: read %d files, quarantined %d lines", feed.name, len(files), n_rejected)
@@ -49,12 +59,12 @@ def consolidate(spark: SparkSession, folder: str, feed: Feed, quarantine: Table)
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
-    """The files in a folder whose name ends in `.csv`."""
-    return [
-        CsvFile(unquote(entry.name), entry.path, in_parts=entry.is_folder)
-        for entry in filesystem.list_folder(spark, folder)
-        if entry.name.endswith(CSV_SUFFIX)
-    ]
+    """All files in a folder whose name ends in `.csv`, however it begins."""
+    entries = filesystem.list_folder(spark, folder, with_hidden=True)
+    entries = [entry for entry in entries if entry.name.endswith(CSV_SUFFIX)]
+    if folders := [entry.path for entry in entries if entry.is_folder]:
+        raise InvalidInputError(f"Expected CSV files but found the folders {folders}")
+    return [CsvFile(unquote(entry.name), entry.path) for entry in entries]
 
 
 def stored_name(name: str) -> str:
@@ -63,40 +73,49 @@ def stored_name(name: str) -> str:
 
 
 def read_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """Every line, headers included, of files in one folder or in sibling folders.
-
-    Spark itself lists the parts of large files. The start of a part's path tells whose it is.
-    """
+    """Every line of the files, headers included. A hidden file is read through a copy."""
     if not files:
         return literal_rows(spark, [], f"{FILE_NAME} string, {LINE} string")
-    uris = [(filesystem.as_uri(spark, file.path), file.name) for file in files]
-    (depth,) = {len(uri.split("/")) for uri, _ in uris}
-    file_uri = F.substring_index("_metadata.file_path", "/", depth)
+    paths = {file: file.path for file in files}
+    if hidden := [file for file in files if file.is_hidden]:
+        copies = join_files(spark, [[file.path] for file in hidden], scratch_folder(spark, "csv"))
+        paths.update(zip(hidden, copies, strict=True))
+    uris = [(filesystem.as_uri(spark, path), file.name) for file, path in paths.items()]
     unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
     return (
-        spark.read.text([filesystem.escape_glob(file.path) for file in files])
-        .select(file_uri.alias("uri"), F.col("value").alias(LINE))
+        spark.read.text([filesystem.escape_glob(path) for path in paths.values()])
+        .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias(LINE))
         .join(literal_rows(spark, uris, f"uri string, {FILE_NAME} string"), "uri", "left")
         .select(F.coalesce(FILE_NAME, unlisted).alias(FILE_NAME), LINE)
     )
 
 
-def parse_files(spark: SparkSession, files: Sequence[CsvFile], feed: Feed) -> DataFrame:
+def parse_files(
+    spark: SparkSession, files: Sequence[CsvFile], feed: Feed, formats: Sequence[str] | None = None
+) -> DataFrame:
     """Parse files into one table that `accepted` and `rejected` take apart."""
-    headers = {file.name: filesystem.first_line(spark, file.header_path) for file in files}
-    lines = parse_lines(read_lines(spark, files), headers, feed)
-    cause = F.coalesce(CAUSE, F.when(F.col(IS_HEADER), "repeated_header"))
-    return lines.withColumns({CAUSE: cause, LINE: F.when(cause.isNotNull(), F.col(LINE))})
+    reads = (partial(filesystem.first_line, spark, file.path) for file in files)
+    headers = dict(zip((file.name for file in files), in_parallel(spark, *reads), strict=True))
+    if FLAG in feed.columns and (bare := [name for name in headers if FLAG not in headers[name]]):
+        logger.warning("%s lack the column %s, so cleaning will drop all their rows", bare, FLAG)
+    lines = parse_lines(read_lines(spark, files), headers, feed, formats)
+    return lines.withColumn(LINE, F.when(F.isnotnull(CAUSE), F.col(LINE)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    """The typed rows among parsed lines."""
-    return parsed.where(F.isnull(CAUSE)).drop(LINE, CAUSE, IS_HEADER)
+    """The typed rows among parsed lines. A repeated header is one of them if it can be read."""
+    good = parsed.where(F.isnull(CAUSE)).drop(LINE, CAUSE)
+    return good.where(~F.col(IS_HEADER)).drop(IS_HEADER).union(_data_lines(good.where(IS_HEADER)))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The faulty lines with their file and cause. A header is a fault only when it is repeated."""
-    faults = parsed.where(F.isnotnull(CAUSE))
-    headers = faults.where(IS_HEADER).select(FILE_NAME, CAUSE, LINE)
-    others = faults.where(~F.col(IS_HEADER)).select(FILE_NAME, CAUSE, LINE)
-    return others.unionByName(headers.exceptAll(headers.distinct()))
+    """The faulty lines with their file and cause."""
+    return _data_lines(parsed.where(F.isnotnull(CAUSE)).select(FILE_NAME, CAUSE, LINE, IS_HEADER))
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Remove exactly one of each file's lines that equal its header; the others stay spread."""
+    spread = F.when(~F.col(IS_HEADER), F.xxhash64(*lines.columns))
+    copy = F.row_number().over(Window.partitionBy(FILE_NAME, spread).orderBy(FILE_NAME))
+    numbered = lines.withColumn("_copy", copy)
+    return numbered.where(~F.col(IS_HEADER) | (F.col("_copy") > 1)).drop("_copy", IS_HEADER)

@@ -8,7 +8,7 @@ and one scan serves any number of layouts.
 import csv
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,17 @@ from pyspark.sql.types import DoubleType
 
 from windlake.functions.instants import parse_instant
 from windlake.functions.measures import parse_number
-from windlake.schema import CORE, FILE_NAME, INSTANT, MONTH, NAME_KEY, PROJECT, PROVENANCE, Feed
+from windlake.schema import (
+    CORE,
+    DAY,
+    FILE_NAME,
+    INSTANT,
+    MONTH,
+    NAME_KEY,
+    PROJECT,
+    PROVENANCE,
+    Feed,
+)
 from windlake.sources.scratch import literal_rows
 
 LINE = "line_text"
@@ -34,15 +44,18 @@ _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _SEPARATOR_AND_FIELD = f"{SEPARATOR}((?:{_QUOTED})?[^{SEPARATOR}]*)"
 
 # Names that later steps add, and that an undeclared column must therefore not take.
-_RESERVED_NAMES = (*PROVENANCE, "line_id", LINE, CAUSE, IS_HEADER, PROJECT, CORE, NAME_KEY, MONTH)
+_RESERVED_NAMES = (*PROVENANCE, "line_id", "file_key", LINE, CAUSE, IS_HEADER)
+_RESERVED_NAMES += (PROJECT, CORE, NAME_KEY, MONTH, DAY)
 
 
-def parse_lines(lines: DataFrame, headers: Mapping[str, str], feed: Feed) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, headers: Mapping[str, str], feed: Feed, formats: Sequence[str] | None = None
+) -> DataFrame:
     """Parse the non-empty lines of the files in `headers`, which maps file name to header line.
 
     The result keeps the columns of `lines` and adds the feed's typed columns, every other header
     column as text, `is_header`, and `cause`: null for a good line, else `too_many_fields`,
-    `bad_instant` or `bad_number`.
+    `bad_instant` or `bad_number`. `formats` are the timestamp formats of `parse_instant`.
     """
     headers = {name: text.removeprefix(BYTE_ORDER_MARK) for name, text in headers.items()}
     columns = _output_columns(headers, feed)
@@ -57,7 +70,7 @@ def parse_lines(lines: DataFrame, headers: Mapping[str, str], feed: Feed) -> Dat
     numbers = [field.name for field in feed.schema if isinstance(field.dataType, DoubleType)]
     typed = texts.withColumns(
         text
-        | {INSTANT: parse_instant(text[INSTANT])}
+        | {INSTANT: parse_instant(text[INSTANT], formats)}
         | {column: parse_number(text[column]) for column in numbers}
     )
 

@@ -5,7 +5,9 @@ Only metadata goes this way: listings, markers and header lines. Data moves in S
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,8 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's entries by name, without those that Spark hides; none for a missing folder."""
+def existing(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """The paths of those names that a folder has, found without listing it."""
+    file_system, location = _locate(spark, folder)
+    return [f"{folder}/{name}" for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip a file or folder because of its name."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def list_folder(spark: SparkSession, path: str, with_hidden: bool = False) -> list[Entry]:
+    """A folder's entries by name; none for a missing folder."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
@@ -35,7 +48,7 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     for status in file_system.listStatus(location):
         entry_path = status.getPath().toString()
         name = entry_path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
+        if with_hidden or not is_hidden(name):
             entries.append(Entry(name, entry_path, status.isDirectory()))
     return sorted(entries, key=lambda entry: entry.name)
 
@@ -70,6 +83,20 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"Could not publish {staged} as {target}")
 
 
+def republish(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a finished file its final path, in place of an earlier version if there is one."""
+    file_system, source = _locate(spark, staged)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    modes = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(modes, 1)
+    overwrite[0] = modes.OVERWRITE
+    context = _java(spark, "org.apache.hadoop.fs.FileContext").getFileContext(
+        file_system.getUri(), file_system.getConf()
+    )
+    context.rename(source, destination, overwrite)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
@@ -80,8 +107,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
-    """A listed path in the form that Spark's `_metadata.file_path` column gives it."""
-    return _java(spark, "org.apache.hadoop.fs.Path")(path).toUri().toString()
+    """A path in the form that Spark's `_metadata.file_path` column gives it."""
+    file_system, location = _locate(spark, path)
+    qualified = file_system.makeQualified(location).toString()
+    return _java(spark, "org.apache.hadoop.fs.Path")(qualified).toUri().toString()
+
+
+def portable_uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute, percent-encoded URI that libraries other than Hadoop can open."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    scheme = re.sub(r"^s3[an]$", "s3", uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
 
 def escape_glob(path: str) -> str:

@@ -3,9 +3,24 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from windlake.schema import COMPLEX_FEED, PLANT_FEED, Feed
+from windlake.session import tuned
+
+TABLE_SCHEMAS = {
+    "plant_readings": PLANT_FEED.delivery_schema,
+    "complex_readings": COMPLEX_FEED.delivery_schema,
+    "plant_registry": "ceg string, projeto string, spe string",
+    "feed_files": (
+        "file_name string, feed string, file_month date, published_at timestamp_ntz, "
+        "header_text string"
+    ),
+    "feed_lines": "line_id bigint, file_name string, line_text string",
+    "report_requests": (
+        "request_id bigint, report string, project_id string, start_date string, "
+        "end_date string, agregacao string"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -15,15 +30,18 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tuned(self.spark)
+
     @property
     def plants(self) -> DataFrame:
         """The plant feed, typed but not cleaned."""
-        return self._read("plant_readings", PLANT_FEED.delivery_schema)
+        return self._read("plant_readings")
 
     @property
     def complexes(self) -> DataFrame:
         """The complex feed, typed but not cleaned."""
-        return self._read("complex_readings", COMPLEX_FEED.delivery_schema)
+        return self._read("complex_readings")
 
     @property
     def feeds(self) -> dict[Feed, DataFrame]:
@@ -33,30 +51,23 @@ class Inputs:
     @property
     def registry(self) -> DataFrame:
         """The owner's plants: the core of each with its project."""
-        return self._read("plant_registry", "ceg string, projeto string, spe string")
+        return self._read("plant_registry")
 
     @property
     def files(self) -> DataFrame:
         """The publisher's catalogue of monthly files, with the header line of each."""
-        return self._read(
-            "feed_files",
-            "file_name string, feed string, file_month date, published_at timestamp_ntz, "
-            "header_text string",
-        )
+        return self._read("feed_files")
 
     @property
     def lines(self) -> DataFrame:
         """The lines below those headers; `line_id` orders them."""
-        return self._read("feed_lines", "line_id bigint, file_name string, line_text string")
+        return self._read("feed_lines")
 
     @property
     def requests(self) -> DataFrame:
         """Report calls, with their arguments as they were typed."""
-        return self._read(
-            "report_requests",
-            "request_id bigint, report string, project_id string, start_date string, "
-            "end_date string, agregacao string",
-        )
-
-    def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self._read("report_requests")
+
+    def _read(self, table: str) -> DataFrame:
+        reader = self.spark.read.schema(TABLE_SCHEMAS[table])
+        return reader.parquet(f"{self.folder}/{table}.parquet")

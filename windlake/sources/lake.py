@@ -6,7 +6,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windlake.schema import LOAD_MONTH, MONTH, PROJECT, Feed
+from windlake.functions.instants import key_month_label
+from windlake.schema import COMPLEX_FK, DAY, LOAD_MONTH, MONTH, PLANT_FK, PROJECT, TIME_FK, Feed
+from windlake.session import tuned
 from windlake.sources.scratch import scratch_folder
 from windlake.sources.tables import Table
 
@@ -15,6 +17,7 @@ CLEAN_COMPLEXES = "usinas_consolidado"
 PORTFOLIO_PLANTS = "detalhamento_final"
 PORTFOLIO_COMPLEXES = "usinas_final"
 ANALYTIC = "dataset_analitico"
+NAME_SPELLINGS = "name_spellings"
 
 TIME_DIMENSION = "dim_tempo"
 COMPLEX_DIMENSION = "dim_conjunto"
@@ -27,19 +30,18 @@ PLANT_KEYS = "plant_keys"
 COMPLEX_HISTORY = "plant_complex_history"
 READING_SKETCHES = "reading_sketches"
 
-WAREHOUSE_TABLES = (
-    TIME_DIMENSION,
-    COMPLEX_DIMENSION,
-    PLANT_DIMENSION,
-    GENERATION_FACT,
-    RESTRICTION_FACT,
-)
+DIMENSION_TABLES = (TIME_DIMENSION, COMPLEX_DIMENSION, PLANT_DIMENSION)
+FACT_TABLES = (GENERATION_FACT, RESTRICTION_FACT)
+WAREHOUSE_TABLES = (*DIMENSION_TABLES, *FACT_TABLES)
 
 _FOLDER_COLUMNS = {
     ANALYTIC: (PROJECT, MONTH),
-    CURRENT_READINGS: (MONTH,),
+    GENERATION_FACT: (MONTH,),
+    RESTRICTION_FACT: (MONTH,),
+    CURRENT_READINGS: (DAY,),
     READING_SKETCHES: (LOAD_MONTH,),
 }
+_SORT_COLUMNS = {GENERATION_FACT: (PLANT_FK, TIME_FK), RESTRICTION_FACT: (COMPLEX_FK, TIME_FK)}
 
 
 class Warehouse:
@@ -47,7 +49,20 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
         self.spark = spark
-        self.table = cache(load)
+        self._load = cache(load)
+
+    def table(self, name: str) -> DataFrame:
+        """One of the five tables, with its own columns only."""
+        return self._load(name).drop(MONTH)
+
+    def by_month(self, fact: str) -> DataFrame:
+        """A fact table with `ano_mes`. If it is stored, a filter on that skips whole folders."""
+        rows = self._load(fact)
+        return rows if MONTH in rows.columns else rows.withColumn(MONTH, key_month_label(TIME_FK))
+
+    def as_stored(self, name: str) -> DataFrame:
+        """One of the five tables, with the folder column that a lake stores it by."""
+        return self.by_month(name) if name in FACT_TABLES else self.table(name)
 
     @property
     def times(self) -> DataFrame:
@@ -82,6 +97,9 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        tuned(self.spark)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in scratch space, for results that need not outlive the application."""
@@ -102,7 +120,8 @@ class Lake:
     def table(self, name: str) -> Table:
         """A processed or warehouse table."""
         zone = "warehouse" if name in WAREHOUSE_TABLES else "processed"
-        return Table(self.spark, f"{self.root}/{zone}/{name}", _FOLDER_COLUMNS.get(name, ()))
+        path = f"{self.root}/{zone}/{name}"
+        return Table(self.spark, path, _FOLDER_COLUMNS.get(name, ()), _SORT_COLUMNS.get(name, ()))
 
     def quarantine(self, name: str) -> Table:
         """A table of lines that could not be read."""

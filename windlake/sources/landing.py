@@ -5,7 +5,6 @@ catalogue holds a few rows per month, so it is read into memory; the lines never
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -16,20 +15,13 @@ from pyspark.sql import functions as F
 from windlake.functions.instants import month_label, month_labels
 from windlake.schema import FEEDS, FILE_MONTH, FILE_NAME, LOAD_MONTH
 from windlake.sources import filesystem
-from windlake.sources.csv_files import (
-    CSV_SUFFIX,
-    HEADER_PART,
-    list_csv_files,
-    read_lines,
-    stored_name,
-)
+from windlake.sources.csv_files import CSV_SUFFIX, list_csv_files, read_lines, stored_name
 from windlake.sources.csv_lines import LINE
 from windlake.sources.scratch import literal_rows
+from windlake.sources.transfer import join_files
 
 logger = logging.getLogger(__name__)
 
-PART_BYTES = 64 * 2**20
-
 
 class PublishedFile(NamedTuple):
     """One entry of the publisher's catalogue."""
@@ -96,44 +88,39 @@ def land_months(
     return report.join(counts, FILE_NAME, "left").select(*report.columns, "n_lines").fillna(0)
 
 
-def write_files(
-    files: Sequence[PublishedFile], lines: DataFrame, raw_root: str, part_bytes: int = PART_BYTES
-) -> None:
-    """Write files unchanged: the header, then the lines in order.
+def write_files(files: Sequence[PublishedFile], lines: DataFrame, raw_root: str) -> None:
+    """Write each file unchanged and as one file: the header, then the lines in order.
 
-    A file above `part_bytes` is written by many tasks, as a folder of parts that add up to it byte
-    for byte. Everything is written under a hidden name and renamed when it is complete, so a stop
-    never leaves half a file in the raw folders.
+    The lines are sorted and written as parts across the cluster, and one task per file then joins
+    the parts' bytes. Everything is written under a hidden name and renamed when it is complete, so
+    a stop never leaves half a file in the raw folders.
     """
     if not files:
         return
     spark = lines.sparkSession
-    lines = lines.where(F.col(FILE_NAME).isin([file.name for file in files]))
-    sizes = dict(lines.groupBy(FILE_NAME).agg(F.sum(F.octet_length(LINE) + 1)).collect())
-    large = {name for name, size in sizes.items() if size > part_bytes}
     headers = literal_rows(
         spark,
-        [(file.name, number, file.name in large, file.header) for number, file in enumerate(files)],
-        f"{FILE_NAME} string, file_no int, is_large boolean, {LINE} string",
+        [(file.name, number, file.header) for number, file in enumerate(files)],
+        f"{FILE_NAME} string, file_no int, {LINE} string",
     )
-    n_tasks = len(files) + math.ceil(sum(sizes.values()) / part_bytes)
     staging = filesystem.make_temporary_folder(spark, raw_root, "_landing")
     (
-        lines.join(headers.drop(LINE), FILE_NAME)
+        lines.where(F.col(FILE_NAME).isin([file.name for file in files]))
+        .join(headers.drop(LINE), FILE_NAME)
         # A header has no line id, and nulls sort first.
-        .unionByName(headers.where("NOT is_large"), allowMissingColumns=True)
-        .repartitionByRange(n_tasks, "file_no", F.when(F.col("is_large"), F.col("line_id")))
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionByRange("file_no", "line_id")
         .sortWithinPartitions("file_no", "line_id")
         .select("file_no", LINE)
         .write.partitionBy("file_no")
         .mode("append")
-        .text(staging)
+        .text(staging, compression="none")
     )
-    for number, file in enumerate(files):
-        staged = f"{staging}/file_no={number}"
-        if file.name in large:
-            filesystem.write_text(spark, f"{staged}/{HEADER_PART}", f"{file.header}\n")
-        else:
-            (only_part,) = filesystem.list_folder(spark, staged)
-            staged = only_part.path
+
+    def parts_in_order(number: int) -> list[str]:
+        parts = filesystem.list_folder(spark, f"{staging}/file_no={number}")
+        return [part.path for part in sorted(parts, key=lambda part: int(part.name.split("-")[1]))]
+
+    joined = join_files(spark, [parts_in_order(number) for number in range(len(files))], staging)
+    for file, staged in zip(files, joined, strict=True):
         filesystem.publish(spark, staged, file.path_under(raw_root))

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
-import tempfile
+import os
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from windlake.errors import ConfigurationError
 from windlake.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "WINDLAKE_LOCAL_SCRATCH"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -47,11 +49,11 @@ def literal_rows(
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="windlake-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")

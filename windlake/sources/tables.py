@@ -1,7 +1,8 @@
 """Parquet tables that are either complete or reported as missing."""
 
 import json
-from collections.abc import Callable, Collection
+import secrets
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,7 +15,12 @@ from windlake.sources import filesystem
 from windlake.sources.scratch import literal_rows
 
 _SCHEMA_FILE = "_schema.json"
+_READY_FILE = "_READY"
 _APPLIED_FILE = "_APPLIED"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# So many consecutive values of a table's first sort column are written by the same task.
+_KEYS_PER_BAND = 256
 
 
 @dataclass(frozen=True)
@@ -24,11 +30,15 @@ class Table:
     A write ends by recording the schema beside the data. That record tells a finished table from
     one whose write was cut short, keeps an empty table typed, and stops Spark from guessing the
     types of folder columns, which would turn project `007` into the number 7.
+
+    With `sort_by`, whose first column must be an integer key, a folder's rows are clustered by
+    bands of that key and sorted, so that Parquet's statistics serve filters on it.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -40,19 +50,28 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. Raises `MissingTableError` for an absent or unfinished table."""
-        schema = self._recorded_schema()
-        if schema is None:
-            raise MissingTableError(f"Table {self.name} is missing or incomplete at {self.path}")
+        schema = self._schema()
         rows = self.spark.read.schema(schema).parquet(filesystem.escape_glob(self.path))
         return rows.select(*schema.fieldNames()) if self.partition_by else rows
 
+    def read_folders(self, values: Iterable) -> DataFrame:
+        """The rows with these days, months or numbers in the first folder column.
+
+        No other folder is listed or opened.
+        """
+        schema, paths = self._schema(), self._existing_folders(values)
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(filesystem.escape_glob, paths)).select(*schema.fieldNames())
+
     def replace(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Replace the whole table; no folder of the old one remains.
 
         `metrics` are aggregates over the written rows. They are computed by the write itself and
         returned under their names.
         """
-        rows = _by_folder(rows, self.partition_by)
+        rows = self._arranged(rows)
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(agg.alias(name) for name, agg in metrics.items()))
@@ -62,36 +81,95 @@ class Table:
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that the rows fall in, and leave all others untouched."""
-        rows = _by_folder(rows, self.partition_by)
+        rows = self._arranged(rows)
         _overwriter(rows, self.partition_by, "dynamic").parquet(self.path)
         self._record_schema(rows.schema)
 
+    def clear_folders(self, values: Iterable) -> None:
+        """Overwrite these folders, if they exist, with no rows."""
+        for path in self._existing_folders(values):
+            nothing = literal_rows(self.spark, [], self._schema()).drop(*self.partition_by)
+            _overwriter(nothing, (), "static").parquet(path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. After a failure some of them may be in the table."""
+        self._record_schema(rows.schema)
+        # An attempt number of its own keeps the commit from adopting the files of a dead write.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = self._arranged(rows).write.mode("append").options(**attempt)
+        writer.partitionBy(*self.partition_by).parquet(self.path)
+
     def put_batch(self, batch: int, rows: DataFrame) -> None:
-        """Add rows under the number `batch` in the first folder column.
+        """Add rows under the number `batch` in the table's only folder column.
 
         Putting the same batch again replaces it, which makes a retried append harmless. Columns
         that the table has not seen yet are added to it.
         """
-        batch_column, *inner = self.partition_by
-        path = f"{self.path}/{batch_column}={batch}"
-        _overwriter(rows, inner, "static").parquet(path)
+        (batch_column,) = self.partition_by
+        _overwriter(rows, (), "static").parquet(f"{self.path}/{batch_column}={batch}")
         self._record_schema(StructType(list(rows.schema)).add(batch_column, "long"))
 
-    def update(self, revise: Callable[[DataFrame], DataFrame], schema: StructType) -> None:
+    def update(
+        self,
+        revise: Callable[[DataFrame], DataFrame],
+        schema: StructType,
+        folders: Collection[str | None] | None = None,
+    ) -> None:
         """Rewrite the table from its own rows.
 
         `revise` gets the stored rows or, the first time, an empty table of `schema`. It returns the
-        new content: all of it, or for a table in folders that of the folders to replace. The
-        content goes to a side table first. If the job stops while it is copied into place, the next
-        update finishes the copy, so stored rows are never lost.
+        new content: all of it, or for a table in folders that of the folders to replace. Given
+        `folders`, only these are read, and those of them that get no rows are emptied.
+
+        The content goes to a side table first. If the job stops while it is copied into place, the
+        next update finishes the copy, so stored rows are never lost.
         """
-        pending = Table(self.spark, f"{self.path}_pending")
-        self._apply(pending)
-        if self.exists():
+        self.recover()
+        if not self.exists():
+            self.replace(revise(literal_rows(self.spark, [], schema)))
+            return
+        pending, emptied = self._pending, []
+        if folders is None:
             pending.replace(revise(self.read()))
-            self._apply(pending)
         else:
-            self.replace(revise(literal_rows(self.spark, [], schema)))
+            folder = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_FOLDER))
+            written = pending.replace(revise(self.read_folders(folders)), to=F.collect_set(folder))
+            emptied = [value for value in folders if (value or _NULL_FOLDER) not in written["to"]]
+        filesystem.write_text(self.spark, f"{pending.path}/{_READY_FILE}", json.dumps(emptied))
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish an update whose content is complete but not yet in place, if there is one."""
+        ready, applied = (f"{self._pending.path}/{name}" for name in (_READY_FILE, _APPLIED_FILE))
+        if not filesystem.exists(self.spark, ready) or filesystem.exists(self.spark, applied):
+            return
+        if emptied := filesystem.first_line(self.spark, ready):
+            write = self.replace_folders if self.partition_by else self.replace
+            write(self._pending.read())
+            self.clear_folders(json.loads(emptied))
+            filesystem.write_text(self.spark, applied, "")
+
+    @property
+    def _pending(self) -> "Table":
+        return Table(self.spark, f"{self.path}_pending")
+
+    def _existing_folders(self, values: Iterable) -> list[str]:
+        names = [f"{self.partition_by[0]}={_NULL_FOLDER if v is None else v}" for v in values]
+        return filesystem.existing(self.spark, self.path, names)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together to avoid tiny files, but split oversized folders."""
+        if self.sort_by:
+            banded = rows.withColumn("_band", F.floor(F.col(self.sort_by[0]) / _KEYS_PER_BAND))
+            clustered = banded.hint("rebalance", *self.partition_by, "_band").drop("_band")
+            return clustered.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _schema(self) -> StructType:
+        schema = self._recorded_schema()
+        if schema is None:
+            raise MissingTableError(f"Table {self.name} is missing or incomplete at {self.path}")
+        return schema
 
     def _record_schema(self, written: StructType) -> None:
         """Mark the table as readable, with the given columns after those it already has."""
@@ -102,22 +180,16 @@ class Table:
             schema = StructType([*known, *added])
             filesystem.write_text(self.spark, f"{self.path}/{_SCHEMA_FILE}", schema.json())
 
-    def _apply(self, pending: "Table") -> None:
-        applied = f"{pending.path}/{_APPLIED_FILE}"
-        if pending.exists() and not filesystem.exists(self.spark, applied):
-            write = self.replace_folders if self.partition_by else self.replace
-            write(pending.read())
-            filesystem.write_text(self.spark, applied, "")
-
     def _recorded_schema(self) -> StructType | None:
         path = f"{self.path}/{_SCHEMA_FILE}"
         record = filesystem.exists(self.spark, path) and filesystem.first_line(self.spark, path)
         return StructType.fromJson(json.loads(record)) if record else None
 
 
-def distinct_months(rows: DataFrame, month: Column | str) -> list[str | None]:
-    """The month labels that occur in the rows. The calendar bounds their number."""
-    return [row[0] for row in rows.select(month).distinct().collect()]
+def folder_values(rows: DataFrame, period: Column | str) -> list[str | None]:
+    """The days or months that occur in the rows, as text. The calendar bounds their number."""
+    periods = rows.select(period).distinct().toDF("period")
+    return [row[0] for row in periods.select(F.col("period").cast("string")).collect()]
 
 
 def in_folders(column: str, values: Collection[str | None]) -> Column:
@@ -126,11 +198,6 @@ def in_folders(column: str, values: Collection[str | None]) -> Column:
     return F.coalesce(named, F.lit(False)) | (F.isnull(column) & F.lit(None in values))
 
 
-def _by_folder(rows: DataFrame, partition_by: Collection[str]) -> DataFrame:
-    """Bring each folder's rows together to avoid tiny files, but split oversized folders."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def _overwriter(rows: DataFrame, partition_by: Collection[str], mode: str) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     return writer.partitionBy(*partition_by) if partition_by else writer

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as deliveries arrive.
 
 The grid operator repeats and revises rows months after their instant, and none may be dropped for
-being late, so no job sets a watermark. `monitors` has the jobs whose state stays small all the
-same, `readings` those that keep theirs in tables, and `ingest` reads the CSV files themselves.
+being late, so no job sets a watermark; what must be remembered lies in tables by day. `readings`
+keeps clean rows, sums and matches, `monitors` keeps alerts, sessions and freshness, and `ingest`
+reads the CSV files themselves.
 """

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windlake.errors import InvalidInputError
 from windlake.functions.measures import total
 from windlake.operators.frames import union_all
 from windlake.schema import BATCH, FEEDS, FILE_NAME, INSTANT, Feed
 from windlake.session import in_parallel
 from windlake.sources.csv_files import (
     CSV_SUFFIX,
-    HEADER_PART,
     CsvFile,
     accepted,
     list_csv_files,
@@ -46,12 +46,17 @@ class FileIngest:
         self._ledger = self._table("files")
 
     def start(self, max_files_per_batch: int = 1000) -> StreamingQuery:
-        """Start watching `<raw_root>/<feed>/`."""
+        """Start watching `<raw_root>/<feed>/`.
+
+        A file stream cannot see names that begin with `_` or `.`, so such a CSV file is an error.
+        """
+        for feed in FEEDS:
+            self._files(feed)
         arrivals = (
             file_stream(self._spark, max_files_per_batch)
             .format("binaryFile")
             .schema(_FILE_LISTING_SCHEMA)
-            .option("pathGlobFilter", f"{{*{CSV_SUFFIX},{HEADER_PART}}}")
+            .option("pathGlobFilter", f"*{CSV_SUFFIX}")
             .load(self._raw_root)
         )
         return self._target.start(arrivals.select("path"), self._ingest)
@@ -84,13 +89,17 @@ class FileIngest:
         files = self._ledger.read().join(parsed, FILE_NAME, "left").join(rejects, FILE_NAME, "left")
         return files.select(none.columns).fillna(0)
 
+    def _files(self, feed: Feed) -> list[CsvFile]:
+        files = list_csv_files(self._spark, f"{self._raw_root}/{feed.name}")
+        if hidden := [file.path for file in files if file.is_hidden]:
+            raise InvalidInputError(f"Rename {hidden}: a stream skips names that begin with _ or .")
+        return files
+
     def _ingest(self, arrivals: DataFrame, batch: int) -> None:
-        """Ingest each file whose header is among the batch's paths, with all its parts."""
         new_paths = {row.path for row in arrivals.collect()}
         ledger, writers = [], []
         for feed in FEEDS:
-            listed = list_csv_files(self._spark, f"{self._raw_root}/{feed.name}")
-            files = [file for file in listed if file.header_path in new_paths]
+            files = [file for file in self._files(feed) if file.path in new_paths]
             ledger += [(file.name, feed.name) for file in files]
             if files or not self._ledger.exists():
                 writers.append(partial(self._store, feed, files, batch))

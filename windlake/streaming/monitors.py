@@ -1,22 +1,20 @@
 """Jobs that watch the feeds for impossible values, curtailment and silent plants.
 
-Their state is far smaller than the feeds, so Spark's state store keeps it. Each takes raw streams
-and a target, and returns the started query.
+Each takes raw streams and a target, and returns the started query. What grows with time is kept in
+tables; Spark's state store holds only the one row per plant that freshness needs.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windlake.functions.instants import SLOT_MINUTES, day_of, month_label, slot_start, whole_minutes
+from windlake.functions.instants import day_of, slot_number, slot_start, whole_minutes
 from windlake.functions.names import name_key
-from windlake.functions.rules import Rule, breaks_any, broken_rules, complex_rules, plant_rules
+from windlake.functions.rules import Rule, broken_rules, complex_rules, plant_rules
 from windlake.operators.cleaning import drop_flagged, feed_rows, fill_measures, valid_readings
-from windlake.operators.frames import null_safe_join, union_all, where_present
+from windlake.operators.frames import cached, where_present
+from windlake.operators.name_keys import NameKeys, keyed_spellings
 from windlake.operators.scoping import project_of_core
-from windlake.operators.timeline import slot_no
 from windlake.schema import (
     CODE,
     COMPLEX_LABEL,
@@ -24,39 +22,31 @@ from windlake.schema import (
     DAY,
     INSTANT,
     MONTH,
-    NAME_KEY,
     PROJECT,
     REASON,
-    SLOT_NO,
     VERIFIED,
 )
-from windlake.sources.tables import Table, distinct_months, in_folders
 from windlake.streaming.runtime import StreamTarget, caching
-
-# Over how many tasks the copies of one offending row are spread before they are counted as one.
-_SALTS = 64
+from windlake.streaming.sessions import add_slots
+from windlake.streaming.totals import add_to_totals
 
 
 def start_rule_alerts(
     plants: DataFrame, complexes: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Keep one alert per broken physical rule, plant or complex, and day."""
+    log, table = target.log("offences"), target.table(MONTH)
+    instant = F.col(INSTANT)
+    measures = {"n_violations": F.lit(1), "first_at": instant, "last_at": instant}
+    combine = {"n_violations": F.sum, "first_at": F.min, "last_at": F.max}
 
-    def offences(raw: DataFrame, rules: list[Rule], subject: Column) -> DataFrame:
-        return broken_rules(_clean_offenders(raw, rules), rules).withColumn("subject", subject)
-
-    of_plants = offences(plants, plant_rules(), F.col(CODE))
-    of_complexes = offences(complexes, complex_rules(), name_key(COMPLEX_LABEL))
-    alerts = (
-        union_all([of_plants, of_complexes])
-        .groupBy("rule_name", "subject", day_of(INSTANT).alias(DAY))
-        .agg(
-            F.count("*").alias("n_violations"),
-            F.min(INSTANT).alias("first_at"),
-            F.max(INSTANT).alias("last_at"),
-        )
-    )
-    return target.start(alerts, caching(partial(_upsert_alerts, target.table(MONTH))), "update")
+    def add_batch(offences: DataFrame, number: int) -> None:
+        new = log.new_rows(offences, number).withColumns({DAY: day_of(INSTANT), **measures})
+        add_to_totals(table, new, number, ["rule_name", "subject"], combine)
+
+    of_plants = _offences(plants, plant_rules(), F.col(CODE))
+    of_complexes = _offences(complexes, complex_rules(), name_key(COMPLEX_LABEL))
+    return target.start(of_plants.union(of_complexes), caching(add_batch))
 
 
 def start_curtailment_sessions(
@@ -64,22 +54,19 @@ def start_curtailment_sessions(
 ) -> StreamingQuery:
     """Keep each complex's spells of curtailment, bridging breaks of up to `max_break_slots`.
 
-    A late row can fuse two spells, so the table, with its one row per spell, is replaced whole.
+    A batch's slots that were not curtailed before are merged into the sessions that they touch, so
+    a late row can fuse two of them.
     """
-    reach = f"{(max_break_slots + 1) * SLOT_MINUTES + 1} minutes"
-    sessions = (
-        where_present(complexes, COMPLEX_LABEL, INSTANT, REASON)
-        .select(name_key(COMPLEX_LABEL).alias(NAME_KEY), slot_no())
-        .withColumn("slot", slot_start(SLOT_NO))
-        .groupBy(NAME_KEY, F.session_window("slot", reach))
-        .agg(
-            F.min("slot").alias("started_at"),
-            slot_start(F.max(SLOT_NO) + 1).alias("ended_at"),
-            F.size(F.collect_set(SLOT_NO)).cast("long").alias("n_slots"),
-        )
-        .drop("session_window")
-    )
-    return target.start(sessions, lambda rows, _: target.table().replace(rows), "complete")
+    log, table = target.log("slots"), target.table(MONTH)
+
+    def add_batch(rows: DataFrame, number: int) -> None:
+        with cached(keyed_spellings(rows)) as spellings:
+            new = log.new_rows(NameKeys(spellings).attach(rows).drop(COMPLEX_LABEL), number)
+        add_slots(table, new, number, max_break_slots)
+
+    curtailed = where_present(complexes, COMPLEX_LABEL, INSTANT, REASON)
+    slots = curtailed.select(COMPLEX_LABEL, slot_start(slot_number(INSTANT)).alias(INSTANT))
+    return target.start(slots, caching(add_batch))
 
 
 def start_plant_freshness(
@@ -108,25 +95,12 @@ def start_plant_freshness(
     return target.start(newest, caching(replace), "complete")
 
 
-def _clean_offenders(raw: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The clean, dated rows that break a rule. Only they become state.
+def _offences(raw: DataFrame, rules: list[Rule], subject: Column) -> DataFrame:
+    """Each valid, dated row once per rule that it breaks.
 
-    Rows are tested with their measures filled, but compared for repeats as they came. Streaming
-    deduplication combines nothing before its shuffle, so a salted pass goes first.
+    Rows are tested with their measures filled; `row` keeps them as they came, to tell repeats by.
     """
     rows = feed_rows(drop_flagged(where_present(raw, INSTANT)))
-    offenders = fill_measures(rows.withColumn("_unfilled", F.struct("*"))).where(breaks_any(rules))
-    salted = offenders.select("_unfilled.*", (F.spark_partition_id() % _SALTS).alias("_salt"))
-    return fill_measures(salted.dropDuplicates().drop("_salt").dropDuplicates())
-
-
-def _upsert_alerts(table: Table, changed: DataFrame, _number: int) -> None:
-    """Rewrite the months with a changed alert. Changes are totals, so repeating this is safe."""
-    changed = changed.withColumn(MONTH, month_label(DAY))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        touched = stored.where(in_folders(MONTH, distinct_months(changed, MONTH)))
-        kept = null_safe_join(touched, changed, ["rule_name", "subject", DAY], "left_anti")
-        return changed.unionByName(kept)
-
-    table.update(merged, changed.schema)
+    broken = broken_rules(fill_measures(rows.withColumn("row", F.struct("*"))), rules)
+    as_text = F.to_json(F.col("row").dropFields(INSTANT)).alias("row")
+    return broken.select("rule_name", subject.alias("subject"), INSTANT, as_text)

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windlake.functions.instants import day_of
 from windlake.operators.cleaning import drop_flagged, fill_measures
-from windlake.operators.frames import union_all, where_present
+from windlake.operators.frames import cached, union_all, where_present
 from windlake.operators.joining import MATCH_KEYS
-from windlake.operators.name_keys import NameKeys
+from windlake.operators.name_keys import NameKeys, keyed_spellings
 from windlake.operators.scoping import portfolio_sightings
-from windlake.plans.row_log import Batch, RowLog
+from windlake.plans.row_log import days_of, in_batch
 from windlake.schema import (
     BATCH,
     CODE,
@@ -32,43 +32,40 @@ from windlake.schema import (
 )
 from windlake.session import in_parallel
 from windlake.streaming.runtime import StreamTarget, caching
+from windlake.streaming.totals import add_to_totals
 
 
 def start_cleaning(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append the clean rows of either feed. A repeat is dropped however late it comes."""
-    log, table = _log(target, "rows"), target.table(BATCH)
+    log, table = target.log("rows"), target.table(BATCH)
 
     def append(rows: DataFrame, number: int) -> None:
-        batch = Batch(number, rows)
-        new = log.add(batch, rows).where(batch.is_own)
-        table.put_batch(number, fill_measures(new.drop(BATCH, MONTH)))
+        table.put_batch(number, fill_measures(log.new_rows(rows, number)))
 
-    return target.start(drop_flagged(raw), append)
+    return target.start(drop_flagged(raw), caching(append))
 
 
 def start_daily_generation(
     plants: DataFrame, registry: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Keep each project's daily sum of verified MW. A late row corrects its own day."""
-    log, table = _log(target, "readings"), target.table(MONTH)
+    log, table = target.log("readings"), target.table(MONTH)
 
-    def refresh_months(rows: DataFrame, number: int) -> None:
-        days = (
-            fill_measures(log.add(Batch(number, rows), rows))
-            .groupBy(PROJECT, day_of(INSTANT).alias(DAY), MONTH)
-            .agg(F.count("*").alias("n_rows"), F.sum(VERIFIED).alias(TOTAL_MW))
+    def add_batch(rows: DataFrame, number: int) -> None:
+        new = fill_measures(log.new_rows(rows, number)).withColumns(
+            {DAY: day_of(INSTANT), "n_rows": F.lit(1), TOTAL_MW: F.col(VERIFIED)}
         )
-        table.replace_folders(days)
+        add_to_totals(table, new, number, [PROJECT], {"n_rows": F.sum, TOTAL_MW: F.sum})
 
     readings = where_present(portfolio_sightings(plants, registry), INSTANT)
-    return target.start(readings, refresh_months)
+    return target.start(readings, caching(add_batch))
 
 
 def start_restricted_readings(
     plants: DataFrame, complexes: DataFrame, registry: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Append each pair of a portfolio reading and a restriction on it, whichever arrives first."""
-    reading_log, restriction_log = _log(target, "readings"), _log(target, "restrictions")
+    reading_log, restriction_log = target.log("readings"), target.log("restrictions")
     table = target.table(BATCH)
     sides = {
         "reading": portfolio_sightings(plants, registry),
@@ -77,20 +74,22 @@ def start_restricted_readings(
 
     def append_pairs(rows: DataFrame, number: int) -> None:
         readings, restrictions = (where_present(rows, side).select(f"{side}.*") for side in sides)
-        batch, keys = in_parallel(
-            target.spark,
-            partial(Batch, number, readings, restrictions),
-            partial(NameKeys, readings, restrictions),
-        )
-        readings, restrictions = in_parallel(
-            target.spark,
-            partial(reading_log.add, batch, keys.matchable(readings)),
-            partial(restriction_log.add, batch, keys.matchable(restrictions)),
+        days = days_of(readings, restrictions)
+        with cached(keyed_spellings(readings, restrictions)) as spellings:
+            keys = NameKeys(spellings)
+            in_parallel(
+                target.spark,
+                partial(reading_log.add, in_batch(keys.matchable(readings), number), days),
+                partial(restriction_log.add, in_batch(keys.matchable(restrictions), number), days),
+            )
+        instants = readings.select(INSTANT).union(restrictions.select(INSTANT)).distinct()
+        left, right = (
+            log.read(days).join(instants, INSTANT, "left_semi")
+            for log in (reading_log, restriction_log)
         )
         # A pair belongs to the batch that brought the later of its two rows.
         pairs = (
-            batch.at_instants(readings)
-            .join(batch.at_instants(restrictions).withColumnRenamed(BATCH, "_other"), MATCH_KEYS)
+            left.join(right.withColumnRenamed(BATCH, "_other"), MATCH_KEYS)
             .where(F.greatest(BATCH, "_other") == number)
             .select(PROJECT, CODE, INSTANT, ESTIMATED, VERIFIED, LIMITED, REASON)
         )
@@ -98,7 +97,3 @@ def start_restricted_readings(
 
     both = union_all(rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
     return target.start(both, caching(append_pairs))
-
-
-def _log(target: StreamTarget, name: str) -> RowLog:
-    return RowLog(target.spark, f"{target.folder}/seen_{name}")

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from windlake.operators.frames import cached
+from windlake.plans.row_log import RowLog
 from windlake.schema import BATCH, MONTH, Feed
 from windlake.sources.tables import Table
 
@@ -60,6 +62,10 @@ class StreamTarget:
         """The job's table, for writing it in the given folders."""
         return Table(self.spark, f"{self.folder}/table", partition_by)
 
+    def log(self, name: str) -> RowLog:
+        """A memory of rows that the job has seen."""
+        return RowLog(self.spark, f"{self.folder}/seen_{name}")
+
     def read(self) -> DataFrame:
         """The job's stored rows."""
         return self.table().read().drop(BATCH, MONTH)
@@ -89,11 +95,8 @@ def caching(write: BatchWriter) -> BatchWriter:
     """Cache each batch for a writer that reads it several times. Lost blocks are recomputed."""
 
     def write_cached(rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             write(rows, number)
-        finally:
-            rows.unpersist()
 
     return write_cached
 
