@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 
 from windlake.catalogue import all_queries
 from windlake.errors import WindlakeError
+from windlake.operators.frames import cached
 from windlake.periods import FIRST_MONTH, LATEST_MONTH
+from windlake.plans.adoption import adopt_warehouse, plain_warehouse
 from windlake.plans.build import STAGES, run_build
+from windlake.plans.republished import follow_publisher
 from windlake.plans.totals import control_totals
 from windlake.quality.audit import COMPLETENESS_THRESHOLD, audit_warehouse
 from windlake.quality.files import landed_months
@@ -43,19 +46,43 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(_ROWS_SHOWN, truncate=False)
+        _show(result)
     return 0
 
 
+def _show(result: DataFrame) -> None:
+    with cached(result.limit(_ROWS_SHOWN + 1)) as head:
+        head.show(_ROWS_SHOWN, truncate=False)
+        if head.count() > _ROWS_SHOWN:
+            print("windlake: there are more rows; --output stores them all", file=sys.stderr)
+
+
 def _land(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Bring monthly files from the publisher's archive tables into the raw folders."""
     archive = Inputs(lake.spark, args.archive)
     return land_months(archive.files, archive.lines, lake.raw_root, args.start, args.end)
 
 
+def _follow(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Land and parse the new and republished CSV files of a publisher's folder."""
+    return follow_publisher(lake, args.publisher)
+
+
+def _adopt(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Check five plain Parquet tables from another writer and make them the warehouse."""
+    adopt_warehouse(plain_warehouse(lake.spark, args.source), lake)
+    return key_integrity(lake.warehouse())
+
+
 def _build(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Build and audit the warehouse from raw/<feed>/*.csv and registry.csv."""
-    run_build(lake, args.threshold, first_stage=args.from_stage, fresh_from=args.fresh_from)
+    run_build(
+        lake,
+        args.threshold,
+        first_stage=args.from_stage,
+        fresh_from=args.fresh_from,
+        formats=args.instant_format,
+    )
     return control_totals(lake)
 
 
@@ -131,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build, audit = add("build", _build), add("audit", _audit)
     build.add_argument("--from-stage", choices=STAGES, default=STAGES[0], help="resume from here")
+    build.add_argument("--instant-format", action="append", help="a Spark pattern; repeatable")
     for auditing in (build, audit):
         auditing.add_argument("--threshold", type=float, default=COMPLETENESS_THRESHOLD)
         auditing.add_argument("--fresh-from", type=date.fromisoformat, default=LATEST_MONTH)
@@ -143,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument("--start", help="inclusive; a date alone means midnight")
         report.add_argument("--end", help="inclusive; a date alone means midnight")
 
+    add("follow", _follow).add_argument("publisher", help="the folder with <feed>/*.csv")
+    add("adopt", _adopt).add_argument("source", help="the tables' folder, outside the root")
     add("projects", _projects)
     add("mapping", _mapping)
     add("rows", _rows)

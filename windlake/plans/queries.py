@@ -1,13 +1,16 @@
 """The build and maintenance jobs, each run on a folder of input tables into a temporary lake."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlake.functions.instants import midnight
+from windlake.functions.instants import LENIENT_FORMATS, midnight
 from windlake.operators import modeling
 from windlake.operators.cleaning import clean
+from windlake.operators.frames import union_all
 from windlake.operators.modeling import with_complex, with_plant
 from windlake.operators.scoping import (
     portfolio_placements,
@@ -21,6 +24,7 @@ from windlake.plans.build import model_stage, refresh_analytic, run_build
 from windlake.plans.history import complex_memberships
 from windlake.plans.incremental import MonthlyLoader
 from windlake.plans.merges import merge_plants, upsert_readings
+from windlake.plans.quarantine import LineStore
 from windlake.plans.steps import store, store_clean
 from windlake.plans.totals import control_totals
 from windlake.schema import (
@@ -28,6 +32,7 @@ from windlake.schema import (
     COMPLEX,
     COMPLEX_FK,
     ESTIMATED,
+    FEEDS,
     FILE_MONTH,
     LIMITED,
     MINUTE,
@@ -42,7 +47,9 @@ from windlake.schema import (
     TIME_ID,
     VERIFIED,
     WIND,
+    Feed,
 )
+from windlake.session import in_parallel
 from windlake.sources.inputs import Inputs
 from windlake.sources.lake import (
     CLEAN_COMPLEXES,
@@ -75,6 +82,23 @@ def land_monthly_files(
     return land_months(inputs.files, inputs.lines, lake.raw_root, first_month, last_month)
 
 
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    first_formats: Sequence[str] = ("yyyy-MM-dd HH:mm:ss",),
+    later_formats: Sequence[str] = LENIENT_FORMATS,
+) -> DataFrame:
+    """Load with one timestamp format, replay the quarantine with more; say what became of it."""
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+
+    def load_and_replay(feed: Feed) -> DataFrame:
+        lines = LineStore(lake, feed)
+        lines.load(inputs.files, inputs.lines, first_formats)
+        return lines.replay(later_formats)
+
+    return union_all(in_parallel(spark, *(partial(load_and_replay, feed) for feed in FEEDS)))
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole build and audit, and return the control totals of its ten tables."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
