@@ -1,6 +1,7 @@
 """The abusive words here are nonsense, made up for the test."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -66,6 +67,14 @@ def test_without_labels_everything_scores_zero(spark):
     assert_rows(score_categories(documents(spark, [(1, "blorgh")]), chain), [(1, 0, 0, 0, 0)])
 
 
+def test_the_sample_shrinks_to_its_budget_of_word_counts(spark):
+    docs, labels = labelled(3, 200)
+    known = literal_rows(spark, labels, LABELS_SCHEMA)
+    with patch("windlake.llm.toxicity.fit_logistic", wraps=fit_logistic) as fit:
+        fit_chain(documents(spark, docs), known, ["toxic"], max_entries=5000)
+    assert 4500 < len(fit.call_args.args[0].features) <= 5000
+
+
 def test_no_row_is_predicted_by_a_model_that_saw_its_label():
     rows = np.arange(400)
     fold_of, positive = rows % 4, rows < 100

@@ -94,7 +94,8 @@ def flag_contamination(
 
     That match is `item_id`, `coverage` and `reparameterised`: null, 0 and false for a clean row,
     and of the least id in a tie. Null and empty texts match nothing on either side. Rows with null
-    or repeated ids are each judged by their own text.
+    or repeated ids are each judged by their own whole text, and other columns are ignored. No
+    documents give no rows, and without items every row is clean.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "reparameterised"))
     findings = (

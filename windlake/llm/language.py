@@ -72,7 +72,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text decides, and all of it is read. A text that is null or has no letter is `und`
     with score 0, as is every text if no language was learned. A tie goes to the first language by
-    name. Rows with null or repeated ids are treated like any other.
+    name. Rows with null or repeated ids are treated like any other, other columns are ignored, and
+    an empty table gives no rows.
     """
     guess = per_text("lang string, score double", lambda: model.predict)
     return docs.select("doc_id", _has_letter().alias("readable"), guess.alias("guess")).select(

@@ -67,7 +67,8 @@ def plan_mix(
     positive weight gets nothing. No target exceeds `max_epochs` times its source; the excess goes
     to the others by weight. A source gives its target rounded to a whole word. Null texts have size
     0, and null or repeated ids change nothing. Rows equal in id and text move as one: at a cut they
-    share the remaining words evenly, rounded down. Reruns agree on any partitioning.
+    share the remaining words evenly, rounded down. Reruns agree on any partitioning. Long texts
+    are counted whole, other columns are ignored, and an empty table gives an empty mix.
     """
     sizes = stored(docs.select("doc_id", *_measure(seed)), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -64,7 +64,8 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
 
     The component is the least id that chains of links reach; it is null only if all its ids are.
     Null and empty texts have the fingerprint 0 and link like any other. Rows with a repeated id
-    are each placed by their own text.
+    are each placed by their own whole text. Other columns are ignored, and an empty table gives no
+    rows.
     """
     return _with_first_member(docs, rules).select(
         "doc_id",

@@ -61,7 +61,7 @@ def search_neighbours(
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number,
     take no part. Shorter vectors are padded with zeros. Of several vectors with one id the least
-    counts. Without queries or candidates the result is empty.
+    counts. Other columns are ignored. Without queries or candidates the result is empty.
     """
     points = stored(_usable(vectors, is_query), "vectors")
     dimensions, any_query = points.agg(F.max(F.size("embedding")), F.max("asks")).first()

@@ -168,8 +168,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """The rows with the personal data in `text` replaced. Nothing is shuffled.
 
     Values that fail their check (Luhn, mod 97, ranges, the calendar) and all other text and columns
-    stay as they are. Null stays null, and ids play no part. Whoever has the key, or a query plan
-    made with it, can undo the replacement.
+    stay as they are. Null and empty texts stay too, long ones are read whole, ids and repeats play
+    no part, and an empty table gives no rows. Whoever has the key, or a query plan made with it,
+    can undo the replacement.
     """
     return docs.withColumn("text", _rewrite(Feistel(key)).text)
 

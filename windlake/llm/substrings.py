@@ -67,7 +67,8 @@ def remove_repeated_spans(
     [start, end) ranges of words, and each takes the white space after it along.
 
     A null text stays null and has no words. Rows with the same id do not cut each other, and a row
-    with a null id neither cuts nor is cut.
+    with a null id neither cuts nor is cut. Long texts are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     spans = repeated_spans(docs, min_words, sharding)
     per_row = spans.groupBy("doc_id", "digest").agg(

@@ -73,7 +73,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
 
     Words are separated by ASCII white space and may have any length. A word that the vocabulary
     (see `read_vocabulary`) cannot spell is one unknown token. Null and empty texts count 0, and
-    rows with null or repeated ids are counted like any other.
+    rows with null or repeated ids are counted like any other. Other columns are ignored, and an
+    empty table gives no rows.
     """
     automaton = PieceAutomaton(vocabulary)
 

@@ -66,14 +66,18 @@ def fit_chain(
     *,
     folds: int = 4,
     max_rows: int = 10_000,
+    max_entries: int = 1 << 23,
 ) -> ClassifierChain:
     """Train on a sample of at most `max_rows` labelled documents.
 
+    Each is read whole. If they are very long, fewer are drawn, so that the sample has at most
+    `max_entries` word counts. Without labelled rows every category scores 0.
+
     `labels` has `doc_id` and a 0/1 column per category. A null label leaves the document out of
     that category's training, of conflicting labels 1 wins, and a null id matches nothing. Of
     several texts with one id the least is used. Equal texts share a fold.
     """
-    sample = _training_sample(docs, labels, categories, folds, max_rows)
+    sample = _within_budget(_examples(docs, labels, categories, folds, max_rows), max_entries)
     words = WordCounts(
         pc.list_parent_indices(sample["features"]).to_numpy().astype(np.int32),
         pc.list_flatten(sample["features"]).to_numpy(),
@@ -115,7 +119,8 @@ def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """Per input row: `doc_id` and `p_<category>` for each category. Nothing is shuffled.
 
     Null and empty texts score 0, as does a category without positive examples. Rows with null or
-    repeated ids are scored like any other.
+    repeated ids are scored like any other, long texts are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     scored = docs.select("doc_id", chain.probabilities().alias("p"))
     columns = (F.col("p")[place].alias(f"p_{name}") for place, name in enumerate(chain.models))
@@ -125,13 +130,13 @@ def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 def drop_category(
     docs: DataFrame, chain: ClassifierChain, category: str, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose probability of `category` is below the threshold."""
+    """The rows, with all columns unchanged, that score below the threshold in `category`."""
     return docs.where(chain.probabilities()[list(chain.models).index(category)] < threshold)
 
 
-def _training_sample(
+def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, max_rows: int
-) -> pa.Table:
+) -> DataFrame:
     truths = F.array(*(F.coalesce(F.max(F.col(c).cast("int")), F.lit(-1)) for c in categories))
     known = labels.groupBy("doc_id").agg(truths.alias("truths")).where(F.array_max("truths") >= 0)
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -148,7 +153,15 @@ def _training_sample(
         F.floor(ticket("text") * folds).alias("fold"),
         per_text(_FEATURES_TYPE, _featurizer).alias("read"),
     )
-    return featurized.select("doc_id", "truths", "fold", "read.*").toArrow().sort_by("doc_id")
+    return stored(featurized.select("doc_id", "truths", "fold", "read.*"), "examples")
+
+
+def _within_budget(examples: DataFrame, max_entries: int) -> pa.Table:
+    """Collect examples in the order in which they were drawn, for as long as they fit."""
+    drawn = sorted(examples.select(ticket("doc_id"), F.size("features")).collect())
+    fitting = np.searchsorted(np.cumsum([size for _, size in drawn]), max_entries, side="right")
+    first_left_out = drawn[fitting][0] if fitting < len(drawn) else 1.0
+    return examples.where(ticket("doc_id") < first_left_out).toArrow().sort_by("doc_id")
 
 
 def _featurizer() -> Callable[[bytes], _Features]:
