@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from windlake.llm.frames import bounded_sample, ticket
+from windlake.llm.frames import bounded_sample, stored, ticket
 from windlake.llm.logistic import FEATURE_BITS, LinearModel, WordCounts, fit_logistic, sigmoid
 from windlake.llm.tasks import WORD_CACHE_SIZE, per_text
 
