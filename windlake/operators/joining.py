@@ -8,18 +8,7 @@ from windlake.operators.cleaning import clean, distinct_valid_readings
 from windlake.operators.frames import null_safe_join, where_present
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.scoping import portfolio_placements, portfolio_rows, scope_plants
-from windlake.schema import (
-    CODE,
-    INSTANT,
-    LIMITED,
-    MONTH,
-    NAME_KEY,
-    REASON,
-    REFERENCE,
-    STATE,
-    VERIFIED,
-    WIND,
-)
+from windlake.schema import INSTANT, LIMITED, MONTH, NAME_KEY, REASON, REFERENCE, STATE
 
 # The instant comes first: names share long prefixes, which makes them slow to sort by.
 MATCH_KEYS = [INSTANT, NAME_KEY]
@@ -39,7 +28,7 @@ def attach_restrictions(portfolio: DataFrame, complexes: DataFrame) -> DataFrame
     are spread by a salt instead, and only undated complex rows are copied to meet them.
     """
     n_salts = F.when(F.isnull(INSTANT), _UNDATED_SALTS).otherwise(1)
-    salt = F.when(F.isnull(INSTANT), F.pmod(F.hash(CODE, WIND, VERIFIED), _UNDATED_SALTS))
+    salt = F.when(F.isnull(INSTANT), F.pmod(F.hash(*portfolio.columns), _UNDATED_SALTS))
     readings = portfolio.drop(*_FROM_COMPLEX).withColumn("_salt", salt.otherwise(0))
     salts = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     partners = complexes.select(*MATCH_KEYS, *_FROM_COMPLEX, salts)

@@ -68,8 +68,8 @@ def build_model(analytic: DataFrame, keys_from: Warehouse | None = None) -> Mode
     attributes = materialize(elect_attributes(facts), "attributes")
     complexes, plants = in_parallel(
         spark,
-        lambda: _numbered_complexes(attributes, keys_from and keys_from.complexes),
-        lambda: _numbered_plants(attributes, keys_from and keys_from.plants),
+        lambda: _elected_complexes(attributes, keys_from and keys_from.complexes),
+        lambda: _elected_plants(attributes, keys_from and keys_from.plants),
     )
     builders = {
         TIME_DIMENSION: lambda: time_dimension(facts),
@@ -137,6 +137,16 @@ def restriction_fact(facts: DataFrame, complexes: DataFrame) -> DataFrame:
     return keyed.select(TIME_FK, COMPLEX_FK, LIMITED, REFERENCE, REASON).distinct()
 
 
+def number_plants(plants: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Add the plant key. A project's new keys are consecutive, so its reports skip other facts."""
+    return _with_keys(plants, [PROJECT, CODE], PLANT_ID, known)
+
+
+def number_complexes(complexes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Add the complex key."""
+    return _with_keys(complexes, [COMPLEX], COMPLEX_ID, known)
+
+
 def with_plant(rows: DataFrame, plants: DataFrame) -> DataFrame:
     """Follow the rows' plant key into `plants`, a table that has the plant dimension's key."""
     return rows.join(plants, F.col(PLANT_FK) == F.col(PLANT_ID))
@@ -147,7 +157,7 @@ def with_complex(rows: DataFrame, complexes: DataFrame) -> DataFrame:
     return rows.join(complexes, F.col(COMPLEX_FK) == F.col(COMPLEX_ID))
 
 
-def _numbered_complexes(attributes: DataFrame, known: DataFrame | None) -> DataFrame:
+def _elected_complexes(attributes: DataFrame, known: DataFrame | None) -> DataFrame:
     def winner(kind: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col("winner"))).alias(ATTRIBUTES[kind][1])
 
@@ -156,15 +166,14 @@ def _numbered_complexes(attributes: DataFrame, known: DataFrame | None) -> DataF
         .groupBy(F.col("subject").alias(COMPLEX))
         .agg(winner("complex_states"), winner("complex_subsystems"))
     )
-    return _with_keys(complexes, [COMPLEX], COMPLEX_ID, known)
+    return number_complexes(complexes, known)
 
 
-def _numbered_plants(attributes: DataFrame, known: DataFrame | None) -> DataFrame:
+def _elected_plants(attributes: DataFrame, known: DataFrame | None) -> DataFrame:
     plants = attributes.where(F.col("kind") == "plant_complexes").select(
         F.col("subject").alias(CODE), PROJECT, F.col("winner").alias(COMPLEX)
     )
-    # A project's keys are consecutive, so its reports can skip the facts of all other projects.
-    return _with_keys(plants, [PROJECT, CODE], PLANT_ID, known)
+    return number_plants(plants, known)
 
 
 def _with_keys(rows: DataFrame, order: list[str], key: str, known: DataFrame | None) -> DataFrame:

@@ -5,13 +5,24 @@ to the facts, drop other owners' rows before the first shuffle, and compute only
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from windlake.operators.cleaning import clean
 from windlake.operators.frames import where_present
-from windlake.operators.joining import analytic_rows
-from windlake.operators.modeling import Model, build_model
-from windlake.plans.steps import store_model
+from windlake.operators.joining import analytic_rows, attach_restrictions
+from windlake.operators.modeling import (
+    Model,
+    build_model,
+    generation_fact,
+    number_complexes,
+    number_plants,
+    restriction_fact,
+)
+from windlake.operators.name_keys import NameKeys
+from windlake.operators.scoping import portfolio_placements, portfolio_rows, portfolio_sightings
+from windlake.plans.steps import store, store_model
 from windlake.schema import (
     CODE,
     COMPLEX,
@@ -28,8 +39,15 @@ from windlake.schema import (
     WIND,
     Feed,
 )
+from windlake.session import in_parallel
 from windlake.sources.inputs import Inputs
-from windlake.sources.lake import GENERATION_FACT, RESTRICTION_FACT, Lake, Warehouse
+from windlake.sources.lake import (
+    GENERATION_FACT,
+    PLANT_DIMENSION,
+    RESTRICTION_FACT,
+    Lake,
+    Warehouse,
+)
 from windlake.sources.scratch import materialize
 
 _DIMENSION_COLUMNS = (CODE, PROJECT, COMPLEX, STATE, SUBSYSTEM, INSTANT)
@@ -51,16 +69,55 @@ def stored_warehouse(inputs: Inputs, *tables: str) -> Warehouse:
     return lake.warehouse()
 
 
+def stored_generation(inputs: Inputs) -> Warehouse:
+    """Store the generation fact and each plant's key, code and project; all that its reports read.
+
+    The keys are known before the join, so its rows are written once, as facts.
+    """
+    dated, placements, keys, hosts = _before_the_join(inputs)
+    plants = number_plants(placements.select(CODE, PROJECT).distinct())
+    joined = attach_restrictions(keys.attach(portfolio_rows(dated, inputs.registry)), hosts)
+    facts = generation_fact(joined, plants)
+    return _stored(inputs.spark, {PLANT_DIMENSION: plants, GENERATION_FACT: facts})
+
+
+def stored_restrictions(inputs: Inputs) -> Warehouse:
+    """Store the restriction fact alone. One reading per complex and instant suffices for it."""
+    dated, placements, keys, hosts = _before_the_join(inputs)
+    complexes = number_complexes(placements.select(COMPLEX).distinct())
+    seen = portfolio_sightings(dated, inputs.registry).select(COMPLEX, INSTANT).distinct()
+    facts = restriction_fact(attach_restrictions(keys.attach(seen), hosts), complexes)
+    return _stored(inputs.spark, {RESTRICTION_FACT: facts})
+
+
 def model_of_feeds(
     feeds: Mapping[Feed, DataFrame],
     registry: DataFrame,
     tables: Sequence[str],
     keys_from: Warehouse | None = None,
 ) -> Model:
-    """Model the raw feeds, with the facts among `tables`; see `build_model` for `keys_from`."""
+    """Model the raw feeds, with the facts among `tables`; see `build_model` for `keys_from`.
+
+    Facts and dimension values both come from the joined rows, so these are stored in between.
+    """
     plants, complexes = (where_present(feeds[feed], INSTANT) for feed in FEEDS)
     rows = analytic_rows(plants, complexes, registry)
     measures = [column for table in tables for column in _FACT_COLUMNS.get(table, ())]
     if measures:
         rows = materialize(rows.select(*_DIMENSION_COLUMNS, *measures), "analytic")
     return build_model(rows, keys_from)
+
+
+def _before_the_join(inputs: Inputs) -> tuple[DataFrame, DataFrame, NameKeys, DataFrame]:
+    """The dated plant rows, the owner's placements in them, name keys, and clean host rows."""
+    plants, complexes = (where_present(rows, INSTANT) for rows in inputs.feeds.values())
+    placements = materialize(portfolio_placements(plants, inputs.registry), "placements")
+    keys = NameKeys.of(placements, complexes)
+    return plants, placements, keys, keys.attach(clean(keys.hosts(complexes)))
+
+
+def _stored(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Warehouse:
+    lake, unstored = Lake.temporary(spark), Warehouse(spark, tables.get)
+    writes = (partial(store, unstored.as_stored(name), lake.table(name)) for name in tables)
+    in_parallel(spark, *writes)
+    return lake.warehouse()

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windlake.operators.scoping import portfolio_placements, portfolio_rows
-from windlake.plans.adhoc import modelled_warehouse, stored_warehouse
+from windlake.plans.adhoc import (
+    modelled_warehouse,
+    stored_generation,
+    stored_restrictions,
+    stored_warehouse,
+)
 from windlake.reports.bounds import Bound
 from windlake.reports.generation import DAILY, MONTHLY, energy_rollup, project_generation
 from windlake.reports.projects import plant_mapping, project_locations, project_row_counts
@@ -28,7 +33,7 @@ def project_generation_monthly(
     spark: SparkSession, data_dir: str, project: str = "zef", start: Bound = None, end: Bound = None
 ) -> DataFrame:
     """One project's verified generation per month."""
-    warehouse = stored_warehouse(Inputs(spark, data_dir), GENERATION_FACT, PLANT_DIMENSION)
+    warehouse = stored_generation(Inputs(spark, data_dir))
     return project_generation(warehouse, project, start, end, MONTHLY)
 
 
@@ -40,13 +45,13 @@ def project_generation_daily(
     end: Bound = "2026-03-02",
 ) -> DataFrame:
     """One project's verified generation per day within a period."""
-    warehouse = stored_warehouse(Inputs(spark, data_dir), GENERATION_FACT, PLANT_DIMENSION)
+    warehouse = stored_generation(Inputs(spark, data_dir))
     return project_generation(warehouse, project, start, end, DAILY)
 
 
 def restriction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restricted hours and lost energy by reason, over the whole portfolio."""
-    return restrictions_by_reason(stored_warehouse(Inputs(spark, data_dir), RESTRICTION_FACT))
+    return restrictions_by_reason(stored_restrictions(Inputs(spark, data_dir)))
 
 
 def project_restriction_summary(

@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,11 +29,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    # Measures hardly repeat, so building dictionaries of them only slows a short-lived table down.
+    parquet_writer(rows, "append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer that builds no dictionaries of measures, which hardly repeat."""
     measures = [name for name, kind in rows.dtypes if kind == "double"]
     options = {f"parquet.enable.dictionary#{name}": False for name in measures}
-    rows.write.mode("append").options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.write.mode(mode).options(**options)
 
 
 def literal_rows(

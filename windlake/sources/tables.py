@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from windlake.errors import MissingTableError
 from windlake.sources import filesystem
-from windlake.sources.scratch import literal_rows
+from windlake.sources.scratch import literal_rows, parquet_writer
 
 _SCHEMA_FILE = "_schema.json"
 _READY_FILE = "_READY"
@@ -96,7 +96,7 @@ class Table:
         self._record_schema(rows.schema)
         # An attempt number of its own keeps the commit from adopting the files of a dead write.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer = self._arranged(rows).write.mode("append").options(**attempt)
+        writer = parquet_writer(self._arranged(rows), "append").options(**attempt)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def put_batch(self, batch: int, rows: DataFrame) -> None:
@@ -199,5 +199,5 @@ def in_folders(column: str, values: Collection[str | None]) -> Column:
 
 
 def _overwriter(rows: DataFrame, partition_by: Collection[str], mode: str) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer = parquet_writer(rows, "overwrite").option("partitionOverwriteMode", mode)
     return writer.partitionBy(*partition_by) if partition_by else writer
