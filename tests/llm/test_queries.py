@@ -12,6 +12,7 @@ import pytest
 from tests.support import assert_same_table, sample_folder
 from windlake.catalogue import sql_definition
 from windlake.llm import queries
+from windlake.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,13 @@ def test_the_secret_digest_covers_the_pattern_spans(spark, folder):
         base = [span for span in row.spans.split(",") if span and not span.startswith("random")]
         assert len(base) == row.n_assign + row.n_access + row.n_hex
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
+def test_the_command_line_stores_the_documents_that_hold_a_whole_item(spark, folder, tmp_path):
+    main(["benchmark_contamination", folder, str(tmp_path / "result")])
+    flags = pd.read_parquet(tmp_path / "result")
+    docs = pd.read_parquet(f"{folder}/documents.parquet").merge(flags)
+    items = pd.read_parquet(f"{folder}/benchmark.parquet").text.str.casefold()
+    leaked = docs.text.str.casefold().map(lambda text: any(item in text for item in items))
+    assert leaked.any() and docs.contaminated[leaked].all()
+    assert docs.contaminated[~leaked].mean() < 0.005
