@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from windlake.operators.modeling import with_complex, with_plant
 from windlake.periods import LATEST_MONTH
 from windlake.schema import CODE, COMPLEX, MINUTE, PLANT_FK, PROJECT, TIME_FK, WIND
 from windlake.sources.lake import TIME_DIMENSION, WAREHOUSE_TABLES, Warehouse
-from windlake.sources.scratch import literal_rows
+from windlake.sources.scratch import literal_rows, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -36,12 +37,13 @@ def audit_warehouse(
     No failure stops the other checks. A table that cannot be loaded gives a failed `load` row in
     place of the checks that need it.
     """
+    tallies = cache(lambda: materialize(_plant_tallies(warehouse), "plant-tallies"))
     checks: list[Callable[[], DataFrame]] = [
         lambda: check_columns(warehouse.generation, REQUIRED_COLUMNS),
         lambda: check_freshness(warehouse.times, fresh_from),
-        lambda: check_rules(_with_required_columns(warehouse.generation), plant_rules()),
-        lambda: check_rules(warehouse.restrictions, complex_rules()),
-        lambda: check_completeness(warehouse, threshold),
+        lambda: check_rules(tallies(), plant_rules()),
+        lambda: check_rules(warehouse.restrictions.agg(*_counts(complex_rules())), complex_rules()),
+        lambda: check_completeness(_project_completeness(warehouse, tallies(), threshold)),
     ]
     findings = [check_loadable(warehouse)]
     for check in checks:
@@ -77,17 +79,16 @@ def check_freshness(times: DataFrame, fresh_from: date) -> DataFrame:
     return _findings(latest, "freshness", F.lit(TIME_DIMENSION), time_key("latest"), fresh)
 
 
-def check_rules(facts: DataFrame, rules: list[Rule]) -> DataFrame:
-    """How many facts break each rule, counted in one pass."""
-    counts = facts.agg(*(F.count_if(rule.broken).alias(rule.name) for rule in rules))
+def check_rules(tallies: DataFrame, rules: list[Rule]) -> DataFrame:
+    """How many facts break each rule, from partial counts in a column per rule."""
+    counts = tallies.agg(*(F.sum(rule.name).alias(rule.name) for rule in rules)).fillna(0)
     per_rule = counts.unpivot([], counts.columns, "rule_name", "violations")
     violations = F.col("violations")
     return _findings(per_rule, "rule", F.col("rule_name"), violations, violations == 0)
 
 
-def check_completeness(warehouse: Warehouse, threshold: float) -> DataFrame:
-    """Each project's unrounded completeness, and whether it reaches the threshold."""
-    projects = completeness(warehouse, threshold)
+def check_completeness(projects: DataFrame) -> DataFrame:
+    """Each project's unrounded `completeness`, and whether it reaches the threshold."""
     share = percent("received", "expected")
     return _findings(projects, "completeness", F.col(PROJECT), share, ~F.col("alert"))
 
@@ -98,10 +99,23 @@ def completeness(warehouse: Warehouse, threshold: float = COMPLETENESS_THRESHOLD
     Revised readings count as facts of their own, and a plant that never reported is not expected.
     `windlake.quality.readings.daily_completeness` has neither blind spot.
     """
+    return _project_completeness(warehouse, _plant_tallies(warehouse), threshold)
+
+
+def _plant_tallies(warehouse: Warehouse) -> DataFrame:
+    """Each plant's `count` of facts and of violations per rule, from one scan."""
+    per_plant = _with_required_columns(warehouse.generation).groupBy(PLANT_FK)
+    return per_plant.agg(F.count("*").alias("count"), *_counts(plant_rules()))
+
+
+def _counts(rules: list[Rule]) -> list[Column]:
+    return [F.count_if(rule.broken).alias(rule.name) for rule in rules]
+
+
+def _project_completeness(warehouse: Warehouse, tallies: DataFrame, threshold: float) -> DataFrame:
     grid_points = warehouse.times.agg(slot_count(F.min(MINUTE), F.max(MINUTE))).scalar()
-    per_plant = _with_required_columns(warehouse.generation).groupBy(PLANT_FK).count()
     return (
-        with_plant(per_plant, warehouse.plants)
+        with_plant(tallies, warehouse.plants)
         .groupBy(PROJECT)
         .agg(F.count("*").alias("n_plants"), F.sum("count").alias("received"))
         .select(PROJECT, (F.col("n_plants") * grid_points).alias("expected"), "received")

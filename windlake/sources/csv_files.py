@@ -51,7 +51,8 @@ def consolidate(
     the timestamp formats of `parse_instant`.
     """
     files = list_csv_files(spark, folder)
-    lines = materialize(parse_files(spark, files, feed, formats), f"parsed-{feed.name}")
+    parsed = parse_files(spark, files, feed, formats)
+    lines = materialize(parsed, f"parsed-{feed.name}", folders_by=[CAUSE, IS_HEADER])
     n_rejected = quarantine.replace(rejected(lines), n=F.count("*"))["n"]
     level = logging.WARNING if n_rejected or not files else logging.INFO
     logger.log(level, "%s: read %d files, quarantined %d lines", feed.name, len(files), n_rejected)

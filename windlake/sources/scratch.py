@@ -21,16 +21,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, _shared_folder(spark), f"windlake-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, store them in scratch space and read them back.
 
     Unlike a cache, the stored copy survives the loss of executors and cuts the lineage. It also
     gives Spark the true size of the rows, so a later join broadcasts them only if they are small.
+    With `folders_by`, a reader that filters on these columns opens only its own part.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    parquet_writer(rows, "append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parquet_writer(rows, "append").parquet(path, partitionBy=list(folders_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if folders_by else stored
 
 
 def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:

@@ -16,7 +16,6 @@ from windlake.sources.scratch import literal_rows, parquet_writer
 
 _SCHEMA_FILE = "_schema.json"
 _READY_FILE = "_READY"
-_APPLIED_FILE = "_APPLIED"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # So many consecutive values of a table's first sort column are written by the same task.
@@ -140,14 +139,13 @@ class Table:
 
     def recover(self) -> None:
         """Finish an update whose content is complete but not yet in place, if there is one."""
-        ready, applied = (f"{self._pending.path}/{name}" for name in (_READY_FILE, _APPLIED_FILE))
-        if not filesystem.exists(self.spark, ready) or filesystem.exists(self.spark, applied):
-            return
-        if emptied := filesystem.first_line(self.spark, ready):
+        # The marker lists the folders to empty, and is itself emptied once the update is in place.
+        ready = f"{self._pending.path}/{_READY_FILE}"
+        if emptied := self._record(ready):
             write = self.replace_folders if self.partition_by else self.replace
             write(self._pending.read())
             self.clear_folders(json.loads(emptied))
-            filesystem.write_text(self.spark, applied, "")
+            filesystem.write_text(self.spark, ready, "")
 
     @property
     def _pending(self) -> "Table":
@@ -181,10 +179,13 @@ class Table:
             filesystem.write_text(self.spark, f"{self.path}/{_SCHEMA_FILE}", schema.json())
 
     def _recorded_schema(self) -> StructType | None:
-        path = f"{self.path}/{_SCHEMA_FILE}"
-        record = filesystem.exists(self.spark, path) and filesystem.first_line(self.spark, path)
+        record = self._record(f"{self.path}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(record)) if record else None
 
+    def _record(self, path: str) -> str:
+        is_there = filesystem.exists(self.spark, path)
+        return filesystem.first_line(self.spark, path) if is_there else ""
+
 
 def folder_values(rows: DataFrame, period: Column | str) -> list[str | None]:
     """The days or months that occur in the rows, as text. The calendar bounds their number."""
