@@ -18,10 +18,6 @@ _STARTUP_SETTINGS = {
 _UNLESS_CONFIGURED = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hash instead of sorting where every partition of one side has turned out small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Write rows to a few folders at once instead of sorting them by folder first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A megabyte of these tables is about 100,000 rows, which is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
     # Let a small cached batch shrink to a few partitions, like any other shuffle.

@@ -19,7 +19,7 @@ _READY_FILE = "_READY"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # So many consecutive values of a table's first sort column are written by the same task.
-_KEYS_PER_BAND = 256
+_KEYS_PER_BAND = 32
 
 
 @dataclass(frozen=True)
