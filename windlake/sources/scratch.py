@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,16 +30,12 @@ def materialize(rows: DataFrame, label: str, folders_by: Sequence[str] = ()) ->
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    parquet_writer(rows, "append").parquet(path, partitionBy=list(folders_by) or None)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if folders_by else stored
-
-
-def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer that builds no dictionaries of measures, which hardly repeat."""
+    # Measures hardly repeat, so building dictionaries of them only slows a short-lived table down.
     measures = [name for name, kind in rows.dtypes if kind == "double"]
     options = {f"parquet.enable.dictionary#{name}": False for name in measures}
-    return rows.write.mode(mode).options(**options)
+    rows.write.mode("append").options(**options).parquet(path, partitionBy=list(folders_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if folders_by else stored
 
 
 def literal_rows(
