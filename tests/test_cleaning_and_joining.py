@@ -10,7 +10,7 @@ from tests.support import (
     rows_of,
 )
 from windlake.operators.cleaning import clean
-from windlake.operators.joining import analytic_rows
+from windlake.operators.joining import analytic_rows, join_sides, once_per_partner, repeated_keys
 from windlake.operators.modeling import build_model
 from windlake.operators.scoping import scope_complexes, scope_plants
 from windlake.plans.steps import CleaningReport, store_clean
@@ -90,6 +90,27 @@ def test_the_join_keeps_multiplies_and_matches_nulls(spark):
     assert rows_of(join_outcome(plants, complexes, registry)) == [(3, 4, True, 1, 25.0)]
 
 
+def test_repeated_keys_alone_multiply_the_readings_like_the_whole_join(spark):
+    names = {1: "Revised", 2: "Single", 3: "Unmatched", 4: None}
+    plants = plant_feed(spark, *(reading(plant, name=name) for plant, name in names.items()))
+    complexes = complex_feed(
+        spark,
+        restriction(name="REVISED", limited=None),
+        restriction(name="REVISED", limited=0.0),
+        restriction(name="Re-vised", limited=0.0),
+        restriction(name="SINGLE"),
+        restriction(name="SINGLE", month="2026-03"),
+        restriction(name=None, limited=1.0),
+        restriction(name=None, limited=2.0),
+    )
+    registry = registry_of(spark, dict.fromkeys(names, "A"))
+    portfolio, hosts = join_sides(plants, complexes, registry)
+    expected = [(code(plant),) for plant in (1, 1, 1, 2, 3, 4, 4)]
+    assert_rows(repeated_keys(hosts).drop(INSTANT), [("REVISED", 3), (None, 2)])
+    assert_rows(once_per_partner(portfolio, repeated_keys(hosts)).select(CODE), expected)
+    assert_rows(analytic_rows(plants, complexes, registry).select(CODE), expected)
+
+
 def test_extra_plant_columns_do_not_confuse_the_join(spark):
     plants = plant_feed(spark, reading())
     plants = plants.selectExpr("*", f"'Plant 1' AS {COMPLEX_LABEL}", f"'CEARA' AS {STATE}")

@@ -36,6 +36,22 @@ def attach_restrictions(portfolio: DataFrame, complexes: DataFrame) -> DataFrame
     return joined.drop(NAME_KEY, "_salt").withColumn(MONTH, month_label(INSTANT))
 
 
+def repeated_keys(complexes: DataFrame) -> DataFrame:
+    """Each name key and instant that several complex rows share, with its number of `partners`."""
+    return complexes.groupBy(*MATCH_KEYS).agg(F.count("*").alias("partners")).where("partners > 1")
+
+
+def once_per_partner(portfolio: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of `attach_restrictions` without the columns that it adds.
+
+    A reading with one partner or none comes out once either way, so only the `repeated_keys` are
+    joined. They are a small part of the complex feed.
+    """
+    joined = null_safe_join(portfolio, repeated, MATCH_KEYS, "left")
+    copies = F.explode(F.sequence(F.lit(1), F.coalesce("partners", F.lit(1))))
+    return joined.withColumn("_copy", copies).drop(NAME_KEY, "partners", "_copy")
+
+
 def analytic_rows(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows of the analytic table, straight from the raw feeds."""
     return attach_restrictions(*join_sides(plants, complexes, registry))
@@ -49,8 +65,12 @@ def join_sides(
     Other owners' plants and complexes are dropped before the first shuffle.
     """
     keys = NameKeys.of(portfolio_placements(plants, registry), complexes)
-    hosts = clean(keys.hosts(complexes))
-    return keys.attach(portfolio_rows(plants, registry)), keys.attach(hosts)
+    return keys.attach(portfolio_rows(plants, registry)), clean_hosts(complexes, keys)
+
+
+def clean_hosts(complexes: DataFrame, keys: NameKeys) -> DataFrame:
+    """The clean rows of the complexes that host a plant known to `keys`, with `name_key`."""
+    return keys.attach(clean(keys.hosts(complexes)))
 
 
 def is_unmatched() -> Column:

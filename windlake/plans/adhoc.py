@@ -9,9 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windlake.operators.cleaning import clean
 from windlake.operators.frames import where_present
-from windlake.operators.joining import analytic_rows, attach_restrictions
+from windlake.operators.joining import (
+    analytic_rows,
+    attach_restrictions,
+    clean_hosts,
+    once_per_partner,
+    repeated_keys,
+)
 from windlake.operators.modeling import (
     Model,
     build_model,
@@ -22,7 +27,7 @@ from windlake.operators.modeling import (
 )
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.scoping import portfolio_placements, portfolio_rows, portfolio_sightings
-from windlake.plans.steps import store, store_model
+from windlake.plans.steps import store_model, store_table
 from windlake.schema import (
     CODE,
     COMPLEX,
@@ -74,20 +79,31 @@ def stored_generation(inputs: Inputs) -> Warehouse:
 
     The keys are known before the join, so its rows are written once, as facts.
     """
-    dated, placements, keys, hosts = _before_the_join(inputs)
-    plants = number_plants(placements.select(CODE, PROJECT).distinct())
-    joined = attach_restrictions(keys.attach(portfolio_rows(dated, inputs.registry)), hosts)
+    readings, complexes, placements = _dated_feeds(inputs)
+
+    def joined_readings() -> DataFrame:
+        keys = NameKeys.of(placements, complexes)
+        repeated = materialize(repeated_keys(clean_hosts(complexes, keys)), "repeated-keys")
+        return once_per_partner(keys.attach(portfolio_rows(readings, inputs.registry)), repeated)
+
+    numbering = partial(number_plants, placements.select(CODE, PROJECT).distinct())
+    joined, plants = in_parallel(inputs.spark, joined_readings, numbering)
     facts = generation_fact(joined, plants)
     return _stored(inputs.spark, {PLANT_DIMENSION: plants, GENERATION_FACT: facts})
 
 
 def stored_restrictions(inputs: Inputs) -> Warehouse:
     """Store the restriction fact alone. One reading per complex and instant suffices for it."""
-    dated, placements, keys, hosts = _before_the_join(inputs)
-    complexes = number_complexes(placements.select(COMPLEX).distinct())
-    seen = portfolio_sightings(dated, inputs.registry).select(COMPLEX, INSTANT).distinct()
-    facts = restriction_fact(attach_restrictions(keys.attach(seen), hosts), complexes)
-    return _stored(inputs.spark, {RESTRICTION_FACT: facts})
+    readings, complexes, placements = _dated_feeds(inputs)
+
+    def joined_sightings() -> DataFrame:
+        keys = NameKeys.of(placements, complexes)
+        seen = portfolio_sightings(readings, inputs.registry).select(COMPLEX, INSTANT).distinct()
+        return attach_restrictions(keys.attach(seen), clean_hosts(complexes, keys))
+
+    numbering = partial(number_complexes, placements.select(COMPLEX).distinct())
+    joined, numbered = in_parallel(inputs.spark, joined_sightings, numbering)
+    return _stored(inputs.spark, {RESTRICTION_FACT: restriction_fact(joined, numbered)})
 
 
 def model_of_feeds(
@@ -108,16 +124,14 @@ def model_of_feeds(
     return build_model(rows, keys_from)
 
 
-def _before_the_join(inputs: Inputs) -> tuple[DataFrame, DataFrame, NameKeys, DataFrame]:
-    """The dated plant rows, the owner's placements in them, name keys, and clean host rows."""
+def _dated_feeds(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The dated rows of both feeds, and the owner's placements in them."""
     plants, complexes = (where_present(rows, INSTANT) for rows in inputs.feeds.values())
     placements = materialize(portfolio_placements(plants, inputs.registry), "placements")
-    keys = NameKeys.of(placements, complexes)
-    return plants, placements, keys, keys.attach(clean(keys.hosts(complexes)))
+    return plants, complexes, placements
 
 
 def _stored(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Warehouse:
     lake, unstored = Lake.temporary(spark), Warehouse(spark, tables.get)
-    writes = (partial(store, unstored.as_stored(name), lake.table(name)) for name in tables)
-    in_parallel(spark, *writes)
+    in_parallel(spark, *(partial(store_table, unstored, lake, name) for name in tables))
     return lake.warehouse()

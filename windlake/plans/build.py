@@ -30,7 +30,7 @@ from windlake.plans.steps import (
     store_model,
 )
 from windlake.quality.audit import COMPLETENESS_THRESHOLD, audit_warehouse
-from windlake.schema import COMPLEX_FEED, FEEDS, INSTANT, PLANT_FEED, Feed
+from windlake.schema import CODE, COMPLEX, COMPLEX_FEED, FEEDS, INSTANT, PLANT_FEED, Feed
 from windlake.session import in_parallel
 from windlake.sources.csv_files import consolidate
 from windlake.sources.lake import (
@@ -121,9 +121,15 @@ def scope_stage(lake: Lake, registry: DataFrame | None = None) -> dict[str, int]
     require_unique_codes(registry)
     portfolio, hosts = lake.table(PORTFOLIO_PLANTS), lake.table(PORTFOLIO_COMPLEXES)
     spellings = lake.table(NAME_SPELLINGS)
-    n_readings = store(scope_plants(plants, registry), portfolio)
-    spellings.replace(keyed_spellings(portfolio.read(), complexes))
-    n_host_rows = store(NameKeys(spellings.read()).hosts(complexes), hosts)
+
+    def store_hosts() -> int:
+        placements = scope_plants(plants.select(CODE, COMPLEX).distinct(), registry)
+        spellings.replace(keyed_spellings(placements, complexes))
+        return store(NameKeys(spellings.read()).hosts(complexes), hosts)
+
+    n_host_rows, n_readings = in_parallel(
+        lake.spark, store_hosts, lambda: store(scope_plants(plants, registry), portfolio)
+    )
     return {portfolio.name: n_readings, hosts.name: n_host_rows}
 
 

@@ -15,7 +15,7 @@ from windlake.operators.cleaning import COPIES, clean_counted, cleaning_funnel,
 from windlake.operators.joining import attach_restrictions, is_unmatched
 from windlake.operators.modeling import Model
 from windlake.session import in_parallel
-from windlake.sources.lake import WAREHOUSE_TABLES, Lake
+from windlake.sources.lake import WAREHOUSE_TABLES, Lake, Warehouse
 from windlake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -98,11 +98,16 @@ def store_analytic(portfolio: DataFrame, complexes: DataFrame, table: Table) ->
     return report
 
 
+def store_table(warehouse: Warehouse, lake: Lake, name: str) -> int:
+    """Store one of a warehouse's tables in a lake, and report how many rows it has."""
+    return store(warehouse.as_stored(name), lake.table(name))
+
+
 def store_model(model: Model, lake: Lake, tables: Sequence[str] = WAREHOUSE_TABLES) -> ModelReport:
     """Store warehouse tables side by side, and with them the list of contested values."""
     *n_rows, n_conflicts = in_parallel(
         lake.spark,
-        *(partial(store, model.warehouse.as_stored(name), lake.table(name)) for name in tables),
+        *(partial(store_table, model.warehouse, lake, name) for name in tables),
         lambda: store(model.conflicts, lake.report(CONFLICTS_REPORT)),
     )
     if n_conflicts:

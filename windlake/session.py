@@ -16,6 +16,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _UNLESS_CONFIGURED = {
+    # Let equal stages share one compiled class, whatever their number in the plan.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash instead of sorting where every partition of one side has turned out small.
