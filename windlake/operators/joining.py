@@ -29,7 +29,7 @@ def attach_restrictions(portfolio: DataFrame, complexes: DataFrame) -> DataFrame
     """
     n_salts = F.when(F.isnull(INSTANT), _UNDATED_SALTS).otherwise(1)
     salt = F.when(F.isnull(INSTANT), F.pmod(F.hash(*portfolio.columns), _UNDATED_SALTS))
-    readings = portfolio.drop(*_FROM_COMPLEX).withColumn("_salt", salt.otherwise(0))
+    readings = portfolio.withColumn("_salt", salt.otherwise(0)).drop(*_FROM_COMPLEX)
     salts = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     partners = complexes.select(*MATCH_KEYS, *_FROM_COMPLEX, salts)
     joined = null_safe_join(readings, partners, [*MATCH_KEYS, "_salt"], "left")
