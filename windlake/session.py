@@ -15,6 +15,13 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Batch jobs want throughput, not short pauses. A cluster's JVM options are left to its owner.
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=256m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+}
 _UNLESS_CONFIGURED = {
     # Let equal stages share one compiled class, whatever their number in the plan.
     "spark.sql.codegen.useIdInClassName": "false",
@@ -22,6 +29,8 @@ _UNLESS_CONFIGURED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash instead of sorting where every partition of one side has turned out small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Nearly every feed row is a group of its own, so a small first-level map only hashes it twice.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Write rows to a few folders at once instead of sorting them by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A megabyte of these tables is about 100,000 rows, which is worth a task of its own.
@@ -38,6 +47,8 @@ def get_session(
 ) -> SparkSession:
     """Return a session that is tuned for these jobs; `settings` take precedence."""
     options = {**_STARTUP_SETTINGS, **(settings or {})}
+    if options.get("spark.master", "").startswith("local"):
+        options = _LOCAL_SETTINGS | options
     return tuned(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 
