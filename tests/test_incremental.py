@@ -95,6 +95,30 @@ def test_a_month_that_comes_in_several_calls_ends_like_a_rebuild(spark, lake):
     )
 
 
+def test_months_loaded_in_one_call_do_not_see_each_others_later_rows(spark, lake):
+    plants = plant_feed(
+        spark,
+        reading(1, "2026-01-05", month="2026-01"),
+        reading(1, "2026-01-05", verified=2.0, month="2026-03"),
+    )
+    complexes = complex_feed(
+        spark,
+        restriction("2026-01-05", limited=1.0, month="2026-02"),
+        restriction("2026-01-05", limited=2.0, month="2026-04"),
+    )
+    loader = MonthlyLoader(lake, registry_of(spark, {1: "A"}))
+    loader.load({PLANT_FEED: plants, COMPLEX_FEED: complexes})
+    assert_rows(
+        loader.reports(),
+        [
+            ("2026-01", "A", "2026-01", 1, 1, 9.0),
+            ("2026-02", "A", "2026-01", 1, 0, 9.0),
+            ("2026-03", "A", "2026-01", 2, 0, 11.0),
+            ("2026-04", "A", "2026-01", 4, 0, 22.0),
+        ],
+    )
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     old = plant_feed(
         spark,

@@ -20,19 +20,20 @@ _FROM_COMPLEX = (STATE, LIMITED, REFERENCE, REASON)
 _UNDATED_SALTS = 64
 
 
-def attach_restrictions(portfolio: DataFrame, complexes: DataFrame) -> DataFrame:
+def attach_restrictions(portfolio: DataFrame, complexes: DataFrame, *within: str) -> DataFrame:
     """Pair each reading with every clean complex row of its name key and instant; add `ano_mes`.
 
     Both sides must carry `name_key`. Null equals null, and a reading without a partner stays, with
     nulls. The instant in the key spreads even the largest complex over all tasks. Undated readings
     are spread by a salt instead, and only undated complex rows are copied to meet them.
+    Partners must also agree in the columns `within`.
     """
     n_salts = F.when(F.isnull(INSTANT), _UNDATED_SALTS).otherwise(1)
     salt = F.when(F.isnull(INSTANT), F.pmod(F.hash(*portfolio.columns), _UNDATED_SALTS))
     readings = portfolio.withColumn("_salt", salt.otherwise(0)).drop(*_FROM_COMPLEX)
     salts = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    partners = complexes.select(*MATCH_KEYS, *_FROM_COMPLEX, salts)
-    joined = null_safe_join(readings, partners, [*MATCH_KEYS, "_salt"], "left")
+    partners = complexes.select(*MATCH_KEYS, *within, *_FROM_COMPLEX, salts)
+    joined = null_safe_join(readings, partners, [*MATCH_KEYS, *within, "_salt"], "left")
     return joined.drop(NAME_KEY, "_salt").withColumn(MONTH, month_label(INSTANT))
 
 
