@@ -28,6 +28,7 @@ from windlake.operators.modeling import (
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.scoping import portfolio_placements, portfolio_rows, portfolio_sightings
 from windlake.plans.steps import store_model, store_table
+from windlake.reports.projects import is_project
 from windlake.schema import (
     CODE,
     COMPLEX,
@@ -74,17 +75,21 @@ def stored_warehouse(inputs: Inputs, *tables: str) -> Warehouse:
     return lake.warehouse()
 
 
-def stored_generation(inputs: Inputs) -> Warehouse:
+def stored_generation(inputs: Inputs, project: str | None = None) -> Warehouse:
     """Store the generation fact and each plant's key, code and project; all that its reports read.
 
-    The keys are known before the join, so its rows are written once, as facts.
+    The keys are known before the join, so its rows are written once, as facts. A project's facts
+    depend on no other plants, so a report's `project` filter is applied before the first shuffle.
     """
-    readings, complexes, placements = _dated_feeds(inputs)
+    registry = inputs.registry
+    if project is not None:
+        registry = registry.where(is_project(project))
+    readings, complexes, placements = _dated_feeds(inputs, registry)
 
     def joined_readings() -> DataFrame:
         keys = NameKeys.of(placements, complexes)
         repeated = materialize(repeated_keys(clean_hosts(complexes, keys)), "repeated-keys")
-        return once_per_partner(keys.attach(portfolio_rows(readings, inputs.registry)), repeated)
+        return once_per_partner(keys.attach(portfolio_rows(readings, registry)), repeated)
 
     numbering = partial(number_plants, placements.select(CODE, PROJECT).distinct())
     joined, plants = in_parallel(inputs.spark, joined_readings, numbering)
@@ -94,7 +99,7 @@ def stored_generation(inputs: Inputs) -> Warehouse:
 
 def stored_restrictions(inputs: Inputs) -> Warehouse:
     """Store the restriction fact alone. One reading per complex and instant suffices for it."""
-    readings, complexes, placements = _dated_feeds(inputs)
+    readings, complexes, placements = _dated_feeds(inputs, inputs.registry)
 
     def joined_sightings() -> DataFrame:
         keys = NameKeys.of(placements, complexes)
@@ -124,10 +129,10 @@ def model_of_feeds(
     return build_model(rows, keys_from)
 
 
-def _dated_feeds(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The dated rows of both feeds, and the owner's placements in them."""
+def _dated_feeds(inputs: Inputs, registry: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The dated rows of both feeds, and the registered plants' placements in them."""
     plants, complexes = (where_present(rows, INSTANT) for rows in inputs.feeds.values())
-    placements = materialize(portfolio_placements(plants, inputs.registry), "placements")
+    placements = materialize(portfolio_placements(plants, registry), "placements")
     return plants, complexes, placements
 
 

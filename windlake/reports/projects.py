@@ -22,9 +22,14 @@ def project_locations(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def is_project(project: str) -> Column:
+    """Whether a row belongs to a project, which may be typed in any case."""
+    return F.col(PROJECT) == project.upper()
+
+
 def plants_of(warehouse: Warehouse, project: str) -> DataFrame:
     """A project's plants. The argument is upper-cased; the stored codes are taken as they are."""
-    return warehouse.plants.where(F.col(PROJECT) == project.upper())
+    return warehouse.plants.where(is_project(project))
 
 
 def plant_mapping(portfolio: DataFrame, n_rows: int = 15) -> DataFrame:

@@ -33,7 +33,7 @@ def project_generation_monthly(
     spark: SparkSession, data_dir: str, project: str = "zef", start: Bound = None, end: Bound = None
 ) -> DataFrame:
     """One project's verified generation per month."""
-    warehouse = stored_generation(Inputs(spark, data_dir))
+    warehouse = stored_generation(Inputs(spark, data_dir), project)
     return project_generation(warehouse, project, start, end, MONTHLY)
 
 
@@ -45,7 +45,7 @@ def project_generation_daily(
     end: Bound = "2026-03-02",
 ) -> DataFrame:
     """One project's verified generation per day within a period."""
-    warehouse = stored_generation(Inputs(spark, data_dir))
+    warehouse = stored_generation(Inputs(spark, data_dir), project)
     return project_generation(warehouse, project, start, end, DAILY)
 
 
