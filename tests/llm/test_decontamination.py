@@ -1,10 +1,17 @@
 """The benchmark questions are made up for the test."""
 
+import random
+
 import pytest
 
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, without_broadcasts
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, without_broadcasts
 from tests.support import assert_rows, rows_of
-from windlake.llm.decontamination import drop_contaminated, flag_contamination
+from windlake.llm.decontamination import (
+    MatchRules,
+    drop_contaminated,
+    flag_contamination,
+    matching_windows,
+)
 
 TRIP = "{} drove {} {} to visit {}, and then {} turned around, so how far has {} gone in total?"
 ITEM = TRIP.format("Maria", 12, "km", "Omar", "Maria", "Maria")
@@ -62,6 +69,26 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark, benchmark):
         assert_rows(drop_contaminated(docs, benchmark), rows_of(documents(spark, ODD_ROWS)))
 
 
+def test_a_stock_phrase_pairs_nothing_but_counts_towards_a_match(spark):
+    rng, phrase = random.Random(0), "which of the following statements is true about the"
+    tails = [prose(rng, 11) for _ in range(200)]
+    items = [(n or None, f"{phrase} {tail}") for n, tail in enumerate(tails)]
+    benchmark = documents(spark, items, "item_id long, text string")
+
+    def opening(item: int, n_words: int) -> str:
+        return " ".join(items[item][1].split()[:n_words])
+
+    clean = [(n, f"{phrase} weather {n}") for n in range(300)]
+    docs = documents(spark, [*clean, (None, opening(0, 20)), (501, opening(7, 13))])
+    docs = docs.union(documents(spark, [(502, opening(8, 12))]))
+
+    pairs = matching_windows(docs, benchmark, MatchRules()).select("doc_id", "item.id").distinct()
+    assert_rows(pairs, [(None, None), (501, 7), (502, 8)])
+    flagged = flag_contamination(docs, benchmark).where("contaminated")
+    expected = [(None, 1, None, 1.0), (501, 1, 7, 13 / 20)]
+    assert_rows(flagged.select("doc_id", "n_items", "item_id", "coverage"), expected)
+
+
 def test_empty_tables(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark.limit(0)).count() == 1

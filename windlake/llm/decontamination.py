@@ -5,7 +5,9 @@ line up at one offset form an alignment. It counts if its slots are filled consi
 that the item repeats must be replaced by the same value each time.
 
 A Bloom filter of the benchmark's windows keeps all others from leaving the scan. Its size is
-capped; a benchmark that overfills it only lets more windows through to the join.
+capped; a benchmark that overfills it only lets more windows through to the join. Stock phrases that
+many items share, and that are too short for a match, are looked up only for the documents and items
+that another window has paired. That is prefix filtering, and it loses no match.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,16 +17,18 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.llm.frames import broadcast_if_small, join_on_row_key, row_key, stored, text_bytes
 from windlake.llm.tasks import WORD_CACHE_SIZE, text_slices, window_hashes
 from windlake.llm.templates import VERBATIM_VIEW, VIEWS, Tokens, token_code
+from windlake.operators.frames import null_safe_join
 
 _WINDOWS_TYPE = (
     "doc_id long, digest long, length long, view int, hash long, start long, slots array<long>"
 )
+_WINDOW_KEY = ["view", "hash"]
 _SLICE_BYTES = 1 << 19
 _MAX_FILTER_CELL_BITS = 22
 _FILTER_SHIFTS = (12, 18, 24, 30)
@@ -48,6 +52,11 @@ class MatchRules:
     min_coverage: float = 0.8
     min_consistency: float = 0.75
 
+    def tokens_needed(self, length: Column) -> Column:
+        """How many tokens of an item of this length a match must cover."""
+        needed = F.least(F.lit(self.min_tokens), length * self.min_coverage)
+        return F.greatest(F.ceil(needed), F.lit(1))
+
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
@@ -58,27 +67,13 @@ def benchmark_matches(
     `coverage` is the share of the item's tokens that match, and `reparameterised` says that some
     of them match only with other values in their slots.
     """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
-    item_windows = stored(_windows(items, partial(_item_windows, rules=rules)), "item-windows")
-    shapes = list(map(tuple, item_windows.select("view", F.size("slots")).distinct().collect()))
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows))
-    doc_windows = _windows(docs, partial(_likely_windows, shapes=shapes, bloom=bloom))
-
-    wanted = broadcast_if_small(item_windows, 96 + 8 * rules.window).select(
-        "view",
-        "hash",
-        F.struct(F.col("doc_id").alias("id"), "digest", "length").alias("item"),
-        F.col("start").alias("item_start"),
-        F.col("slots").alias("item_slots"),
-    )
-    aligned = _consistent_tokens(doc_windows.join(wanted, ["view", "hash"]), rules)
+    aligned = _consistent_tokens(matching_windows(docs, benchmark, rules), rules)
     position, length = F.col("position"), F.col("item.length")
     covered = aligned.groupBy("doc_id", "digest", "item").agg(
         F.size(F.collect_set(position)).alias("tokens"),
         F.size(F.collect_set(F.when(F.col("view") == VERBATIM_VIEW, position))).alias("verbatim"),
     )
-    needed = F.least(F.lit(rules.min_tokens), length * rules.min_coverage)
-    return covered.where(F.col("tokens") >= needed).select(
+    return covered.where(F.col("tokens") >= rules.tokens_needed(length)).select(
         "doc_id",
         "digest",
         F.col("item.id").alias("item_id"),
@@ -122,6 +117,52 @@ def drop_contaminated(
     return join_on_row_key(docs, broadcast_if_small(stored(keys, "contaminated")), "left_anti")
 
 
+def matching_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """The equal windows of every document and item that share more than a stock phrase."""
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id"))
+    item_windows = _windows(items, partial(_item_windows, rules=rules)).select(
+        *_WINDOW_KEY,
+        F.struct(F.col("doc_id").alias("id"), "digest", "length").alias("item"),
+        F.col("start").alias("item_start"),
+        F.col("slots").alias("item_slots"),
+    )
+    wanted = stored(item_windows, "item-windows")
+    shapes = list(map(tuple, wanted.select("view", F.size("item_slots")).distinct().collect()))
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
+    found = stored(_windows(docs, partial(_likely_windows, shapes=shapes, bloom=bloom)), "windows")
+
+    marked = stored(_with_stock_phrases(wanted, rules), "marked-windows")
+    telling = broadcast_if_small(marked.where("NOT stock"), 96 + 8 * rules.window)
+    hits = found.join(telling, _WINDOW_KEY)
+    pairs = hits.select("doc_id", "digest", "item").distinct()
+    lookups = pairs.join(marked.where("stock"), "item")
+    stock_hits = null_safe_join(found, lookups, ["doc_id", "digest", *_WINDOW_KEY], "inner")
+    return hits.unionByName(stock_hits).drop("stock")
+
+
+def _with_stock_phrases(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Mark as `stock` each item's most widely shared windows, as long as they cannot make a match.
+
+    A token is as common as the commonest window over it. Fewer tokens than a match needs are more
+    common than the item's `bar`, and the windows above that bar cover no others.
+    """
+    uses = windows.groupBy(_WINDOW_KEY).agg(F.count("*").alias("uses")).where("uses > 1")
+    counted = windows.join(stored(uses, "shared-windows"), _WINDOW_KEY, "left")
+    covered = F.sequence("item_start", F.col("item_start") + F.size("item_slots") - 1)
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("bar"))
+    bars = (
+        counted.where("uses IS NOT NULL")
+        .select("item", "uses", F.explode(covered).alias("position"))
+        .groupBy("item", "position")
+        .agg(F.max("uses").alias("bar"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") == rules.tokens_needed(F.col("item.length")))
+        .select("item", "bar")
+    )
+    stock = F.coalesce("uses", F.lit(1)) > F.coalesce("bar", F.lit(1))
+    return counted.join(bars, "item", "left").select(*windows.columns, stock.alias("stock"))
+
+
 def _consistent_tokens(joined: DataFrame, rules: MatchRules) -> DataFrame:
     """The item positions of every alignment whose repeated slots agree often enough.
 
