@@ -12,7 +12,7 @@ that another window has paired. That is prefix filtering, and it loses no match.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.llm.frames import broadcast_if_small, join_on_row_key, row_key, stored, text_bytes
-from windlake.llm.tasks import WORD_CACHE_SIZE, text_slices, window_hashes
-from windlake.llm.templates import VERBATIM_VIEW, VIEWS, Tokens, token_code
+from windlake.llm.tasks import text_slices, window_hashes
+from windlake.llm.templates import VERBATIM_VIEW, VIEWS, Tokens
 from windlake.operators.frames import null_safe_join
 
 _WINDOWS_TYPE = (
     "doc_id long, digest long, length long, view int, hash long, start long, slots array<long>"
 )
 _WINDOW_KEY = ["view", "hash"]
-_SLICE_BYTES = 1 << 19
+# Slices this small keep the tokenizer's arrays in the processor's cache.
+_SLICE_BYTES = 1 << 17
 _MAX_FILTER_CELL_BITS = 22
 _FILTER_SHIFTS = (12, 18, 24, 30)
 
@@ -191,9 +192,8 @@ def _windows(docs: DataFrame, choose: _Chooser) -> DataFrame:
     """The chosen windows that lie within one text, with their place and slots."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code_of = lru_cache(WORD_CACHE_SIZE)(token_code)
         for batch in text_slices(batches, _SLICE_BYTES):
-            tokens = Tokens(batch["text"].to_pylist(), code_of)
+            tokens = Tokens(batch["text"].to_pylist())
             for view, width, starts, hashes in choose(tokens):
                 texts = tokens.text_of(starts)
                 inside = starts + width <= tokens.ends[texts]

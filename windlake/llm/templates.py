@@ -1,8 +1,6 @@
 """Texts as templates: words, with numbers, names and units turned into typed slots."""
 
-import re
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -15,7 +13,10 @@ CASELESS_VIEW = NUMBER
 VERBATIM_VIEW = UNIT + 1
 VIEWS = (VERBATIM_VIEW, CASELESS_VIEW, FULL_VIEW)
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,/:]\d+)*|[$€£¥](?=\d)|%(?<=\d%)")
+# Classes of character.
+_GAP, _LETTER, _CAPITAL, _DIGIT, _SEPARATOR, _CURRENCY, _PERCENT = range(7)
+_MARKS = dict.fromkeys(".,/:", _SEPARATOR) | dict.fromkeys("$€£¥", _CURRENCY) | {"%": _PERCENT}
+_HASH_BASE = 0xD1342543DE82EF95
 
 # English numerals.
 _NUMBER_WORDS = frozenset(
@@ -40,29 +41,117 @@ _OPENERS = frozenset(
 _PRONOUNS = frozenset("he she they him her them his hers their himself herself".split())
 
 
-def token_code(token: str) -> int:
-    """A hash of the case-folded token, with the token's kind in the two lowest bits."""
-    word, kind = token.casefold(), LITERAL
-    if word[0].isdecimal() or word in _NUMBER_WORDS:
-        kind = NUMBER
-    elif word in _UNITS or word.removesuffix("s") in _UNITS:
-        word, kind = word.removesuffix("s"), UNIT
-    elif word in _PRONOUNS:
-        word = "they"
-    elif token.istitle() and word not in _OPENERS:
-        kind = NAME
-    return xxh3_64_intdigest(word.encode()) & ~3 | kind
+class _Runs:
+    """The tokens of a text as arrays: `starts`, `classes`, caseless `hashes` and `is_title`.
+
+    A token is a run of letters, a number with separators between its digits, a currency sign before
+    a digit or a percent sign after one. Python looks only at the text's distinct characters.
+    """
+
+    def __init__(self, text: str):
+        self.points, alphabet = _code_points(text)
+        table_size = ord(alphabet[-1]) + 1
+
+        def per_character(function: Callable[[str], int], dtype: type) -> np.ndarray:
+            table = np.zeros(table_size, dtype)
+            table[list(map(ord, alphabet))] = np.array(list(map(function, alphabet)), dtype)
+            return table.take(self.points)
+
+        classes = per_character(_character_class, np.uint8)
+        capitals = np.flatnonzero(classes == _CAPITAL)
+        classes[capitals] = _LETTER
+        _settle_marks(classes)
+        edges = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+        tokens = np.flatnonzero(classes[edges] != _GAP)
+        self.starts = edges[tokens]
+        self.classes = classes[self.starts]
+
+        weights = per_character(lambda char: xxh3_64_intdigest(char.casefold().encode()), np.uint64)
+        self.hashes = _range_hashes(weights, self.starts, edges[tokens + 1])
+
+        owners = np.searchsorted(self.starts, capitals, side="right") - 1
+        self.is_title = np.zeros(len(tokens), bool)
+        self.is_title[owners] = True
+        self.is_title[owners[capitals != self.starts[owners]]] = False
+
+
+def _code_points(text: str) -> tuple[np.ndarray, list[str]]:
+    """The text between two spaces, with letters like ß spelled out, and its sorted alphabet."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4").astype(np.intp)
+    alphabet = list(map(chr, np.flatnonzero(np.bincount(points))))
+    ligatures = [char for char in alphabet if len(char.casefold()) > 1]
+    for char in ligatures:
+        letters = "".join(filter(str.isalpha, char.casefold()))
+        text = text.replace(char, letters.title() if char.istitle() else letters)
+    return _code_points(text) if ligatures else (points, alphabet)
+
+
+def _character_class(char: str) -> int:
+    if char.isdecimal():
+        return _DIGIT
+    if char.isalnum():
+        return _CAPITAL if char.istitle() else _LETTER
+    return _MARKS.get(char, _GAP)
+
+
+def _settle_marks(classes: np.ndarray) -> None:
+    """Make separators between digits part of the number, and marks without their digit gaps."""
+    places = np.flatnonzero(classes >= _SEPARATOR)
+    mark = classes[places]
+    follows, precedes = classes[places - 1] == _DIGIT, classes[places + 1] == _DIGIT
+    is_sign = (mark == _CURRENCY) & precedes | (mark == _PERCENT) & follows
+    classes[places[~is_sign]] = _GAP
+    classes[places[(mark == _SEPARATOR) & follows & precedes]] = _DIGIT
+
+
+def _range_hashes(weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each range, wherever it lies. `weights` is used up."""
+
+    def powers(base: int) -> np.ndarray:
+        return np.cumprod(np.broadcast_to(np.uint64(base), len(weights)))
+
+    weights *= powers(_HASH_BASE)
+    sums = np.cumsum(weights, out=weights)
+    hashes = (sums[ends - 1] - sums[starts - 1]) * powers(pow(_HASH_BASE, -1, 2**64))[starts]
+    return hashes ^ hashes >> 32
+
+
+def _listed_words() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of all listed words, each with the hash that it counts as and its kind."""
+    meanings = {word: (word, LITERAL) for word in _OPENERS}
+    meanings |= {word: ("they", LITERAL) for word in _PRONOUNS}
+    units = (unit + plural for unit in _UNITS for plural in ("", "s" * unit.isalpha()))
+    meanings |= {word: (word.removesuffix("s"), UNIT) for word in units}
+    meanings |= {word: (word, NUMBER) for word in _NUMBER_WORDS}
+
+    def hashed(words: Iterable[str]) -> np.ndarray:
+        # Between digits, signs are tokens too.
+        return _Runs(f"0{'0'.join(words)}0").hashes[1::2]
+
+    stems, kinds = zip(*meanings.values(), strict=True)
+    hashes, order = np.unique(hashed(meanings), return_index=True)
+    return hashes, hashed(stems)[order], np.array(kinds, np.uint8)[order]
+
+
+_LISTED_HASHES, _LISTED_VALUES, _LISTED_KINDS = _listed_words()
 
 
 class Tokens:
     """The tokens of several texts, end to end. Punctuation and white space are dropped."""
 
-    def __init__(self, texts: Sequence[bytes], code_of: Callable[[str], int] = token_code):
-        words = [_TOKEN.findall(text.decode(errors="replace")) for text in texts]
-        self.lengths = np.fromiter(map(len, words), np.int64, len(words))
-        self.ends = np.cumsum(self.lengths)
-        codes = np.fromiter(map(code_of, chain.from_iterable(words)), np.uint64, self.lengths.sum())
-        self.kinds, self.values = codes & 3, codes >> 2
+    def __init__(self, texts: Sequence[bytes]):
+        joined = b"".join(text.replace(b"\0", b" ") + b"\0" for text in texts)
+        runs = _Runs(joined.decode(errors="replace"))
+        self.ends = np.searchsorted(runs.starts, np.flatnonzero(runs.points == 0))
+        self.lengths = np.diff(self.ends, prepend=0)
+
+        self.values, self.kinds = runs.hashes, np.full(len(runs.hashes), LITERAL, np.uint8)
+        self.kinds[runs.is_title] = NAME
+        self.kinds[runs.classes == _DIGIT] = NUMBER
+        entries = np.searchsorted(_LISTED_HASHES[:-1], self.values)
+        listed = np.flatnonzero(_LISTED_HASHES[entries] == self.values)
+        self.values[listed] = _LISTED_VALUES[entries[listed]]
+        self.kinds[listed] = _LISTED_KINDS[entries[listed]]
 
     def template(self, view: int) -> np.ndarray:
         """A symbol per token: the kind for a slot of this view, else the word."""
