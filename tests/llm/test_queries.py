@@ -55,6 +55,16 @@ def test_the_secret_digest_covers_the_pattern_spans(spark, folder):
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
+def test_the_secret_digest_counts_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"😀 token: {'0a' * 16}", "password=1234567", None]
+    pd.DataFrame({"doc_id": range(3), "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    rows = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = [b"assign:2:41,hex:9:41", b"", b""]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(it).hexdigest() for it in listed]
+    assert [(row.n_assign, row.n_hex) for row in rows] == [(1, 1), (0, 0), (0, 0)]
+
+
 def test_the_command_line_stores_the_documents_that_hold_a_whole_item(spark, folder, tmp_path):
     main(["benchmark_contamination", folder, str(tmp_path / "result")])
     flags = pd.read_parquet(tmp_path / "result")

@@ -19,11 +19,11 @@ def secrets_of(spark, texts):
 
 def test_patterns_are_reported_by_code_point_and_in_order(spark):
     cases = {
-        f'😀 é TOKEN = "{"ab12" * 8}"': [("assign", "ab12" * 8), ("hex", "ab12" * 8)],
-        "'Api_Key': 'hunter2.0' password=short": [("assign", "hunter2.0")],
+        f'😀 é TOKEN = "{"ab12" * 8}"': [("assign", f'TOKEN = "{"ab12" * 8}'), ("hex", "ab12" * 8)],
+        "'Api_Key': 'hunter2.0' password=short": [("assign", "Api_Key': 'hunter2.0")],
         "AKIA00000000000 xAKIA000000000000y": [("access", "AKIA000000000000")],
         f"{'a' * 31} Z{'0' * 32}": [("hex", "0" * 32)],
-        "secret=token=aaaaaaaa": [("assign", "token=aaaaaaaa")],
+        "secret=token=aaaaaaaa": [("assign", "secret=token=aaaaaaaa")],
         "secret=token: aaaaaaaa": [],
         "to\N{KELVIN SIGN}en=aaaaaaaa token\t=aaaaaaaa": [],
     }
