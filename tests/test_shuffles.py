@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
+from windlake.models.anomalies import scored_plant_days
+from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.plans.incremental import MonthlyLoader
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, LIMITED, PLANT_FEED
+from windlake.sources.scratch import literal_rows
 
 SIZED = "REPARTITION_BY_NUM"
 
@@ -56,3 +59,14 @@ def test_monthly_loads_shuffle_only_to_log_and_to_join(lake, feeds, registry, sh
     MonthlyLoader(lake, registry).load(feeds)
     assert shuffles() == [SIZED] * 2
     assert_rows(lake.read_analytic().select(LIMITED), [(4.0,), (None,)])
+
+
+def test_plant_days_are_scored_after_one_shuffle(plants, complexes, shuffles):
+    assert shuffles(scored_plant_days(plants, complexes)) == [SIZED]
+
+
+def test_only_slots_that_may_repeat_a_value_are_kept(spark):
+    kept = [(5, 2.0), (6, 2.0), (BLOCK_SLOTS - 1, 7.0), (BLOCK_SLOTS, 7.0)]
+    slots = [("a", *slot) for slot in [*kept, (4, 1.0), (6, 1.0), (7, 3.0)]]
+    rows = literal_rows(spark, slots, "key string, slot_no long, value double")
+    assert_rows(repeating_maxima(rows, ["key"], "value").drop("key"), kept)

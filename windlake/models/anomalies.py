@@ -53,9 +53,9 @@ def scored_plant_days(plants: DataFrame, complexes: DataFrame, threshold: float
     """
     readings = marked_readings(plants, complexes)
     columns = [CORE, INSTANT, WIND, ESTIMATED, VERIFIED, RESTRICTED]
-    readings = materialize(_with_usable(materialize(readings.select(columns), "valid")), "usable")
+    readings = _with_usable(materialize(readings.select(columns), "valid"))
     running = readings.where(F.col("usable") & ~(_in_working_wind() & (F.col(VERIFIED) <= 0)))
-    days = _with_norm(_daily_energies(readings, fit_curves(running)))
+    days = _with_norm(_daily_energies(readings, materialize(fit_curves(running), "curves")))
 
     ratio, usual = F.col("yield_ratio"), F.col("usual_ratio")
     abnormal = F.col("is_dead") | F.coalesce(F.col("score") >= threshold, F.lit(False))
@@ -90,6 +90,7 @@ def _with_usable(readings: DataFrame) -> DataFrame:
     sound = ~F.col(RESTRICTED) & is_plausible_wind(WIND) & is_finite(VERIFIED)
     slots = F.sequence(slot_number("started_at"), slot_number("ended_at") - 1)
     stuck = stuck_runs(readings).select(CORE, F.explode(slots).alias(SLOT_NO), "n_slots")
+    stuck = materialize(stuck, "stuck-slots")
     usable = F.coalesce(sound & F.isnull("n_slots"), F.lit(False)).alias("usable")
     marked = readings.select("*", slot_no()).join(stuck, [SLOT_NO, CORE], "left")
     return marked.select(*readings.columns, usable)

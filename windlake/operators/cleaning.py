@@ -89,7 +89,7 @@ def cleaning_funnel(counted: DataFrame) -> list[Column]:
 
 def located_readings(plants: DataFrame) -> DataFrame:
     """Plant rows that have a core and an instant, with `core`. Repeats and flagged rows stay."""
-    return _with_core(without_nan(_locatable(plants)))
+    return with_core(without_nan(_locatable(plants)))
 
 
 def valid_readings(plants: DataFrame) -> DataFrame:
@@ -99,12 +99,13 @@ def valid_readings(plants: DataFrame) -> DataFrame:
 
 def distinct_valid_readings(plants: DataFrame) -> DataFrame:
     """`valid_readings` without repeats. Missing measures stay missing."""
-    return _with_core(distinct_rows(drop_flagged(_locatable(plants))))
+    return with_core(distinct_rows(drop_flagged(_locatable(plants))))
 
 
-def _locatable(plants: DataFrame) -> DataFrame:
-    return plants.where(F.isnotnull(INSTANT) & has_core(CODE))
+def with_core(locatable: DataFrame) -> DataFrame:
+    """Add `core` to plant rows that are known to have one."""
+    return locatable.withColumn(CORE, never_null(plant_core(CODE), ""))
 
 
-def _with_core(locatable: DataFrame) -> DataFrame:
-    return locatable.withColumn(CORE, never_null(plant_core(CODE), ""))
+def _locatable(plants: DataFrame) -> DataFrame:
+    return plants.where(F.isnotnull(INSTANT) & has_core(CODE))

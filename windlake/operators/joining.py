@@ -1,15 +1,15 @@
 """Match plant readings with the restrictions on their complex."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.functions.instants import month_label
-from windlake.operators.cleaning import clean, distinct_valid_readings
-from windlake.operators.frames import null_safe_join, where_present
+from windlake.operators.cleaning import clean, distinct_rows, valid_readings, with_core
+from windlake.operators.frames import in_ranges, null_safe_join, union_all, where_present
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.partners import FROM_COMPLEX, UNDATED_PLANT, gather_partners
 from windlake.operators.scoping import portfolio_placements, portfolio_rows, scope_plants
-from windlake.schema import CODE, COMPLEX, INSTANT, LIMITED, MONTH, NAME_KEY, PROJECT, REASON
+from windlake.schema import CODE, COMPLEX, CORE, INSTANT, LIMITED, MONTH, NAME_KEY, PROJECT, REASON
 
 # The instant comes first: names share long prefixes, which makes them slow to sort by.
 MATCH_KEYS = [INSTANT, NAME_KEY]
@@ -104,17 +104,18 @@ def marked_readings(
 ) -> DataFrame:
     """Distinct valid readings, with `restricted`: whether their complex was limited just then.
 
-    Given a registry, only its plants' readings are kept, each with its project.
+    Given a registry, only its plants' readings are kept, each with its project. Readings and
+    restrictions are shuffled once, together, into ranges of complex and time.
     """
     keys = NameKeys.of(plants, complexes)
     if registry is not None:
         plants = scope_plants(plants, registry)
-    restricted = keys.matchable(where_present(complexes, REASON)).select(*MATCH_KEYS).distinct()
-    return (
-        keys.attach(distinct_valid_readings(plants))
-        .join(restricted.withColumn(RESTRICTED, F.lit(True)), MATCH_KEYS, "left")
-        .fillna(False, [RESTRICTED])
-    )
+    restricted = keys.matchable(where_present(complexes, REASON)).select(*MATCH_KEYS)
+    rows = union_all([keys.attach(valid_readings(plants)).drop(CORE), restricted])
+    rows = distinct_rows(in_ranges(rows, NAME_KEY, INSTANT))
+    # A valid reading has a code, so a row without one is a restriction.
+    marked = rows.withColumn(RESTRICTED, F.max(F.isnull(CODE)).over(Window.partitionBy(MATCH_KEYS)))
+    return with_core(where_present(marked, CODE))
 
 
 def free_readings(

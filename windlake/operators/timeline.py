@@ -102,6 +102,25 @@ def consecutive_runs(
     return join_adjacent(pieces).where(long_enough).drop(_BLOCK)
 
 
+def repeating_maxima(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The greatest `value` per `keys` and slot, wherever a neighbouring slot may have the same.
+
+    No slot of a run of equal values is lost, and few others are left for `consecutive_runs`.
+    """
+    own, block = F.col(value), Window.partitionBy(*keys, _BLOCK).orderBy(SLOT_NO)
+    at_seam = (F.col(SLOT_NO) % BLOCK_SLOTS).isin(0, BLOCK_SLOTS - 1)
+    repeats = (F.lag(own).over(block) == own) | (F.lead(own).over(block) == own)
+    return (
+        rows.withColumn(_BLOCK, _block_of(F.col(SLOT_NO)))
+        .repartition(*keys, _BLOCK)
+        .groupBy(*keys, _BLOCK, SLOT_NO)
+        .agg(F.max(value).alias(value))
+        .withColumn("_may_repeat", at_seam | repeats)
+        .where("_may_repeat")
+        .drop(_BLOCK, "_may_repeat")
+    )
+
+
 def run_bounds() -> list[Column]:
     """When a run from `consecutive_runs` starts, and when its last slot ends."""
     return [

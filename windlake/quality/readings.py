@@ -21,7 +21,13 @@ from windlake.functions.names import plant_core
 from windlake.operators.cleaning import distinct_rows, drop_flagged, valid_readings, wind_is_valid
 from windlake.operators.frames import spread, where_present
 from windlake.operators.scoping import project_of_core, scope_plants
-from windlake.operators.timeline import breaks, consecutive_runs, run_bounds, slot_no
+from windlake.operators.timeline import (
+    breaks,
+    consecutive_runs,
+    repeating_maxima,
+    run_bounds,
+    slot_no,
+)
 from windlake.quality.audit import COMPLETENESS_THRESHOLD
 from windlake.schema import CODE, CORE, DAY, INSTANT, MONTH, PROJECT, SLOT_NO, VERIFIED, WIND
 
@@ -83,7 +89,11 @@ def silent_stretches(plants: DataFrame, registry: DataFrame) -> DataFrame:
 
 def stuck_runs(valid: DataFrame, min_slots: int = 6) -> DataFrame:
     """The runs of at least `min_slots` in which a plant's valid readings repeat one wind."""
-    winds = where_present(valid, WIND).groupBy(CORE, slot_no()).agg(F.max(WIND).alias("wind_ms"))
+    slots = where_present(valid, WIND).select(CORE, slot_no(), F.col(WIND).alias("wind_ms"))
+    if min_slots > 1:
+        winds = repeating_maxima(slots, [CORE], "wind_ms")
+    else:
+        winds = slots.groupBy(CORE, SLOT_NO).agg(F.max("wind_ms").alias("wind_ms"))
     runs = consecutive_runs(winds, [CORE, "wind_ms"], min_slots=min_slots)
     return runs.select(CORE, *run_bounds(), "n_slots", "wind_ms")
 
