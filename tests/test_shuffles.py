@@ -11,6 +11,8 @@ from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.plans.incremental import MonthlyLoader
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
+from windlake.streaming.readings import start_restricted_readings
+from windlake.streaming.runtime import StreamTarget, read_deliveries
 
 SIZED = "REPARTITION_BY_NUM"
 
@@ -70,3 +72,13 @@ def test_only_slots_that_may_repeat_a_value_are_kept(spark):
     slots = [("a", *slot) for slot in [*kept, (4, 1.0), (6, 1.0), (7, 3.0)]]
     rows = literal_rows(spark, slots, "key string, slot_no long, value double")
     assert_rows(repeating_maxima(rows, ["key"], "value").drop("key"), kept)
+
+
+def test_live_feeds_shuffle_only_to_log_and_to_pair(spark, tmp_path, feeds, registry, shuffles):
+    for feed, rows in feeds.items():
+        rows.write.parquet(f"{tmp_path}/{feed.name}")
+    streams = (read_deliveries(spark, feed, f"{tmp_path}/{feed.name}") for feed in feeds)
+    target = StreamTarget(spark, f"{tmp_path}/job")
+    start_restricted_readings(*streams, registry, target).awaitTermination()
+    assert shuffles() == [SIZED, "ENSURE_REQUIREMENTS"]
+    assert_rows(target.read().select(LIMITED), [(4.0,)])

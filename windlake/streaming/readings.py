@@ -16,7 +16,7 @@ from windlake.operators.frames import cached, union_all, where_present
 from windlake.operators.joining import MATCH_KEYS
 from windlake.operators.name_keys import NameKeys, keyed_spellings
 from windlake.operators.scoping import portfolio_sightings
-from windlake.plans.row_log import days_of, in_batch
+from windlake.plans.row_log import days_of, in_batch, instants_of
 from windlake.schema import (
     BATCH,
     CODE,
@@ -82,18 +82,20 @@ def start_restricted_readings(
                 partial(reading_log.add, in_batch(keys.matchable(readings), number), days),
                 partial(restriction_log.add, in_batch(keys.matchable(restrictions), number), days),
             )
-        instants = readings.select(INSTANT).union(restrictions.select(INSTANT)).distinct()
-        left, right = (
-            log.read(days).join(instants, INSTANT, "left_semi")
-            for log in (reading_log, restriction_log)
-        )
-        # A pair belongs to the batch that brought the later of its two rows.
-        pairs = (
-            left.join(right.withColumnRenamed(BATCH, "_other"), MATCH_KEYS)
-            .where(F.greatest(BATCH, "_other") == number)
-            .select(PROJECT, CODE, INSTANT, ESTIMATED, VERIFIED, LIMITED, REASON)
-        )
-        table.put_batch(number, fill_measures(pairs))
+        with instants_of(readings, restrictions) as instants:
+            left, right = (
+                log.read(days).join(instants, INSTANT, "left_semi")
+                for log in (reading_log, restriction_log)
+            )
+            # Both logs grow with the feeds, however well they compress, so neither is broadcast.
+            right = right.withColumnRenamed(BATCH, "_other").hint("merge")
+            # A pair belongs to the batch that brought the later of its two rows.
+            pairs = (
+                left.join(right, MATCH_KEYS)
+                .where(F.greatest(BATCH, "_other") == number)
+                .select(PROJECT, CODE, INSTANT, ESTIMATED, VERIFIED, LIMITED, REASON)
+            )
+            table.put_batch(number, fill_measures(pairs))
 
     both = union_all(rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
     return target.start(both, caching(append_pairs))
