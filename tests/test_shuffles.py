@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
+from windlake.analytics.losses import allocated_losses
 from windlake.models.anomalies import scored_plant_days
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.plans.incremental import MonthlyLoader
-from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, LIMITED, PLANT_FEED
+from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
 from windlake.streaming.readings import start_restricted_readings
 from windlake.streaming.runtime import StreamTarget, read_deliveries
@@ -82,3 +83,9 @@ def test_live_feeds_shuffle_only_to_log_and_to_pair(spark, tmp_path, feeds, regi
     start_restricted_readings(*streams, registry, target).awaitTermination()
     assert shuffles() == [SIZED, "ENSURE_REQUIREMENTS"]
     assert_rows(target.read().select(LIMITED), [(4.0,)])
+
+
+def test_losses_are_allocated_in_the_shuffle_of_their_join(plants, complexes, registry, shuffles):
+    shares = allocated_losses(plants, complexes, registry)
+    assert shuffles(shares, pattern=r"hashpartitioning\((\w+)#\d+, \w+#\d+, \d") == [INSTANT]
+    assert_rows(shares, [("A", "2026-02", "ENE", 2.0)])

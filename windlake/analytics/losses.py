@@ -63,7 +63,9 @@ def allocated_losses(plants: DataFrame, complexes: DataFrame, registry: DataFram
     losses = restriction_rows(complexes, keys).groupBy(*MATCH_KEYS, REASON)
     losses = materialize(losses.agg(total_energy(LIMITED).alias("loss")), "losses")
 
-    affected = keys.matchable(clean(plants)).join(losses, MATCH_KEYS, "left_semi")
+    # Losses grow with the feed, so they are never broadcast. The join's shuffle also serves the
+    # cleaning, which thus sees only the restricted rows, and the sums per complex and instant.
+    affected = clean(keys.matchable(plants).join(losses.hint("merge"), MATCH_KEYS, "left_semi"))
     weight = F.sum(F.greatest(ESTIMATED, F.lit(0.0))).alias("weight")
     stakes = tag_project(affected, registry).groupBy(*MATCH_KEYS, PROJECT)
     stakes = materialize(stakes.agg(weight, F.count("*").alias("n_plants")), "stakes")
