@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
 from windlake.analytics.losses import allocated_losses
 from windlake.models.anomalies import scored_plant_days
+from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.plans.incremental import MonthlyLoader
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
@@ -89,3 +90,12 @@ def test_losses_are_allocated_in_the_shuffle_of_their_join(plants, complexes, re
     shares = allocated_losses(plants, complexes, registry)
     assert shuffles(shares, pattern=r"hashpartitioning\((\w+)#\d+, \w+#\d+, \d") == [INSTANT]
     assert_rows(shares, [("A", "2026-02", "ENE", 2.0)])
+
+
+def test_one_shuffle_drops_repeats_and_keeps_equal_partners(spark, registry, shuffles):
+    instants = ["2026-02-01", None]
+    copies = [reading(1, it, month=month) for it in instants for month in ("2026-02", "2026-03")]
+    partners = [restriction(it, limited=limited) for it in instants for limited in (None, 0.0)]
+    rows = analytic_rows(plant_feed(spark, *copies), complex_feed(spark, *partners), registry)
+    assert shuffles(rows) == [SIZED]
+    assert_rows(rows.select(LIMITED), [(0.0,)] * 4)

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from windlake.functions import never_null
 from windlake.functions.measures import canonical
 from windlake.functions.names import has_core, plant_core
+from windlake.operators.frames import in_ranges
 from windlake.schema import (
     CODE,
+    COMPLEX,
+    COMPLEX_LABEL,
     CORE,
     ESTIMATED,
     FILE_MONTH,
@@ -35,8 +38,18 @@ def feed_rows(raw: DataFrame) -> DataFrame:
     return without_nan(raw.drop(*PROVENANCE))
 
 
+def by_series(raw: DataFrame) -> DataFrame:
+    """A whole feed in bounded ranges of complex, plant and time, ready to lose its repeats.
+
+    Nearly every row is unique, so grouping before the shuffle saves little and fills memory. And a
+    series that stays together compresses well, and shrinks before the next shuffle of its totals.
+    """
+    keys = [key for key in (COMPLEX, COMPLEX_LABEL, CODE, INSTANT) if key in raw.columns]
+    return in_ranges(raw, *keys)
+
+
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Each row once, whichever files brought it. Copies collapse before the shuffle."""
+    """Each row once, whichever files brought it. Rows from `in_ranges` need no shuffle."""
     return feed_rows(raw).dropDuplicates()
 
 

@@ -4,11 +4,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.functions.instants import month_label
-from windlake.operators.cleaning import clean, distinct_rows, valid_readings, with_core
+from windlake.operators.cleaning import (
+    by_series,
+    clean,
+    distinct_rows,
+    feed_rows,
+    valid_readings,
+    with_core,
+)
 from windlake.operators.frames import in_ranges, null_safe_join, union_all, where_present
 from windlake.operators.name_keys import NameKeys
-from windlake.operators.partners import FROM_COMPLEX, UNDATED_PLANT, gather_partners
-from windlake.operators.scoping import portfolio_placements, portfolio_rows, scope_plants
+from windlake.operators.partners import (
+    FROM_COMPLEX,
+    UNDATED_PLANT,
+    gather_partners,
+    row_per_partner,
+)
+from windlake.operators.scoping import (
+    portfolio_placements,
+    portfolio_rows,
+    portfolio_sightings,
+    scope_plants,
+)
 from windlake.schema import CODE, COMPLEX, CORE, INSTANT, LIMITED, MONTH, NAME_KEY, PROJECT, REASON
 
 # The instant comes first: names share long prefixes, which makes them slow to sort by.
@@ -30,11 +47,8 @@ def attach_restrictions(portfolio: DataFrame, complexes: DataFrame, *carried: st
     are spread by a salt instead, and only undated complex rows are copied to meet them.
     Partners also bring their columns `carried`.
     """
-    n_salts = F.when(F.isnull(INSTANT), _UNDATED_SALTS).otherwise(1)
-    salt = F.when(F.isnull(INSTANT), F.pmod(F.hash(*portfolio.columns), _UNDATED_SALTS))
-    readings = portfolio.withColumn("_salt", salt.otherwise(0)).drop(*FROM_COMPLEX)
-    salts = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    partners = complexes.select(*MATCH_KEYS, *FROM_COMPLEX, *carried, salts)
+    partners = complexes.select(*MATCH_KEYS, *FROM_COMPLEX, *carried)
+    readings, partners = _salted(portfolio.drop(*FROM_COMPLEX), partners)
     joined = null_safe_join(readings, partners, [*MATCH_KEYS, "_salt"], "left")
     return joined.drop(NAME_KEY, "_salt").withColumn(MONTH, month_label(INSTANT))
 
@@ -69,8 +83,15 @@ def once_per_partner(portfolio: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def analytic_rows(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows of the analytic table, straight from the raw feeds."""
-    return attach_restrictions(*join_sides(plants, complexes, registry))
+    """The rows of the analytic table, straight from the raw feeds.
+
+    They are those of `attach_restrictions`, but one shuffle both cleans and matches the readings.
+    """
+    keys = NameKeys.of(portfolio_placements(plants, registry), complexes)
+    sightings = keys.attach(feed_rows(portfolio_sightings(plants, registry)))
+    sides = _salted(sightings, clean_hosts(by_series(complexes), keys))
+    readings = gather_partners(*sides, [NAME_KEY, INSTANT, "_salt"], has_repeats=True)
+    return row_per_partner(readings).drop(NAME_KEY, "_salt")
 
 
 def join_sides(
@@ -123,3 +144,11 @@ def free_readings(
 ) -> DataFrame:
     """The `marked_readings` taken while their complex was under no restriction."""
     return marked_readings(plants, complexes, registry).where(~F.col(RESTRICTED))
+
+
+def _salted(readings: DataFrame, complexes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with `_salt`: an undated reading gets one of many, an undated complex row each."""
+    n_salts = F.when(F.isnull(INSTANT), _UNDATED_SALTS).otherwise(1)
+    salt = F.when(F.isnull(INSTANT), F.pmod(F.hash(*readings.columns), _UNDATED_SALTS))
+    salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return readings.withColumn("_salt", salt.otherwise(0)), complexes.withColumn("_salt", salts)

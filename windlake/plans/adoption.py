@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from windlake.errors import InvalidInputError, MissingTableError
 from windlake.functions.instants import key_month_label, month_label
 from windlake.functions.measures import total
-from windlake.operators.frames import null_safe_join, union_all, where_present
+from windlake.operators.frames import in_ranges, null_safe_join, union_all, where_present
 from windlake.plans.adhoc import model_of_feeds
 from windlake.plans.steps import store
 from windlake.plans.totals import CONTROL_MEASURES
@@ -108,6 +108,9 @@ def warehouse_changes(before: Warehouse, after: Warehouse) -> DataFrame:
             state.table(name).withColumn("is_new", F.lit(state is after))
             for state in (before, after)
         )
+        if name in FACT_TABLES:
+            # A series that stays together compresses well in the shuffle.
+            both = in_ranges(both, *sorted(KEY_COLUMNS[name], key=lambda key: key == TIME_FK))
         versions = both.groupBy(*columns).agg(
             F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
         )
