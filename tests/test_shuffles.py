@@ -10,6 +10,7 @@ from windlake.analytics.losses import allocated_losses
 from windlake.models.anomalies import scored_plant_days
 from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
+from windlake.plans.build import clean_stage, join_stage, scope_stage
 from windlake.plans.incremental import MonthlyLoader
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
@@ -99,3 +100,11 @@ def test_one_shuffle_drops_repeats_and_keeps_equal_partners(spark, registry, shu
     rows = analytic_rows(plant_feed(spark, *copies), complex_feed(spark, *partners), registry)
     assert shuffles(rows) == [SIZED]
     assert_rows(rows.select(LIMITED), [(0.0,)] * 4)
+
+
+def test_the_join_stage_writes_its_rows_as_they_lie(lake, feeds, registry, shuffles):
+    clean_stage(lake, feeds)
+    scope_stage(lake, registry)
+    shuffles()
+    assert join_stage(lake).rows_before == 2
+    assert shuffles() == [SIZED]

@@ -11,9 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from windlake.operators.cleaning import COPIES, clean_counted, cleaning_funnel, counted_rows
-from windlake.operators.joining import attach_restrictions, is_unmatched
+from windlake.operators.cleaning import (
+    COPIES,
+    by_series,
+    clean_counted,
+    cleaning_funnel,
+    counted_rows,
+)
+from windlake.operators.joining import is_unmatched, with_partners
 from windlake.operators.modeling import Model
+from windlake.operators.partners import row_per_partner
 from windlake.session import in_parallel
 from windlake.sources.lake import WAREHOUSE_TABLES, Lake, Warehouse
 from windlake.sources.tables import Table
@@ -69,7 +76,7 @@ def store(rows: DataFrame, table: Table) -> int:
 
 def store_clean(raw: DataFrame, table: Table) -> CleaningReport:
     """Clean a feed and store it."""
-    counted = counted_rows(raw)
+    counted = counted_rows(by_series(raw))
     columns = [column for column in counted.columns if column != COPIES]
     nulls = F.array(*(F.sum(F.when(F.isnull(column), F.col(COPIES))) for column in columns))
     observation = Observation()
@@ -84,11 +91,15 @@ def store_clean(raw: DataFrame, table: Table) -> CleaningReport:
     return report
 
 
-def store_analytic(portfolio: DataFrame, complexes: DataFrame, table: Table) -> JoinReport:
-    """Join portfolio rows to clean complex rows, both with `name_key`, and store the result."""
+def store_analytic(
+    portfolio: DataFrame, complexes: DataFrame, table: Table, has_repeats: bool = False
+) -> JoinReport:
+    """Join portfolio rows to clean complex rows as `with_partners` does, and store the result."""
     readings = Observation()
-    joined = attach_restrictions(portfolio.observe(readings, F.count("*").alias("n")), complexes)
-    counts = table.replace(joined, rows_after=F.count("*"), unmatched=F.count_if(is_unmatched()))
+    matched = with_partners(portfolio, complexes, has_repeats=has_repeats)
+    joined = row_per_partner(matched.observe(readings, F.count("*").alias("n")))
+    metrics = {"rows_after": F.count("*"), "unmatched": F.count_if(is_unmatched())}
+    counts = table.prearranged().replace(joined, **metrics)
     # Spark drops an empty side from the plan, and its observation with it.
     rows_before = readings.get["n"] if counts["rows_after"] else 0
     report = JoinReport(rows_before, **counts)
