@@ -108,3 +108,11 @@ def test_the_join_stage_writes_its_rows_as_they_lie(lake, feeds, registry, shuff
     shuffles()
     assert join_stage(lake).rows_before == 2
     assert shuffles() == [SIZED]
+
+
+def test_a_stream_reads_bounded_splits_and_shuffles_its_log_once(spark, tmp_path, plants, shuffles):
+    session = spark.newSession()
+    log = StreamTarget(session, str(tmp_path)).log("readings")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert [log.new_rows(plants, number).count() for number in range(2)] == [2, 0]
+    assert shuffles() == [SIZED] * 2

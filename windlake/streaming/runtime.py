@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from windlake.operators.frames import cached
 from windlake.plans.row_log import RowLog
 from windlake.schema import BATCH, MONTH, Feed
+from windlake.session import tuned
 from windlake.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -58,6 +59,9 @@ class StreamTarget:
     interval: str | None = None
     partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        tuned(self.spark)
+
     def table(self, *partition_by: str) -> Table:
         """The job's table, for writing it in the given folders."""
         return Table(self.spark, f"{self.folder}/table", partition_by)
