@@ -10,7 +10,7 @@ from windlake.analytics.losses import allocated_losses
 from windlake.models.anomalies import scored_plant_days
 from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
-from windlake.plans.build import clean_stage, join_stage, scope_stage
+from windlake.plans.build import clean_stage, join_stage, refresh_analytic, scope_stage
 from windlake.plans.incremental import MonthlyLoader
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
@@ -116,3 +116,9 @@ def test_a_stream_reads_bounded_splits_and_shuffles_its_log_once(spark, tmp_path
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert [log.new_rows(plants, number).count() for number in range(2)] == [2, 0]
     assert shuffles() == [SIZED] * 2
+
+
+def test_a_refresh_cleans_joins_and_files_in_one_shuffle(lake, feeds, registry, shuffles):
+    report = refresh_analytic(lake, feeds, registry)
+    assert (report.rows_before, report.rows_after, report.unmatched) == (2, 2, 1)
+    assert shuffles() == [SIZED]

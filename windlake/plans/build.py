@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windlake.errors import InvalidInputError
-from windlake.operators.joining import join_sides
+from windlake.operators.cleaning import by_series
+from windlake.operators.joining import clean_hosts
 from windlake.operators.modeling import build_model
 from windlake.operators.name_keys import NameKeys, keyed_spellings
-from windlake.operators.scoping import scope_plants
+from windlake.operators.scoping import portfolio_placements, portfolio_sightings, scope_plants
 from windlake.periods import LATEST_MONTH
 from windlake.plans.steps import (
     CleaningReport,
@@ -176,5 +177,8 @@ def refresh_analytic(
     The table is replaced whole, so a month that has left the feeds leaves no folder behind.
     """
     require_unique_codes(registry)
-    sides = join_sides(feeds[PLANT_FEED], feeds[COMPLEX_FEED], registry)
-    return store_analytic(*sides, lake.table(ANALYTIC))
+    plants, complexes = feeds[PLANT_FEED], feeds[COMPLEX_FEED]
+    keys = NameKeys.of(portfolio_placements(plants, registry), complexes)
+    sightings = keys.attach(portfolio_sightings(plants, registry))
+    hosts = clean_hosts(by_series(complexes), keys)
+    return store_analytic(sightings, hosts, lake.table(ANALYTIC), has_repeats=True)
