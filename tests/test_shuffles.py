@@ -122,3 +122,8 @@ def test_a_refresh_cleans_joins_and_files_in_one_shuffle(lake, feeds, registry,
     report = refresh_analytic(lake, feeds, registry)
     assert (report.rows_before, report.rows_after, report.unmatched) == (2, 2, 1)
     assert shuffles() == [SIZED]
+
+
+def test_the_clean_stage_works_in_sized_ranges(lake, feeds, shuffles):
+    assert clean_stage(lake, feeds)[PLANT_FEED.name].duplicates == 1
+    assert shuffles() == [SIZED]
