@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
 from windlake.analytics.losses import allocated_losses
+from windlake.analytics.wind import binned_power_curves
 from windlake.models.anomalies import scored_plant_days
 from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
@@ -127,3 +128,7 @@ def test_a_refresh_cleans_joins_and_files_in_one_shuffle(lake, feeds, registry,
 def test_the_clean_stage_works_in_sized_ranges(lake, feeds, shuffles):
     assert clean_stage(lake, feeds)[PLANT_FEED.name].duplicates == 1
     assert shuffles() == [SIZED]
+
+
+def test_power_curves_shuffle_the_readings_once(plants, complexes, shuffles):
+    assert shuffles(binned_power_curves(plants, complexes)) == [SIZED]
