@@ -13,6 +13,7 @@ from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.plans.build import clean_stage, join_stage, refresh_analytic, scope_stage
 from windlake.plans.incremental import MonthlyLoader
+from windlake.plans.merges import upsert_readings
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
 from windlake.streaming.readings import start_restricted_readings
@@ -132,3 +133,9 @@ def test_the_clean_stage_works_in_sized_ranges(lake, feeds, shuffles):
 
 def test_power_curves_shuffle_the_readings_once(plants, complexes, shuffles):
     assert shuffles(binned_power_curves(plants, complexes)) == [SIZED]
+
+
+def test_an_upsert_ranks_and_files_in_one_shuffle(lake, plants, shuffles):
+    for _ in range(2):
+        assert upsert_readings(lake, plants).count() == 2
+        assert shuffles() == [SIZED]

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from windlake.functions.instants import day_of
 from windlake.operators.cleaning import READING_PRECEDENCE, drop_flagged, located_readings
-from windlake.operators.frames import where_present
+from windlake.operators.frames import in_ranges, where_present
 from windlake.operators.numbering import number_rows
 from windlake.operators.scoping import scope_plants
 from windlake.schema import (
@@ -37,8 +37,8 @@ def upsert_readings(lake: Lake, plants: DataFrame) -> DataFrame:
     """Merge raw plant rows into the table of one current reading per plant and instant.
 
     The latest file wins. Since ties are settled by the values, batches may come in any order and
-    any number of times. Only the days that the batch has readings of are read and rewritten, and
-    only the stored readings that it contests are ranked.
+    any number of times. Only the days that the batch has readings of are read and rewritten. One
+    shuffle by time both ranks their readings and brings each day's together.
     """
     table, key = lake.table(CURRENT_READINGS), [CORE, INSTANT]
     batch = located_readings(plants).select(
@@ -46,15 +46,13 @@ def upsert_readings(lake: Lake, plants: DataFrame) -> DataFrame:
     )
 
     def merged(stored: DataFrame) -> DataFrame:
-        contested = batch.select(*key).distinct()
-        rivals = stored.join(contested, key, "left_semi").unionByName(batch)
-        # Spark keeps only each task's best row per key before the shuffle.
-        best_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, READING_PRECEDENCE))
-        current = rivals.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
-        return stored.join(contested, key, "left_anti").unionByName(current.drop("rank"))
+        rivals = in_ranges(stored.unionByName(batch), INSTANT, CORE)
+        precedence = map(F.desc_nulls_last, READING_PRECEDENCE)
+        rank = F.row_number().over(Window.partitionBy(INSTANT, CORE).orderBy(*precedence))
+        return rivals.withColumn("rank", rank).where("rank = 1").drop("rank")
 
     days = folder_values(where_present(plants, INSTANT), day_of(INSTANT))
-    table.update(merged, batch.schema, days)
+    table.prearranged().update(merged, batch.schema, days)
     return table.read().drop(DAY)
 
 
