@@ -14,6 +14,7 @@ from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.plans.build import clean_stage, join_stage, refresh_analytic, scope_stage
 from windlake.plans.incremental import MonthlyLoader
 from windlake.plans.merges import upsert_readings
+from windlake.plans.row_log import RowLog
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
 from windlake.streaming.readings import start_restricted_readings
@@ -139,3 +140,10 @@ def test_an_upsert_ranks_and_files_in_one_shuffle(lake, plants, shuffles):
     for _ in range(2):
         assert upsert_readings(lake, plants).count() == 2
         assert shuffles() == [SIZED]
+
+
+def test_the_log_spreads_a_large_batch_even_of_one_instant(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("windlake.operators.frames.MAX_TASK_ROWS", 10)
+    batch = plant_feed(spark, *(reading(plant % 60) for plant in range(120)))
+    assert RowLog(spark, str(tmp_path)).new_rows(batch, 0).count() == 60
+    assert len(list(tmp_path.glob("*/*.parquet"))) == 12
