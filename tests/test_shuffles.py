@@ -9,8 +9,10 @@ from tests.support import assert_rows, complex_feed, plant_feed, reading, regist
 from windlake.analytics.losses import allocated_losses
 from windlake.analytics.wind import binned_power_curves
 from windlake.models.anomalies import scored_plant_days
+from windlake.models.power import predicted_output
 from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
+from windlake.periods import LATEST_MONTH
 from windlake.plans.build import clean_stage, join_stage, refresh_analytic, scope_stage
 from windlake.plans.incremental import MonthlyLoader
 from windlake.plans.merges import upsert_readings
@@ -147,3 +149,7 @@ def test_the_log_spreads_a_large_batch_even_of_one_instant(spark, tmp_path, monk
     batch = plant_feed(spark, *(reading(plant % 60) for plant in range(120)))
     assert RowLog(spark, str(tmp_path)).new_rows(batch, 0).count() == 60
     assert len(list(tmp_path.glob("*/*.parquet"))) == 12
+
+
+def test_past_and_future_readings_are_each_shuffled_once(plants, complexes, shuffles):
+    assert shuffles(predicted_output(plants, complexes, LATEST_MONTH)) == [SIZED] * 2
