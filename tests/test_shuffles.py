@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
 from windlake.analytics.losses import allocated_losses
+from windlake.analytics.output import bridged_output
 from windlake.analytics.wind import binned_power_curves
 from windlake.models.anomalies import scored_plant_days
 from windlake.models.power import predicted_output
@@ -153,3 +154,7 @@ def test_the_log_spreads_a_large_batch_even_of_one_instant(spark, tmp_path, monk
 
 def test_past_and_future_readings_are_each_shuffled_once(plants, complexes, shuffles):
     assert shuffles(predicted_output(plants, complexes, LATEST_MONTH)) == [SIZED] * 2
+
+
+def test_gaps_are_bridged_from_sized_ranges(plants, shuffles):
+    assert shuffles(bridged_output(plants)) == [SIZED]

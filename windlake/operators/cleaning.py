@@ -112,7 +112,7 @@ def valid_readings(plants: DataFrame) -> DataFrame:
 
 def distinct_valid_readings(plants: DataFrame) -> DataFrame:
     """`valid_readings` without repeats. Missing measures stay missing."""
-    return with_core(distinct_rows(drop_flagged(_locatable(plants))))
+    return with_core(distinct_rows(drop_flagged(_locatable(by_series(plants)))))
 
 
 def with_core(locatable: DataFrame) -> DataFrame:
