@@ -11,6 +11,7 @@ from windlake.analytics.output import bridged_output
 from windlake.analytics.wind import binned_power_curves
 from windlake.models.anomalies import scored_plant_days
 from windlake.models.power import predicted_output
+from windlake.models.weibull import weibull_fits
 from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.periods import LATEST_MONTH
@@ -158,3 +159,7 @@ def test_past_and_future_readings_are_each_shuffled_once(plants, complexes, shuf
 
 def test_gaps_are_bridged_from_sized_ranges(plants, shuffles):
     assert shuffles(bridged_output(plants)) == [SIZED]
+
+
+def test_winds_are_fitted_from_sized_ranges(plants, shuffles):
+    assert shuffles(weibull_fits(plants)) == [SIZED]
