@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
 from windlake.analytics.losses import allocated_losses
-from windlake.analytics.output import bridged_output
+from windlake.analytics.output import bridged_output, market_share
 from windlake.analytics.wind import binned_power_curves
 from windlake.models.anomalies import scored_plant_days
 from windlake.models.power import predicted_output
@@ -163,3 +163,7 @@ def test_gaps_are_bridged_from_sized_ranges(plants, shuffles):
 
 def test_winds_are_fitted_from_sized_ranges(plants, shuffles):
     assert shuffles(weibull_fits(plants)) == [SIZED]
+
+
+def test_the_market_is_summed_from_sized_ranges(plants, registry, shuffles):
+    assert shuffles(market_share(plants, registry)) == [SIZED]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windlake.functions.instants import SLOTS_PER_DAY, day_of, month_label, slot_start
 from windlake.functions.measures import energy, percent, total, total_energy
 from windlake.functions.names import plant_core
-from windlake.operators.cleaning import clean, distinct_valid_readings, valid_readings
+from windlake.operators.cleaning import by_series, clean, distinct_valid_readings, valid_readings
 from windlake.operators.frames import where_present
 from windlake.operators.scoping import portfolio_rows, project_of_core
 from windlake.operators.timeline import look_back, slot_no, trailing_sums
@@ -22,7 +22,7 @@ def market_share(plants: DataFrame, registry: DataFrame) -> DataFrame:
     """The owner's plants and energy against those of the whole feed, by subsystem and month."""
     owned = F.isnotnull(PROJECT)
     return (
-        clean(where_present(plants, INSTANT))
+        clean(where_present(by_series(plants), INSTANT))
         .groupBy(SUBSYSTEM, month_label(INSTANT).alias(MONTH), plant_core(CODE).alias(CORE))
         .agg(total_energy(VERIFIED).alias("mwh"))
         .join(project_of_core(registry), CORE, "left")
