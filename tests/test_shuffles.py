@@ -10,6 +10,7 @@ from windlake.analytics.losses import allocated_losses
 from windlake.analytics.output import bridged_output, market_share
 from windlake.analytics.wind import binned_power_curves
 from windlake.models.anomalies import scored_plant_days
+from windlake.models.clustering import daily_profiles
 from windlake.models.power import predicted_output
 from windlake.models.weibull import weibull_fits
 from windlake.operators.joining import analytic_rows
@@ -167,3 +168,7 @@ def test_winds_are_fitted_from_sized_ranges(plants, shuffles):
 
 def test_the_market_is_summed_from_sized_ranges(plants, registry, shuffles):
     assert shuffles(market_share(plants, registry)) == [SIZED]
+
+
+def test_wind_profiles_come_from_sized_ranges(plants, shuffles):
+    assert shuffles(daily_profiles(plants)) == [SIZED]
