@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
 from windlake.analytics.losses import allocated_losses
-from windlake.analytics.output import bridged_output, market_share
+from windlake.analytics.output import bridged_output, duration_curves, market_share
 from windlake.analytics.wind import binned_power_curves
 from windlake.models.anomalies import scored_plant_days
 from windlake.models.clustering import daily_profiles
@@ -172,3 +172,7 @@ def test_the_market_is_summed_from_sized_ranges(plants, registry, shuffles):
 
 def test_wind_profiles_come_from_sized_ranges(plants, shuffles):
     assert shuffles(daily_profiles(plants)) == [SIZED]
+
+
+def test_duration_curves_come_from_sized_ranges(plants, shuffles):
+    assert shuffles(duration_curves(plants)) == [SIZED]
