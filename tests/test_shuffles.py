@@ -5,7 +5,16 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_rows, complex_feed, plant_feed, reading, registry_of, restriction
+from tests.messy_inputs import write_inputs
+from tests.support import (
+    assert_rows,
+    complex_feed,
+    core,
+    plant_feed,
+    reading,
+    registry_of,
+    restriction,
+)
 from windlake.analytics.losses import allocated_losses
 from windlake.analytics.output import bridged_output, duration_curves, market_share
 from windlake.analytics.wind import binned_power_curves
@@ -19,6 +28,7 @@ from windlake.periods import LATEST_MONTH
 from windlake.plans.build import clean_stage, join_stage, refresh_analytic, scope_stage
 from windlake.plans.incremental import MonthlyLoader
 from windlake.plans.merges import upsert_readings
+from windlake.plans.queries import dimensional_model
 from windlake.plans.row_log import RowLog
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
@@ -176,3 +186,9 @@ def test_wind_profiles_come_from_sized_ranges(plants, shuffles):
 
 def test_duration_curves_come_from_sized_ranges(plants, shuffles):
     assert shuffles(duration_curves(plants)) == [SIZED]
+
+
+def test_the_dimensional_model_shuffles_feed_rows_once(spark, tmp_path, shuffles):
+    tables = {"plant_readings": [reading()] * 2, "plant_registry": [(core(1), "A", None)]}
+    assert dimensional_model(spark, write_inputs(tmp_path, tables)).count() == 1
+    assert shuffles() == [SIZED]
