@@ -30,6 +30,7 @@ from windlake.plans.incremental import MonthlyLoader
 from windlake.plans.merges import upsert_readings
 from windlake.plans.queries import dimensional_model
 from windlake.plans.row_log import RowLog
+from windlake.quality.overcount import overcounted_energy
 from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
 from windlake.sources.scratch import literal_rows
 from windlake.streaming.readings import start_restricted_readings
@@ -192,3 +193,7 @@ def test_the_dimensional_model_shuffles_feed_rows_once(spark, tmp_path, shuffles
     tables = {"plant_readings": [reading()] * 2, "plant_registry": [(core(1), "A", None)]}
     assert dimensional_model(spark, write_inputs(tmp_path, tables)).count() == 1
     assert shuffles() == [SIZED]
+
+
+def test_overcounts_are_grouped_in_sized_ranges(plants, complexes, registry, shuffles):
+    assert shuffles(overcounted_energy(plants, complexes, registry)) == [SIZED]

@@ -11,11 +11,12 @@ from windlake.functions.instants import month_label
 from windlake.functions.measures import percent, total_energy
 from windlake.functions.names import plant_core
 from windlake.operators.cleaning import READING_PRECEDENCE, clean, feed_rows, without_nan
-from windlake.operators.frames import null_safe_join, where_present
+from windlake.operators.frames import in_ranges, null_safe_join, where_present
 from windlake.operators.joining import MATCH_KEYS
 from windlake.operators.name_keys import NameKeys
 from windlake.operators.scoping import scope_plants
 from windlake.schema import CODE, FILE_MONTH, FLAG, INSTANT, MONTH, PROJECT, VERIFIED
+from windlake.sources.scratch import materialize
 
 
 def overcounted_energy(plants: DataFrame, complexes: DataFrame, registry: DataFrame) -> DataFrame:
@@ -26,8 +27,10 @@ def overcounted_energy(plants: DataFrame, complexes: DataFrame, registry: DataFr
     """
     keys = NameKeys.of(plants, complexes)
     raw = without_nan(scope_plants(where_present(plants, INSTANT), registry))
+    raw = in_ranges(raw, PROJECT, INSTANT)
     versions = raw.groupBy(*feed_rows(raw).columns).agg(F.max(FILE_MONTH).alias(FILE_MONTH))
     ambiguous = keys.attach(clean(complexes)).groupBy(*MATCH_KEYS).count().where("count > 1")
+    ambiguous = materialize(ambiguous, "repeated-keys")
     readings = null_safe_join(keys.attach(versions), ambiguous, MATCH_KEYS, "left")
 
     reported = F.coalesce(F.when(F.col(FLAG) == 0, F.col(VERIFIED)), F.lit(0.0))
