@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -25,13 +26,25 @@ from windlake.models.weibull import weibull_fits
 from windlake.operators.joining import analytic_rows
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.periods import LATEST_MONTH
-from windlake.plans.build import clean_stage, join_stage, refresh_analytic, scope_stage
+from windlake.plans.build import clean_stage, join_stage, model_stage, refresh_analytic, scope_stage
 from windlake.plans.incremental import MonthlyLoader
 from windlake.plans.merges import upsert_readings
 from windlake.plans.queries import dimensional_model
 from windlake.plans.row_log import RowLog
 from windlake.quality.overcount import overcounted_energy
-from windlake.schema import CODE, COMPLEX_FEED, ESTIMATED, INSTANT, LIMITED, PLANT_FEED
+from windlake.schema import (
+    CODE,
+    COMPLEX_FEED,
+    ESTIMATED,
+    INSTANT,
+    LIMITED,
+    PLANT_FEED,
+    PLANT_FK,
+    PROJECT,
+    TIME_FK,
+    VERIFIED,
+)
+from windlake.sources.lake import GENERATION_FACT
 from windlake.sources.scratch import literal_rows
 from windlake.streaming.readings import start_restricted_readings
 from windlake.streaming.runtime import StreamTarget, read_deliveries
@@ -41,19 +54,22 @@ SIZED = "REPARTITION_BY_NUM"
 
 @pytest.fixture
 def shuffles(monkeypatch, capsys):
-    """Lists why whole readings were shuffled, in the writes so far and in the given results."""
+    """Lists why whole readings were shuffled, in the writes so far and in the given results.
+
+    With `holding`, it lists the shuffles whose input has those columns instead.
+    """
     write_parquet = DataFrameWriter.parquet
 
     def explained_write(writer, *args, **options):
         writer._df.explain("formatted")
         write_parquet(writer, *args, **options)
 
-    def so_far(*results, pattern=r".*, ([A-Z_]+), \[plan_id"):
+    def so_far(*results, pattern=r".*, ([A-Z_]+), \[plan_id", holding=(f"{CODE}#", ESTIMATED)):
         for result in results:
             result.explain("formatted")
         exchange = rf"\) Exchange\nInput (.*)\nArguments: {pattern}"
         found = re.findall(exchange, capsys.readouterr().out)
-        return [how for columns, how in found if f"{CODE}#" in columns and ESTIMATED in columns]
+        return [how for columns, how in found if all(name in columns for name in holding)]
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
     return so_far
@@ -197,3 +213,29 @@ def test_the_dimensional_model_shuffles_feed_rows_once(spark, tmp_path, shuffles
 
 def test_overcounts_are_grouped_in_sized_ranges(plants, complexes, registry, shuffles):
     assert shuffles(overcounted_energy(plants, complexes, registry)) == [SIZED]
+
+
+def test_generation_facts_are_sorted_and_stored_without_a_shuffle(
+    spark, tmp_path, lake, complexes, shuffles
+):
+    rows = [reading(plant, f"2026-02-0{day}") for day in (2, 1) for plant in (2, 1)]
+    feeds = {PLANT_FEED: plant_feed(spark, *rows), COMPLEX_FEED: complexes}
+    refresh_analytic(lake, feeds, registry_of(spark, {1: "A", 2: "A"}))
+    shuffles()
+    assert model_stage(lake).n_rows[GENERATION_FACT] == 4
+    assert shuffles(holding=[VERIFIED]) == []
+    (file,) = tmp_path.glob(f"warehouse/{GENERATION_FACT}/*/*.parquet")
+    keys = [(fact[PLANT_FK], fact[TIME_FK]) for fact in pq.read_table(file).to_pylist()]
+    assert keys == sorted(keys)
+
+
+def test_projects_get_the_partners_of_a_shared_complex_in_one_shuffle(spark, lake, shuffles):
+    limits = {"2026-01-31": 1.0, "2026-03-01": 2.0, "2026-03-31": 3.0, None: 4.0}
+    unseen = [restriction("2026-01-30"), restriction("2026-01-31 00:30")]
+    complexes = [restriction(instant, limited=mw) for instant, mw in limits.items()] + unseen
+    plants = [*(reading(1, instant) for instant in limits), reading(2, None), reading(2)]
+    feeds = {PLANT_FEED: plant_feed(spark, *plants), COMPLEX_FEED: complex_feed(spark, *complexes)}
+    refresh_analytic(lake, feeds, registry_of(spark, {1: "A", 2: "B"}))
+    assert shuffles(holding=[PROJECT, INSTANT]) == [SIZED]
+    expected = [*(("A", mw) for mw in limits.values()), ("B", 4.0), ("B", None)]
+    assert_rows(lake.read_analytic().select(PROJECT, LIMITED), expected)

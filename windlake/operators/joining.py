@@ -27,6 +27,7 @@ from windlake.operators.scoping import (
     scope_plants,
 )
 from windlake.schema import CODE, COMPLEX, CORE, INSTANT, LIMITED, MONTH, NAME_KEY, PROJECT, REASON
+from windlake.sources.scratch import materialize
 
 # The instant comes first: names share long prefixes, which makes them slow to sort by.
 MATCH_KEYS = [INSTANT, NAME_KEY]
@@ -58,11 +59,11 @@ def with_partners(
 ) -> DataFrame:
     """`gather_partners` by project and time, so that the rows can be stored as they lie.
 
-    Only the readings' distinct keys go through `attach_restrictions`, to find their partners.
+    The partners are those of `attach_restrictions`. They are sent to the folders whose readings
+    may need them, so that the two sides meet in a single shuffle.
     """
     readings = portfolio.withColumn(UNDATED_PLANT, F.when(F.isnull(INSTANT), F.col(CODE)))
-    wanted = readings.select(*FOLDER_KEYS, NAME_KEY).distinct()
-    found = attach_restrictions(wanted, complexes, *carried).where(~is_unmatched())
+    found = _sent_to_folders(complexes.select(*MATCH_KEYS, *FROM_COMPLEX, *carried), readings)
     return gather_partners(readings.drop(NAME_KEY), found, FOLDER_KEYS, carried, has_repeats)
 
 
@@ -146,6 +147,20 @@ def free_readings(
     return marked_readings(plants, complexes, registry).where(~F.col(RESTRICTED))
 
 
+def _sent_to_folders(complexes: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each complex row under the `FOLDER_KEYS` of the readings that share its name key and day.
+
+    The lookup has a row per folder and complex, with a bit for each day, so it stays short.
+    """
+    month = F.trunc(INSTANT, "month").alias("_month")
+    day = F.coalesce(F.dayofmonth(INSTANT), F.lit(0))
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), day)).alias("_days")
+    folders = readings.groupBy(PROJECT, COMPLEX, UNDATED_PLANT, NAME_KEY, month).agg(days)
+    folders = materialize(folders, "folder-complexes")
+    sent = null_safe_join(complexes.select("*", month), folders, [NAME_KEY, "_month"], "inner")
+    return sent.where(F.bit_get("_days", day) == 1).drop("_month", "_days")
+
+
 def _salted(readings: DataFrame, complexes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with `_salt`: an undated reading gets one of many, an undated complex row each."""
     n_salts = F.when(F.isnull(INSTANT), _UNDATED_SALTS).otherwise(1)

@@ -38,6 +38,7 @@ from windlake.sources.lake import (
     ANALYTIC,
     CLEAN_COMPLEXES,
     CLEAN_PLANTS,
+    GENERATION_FACT,
     NAME_SPELLINGS,
     PORTFOLIO_COMPLEXES,
     PORTFOLIO_PLANTS,
@@ -154,7 +155,8 @@ def model_stage(lake: Lake) -> ModelReport:
     )
     if n_undated:
         logger.warning("%d rows have no instant and stay out of the warehouse", n_undated)
-    return replace(store_model(model, lake), n_undated=n_undated)
+    # Generation facts are analytic rows, which come from folders by project and month.
+    return replace(store_model(model, lake, prearranged=[GENERATION_FACT]), n_undated=n_undated)
 
 
 def audit_stage(lake: Lake, threshold: float, fresh_from: date) -> DataFrame:

@@ -4,7 +4,7 @@ The figures are gathered by the writes themselves, so reporting costs no second
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -109,16 +109,25 @@ def store_analytic(
     return report
 
 
-def store_table(warehouse: Warehouse, lake: Lake, name: str) -> int:
+def store_table(warehouse: Warehouse, lake: Lake, name: str, prearranged: bool = False) -> int:
     """Store one of a warehouse's tables in a lake, and report how many rows it has."""
-    return store(warehouse.as_stored(name), lake.table(name))
+    table = lake.table(name)
+    return store(warehouse.as_stored(name), table.prearranged() if prearranged else table)
 
 
-def store_model(model: Model, lake: Lake, tables: Sequence[str] = WAREHOUSE_TABLES) -> ModelReport:
-    """Store warehouse tables side by side, and with them the list of contested values."""
+def store_model(
+    model: Model,
+    lake: Lake,
+    tables: Sequence[str] = WAREHOUSE_TABLES,
+    prearranged: Collection[str] = (),
+) -> ModelReport:
+    """Store warehouse tables side by side, and with them the list of contested values.
+
+    The tables named in `prearranged` already lie together by folder, and are not shuffled again.
+    """
     *n_rows, n_conflicts = in_parallel(
         lake.spark,
-        *(partial(store_table, model.warehouse, lake, name) for name in tables),
+        *(partial(store_table, model.warehouse, lake, name, name in prearranged) for name in tables),
         lambda: store(model.conflicts, lake.report(CONFLICTS_REPORT)),
     )
     if n_conflicts:

@@ -161,13 +161,17 @@ class Table:
         return filesystem.existing(self.spark, self.path, names)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.arranges_rows:
+            rows = self._clustered(rows)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together to avoid tiny files, but split oversized folders."""
-        if not self.arranges_rows:
-            return rows
         if self.sort_by:
             banded = rows.withColumn("_band", F.floor(F.col(self.sort_by[0]) / _KEYS_PER_BAND))
-            clustered = banded.hint("rebalance", *self.partition_by, "_band").drop("_band")
-            return clustered.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            return banded.hint("rebalance", *self.partition_by, "_band").drop("_band")
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _schema(self) -> StructType:
