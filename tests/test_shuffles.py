@@ -24,6 +24,7 @@ from windlake.models.clustering import daily_profiles
 from windlake.models.power import predicted_output
 from windlake.models.weibull import weibull_fits
 from windlake.operators.joining import analytic_rows
+from windlake.operators.medians import summarize_with_median
 from windlake.operators.timeline import BLOCK_SLOTS, repeating_maxima
 from windlake.periods import LATEST_MONTH
 from windlake.plans.build import clean_stage, join_stage, model_stage, refresh_analytic, scope_stage
@@ -239,3 +240,13 @@ def test_projects_get_the_partners_of_a_shared_complex_in_one_shuffle(spark, lak
     assert shuffles(holding=[PROJECT, INSTANT]) == [SIZED]
     expected = [*(("A", mw) for mw in limits.values()), ("B", 4.0), ("B", None)]
     assert_rows(lake.read_analytic().select(PROJECT, LIMITED), expected)
+
+
+def test_medians_of_too_many_groups_to_broadcast_shuffle_no_rows(spark, tmp_path, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    points = [(key, key + step / 7) for key in range(20_000) for step in (2, 0, 1)]
+    literal_rows(session, points, "key long, value double").write.parquet(f"{tmp_path}/points")
+    medians = summarize_with_median(session.read.parquet(f"{tmp_path}/points"), ["key"], "value")
+    assert shuffles(medians, holding=["[2]: [key#", "value#"]) == []
+    assert_rows(medians, [(key, 3, key + 1 / 7) for key in range(20_000)])

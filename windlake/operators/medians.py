@@ -1,12 +1,15 @@
 """Exact medians of groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.sources.scratch import materialize
 
+# A group of up to so many values is small enough to be sorted in one buffer.
+_SMALL_GROUP = 10_000
+
 # The sketch misplaces a rank by at most 1 / accuracy of the group; the bracket is four times that.
 _SKETCH_ACCURACY = 10_000
 _BRACKET = [0.5 - 4 / _SKETCH_ACCURACY, 0.5 + 4 / _SKETCH_ACCURACY]
@@ -17,24 +20,44 @@ def summarize_with_median(
 ) -> DataFrame:
     """Per group: `n_rows`, the given aggregates and the exact `median` of `value`.
 
-    Spark's own median gathers all values of a group in one buffer. Here a mergeable sketch first
-    brackets the middle of each group. Values below the bracket are then only counted, and just the
-    distinct values inside it, about a thousandth of the group, are sorted. The rows are read twice,
-    and neither keys nor values may be null.
+    Spark's own median gathers all values of a group in one buffer. Here only small groups are
+    gathered. The large ones are few, so the rows can look them up without being shuffled. The rows
+    are read several times, and neither keys nor values may be null.
     """
     keys = list(keys)
-    summaries = rows.groupBy(*keys).agg(
+    summaries = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates)
+    summaries = materialize(summaries, "group-summaries")
+    large = summaries.where(F.col("n_rows") > _SMALL_GROUP).select(*keys)
+    large = materialize(large, "large-groups")
+    of_small = _sorted_medians(rows.join(large, keys, "left_anti"), keys, value)
+    of_large = _bracketed_medians(rows.join(large, keys, "left_semi"), keys, value)
+    return summaries.join(of_small.unionByName(of_large), keys)
+
+
+def _sorted_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Medians of small groups, whose values travel as lists."""
+    groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_values"))
+    median = _median(F.size("_values"), lambda rank: F.get("_values", rank.cast("int") - 1))
+    return groups.select(*keys, median)
+
+
+def _bracketed_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Medians of groups of any size.
+
+    A mergeable sketch first brackets the middle of each group. Values below the bracket are then
+    only counted, and just the distinct ones inside it, about a thousandth of the group, are sorted.
+    """
+    brackets = rows.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.percentile_approx(value, _BRACKET, _SKETCH_ACCURACY).alias("_bracket"),
-        *aggregates,
     )
-    summaries = materialize(summaries, "median-brackets")
+    brackets = materialize(brackets, "median-brackets")
 
     low, high = F.get("_bracket", 0), F.get("_bracket", 1)
     # Values below the bracket collapse into null, which sorts first.
     candidate = F.when(F.col(value) >= low, F.col(value)).alias(value)
     ranked = (
-        rows.join(summaries.select(*keys, "n_rows", "_bracket"), keys)
+        rows.join(brackets, keys)
         .where(F.col(value) <= high)
         .groupBy(*keys, "n_rows", candidate)
         .count()
@@ -44,6 +67,9 @@ def summarize_with_median(
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("_last_rank") >= rank, F.col(value)))
 
-    middle = (F.col("n_rows") + 1) / 2
-    median = (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
-    return summaries.drop("_bracket").join(ranked.groupBy(*keys).agg(median.alias("median")), keys)
+    return ranked.groupBy(*keys).agg(_median(F.col("n_rows"), value_at))
+
+
+def _median(n_rows: Column, value_at: Callable[[Column], Column]) -> Column:
+    middle = (n_rows + 1) / 2
+    return ((value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2).alias("median")
