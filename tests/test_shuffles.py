@@ -250,3 +250,18 @@ def test_medians_of_too_many_groups_to_broadcast_shuffle_no_rows(spark, tmp_path
     medians = summarize_with_median(session.read.parquet(f"{tmp_path}/points"), ["key"], "value")
     assert shuffles(medians, holding=["[2]: [key#", "value#"]) == []
     assert_rows(medians, [(key, 3, key + 1 / 7) for key in range(20_000)])
+
+
+@pytest.mark.parametrize("too_many_instants", [False, True])
+def test_logged_rows_go_only_into_sized_ranges(
+    spark, tmp_path, monkeypatch, shuffles, too_many_instants
+):
+    if too_many_instants:
+        monkeypatch.setattr("windlake.plans.row_log._MAX_LISTED_INSTANTS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log, repeats = RowLog(session, str(tmp_path)), [reading(), reading(1, None)]
+    log.new_rows(plant_feed(session, *repeats, reading(1, "2026-02-01 01:00")), 0)
+    new = log.new_rows(plant_feed(session, *repeats, reading(verified=1.0)), 1)
+    assert_rows(new.select(VERIFIED), [(1.0,)])
+    assert shuffles() == [SIZED] * 2
