@@ -44,6 +44,7 @@ from windlake.schema import (
     PROJECT,
     TIME_FK,
     VERIFIED,
+    WIND,
 )
 from windlake.sources.lake import GENERATION_FACT
 from windlake.sources.scratch import literal_rows
@@ -265,3 +266,11 @@ def test_logged_rows_go_only_into_sized_ranges(
     new = log.new_rows(plant_feed(session, *repeats, reading(verified=1.0)), 1)
     assert_rows(new.select(VERIFIED), [(1.0,)])
     assert shuffles() == [SIZED] * 2
+
+
+def test_winds_are_not_shuffled_again_after_losing_their_repeats(spark, monkeypatch, shuffles):
+    monkeypatch.setattr("windlake.operators.frames.MAX_TASK_ROWS", 20)
+    rows = [reading(1, f"2026-01-{day:02d}", wind=float(day)) for day in range(1, 32)]
+    fits = weibull_fits(plant_feed(spark, *rows, *rows))
+    assert shuffles(fits, holding=[WIND]) == [SIZED]
+    assert_rows(fits.select("n_rows", "mean_wind"), [(31, 16.0)])

@@ -30,29 +30,26 @@ _NEWTON_PASSES = 12
 def weibull_fits(plants: DataFrame) -> DataFrame:
     """Shape and scale for each plant that has enough positive winds, and enough spread in them."""
     usable = plants.where(is_plausible_wind(WIND) & (F.col(WIND) > 0))
-    histogram = distinct_valid_readings(usable).groupBy(CORE, WIND).count()
-    histogram = materialize(histogram, "wind-histogram")
+    # Stored as they lie, a plant's winds stay together, so a pass shuffles a few rows per plant.
+    winds = materialize(distinct_valid_readings(usable).select(CORE, WIND), "winds")
 
-    fits = materialize(_first_guesses(histogram), "weibull")
+    fits = materialize(_first_guesses(winds), "weibull")
     passes = 0
     while not fits.where("NOT converged").isEmpty():
-        refined = _refine(fits.where("NOT converged"), histogram, newton=passes < _NEWTON_PASSES)
+        refined = _refine(fits.where("NOT converged"), winds, newton=passes < _NEWTON_PASSES)
         fits = materialize(fits.where("converged").unionByName(refined), "weibull")
         passes += 1
     return fits.select(CORE, "n_rows", "mean_wind", "shape_k", "scale_c")
 
 
-def _first_guesses(histogram: DataFrame) -> DataFrame:
+def _first_guesses(winds: DataFrame) -> DataFrame:
     """Start from the shape that the variance of the log winds implies."""
-    count, log_wind = F.col("count"), F.log(WIND)
-    n_rows = F.sum(count)
-    mean_log = F.sum(count * log_wind) / n_rows
-    log_variance = F.sum(count * log_wind * log_wind) / n_rows - mean_log * mean_log
+    log_variance = F.var_pop(F.log(WIND))
     return (
-        histogram.groupBy(CORE)
+        winds.groupBy(CORE)
         .agg(
-            n_rows.alias("n_rows"),
-            (F.sum(count * F.col(WIND)) / n_rows).alias("mean_wind"),
+            F.count("*").alias("n_rows"),
+            F.avg(WIND).alias("mean_wind"),
             F.min(WIND).alias("min_wind"),
             F.max(WIND).alias("max_wind"),
             (math.pi / F.sqrt(6 * F.greatest(log_variance, F.lit(1e-12)))).alias("shape_k"),
@@ -70,19 +67,19 @@ def _first_guesses(histogram: DataFrame) -> DataFrame:
     )
 
 
-def _refine(fits: DataFrame, histogram: DataFrame, newton: bool) -> DataFrame:
+def _refine(fits: DataFrame, winds: DataFrame, newton: bool) -> DataFrame:
     """Evaluate each plant's shape, and either accept it or narrow its bracket and move it."""
-    shape, count = F.col("shape_k"), F.col("count")
+    shape = F.col("shape_k")
     x = F.log(F.col(WIND) / F.col("max_wind"))
-    weight = count * F.exp(shape * x)
+    weight = F.exp(shape * x)
     weighted_mean = F.sum(weight * x) / F.sum(weight)
     weighted_variance = F.sum(weight * x * x) / F.sum(weight) - weighted_mean * weighted_mean
     moments = (
-        histogram.join(fits, CORE)
+        winds.join(fits, CORE)
         .groupBy(CORE)
         .agg(
-            (F.sum(weight) / F.sum(count)).alias("mean_power"),
-            (weighted_mean - F.sum(count * x) / F.sum(count)).alias("m"),
+            F.avg(weight).alias("mean_power"),
+            (weighted_mean - F.avg(x)).alias("m"),
             weighted_variance.alias("m_slope"),
         )
     )
