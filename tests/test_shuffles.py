@@ -36,6 +36,7 @@ from windlake.quality.overcount import overcounted_energy
 from windlake.schema import (
     CODE,
     COMPLEX_FEED,
+    COMPLEX_FK,
     ESTIMATED,
     INSTANT,
     LIMITED,
@@ -274,3 +275,11 @@ def test_winds_are_not_shuffled_again_after_losing_their_repeats(spark, monkeypa
     fits = weibull_fits(plant_feed(spark, *rows, *rows))
     assert shuffles(fits, holding=[WIND]) == [SIZED]
     assert_rows(fits.select("n_rows", "mean_wind"), [(31, 16.0)])
+
+
+def test_facts_meet_one_stored_dimension_at_a_time(spark, tmp_path, shuffles):
+    tables = {"plant_readings": [reading()], "plant_registry": [(core(1), "A", None)]}
+    facts = dimensional_model(spark, write_inputs(tmp_path, tables))
+    joins = re.findall(r"Join Inner, \((\w+)#", str(facts._jdf.queryExecution().optimizedPlan()))
+    assert joins == [TIME_FK, COMPLEX_FK, PLANT_FK]
+    assert shuffles(facts, holding=[PLANT_FK]) == []

@@ -147,8 +147,9 @@ def dimensional_model(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_analytic(lake, inputs.feeds, inputs.registry)
     model_stage(lake)
     warehouse = lake.warehouse()
+    # Spark knows the size of each stored dimension, but overrates that of two joined ones.
     return (
-        with_plant(warehouse.generation, with_complex(warehouse.plants, warehouse.complexes))
+        with_complex(with_plant(warehouse.generation, warehouse.plants), warehouse.complexes)
         .join(warehouse.times, F.col(TIME_FK) == F.col(TIME_ID))
         .select(MINUTE, CODE, PROJECT, COMPLEX, STATE, SUBSYSTEM, WIND, ESTIMATED, VERIFIED)
     )
