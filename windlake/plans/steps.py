@@ -127,7 +127,10 @@ def store_model(
     """
     *n_rows, n_conflicts = in_parallel(
         lake.spark,
-        *(partial(store_table, model.warehouse, lake, name, name in prearranged) for name in tables),
+        *(
+            partial(store_table, model.warehouse, lake, name, name in prearranged)
+            for name in tables
+        ),
         lambda: store(model.conflicts, lake.report(CONFLICTS_REPORT)),
     )
     if n_conflicts:
